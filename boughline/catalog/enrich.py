@@ -13,7 +13,7 @@ from boughline.catalog.forest import lineage
 from boughline.catalog.records import PARENTS, product_links
 from boughline.functions import json_text
 from boughline.functions.times import HOUR, MICROS_PER_SECOND, micros_between, period_start
-from boughline.operators.relational import lacking_key, lookup
+from boughline.operators.relational import lookup
 
 INSERT = "+I"
 RETRACT = "-D"
@@ -21,23 +21,12 @@ RETRACT = "-D"
 CHANGE_COLUMNS = ("change_kind", "product_seq", "pos", "node_seq", "product_id", "parent_id", "at_seq")
 MESSAGE_COLUMNS = ("product_seq", "pos", "node_seq", "product_id", "parent_id", "lineage", "message")
 
-_PARENT_COLUMNS = ("node_seq", "path", "nested_doc")
-_MATCH_AT = "greatest(product_seq, resolved_seq)"
-
 
 def as_parents(versions: DataFrame, *carried: str) -> DataFrame:
     """Rename resolved records to the columns under which links meet them, keeping ``carried`` as well."""
     return versions.selectExpr("node_id AS parent_id", "seq AS node_seq", "resolved_seq", *carried)
 
 
-def mark_first(versions: DataFrame, resolved_earlier: DataFrame | None = None) -> DataFrame:
-    """Flag in ``is_first`` the record of each id that ends its links' wait, unless the id is in ``resolved_earlier``."""
-    firsts = versions.groupBy("node_id").agg(F.expr("min((resolved_seq, seq)).seq AS seq"))
-    if resolved_earlier is not None:
-        firsts = lacking_key(firsts, resolved_earlier.select("node_id"))
-    return versions.join(firsts.selectExpr("seq", "true AS is_first"), "seq", "left").fillna({"is_first": False})
-
-
 def open_documents(products: DataFrame) -> DataFrame:
     """Replace ``doc`` by ``opened``, the text that lacks only the value of ``parents``, once for all its links."""
     return products.withColumn("opened", json_text.open_at_key("doc", PARENTS)).drop("doc")
@@ -49,38 +38,28 @@ def join_final(links: DataFrame, parents: DataFrame) -> DataFrame:
 
 
 def join_changes(links: DataFrame, parents: DataFrame) -> DataFrame:
-    """List the inserts and retractions that lead to :func:`join_final`, each with its ``at_seq``.
+    """List the inserts and retractions that lead to :func:`join_final`, each with its ``at_seq``."""
+    return new_changes(links.withColumn("link_is_new", F.lit(True)), parents.withColumn("parent_is_new", F.lit(True)))
 
-    ``parents`` needs ``is_first``. The row of that record also yields the link's interim insert and
-    its retraction, so one join gives all changes.
-    """
-    waited = "is_first AND resolved_seq > product_seq"
-    return _emit(
-        join_final(links, parents),
-        _change(INSERT, "product_seq", when=f"node_seq IS NULL OR {waited}"),
-        _change(RETRACT, "resolved_seq", when=waited),
-        _change(INSERT, _MATCH_AT, when="node_seq IS NOT NULL", matched=True),
-    )
 
+def new_changes(links: DataFrame, parents: DataFrame) -> DataFrame:
+    """List the changes that are due to the rows flagged by ``link_is_new`` and ``parent_is_new``.
 
-def corrections(earlier_links: DataFrame, new_parents: DataFrame) -> DataFrame:
-    """List the changes that newly resolved records cause to links that were reported before."""
-    return _emit(
-        lookup(earlier_links, new_parents, "parent_id"),
-        _change(RETRACT, _MATCH_AT, when="is_first"),
-        _change(INSERT, _MATCH_AT, when="true", matched=True),
+    Each parent id gets one more row, without a record, that tells when it first resolved. That row
+    yields a link's interim insert and its retraction, so a single join gives all changes.
+    """
+    firsts = parents.groupBy("parent_id").agg(
+        F.expr("min(resolved_seq) AS resolved_seq"), F.expr("every(parent_is_new) AS parent_is_new")
     )
-
-
-def _change(kind: str, at_seq: str, when: str, matched: bool = False) -> str:
-    return f"('{kind}' AS change_kind, {at_seq} AS at_seq, {matched} AS matched, ({when}) AS happens)"
-
-
-def _emit(joined: DataFrame, *changes: str) -> DataFrame:
-    """Expand joined rows into the changes that happen, blanking the parent in those without a match."""
-    rows = joined.selectExpr("*", f"inline(array({', '.join(changes)}))").where("happens")
-    blanked = {name: F.expr(f"if(matched, {name}, NULL)") for name in _PARENT_COLUMNS if name in joined.columns}
-    return rows.withColumns(blanked).drop("matched", "happens", "is_first", "resolved_seq")
+    waited = "node_seq IS NULL AND if(link_is_new, resolved_seq > product_seq, parent_is_new)"
+    met_at = "greatest(product_seq, resolved_seq)"
+    changes = f"""stack(3,
+        '{INSERT}', product_seq, link_is_new AND (resolved_seq IS NULL OR {waited}),
+        '{RETRACT}', {met_at}, {waited},
+        '{INSERT}', {met_at}, node_seq IS NOT NULL AND (link_is_new OR parent_is_new)
+    ) AS (change_kind, at_seq, is_due)"""
+    joined = join_final(links, parents.unionByName(firsts, allowMissingColumns=True))
+    return joined.selectExpr("*", changes).where("is_due").drop("is_due", "link_is_new", "parent_is_new")
 
 
 def inserts(changes: DataFrame) -> DataFrame:
@@ -145,7 +124,7 @@ def correction_delays(products: DataFrame, nodes: DataFrame, timed: DataFrame) -
     ``timed`` holds the resolve times of the node records ``nodes``. A delay runs from the product's
     ``sent_at`` to that of the message which released its parent, and is never negative.
     """
-    firsts = timed.groupBy(F.expr("node_id AS parent_id")).agg(F.expr("min(time.seq) AS released_by"))
+    firsts = timed.groupBy(F.expr("node_id AS parent_id")).agg(F.expr("bigint(floor(min(time))) AS released_by"))
     releases = lookup(firsts, nodes.selectExpr("seq AS released_by", "sent_at AS released_at"), "released_by")
     delay = F.greatest(micros_between("sent_at", "released_at"), F.lit(0)) / MICROS_PER_SECOND
     return (

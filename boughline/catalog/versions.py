@@ -1,10 +1,10 @@
 """Resolve node records that arrive in any order and more than once.
 
-Each record gets a *time* ``(seq, hops)``. A root's is its own ``(seq, 0)``. Any other record resolves
-on arrival or one hop after its parent id first resolves, whichever is later; if that never happens
-it is *pending*. A resolved record then *binds* for good to the newest record of its parent id that
-resolved before it. This is what a consumer sees that takes the messages one by one, computed here
-without replaying them.
+Each record gets a *time*: the seq of the message that released it, plus a tiny fraction for each hop
+that the release travelled down the tree. A root's time is its own seq. Any other record resolves on
+arrival or one hop after its parent id first resolves, whichever is later; if that never happens it is
+*pending*. A resolved record then *binds* for good to the newest record of its parent id that resolved
+before it. This is what a consumer sees that takes the messages one by one, computed without doing so.
 """
 
 from __future__ import annotations
@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from boughline.catalog.forest import lineage, nest_documents
 from boughline.operators.ordered import last_before, look_back
 from boughline.operators.pointers import climb
-from boughline.operators.relational import latest, lookup, union_all
+from boughline.operators.relational import having_key, latest, lookup, union_all
 from boughline.scratch import materialize_measuring
 
-JOINS_PER_PASS = 2
-# Only a route that goes in circles gets this long; dropping it keeps its hop count from overflowing.
-_CIRCLING_HOPS = 2**60
+TIME_TYPE = "decimal(30, 10)"
+_HOP = "0.0000000001"
+_JOINS_PER_PASS = 2
 
 
 def resolve_times(records: DataFrame) -> DataFrame:
@@ -28,59 +28,58 @@ def resolve_times(records: DataFrame) -> DataFrame:
 
     An id may have records under several parents, so this is a best-path problem on a graph with
     cycles, solved by relaxing until no time improves. An unsettled record holds its best time so far
-    and a ``route``: it also resolves ``hops`` hops after the id ``via``, though not before ``floor``.
+    and a *route*: it also resolves ``delay`` after the id ``via`` does, though not before ``earliest``.
     Routes are spliced wherever an id has only one way up, so a long chain takes few passes.
     """
-    unsettled = everything = records.selectExpr(
+    unsettled = relevant = records.selectExpr(
         "seq",
         "node_id",
         "parent_id",
-        "if(parent_id IS NULL, (seq, 0L AS hops), NULL) AS time",
-        "if(parent_id IS NULL, NULL, (parent_id AS via, 1L AS hops, (seq, 0L AS hops) AS floor)) AS route",
+        f"CAST(if(parent_id IS NULL, seq, NULL) AS {TIME_TYPE}) AS time",
+        "parent_id AS via",
+        f"{_HOP} AS delay",
+        f"CAST(seq AS {TIME_TYPE}) AS earliest",
     )
     settled: list[DataFrame] = []
     while True:
-        outlook = _outlook_per_id(everything)
-        relaxed = unsettled.selectExpr("*", "time AS earlier_time")
-        for _ in range(JOINS_PER_PASS):
-            relaxed = _relax(relaxed, outlook)
         relaxed, seen = materialize_measuring(
-            relaxed, unsettled=F.count("route"), improved=F.expr("count_if(NOT time <=> earlier_time)")
+            _relax(unsettled, relevant), unsettled=F.count("via"), improved=F.expr("count_if(NOT time <=> former)")
         )
-        relaxed = relaxed.drop("earlier_time")
-        everything = union_all([*settled, relaxed])
         if not (seen["unsettled"] and seen["improved"]):
-            return everything.drop("route")
-        settled.append(relaxed.where("route IS NULL"))
-        unsettled = relaxed.where("route IS NOT NULL")
+            return union_all([*settled, relaxed]).select("seq", "node_id", "parent_id", "time")
+        unsettled = relaxed.where("via IS NOT NULL")
+        # Later passes are small, and shuffle only those settled records that some route still waits for.
+        awaited = [having_key(union_all(settled), unsettled.selectExpr("via AS node_id"))] if settled else []
+        relevant = union_all([*awaited, relaxed])
+        settled.append(relaxed.where("via IS NULL"))
 
 
-def _outlook_per_id(records: DataFrame) -> DataFrame:
-    """Return each id's best time so far, and its route unless its records ``fork`` into different ones."""
-    return records.groupBy(F.expr("node_id AS via")).agg(
-        F.expr("min(time) AS via_time"),
-        F.expr("min(route) AS via_route"),
-        F.expr("min(route).via <> max(route).via OR min(route).hops <> max(route).hops AS fork"),
-    )
-
-
-def _relax(records: DataFrame, outlook: DataFrame) -> DataFrame:
-    """Move each route on to where its next id leads, and drop it once it cannot improve the record's time."""
+def _relax(unsettled: DataFrame, relevant: DataFrame) -> DataFrame:
+    """Move each route on several times to where its next id leads, noting the record's ``former`` time.
 
-    def arrival(time: str) -> str:
-        return f"greatest(route.floor, ({time}.seq, {time}.hops + route.hops AS hops))"
-
-    spliced = f"(via_route.via, route.hops + via_route.hops AS hops, {arrival('via_route.floor')} AS floor)"
-    # Settled records look up their own id, which keeps them from meeting under one null key.
-    joined = lookup(records.selectExpr("*", "coalesce(route.via, node_id) AS via"), outlook, "via", "left")
-    moved = joined.withColumns(
-        {
-            "time": F.expr(f"if(route IS NULL OR via_time IS NULL, time, least(time, {arrival('via_time')}))"),
-            "route": F.expr(f"if(route IS NULL OR via_route IS NULL, NULL, if(fork, route, {spliced}))"),
-        }
+    A route waits at an id whose records fork into different routes. It ends where the id has no route
+    left, or once it cannot improve its record's time, or when only circling explains its delay.
+    """
+    of_routes = "FILTER (WHERE via IS NOT NULL)"
+    outlook = relevant.groupBy(F.expr("node_id AS next_id")).agg(
+        F.expr("min(time) AS next_time"),
+        *(F.expr(f"min({name}) {of_routes} AS next_{name}") for name in ("via", "delay", "earliest")),
+        F.expr(f"min(via) <> max(via) OR min(delay) {of_routes} <> max(delay) {of_routes} AS fork"),
+    )
+    kept = ("seq", "node_id", "parent_id", "former")
+    moved = (
+        f"CAST(if(via IS NULL OR next_time IS NULL, time, least(time, greatest(earliest, next_time + delay)))"
+        f" AS {TIME_TYPE}) AS time",
+        "if(via IS NULL OR fork, via, next_via) AS via",
+        "CAST(if(fork, delay, delay + next_delay) AS decimal(15, 10)) AS delay",
+        f"CAST(if(fork, earliest, greatest(earliest, next_earliest + delay)) AS {TIME_TYPE}) AS earliest",
     )
-    useful_route = F.expr(f"if(route.floor >= time OR route.hops > {_CIRCLING_HOPS}, NULL, route)")
-    return moved.withColumn("route", useful_route).select(*records.columns)
+    # A record without a route looks up its own id, which keeps such records from meeting under one null key.
+    is_next = F.expr("coalesce(via, node_id) <=> next_id")
+    routes = unsettled.withColumn("former", F.col("time"))
+    for _ in range(_JOINS_PER_PASS):
+        routes = routes.join(outlook, is_next, "left").selectExpr(*kept, *moved)
+    return routes.withColumn("via", F.expr("if(earliest >= time OR delay >= 1, NULL, via)"))
 
 
 def bind_parents(timed: DataFrame) -> DataFrame:
@@ -109,7 +108,7 @@ def resolve_versions(records: DataFrame) -> DataFrame:
         "*",
         "path[depth] AS node_id",
         "get(path, depth - 1) AS parent_id",
-        "time.seq AS resolved_seq",
+        "bigint(floor(time)) AS resolved_seq",
         "get(chain, depth - 1) AS parent_seq",
     )
 

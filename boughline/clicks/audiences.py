@@ -11,6 +11,8 @@ from boughline.operators.relational import lookup
 from boughline.scratch import materialize
 
 _HASH_RANGE = float(2**63)
+# A user of more websites than this pairs them up only where a match could otherwise be missed.
+_WIDESPREAD = 64
 
 
 def similar_sites(clicks: DataFrame, threshold: float = 0.3, least_users: int = 5, sketch_size: int = 512) -> DataFrame:
@@ -45,20 +47,36 @@ def _sketch_audiences(clicks: DataFrame, least_users: int, sketch_size: int) ->
     return (
         lookup(kept, spread, "hash")
         .groupBy("site", "users", "rate")
-        .agg(F.expr("sort_array(collect_list((sites, hash))).hash AS hashes"))
+        .agg(
+            F.expr("sort_array(collect_list((sites, hash))).hash AS hashes"),
+            F.expr(f"count_if(sites <= {_WIDESPREAD}) AS ordinary"),
+        )
     )
 
 
 def _candidates(sketches: DataFrame, threshold: float) -> DataFrame:
-    """Return ``site_a`` and ``site_b`` of comparable size that share enough users in their prefixes."""
-    prefix = f"slice(hashes, 1, int(size(hashes) - ceil({threshold} * size(hashes)) + 1))"
-    members = sketches.selectExpr(f"explode({prefix}) AS hash", "(site, users, rate) AS audience")
-    pairs = candidate_pairs(members, "hash", "audience")
-    smaller, larger = F.least("a.users", "b.users"), F.greatest("a.users", "b.users")
-    counted = pairs.where(smaller >= F.floor(larger * threshold)).groupBy("a", "b").count()
+    """Return ``site_a`` and ``site_b`` of comparable size that share enough users in their prefixes.
 
-    # Similar sites share `needed` users, of which the part left out of the larger one can hide only so many.
+    Similar audiences share at least the part ``overlap`` of their sizes added up. So their first shared
+    user lies in both prefixes, and within a still shorter *head* of the smaller audience. Heads are
+    extended over ordinary users, whose few pairs are cheap and rule out most candidates by their count.
+    """
+    overlap = threshold / (1 + threshold)
+
+    def all_but(part: float) -> str:
+        return f"size(hashes) - ceil({part - 1e-9} * size(hashes)) + 1"
+
+    measured = sketches.selectExpr(
+        "*", f"int({all_but(threshold)}) AS prefix", f"greatest({all_but(2 * overlap)}, least(ordinary, prefix)) AS head"
+    )
+    members = measured.selectExpr(
+        "posexplode(slice(hashes, 1, prefix)) AS (position, hash)",
+        "head",
+        "(site, users, rate, (size(hashes) - head) / rate AS uncounted) AS audience",
+    )
+    pairs = candidate_pairs(members, "hash", "audience", leads="position < head")
+    comparable = pairs.where(f"least(a.users, b.users) >= floor({threshold} * greatest(a.users, b.users))")
     # The count is doubled to leave room for the noise of a sketch.
-    needed = (smaller + larger) * (threshold / (1 + threshold))
-    possible = 2 * F.col("count") / F.least("a.rate", "b.rate") + larger * threshold
-    return counted.where(possible >= needed).selectExpr("a.site AS site_a", "b.site AS site_b")
+    possible = "2 * count / least(a.rate, b.rate) + greatest(a.uncounted, b.uncounted)"
+    promising = comparable.groupBy("a", "b").count().where(f"{possible} >= {overlap} * (a.users + b.users)")
+    return promising.selectExpr("a.site AS site_a", "b.site AS site_b")

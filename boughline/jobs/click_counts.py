@@ -9,7 +9,7 @@ from boughline.clicks.traffic import MINUTE_KEY, minute_summary
 from boughline.clicks.windows import WINDOW_SECONDS, click_counts
 from boughline.jobs.screening import screen_lines
 from boughline.sources.batch_tables import SummaryTable
-from boughline.sources.tables import CLICK_LINE_SCHEMA, replace_table
+from boughline.sources.tables import CLICK_LINE_SCHEMA, read_folder, replace_table
 from boughline.sources.text import tuple_line, write_lines
 
 
@@ -26,7 +26,7 @@ def count_clicks(
     The folders ``clicks``, ``counts`` and ``quarantine`` below ``output`` replace those of an earlier
     run. With ``strict``, an invalid line fails the job before anything is replaced.
     """
-    screened = screen_lines(spark.read.schema(CLICK_LINE_SCHEMA).parquet(lines_path), country, strict)
+    screened = screen_lines(read_folder(spark, lines_path, CLICK_LINE_SCHEMA), country, strict)
     replace_table(invalid_lines(screened), f"{output}/quarantine")
     clicks = valid_clicks(screened)
     write_lines(clicks, click_line(), f"{output}/clicks")

@@ -7,88 +7,96 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boughline.catalog.forest import resolve_forest
-from boughline.catalog.records import listed_parents, parent_set, with_name
+from boughline.catalog.forest import find_roots
+from boughline.catalog.records import listed_parents, with_name
 from boughline.learning.words import word_evidence, words_of
-from boughline.operators.relational import latest, lookup, union_all
+from boughline.operators.relational import latest, lookup
 from boughline.scratch import materialize, materialize_measuring
 
-_FEATURES = ("log1p(beside_child)", "log1p(beside_it)", "tree_fit", "log1p(children)", "double(candidate = root_id)")
+_FEATURES = (
+    "sqrt(as_sibling)",
+    "double(as_sibling > 0)",
+    "log1p(children_links)",
+    "log1p(children_links) * double(as_sibling > 0)",
+    "sqrt(tree_by_products)",
+    "sqrt(tree_by_words)",
+    "log1p(clues)",
+)
 
 
 def propose_parents(nodes: DataFrame, products: DataFrame) -> DataFrame:
     """Return for the top node of each orphaned branch the likeliest resolved parent, its root and a confidence.
 
-    Products tend to list siblings next to each other, and names tend to use the words of their tree. So
-    candidates are the nodes listed beside a node, their parents, and the roots that its words point to.
-    A logistic regression learns from the resolved nodes, whose parents are known, how to weigh this
-    evidence. The proposal is null for a node without any evidence.
+    Siblings tend to share products, and names tend to use the words of their tree. So a node's candidates
+    are the parents of the nodes with which it shares products, and the roots to which those products and
+    the words in its own and their names point. A logistic regression learns from the resolved nodes,
+    whose parents are known, how to weigh this evidence. Without any evidence the proposal is null.
     """
-    forest = resolve_forest(nodes)
-    parents = nodes.selectExpr("node_id AS parent_id")
-    orphans = lookup(nodes.where("parent_id IS NOT NULL"), parents, "parent_id", "left_anti")
+    stored = nodes.selectExpr("node_id AS parent_id")
+    orphans = lookup(nodes.where("parent_id IS NOT NULL"), stored, "parent_id", "left_anti")
     orphans = orphans.selectExpr("node_id", "parent_id AS missing_id")
-    known = forest.where("depth > 0").selectExpr("node_id", "parent_id AS known_parent", "root_id AS known_root")
-    subjects = materialize(known.unionByName(orphans.select("node_id"), allowMissingColumns=True))
+    known = nodes.select("node_id", "parent_id").dropna().join(find_roots(nodes).drop("depth"), "node_id")
+    subjects = known.unionByName(orphans.select("node_id"), allowMissingColumns=True)
 
-    candidates = _candidates(subjects, forest, _neighbours(products), _tree_fit(subjects, nodes, products))
-    scored = _scored(candidates).select("node_id", "candidate", "root_id", "confidence")
+    clues = materialize(lookup(_clues(nodes, products), subjects, "node_id"))
+    scored = _scored(_candidates(clues)).select("node_id", "candidate", "tree", "confidence")
     return orphans.join(latest(scored, ["node_id"], ["confidence", "candidate"]), "node_id", "left").selectExpr(
-        "node_id", "missing_id", "candidate AS proposed_parent_id", "root_id AS proposed_root_id", "confidence"
+        "node_id", "missing_id", "candidate AS proposed_parent_id", "tree AS proposed_root_id", "confidence"
     )
 
 
-def _neighbours(products: DataFrame) -> DataFrame:
-    """Count how often ``other`` stands directly before or after ``node_id`` in a product's list."""
-    lists = products.select(parent_set().alias("ids")).where("size(ids) > 1")
-    adjacent = lists.selectExpr("inline(arrays_zip(ids, slice(ids, 2, size(ids)))) AS (a, b)").dropna()
-    return adjacent.selectExpr("stack(2, a, b, b, a) AS (node_id, other)").groupBy("node_id", "other").count()
-
-
-def _tree_fit(subjects: DataFrame, nodes: DataFrame, products: DataFrame) -> DataFrame:
-    """Score from 0 to 1 how well the words of a node's name and of its products' names suit each tree."""
-    product_names = listed_parents(with_name(products)).select("parent_id", "name")
-    names = with_name(nodes).select("node_id", "name").union(product_names)
-    uses = names.select("node_id", F.explode(words_of()).alias("word")).distinct()
-    uses = materialize(lookup(uses, subjects.select("node_id", "known_root"), "node_id"))
-    evidence = word_evidence(uses.selectExpr("word", "known_root AS label").dropna())
-    # A resolved node's own use of a word is taken out again, so that it is scored as an orphan would be.
-    share = "(count - int(label <=> known_root)) / (total + int(known_root IS NULL))"
-    votes = lookup(uses, evidence, "word").groupBy("node_id", "label").agg(F.expr(f"sum({share}) AS votes"))
-    words = uses.groupBy("node_id").agg(F.expr("count(*) AS words"))
-    fits = lookup(votes.where("votes > 0"), words, "node_id")
-    return materialize(fits.selectExpr("node_id", "label AS root_id", "votes / words AS tree_fit"))
-
-
-def _candidates(subjects: DataFrame, forest: DataFrame, neighbours: DataFrame, tree_fit: DataFrame) -> DataFrame:
-    """Return one row of features per node and candidate parent, never one of the node's own descendants."""
-    placed = lookup(neighbours, forest.withColumnRenamed("node_id", "other"), "other")
-    beside = placed.where("NOT array_contains(path, node_id)").selectExpr(
-        "node_id", "stack(2, parent_id, count, 0L, other, 0L, count) AS (candidate, beside_child, beside_it)"
+def _clues(nodes: DataFrame, products: DataFrame) -> DataFrame:
+    """List for each node the products that list it, and the distinct words of its own and their names."""
+    links = listed_parents(with_name(products).withColumn("words", words_of())).withColumnRenamed("parent_id", "node_id")
+    names = with_name(nodes).select("node_id", words_of().alias("words")).union(links.select("node_id", "words"))
+    words = names.selectExpr("node_id", "false AS is_product", "explode(words) AS clue").distinct()
+    return words.union(listed_parents(products).selectExpr("parent_id", "true", "product_id"))
+
+
+def _votes(clues: DataFrame) -> DataFrame:
+    """Sum per node how strongly its clues point to each ``tree``, and its products to each ``candidate`` parent.
+
+    A resolved node's own use of a clue is taken out again, so that it is scored as an orphan would be.
+    """
+    uses = clues.selectExpr("*", "explode(array_distinct(array(false, is_product))) AS for_parent").selectExpr(
+        "node_id",
+        "(is_product, for_parent, clue) AS word",
+        "if(root_id IS NULL, NULL, (root_id AS tree, if(for_parent, parent_id, root_id) AS candidate)) AS own_label",
+    )
+    evidence = word_evidence(uses.selectExpr("word", "own_label AS label").dropna())
+    share = "(count - int(label <=> own_label)) / (total + int(own_label IS NULL)) AS share"
+    votes = lookup(uses, evidence, "word").selectExpr("node_id", "word.*", "label.*", share).where("share > 0")
+    return votes.groupBy("node_id", "tree", "candidate").agg(
+        F.expr("sum(if(for_parent, share, 0)) AS as_sibling"),
+        F.expr("sum(if(is_product AND NOT for_parent, share, 0)) AS tree_by_products"),
+        F.expr("sum(if(is_product, 0, share)) AS tree_by_words"),
+    )
+
+
+def _candidates(clues: DataFrame) -> DataFrame:
+    """Return one row of features per node and candidate, with the ``label`` 1 or 0 if the node's parent is known."""
+    votes = materialize(_votes(clues))
+    trees = votes.where("candidate = tree").drop("candidate", "as_sibling")
+    candidates = votes.where("candidate <> node_id").select("node_id", "tree", "candidate", "as_sibling")
+    subjects = clues.groupBy("node_id", "parent_id").agg(
+        F.expr("count(*) AS clues"), F.expr("count_if(is_product) AS own_links")
     )
-    roots = tree_fit.selectExpr("node_id", "root_id AS candidate", "0L AS beside_child", "0L AS beside_it")
-    votes = (
-        union_all([beside.where("candidate IS NOT NULL"), roots])
-        .groupBy("node_id", "candidate")
-        .agg(F.expr("sum(beside_child) AS beside_child"), F.expr("sum(beside_it) AS beside_it"))
+    # A parent of much-listed nodes gathers votes by chance, which the model can discount.
+    exposure = subjects.groupBy(F.expr("parent_id AS candidate")).agg(F.expr("sum(own_links) AS links"))
+    described = lookup(lookup(candidates, trees, ["node_id", "tree"], "left"), exposure, "candidate", "left").fillna(0)
+    return lookup(described, subjects, "node_id").selectExpr(
+        "*", "double(candidate = parent_id) AS label", "links - if(label = 1, own_links, 0) AS children_links"
     )
-    children = forest.groupBy(F.expr("parent_id AS candidate")).agg(F.expr("count(*) AS children"))
-    facts = forest.selectExpr("node_id AS candidate", "root_id").join(children, "candidate", "left")
-    described = lookup(lookup(votes, subjects, "node_id"), facts, "candidate")
-    features = lookup(described, tree_fit, ["node_id", "root_id"], "left").fillna(0)
-    # Again a node does not count itself, here among its own parent's children.
-    return features.withColumn("children", F.expr("children - int(candidate <=> known_parent)"))
 
 
 def _scored(candidates: DataFrame) -> DataFrame:
     """Learn from the candidates of resolved nodes, and return those of orphans with a ``confidence``."""
-    labelled = candidates.selectExpr("*", "double(candidate = known_parent) AS label")
-    labelled, seen = materialize_measuring(labelled, right=F.expr("count_if(label = 1)"))
-    asked = labelled.where("label IS NULL")
+    candidates, seen = materialize_measuring(candidates, right=F.expr("count_if(label = 1)"))
+    asked = candidates.where("label IS NULL")
     if not seen["right"]:
         return asked.withColumn("confidence", F.lit(0.0))
     features = [F.expr(feature) for feature in _FEATURES]
-    examples = labelled.where("label IS NOT NULL").withColumn("features", array_to_vector(F.array(*features)))
+    examples = candidates.where("label IS NOT NULL").withColumn("features", array_to_vector(F.array(*features)))
     model = LogisticRegression(family="binomial", regParam=1e-4, maxIter=15).fit(examples)
     terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients.toArray(), strict=True))
     return asked.withColumn("confidence", 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))))

@@ -44,7 +44,8 @@ def predict(names: DataFrame, model: DataFrame) -> DataFrame:
     """Give each distinct ``name`` the tree with the most votes, or null if the model is empty."""
     words = names.select("name", F.explode(F.array_append(words_of(), F.lit(None))).alias("word"))
     scores = lookup(words, model, "word", "left").groupBy("name", "label").agg(F.expr("sum(weight) AS score"))
-    return scores.groupBy("name").agg(F.expr("min((-score AS rank, label)).label AS predicted_root"))
+    best = F.expr("min((-score AS rank, label)) FILTER (WHERE label IS NOT NULL)")
+    return scores.groupBy("name").agg(best["label"].alias("predicted_root"))
 
 
 def _examples(products: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boughline.scratch import materialize, materialize_measuring
+from boughline.scratch import materialize_measuring
 
 _TRAITS = {"activity": "ln(clicks)", "breadth": "ln(websites)", "tempo": "pace"}
 # A spread this small is the noise of floating-point sums over a trait that is really constant.
@@ -28,20 +28,21 @@ def segment_users(clicks: DataFrame, segments: int = 5, seed: int = 1) -> DataFr
             F.expr("avg(log1p(greatest(time_spent, 0))) AS pace"),
         )
     )
-    moments = {name: F.expr(f"array(avg({trait}), stddev_pop({trait}))") for name, trait in _TRAITS.items()}
-    users, seen = materialize_measuring(users, users=F.count("user_id"), **moments)
-    points = users.withColumns({name: _standardised(trait, *seen[name]) for name, trait in _TRAITS.items()})
-    if not seen["users"]:
+    measures = {name: F.expr(f"array(avg({trait}), stddev_pop({trait}))") for name, trait in _TRAITS.items()}
+    users, moments = materialize_measuring(users, **measures)
+    varying = {
+        name: (F.expr(_TRAITS[name]) - mean) / spread
+        for name, (mean, spread) in moments.items()
+        if spread and spread > _NEGLIGIBLE_SPREAD
+    }
+    points = users.withColumns(dict.fromkeys(_TRAITS, F.lit(0.0)) | varying)
+    if not varying:
         return points.withColumn("segment", F.lit(0))
     points = points.withColumn("features", array_to_vector(F.array(*_TRAITS)))
     model = KMeans(k=segments, seed=seed, predictionCol="segment", tol=0.01).fit(points)
-    return materialize(model.transform(points).drop("features"))
+    return model.transform(points).drop("features")
 
 
 def describe_segments(segmented: DataFrame) -> DataFrame:
     """Return each segment's number of users and its centre in standardised traits."""
     return segmented.groupBy("segment").agg(F.expr("count(*) AS users"), *(F.avg(name).alias(name) for name in _TRAITS))
-
-
-def _standardised(trait: str, mean: float | None, spread: float | None) -> Column:
-    return (F.expr(trait) - mean) / spread if spread and spread > _NEGLIGIBLE_SPREAD else F.lit(0.0)

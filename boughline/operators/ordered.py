@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from boughline.operators.relational import lookup
 from boughline.scratch import materialize
 
+LARGEST_WINDOW = 50_000
+
 
 @dataclass(frozen=True)
 class Running:
@@ -45,19 +47,33 @@ def look_back(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **tota
     """Give each row aggregates over the rows of its key that come strictly before it.
 
     This is a window from the start of the key to the previous row, except that one key, or the whole
-    table if ``keys`` is empty, may be of any size. ``order`` must be unique within a key.
-
-    Rows are cut into slices of similar size by sampled ranges of key and order, and the window runs
-    inside each slice. Only the first key of a slice can have begun earlier, so what is missing fits
-    into one row per slice. ``rows`` is read twice; materialize it if it is costly.
+    table if ``keys`` is empty, may be of any size: an ordinary window is used only after counting
+    that no key is large. ``order`` must be unique within a key. ``rows`` is read up to three times.
     """
     if not keys:
-        return look_back(rows.withColumn("_all", F.lit(0)), ["_all"], order, **totals).drop("_all")
+        return _look_back_in_slices(rows.withColumn("_all", F.lit(0)), ["_all"], order, totals).drop("_all")
+    if not rows.groupBy(*keys).count().where(F.col("count") > LARGEST_WINDOW).isEmpty():
+        return _look_back_in_slices(rows, keys, order, totals)
+    windowed = _look_back_in_window(rows, keys, order, totals)
+    return windowed.withColumns({name: total.merge(F.lit(None), name) for name, total in totals.items()})
+
+
+def _look_back_in_window(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Mapping[str, Running]
+) -> DataFrame:
+    earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumns({name: total.aggregate(total.value).over(earlier) for name, total in totals.items()})
+
+
+def _look_back_in_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Mapping[str, Running]
+) -> DataFrame:
+    """Cut the rows into slices of similar size by sampled ranges of key and order, and look back inside each.
+
+    Only the first key of a slice can have begun earlier, so what is missing fits into one row per slice.
+    """
     sliced = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
-    earlier = Window.partitionBy("_slice", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = materialize(
-        sliced.withColumns({name: total.aggregate(total.value).over(earlier) for name, total in totals.items()})
-    )
+    local = materialize(_look_back_in_window(sliced, ["_slice", *keys], order, totals))
     # One row per shuffle partition, whatever the size of the data.
     carried = F.broadcast(_carried_into_slices(local, keys, order, totals))
     completed = lookup(local, carried, ["_slice", *keys], "left")

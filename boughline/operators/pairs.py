@@ -8,21 +8,24 @@ from pyspark.sql import functions as F
 from boughline.operators.relational import lookup
 
 
-def candidate_pairs(members: DataFrame, group: str, item: str, tile: int = 64) -> DataFrame:
-    """Return ``group``, ``a`` and ``b``, with ``a < b``, for items that share a group.
+def candidate_pairs(members: DataFrame, group: str, item: str, leads: str = "true", tile: int = 64) -> DataFrame:
+    """Return ``group``, ``a`` and ``b``, with ``a < b``, for items that share a group which one of them ``leads``.
 
     ``members`` holds distinct rows and is what a prefix filter left over: callers first remove the
-    memberships that cannot contribute to a result, since the output grows with the square of a group.
-    A group is hashed into blocks of about ``tile`` items, and each pair of blocks is a join key of its own.
+    memberships that cannot contribute to a result, and say in the SQL condition ``leads`` which of the
+    others can start a pair. A group is hashed into blocks of about ``tile`` items, leading blocks
+    first, and each pair of blocks is a join key of its own.
     """
-    sizes = members.groupBy(group).count().where("count > 1").selectExpr(group, f"ceil(count / {tile}) AS blocks")
-    blocks = (
-        lookup(members, sizes, group)
-        .groupBy(group, "blocks", F.pmod(F.xxhash64(item), "blocks").alias("block"))
-        .agg(F.collect_list(item).alias("items"))
+    counts = members.groupBy(group).agg(F.expr("count(*) AS size"), F.expr(f"count_if({leads}) AS leaders"))
+    layout = counts.where("size > 1 AND leaders > 0").selectExpr(
+        group, f"ceil(leaders / {tile}) AS front", f"ceil((size - leaders) / {tile}) AS back"
     )
-    left = blocks.selectExpr(group, "block AS i", "explode(sequence(block, blocks - 1)) AS j", "items AS xs")
-    right = blocks.selectExpr(group, "explode(sequence(0L, block)) AS i", "block AS j", "items AS ys")
+    block = F.expr(f"if({leads}, pmod(xxhash64({item}), front), front + pmod(xxhash64({item}), back)) AS block")
+    blocks = lookup(members, layout, group).groupBy(group, "front", "back", block).agg(F.collect_list(item).alias("xs"))
+    left = blocks.where("block < front").selectExpr(
+        group, "block AS i", "explode(sequence(block, front + back - 1)) AS j", "xs"
+    )
+    right = blocks.selectExpr(group, "explode(sequence(0, least(block, front - 1))) AS i", "block AS j", "xs AS ys")
     return (
         left.join(right, [group, "i", "j"])
         .selectExpr(group, "i = j AS same_block", "ys", "explode(xs) AS x")

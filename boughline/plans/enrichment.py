@@ -23,14 +23,14 @@ def enrich_batch_job(spark: SparkSession, data_dir: str, output: str | None = No
 def join_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product-to-node left join as inserts and retractions, for consumers that can apply corrections."""
     inputs = Inputs(spark, data_dir)
-    parents = enrich.as_parents(enrich.mark_first(resolve_versions(inputs.node_links())), "is_first")
+    parents = enrich.as_parents(resolve_versions(inputs.node_links()))
     return enrich.join_changes(product_links(inputs.product_records()), parents).select(*enrich.CHANGE_COLUMNS)
 
 
 def changelog_inserts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rebuild the output topic in one batch: every message that the main job publishes, with its ``at_seq``."""
     inputs = Inputs(spark, data_dir)
-    parents = enrich.as_parents(enrich.mark_first(_nested_versions(inputs)), "is_first", "path", "nested_doc")
+    parents = enrich.as_parents(materialize(_nested_versions(inputs)), "path", "nested_doc")
     changes = enrich.join_changes(product_links(enrich.open_documents(inputs.product_records())), parents)
     messages = enrich.with_message(enrich.inserts(changes)).select("at_seq", *enrich.MESSAGE_COLUMNS)
     return decode_published(replace_table(encode_messages(messages), output_folder(spark, output)))

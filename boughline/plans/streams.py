@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,8 +31,8 @@ def enrich_stream_job(spark: SparkSession, data_dir: str, output: str | None = N
 
 def enrich_restart_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The main job, stopped part of the way and resumed from its checkpoint by a fresh run."""
-    folders = job_folders(spark, output)
-    return _run_with_restart(lambda: EnrichJob(spark, *folders), _topics(Inputs(spark, data_dir).messages()))
+    new_job = partial(EnrichJob, spark, *job_folders(spark, output))
+    return _run_with_restart(new_job, _topics(Inputs(spark, data_dir).messages()))
 
 
 def topic_source(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -66,16 +67,16 @@ def stream_latest_ttl(spark: SparkSession, data_dir: str, output: str | None = N
 
 def stream_current_tree(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Maintain every node's current ancestry, starting from the stored forest."""
-    inputs, job = Inputs(spark, data_dir), CurrentTreeJob(spark, *job_folders(spark, output))
-    job.load(inputs.stored_nodes())
+    inputs = Inputs(spark, data_dir)
+    job = CurrentTreeJob(spark, *job_folders(spark, output), inputs.stored_nodes())
     return _run(job, _topics(inputs.node_messages()))
 
 
 def stream_product_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep a copy of the stored products current from the product topic, across a restart."""
-    inputs, folders = Inputs(spark, data_dir), job_folders(spark, output)
-    ProductUpsertJob(spark, *folders).load(inputs.stored_products())
-    products = _run_with_restart(lambda: ProductUpsertJob(spark, *folders), _topics(inputs.product_messages()))
+    inputs = Inputs(spark, data_dir)
+    new_job = partial(ProductUpsertJob, spark, *job_folders(spark, output), inputs.stored_products())
+    products = _run_with_restart(new_job, _topics(inputs.product_messages()))
     parent_count = "coalesce(array_size(parent_ids), 0) AS parent_count"
     return products.selectExpr("product_id", parent_count, "doc", "written_at", "last_seq")
 
@@ -95,8 +96,8 @@ def stream_node_product_counts(spark: SparkSession, data_dir: str, output: str |
 
 def click_count_stream_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count US clicks per website and 10-second window as the log arrives, across a restart."""
-    folders = job_folders(spark, output)
-    return _run_with_restart(lambda: ClickCountJob(spark, *folders), _click_log(spark, data_dir))
+    new_job = partial(ClickCountJob, spark, *job_folders(spark, output))
+    return _run_with_restart(new_job, _click_log(spark, data_dir))
 
 
 def stream_tumbling_count(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -124,8 +125,8 @@ def stream_click_reports(spark: SparkSession, data_dir: str, output: str | None
 
 def stream_click_dedup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land each click exactly once, however often its line is shipped, across a restart."""
-    folders = job_folders(spark, output)
-    return _run_with_restart(lambda: ClickDedupJob(spark, *folders), _click_log(spark, data_dir))
+    new_job = partial(ClickDedupJob, spark, *job_folders(spark, output))
+    return _run_with_restart(new_job, _click_log(spark, data_dir))
 
 
 def stream_site_visits(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

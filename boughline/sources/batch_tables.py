@@ -71,15 +71,15 @@ class _PartFolder:
         return self.read([part])
 
     def compact(self, parts: Sequence[_Part], rows: DataFrame) -> None:
-        """Supersede ``parts`` by one part with ``rows``.
+        """Supersede ``parts`` by one part with ``rows``. They stay for their readers until the next compaction."""
+        self.keep_only(self.parts())
+        self.write(_Part(parts[-1].batch, parts[0].level + 1), rows.hint("rebalance"))
 
-        Superseded parts stay for their readers until the next compaction, and are removed then only if
-        this very object wrote them.
-        """
-        for part in self._written_here.difference(self.parts()):
+    def keep_only(self, needed: Sequence[_Part]) -> None:
+        """Remove the other parts that this very object wrote. Those of earlier runs are never touched."""
+        for part in self._written_here.difference(needed):
             Folder(self._spark, self._path_of(part)).remove()
             self._written_here.remove(part)
-        self.write(_Part(parts[-1].batch, parts[0].level + 1), rows.hint("rebalance"))
 
     def _path_of(self, part: _Part) -> str:
         return f"{self._path}/{part.name}"
@@ -113,6 +113,22 @@ class CompactingLog(BatchLog):
         return written
 
 
+class SnapshotTable:
+    """A table that each batch reads whole and replaces."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+        self._folder = _PartFolder(spark, path, schema)
+
+    def replace(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the table as this batch leaves it, unless that was done before."""
+        self._folder.write(_Part(batch_id), rows)
+        self._folder.keep_only(self._folder.parts()[-2:])
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """Return the table, optionally as it stood ``before`` the batch in progress."""
+        return self._folder.read(self._folder.parts(before)[-1:])
+
+
 class MergeTable:
     """A table in which each batch inserts, replaces or deletes rows by ``keys``.
 

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
+from boughline.sources.folders import Folder
+
 MESSAGE_SCHEMA = (
     "seq bigint, topic_partition int, topic_offset bigint, sent_at timestamp, msg_key binary, msg_value binary"
 )
@@ -21,6 +24,9 @@ SCHEMAS = {
     "stored_products": STORED_PRODUCT_SCHEMA,
 }
 
+_LEAST_TASK_BYTES = 200_000
+_SMALL_TABLE_BYTES = 32_000_000
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Return where a data folder keeps the table of this name."""
@@ -29,7 +35,21 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the input tables with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return read_folder(spark, table_path(data_dir, name), SCHEMAS[name])
+
+
+def read_folder(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read Parquet with a given schema.
+
+    Spark splits a scan by compressed size, which would leave the parsing of a small, well-compressed
+    table to one core. Such a table is spread out first; larger ones are read as they are.
+    """
+    rows = spark.read.schema(schema).parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    sizes = list(islice(Folder(spark, path).file_sizes(), cores))
+    tasks = min(cores, sum(sizes) // _LEAST_TASK_BYTES)
+    is_small = len(sizes) < tasks and sum(sizes) < _SMALL_TABLE_BYTES
+    return rows.repartition(tasks) if is_small else rows
 
 
 def stream_folder(spark: SparkSession, path: str, schema: str) -> DataFrame:

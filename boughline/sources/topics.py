@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boughline.sources.tables import MESSAGE_SCHEMA, stream_folder
+from boughline.sources.tables import MESSAGE_SCHEMA, read_folder, stream_folder
 
 NODES = "nodes"
 PRODUCTS = "products"
@@ -13,7 +13,7 @@ PRODUCTS = "products"
 
 def read_topic(spark: SparkSession, path: str, topic: str) -> DataFrame:
     """Read one topic's messages and label them with its name in ``topic``."""
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(path).withColumn("topic", F.lit(topic))
+    return read_folder(spark, path, MESSAGE_SCHEMA).withColumn("topic", F.lit(topic))
 
 
 def read_topics(spark: SparkSession, nodes_path: str, products_path: str) -> DataFrame:

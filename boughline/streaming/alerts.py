@@ -11,7 +11,7 @@ from boughline.functions.times import HOUR, MICROS_PER_SECOND, micros_between
 from boughline.operators.ordered import look_back, max_before
 from boughline.operators.relational import lookup
 from boughline.scratch import materialize
-from boughline.sources.batch_tables import CompactingLog, MergeTable
+from boughline.sources.batch_tables import CompactingLog, MergeTable, SnapshotTable
 from boughline.streaming.high_water import HighWater
 from boughline.streaming.job import BatchwiseJob
 from boughline.streaming.resolve import RECORD_SCHEMA
@@ -30,37 +30,36 @@ class PendingAlertJob(BatchwiseJob):
         schema = f"{RECORD_SCHEMA}, waiting_since timestamp"
         self._clock = HighWater(spark, self.state_path("clock"))
         self._resolved = CompactingLog(spark, self.state_path("resolved"), "node_id string, seq bigint")
-        self._waiting = MergeTable(spark, self.state_path("waiting"), schema, ["seq"])
+        self._waiting = SnapshotTable(spark, self.state_path("waiting"), schema)
         self.alerts = MergeTable(spark, f"{output}/alerts", f"{schema}, resolved_seq bigint", ["seq"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         records = materialize(node_records(decode_messages(batch)).drop("doc"))
-        self._clock.record(records, F.unix_micros("sent_at"), batch_id)
+        self._clock.advance(records, F.unix_micros("sent_at"), batch_id)
         previously, now = (F.timestamp_micros(F.lit(self._clock.before(n))) for n in (batch_id, batch_id + 1))
         clocked = look_back(records, [], ["seq"], latest=max_before("sent_at"))
         arrived = clocked.withColumn("waiting_since", F.greatest(previously, "latest", "sent_at"))
-        outcome = materialize(self._resolve(materialize(arrived), batch_id))
+        waiting = self._waiting.read(batch_id)
+        parents = self._resolved.read(batch_id, matching=records.selectExpr("parent_id AS node_id"))
+        outcome = materialize(_resolve(arrived.select(*waiting.columns).union(waiting), parents))
 
         overdue = self._overdue_at(F.coalesce("resolved_at", now))
         is_news = F.isnotnull("resolved_seq") | ~self._overdue_at(F.coalesce(previously, "waiting_since"))
         self.alerts.merge(outcome.where(overdue & is_news), batch_id)
-        resolved = outcome.where("resolved_seq IS NOT NULL")
-        self._resolved.append(resolved, batch_id)
-        self._waiting.merge(outcome.where("is_new AND resolved_seq IS NULL"), batch_id, resolved.where("NOT is_new"))
+        self._resolved.append(outcome.where("resolved_seq IS NOT NULL"), batch_id)
+        self._waiting.replace(outcome.where("resolved_seq IS NULL"), batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
-    def _resolve(self, arrived: DataFrame, batch_id: int) -> DataFrame:
-        """Return the new and the waiting records with ``resolved_seq`` and the clock then, null while they wait."""
-        waiting = self._waiting.read(batch_id)
-        unresolved = arrived.selectExpr(*waiting.columns, "true AS is_new").union(waiting.selectExpr("*", "false"))
-        parents = self._resolved.read(batch_id, matching=arrived.selectExpr("parent_id AS node_id"))
-        roots = parents.groupBy("node_id").agg(F.expr("min(seq) AS seq"))
-        pool = materialize(unresolved.unionByName(roots, allowMissingColumns=True))
-        times = resolve_times(pool).selectExpr("seq", "time.seq AS resolved_seq")
-        clock = arrived.selectExpr("seq AS resolved_seq", "waiting_since AS resolved_at")
-        return lookup(pool.where("is_new IS NOT NULL").join(times, "seq"), clock, "resolved_seq", "left")
-
     def _overdue_at(self, time: Column) -> Column:
         return micros_between("waiting_since", time) > self._limit_seconds * MICROS_PER_SECOND
+
+
+def _resolve(unresolved: DataFrame, resolved_parents: DataFrame) -> DataFrame:
+    """Give the new and the waiting records ``resolved_seq`` and the clock at that seq, both null while they wait."""
+    roots = resolved_parents.groupBy("node_id").agg(F.expr("min(seq) AS seq"))
+    pool = materialize(unresolved.unionByName(roots, allowMissingColumns=True))
+    times = resolve_times(pool).selectExpr("seq", "bigint(floor(time)) AS resolved_seq")
+    clock = pool.selectExpr("seq AS resolved_seq", "waiting_since AS resolved_at")
+    return lookup(pool.where("waiting_since IS NOT NULL").join(times, "seq"), clock, "resolved_seq", "left")

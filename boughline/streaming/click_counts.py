@@ -132,8 +132,10 @@ class ClosingCountJob(StreamJob):
         self._country, self._window_seconds, self._lateness_seconds = country, window_seconds, lateness_seconds
         self._counts_path, self._end_signal_path = f"{output}/counts", f"{checkpoint}/end_of_input"
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
+    def prepare(self) -> None:
         Folder(self.spark, self._end_signal_path).create()
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
         end_signal = stream_folder(self.spark, self._end_signal_path, "logged_at timestamp")
         clicks = parse_clicks(stream, self._country).unionByName(end_signal, allowMissingColumns=True)
         counts = _watermarked_counts(clicks, self._window_seconds, self._lateness_seconds)

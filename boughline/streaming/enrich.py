@@ -10,9 +10,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boughline.catalog.enrich import as_parents, corrections, inserts, join_changes, open_documents, with_message
+from boughline.catalog.enrich import as_parents, inserts, new_changes, open_documents, with_message
 from boughline.catalog.records import decode_messages, invalid_messages, node_records, product_links, product_records
 from boughline.jobs.screening import screen_messages
+from boughline.operators.relational import having_key
 from boughline.scratch import materialize
 from boughline.sources.batch_tables import BatchLog, CompactingLog
 from boughline.sources.topics import decode_published, encode_messages
@@ -38,19 +39,26 @@ class LinkJoin:
 
     def __init__(self, spark: SparkSession, path: str, documents: bool) -> None:
         self._nodes = NodeResolver(spark, f"{path}/nodes", documents)
-        self._carried = ["is_first", "path", "nested_doc"] if documents else ["is_first"]
+        self._carried = ["path", "nested_doc"] if documents else []
         schema = "product_seq bigint, product_id string, parent_ids array<string>"
         self._products = CompactingLog(spark, f"{path}/products", schema + (", opened string" if documents else ""))
 
     def advance(self, nodes: DataFrame, products: DataFrame, batch_id: int) -> JoinStep:
-        """Take in a batch of node records and product records."""
+        """Take in a batch of node records and product records.
+
+        Both stored sides are first narrowed to the ids that the batch mentions, so they are scanned
+        but not shuffled.
+        """
         released = self._nodes.advance(nodes, batch_id)
-        links = product_links(self._products.append(products, batch_id))
-        named = self._nodes.resolved.read(batch_id + 1, matching=links.selectExpr("parent_id AS node_id"))
-        for_new_links = join_changes(links, as_parents(named, *self._carried))
-        earlier_links = product_links(self._products.read(batch_id))
-        for_earlier_links = corrections(earlier_links, as_parents(released, *self._carried))
-        return JoinStep(released, for_new_links.unionByName(for_earlier_links))
+        released_ids = released.selectExpr("node_id AS parent_id")
+        new_links = product_links(self._products.append(products, batch_id))
+        earlier_links = having_key(product_links(self._products.read(batch_id)), released_ids)
+        links = new_links.selectExpr("*", "true AS link_is_new").union(earlier_links.selectExpr("*", "false"))
+
+        mentioned = new_links.selectExpr("parent_id AS node_id").union(released_ids)
+        versions = self._nodes.resolved.read(batch_id + 1, matching=mentioned)
+        parents = as_parents(versions, f"batch_id = {batch_id} AS parent_is_new", *self._carried)
+        return JoinStep(released, new_changes(links, parents))
 
 
 class ChangelogJob(BatchwiseJob):

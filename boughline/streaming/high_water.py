@@ -5,19 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boughline.sources.batch_tables import CompactingLog
+from boughline.sources.batch_tables import SnapshotTable
 
 
 class HighWater:
     """A running maximum of integers that survives restarts and redone batches."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._marks = CompactingLog(spark, path, "mark bigint")
-
-    def record(self, rows: DataFrame, value: Column | str, batch_id: int) -> None:
-        """Note the greatest ``value`` of a batch."""
-        self._marks.append(rows.agg(F.max(value).alias("mark")), batch_id)
+        self._mark = SnapshotTable(spark, path, "mark bigint")
 
     def before(self, batch_id: int) -> int | None:
         """Return the greatest value of all earlier batches, if they had any."""
-        return self._marks.read(batch_id).agg(F.max("mark")).first()[0]
+        row = self._mark.read(batch_id).first()
+        return row.mark if row else None
+
+    def advance(self, rows: DataFrame, value: Column | str, batch_id: int) -> None:
+        """Take in the ``value`` of a batch's rows."""
+        values = rows.select(value).toDF("mark").union(self._mark.read(batch_id))
+        self._mark.replace(values.agg(F.expr("max(mark) AS mark")), batch_id)

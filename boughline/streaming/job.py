@@ -25,6 +25,9 @@ class StreamJob(ABC):
         """Process the input that is there now and stop, as a scheduled run does."""
         self._configured(stream).trigger(availableNow=True).start().awaitTermination()
 
+    def prepare(self) -> None:
+        """Set up whatever must exist before the first batch. This is called at every start."""
+
     @abstractmethod
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """Declare the query and its sink."""
@@ -40,6 +43,7 @@ class StreamJob(ABC):
                 f"{self.output} holds batches of which {self.checkpoint} knows nothing."
                 " Resume with their checkpoint, or choose a new output."
             )
+        self.prepare()
         return self.writer(stream).option("checkpointLocation", f"{self.checkpoint}/progress")
 
 

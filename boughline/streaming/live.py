@@ -49,6 +49,6 @@ class LiveEnrichJob(EnrichJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         messages = number_arrivals(batch, first_seq=(self._last_seq.before(batch_id) or 0) + 1)
-        self._last_seq.record(messages, "seq", batch_id)
+        self._last_seq.advance(messages, "seq", batch_id)
         published = self.publish(messages, batch_id)
         self._broker.publish(published.selectExpr("msg_value AS value"), self._topics.published)

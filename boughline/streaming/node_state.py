@@ -35,7 +35,7 @@ class ExpiringLatestJob(BatchwiseJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         records = self.records.append(node_records(decode_messages(batch)), batch_id)
         written_at = F.unix_micros("sent_at")
-        self._clock.record(records, written_at, batch_id)
+        self._clock.advance(records, written_at, batch_id)
         expired = F.col("expires_at") <= F.timestamp_micros(F.lit(self._clock.before(batch_id + 1)))
         expires_at = F.timestamp_micros(written_at + self._lifetime_seconds * MICROS_PER_SECOND)
         written = latest(records.withColumn("expires_at", expires_at).drop("sent_at"), ["node_id"], ["seq"])
@@ -50,19 +50,21 @@ class ExpiringLatestJob(BatchwiseJob):
 class CurrentTreeJob(BatchwiseJob):
     """Keeps ``output/tree``: every node's current parent and path, refreshed whenever an ancestor moves.
 
-    Batches may come in any order. Each resolves and writes only the branches that it affects.
+    The first run starts from ``stored_nodes``. Batches may come in any order, and each resolves and
+    writes only the branches that it affects.
     """
 
-    def __init__(self, spark: SparkSession, output: str, checkpoint: str) -> None:
+    def __init__(self, spark: SparkSession, output: str, checkpoint: str, stored_nodes: DataFrame) -> None:
         super().__init__(spark, output, checkpoint)
+        self._stored_nodes = stored_nodes
         schema = "node_id string, parent_id string, last_seq bigint, path array<string>"
         self._tree = MergeTable(spark, f"{output}/tree", schema, ["node_id"])
 
-    def load(self, stored_nodes: DataFrame) -> None:
-        """Start from the stored forest. This has no effect once the job has a table."""
+    def prepare(self) -> None:
         if not self._tree.is_seeded():
-            paths = resolve_forest(stored_nodes).select("node_id", "path")
-            self._tree.seed(stored_nodes.join(paths, "node_id", "left").selectExpr("*", "bigint(NULL) AS last_seq"))
+            paths = resolve_forest(self._stored_nodes).select("node_id", "path")
+            nodes = self._stored_nodes.selectExpr("*", "bigint(NULL) AS last_seq")
+            self._tree.seed(nodes.join(paths, "node_id", "left"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         incoming = materialize(last_parents(node_records(decode_messages(batch))))

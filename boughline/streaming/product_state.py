@@ -18,17 +18,17 @@ from boughline.streaming.job import BatchwiseJob, StreamJob
 
 
 class ProductUpsertJob(BatchwiseJob):
-    """Keeps ``output/products``: each product's record with the greatest seq."""
+    """Keeps ``output/products``: each product's record with the greatest seq, starting from ``stored_products``."""
 
-    def __init__(self, spark: SparkSession, output: str, checkpoint: str) -> None:
+    def __init__(self, spark: SparkSession, output: str, checkpoint: str, stored_products: DataFrame) -> None:
         super().__init__(spark, output, checkpoint)
+        self._stored_products = stored_products
         schema = f"{STORED_PRODUCT_SCHEMA}, last_seq bigint"
         self._products = MergeTable(spark, f"{output}/products", schema, ["product_id"])
 
-    def load(self, stored_products: DataFrame) -> None:
-        """Start from a copy of the stored products. This has no effect once the job has a table."""
+    def prepare(self) -> None:
         if not self._products.is_seeded():
-            self._products.seed(stored_products.selectExpr("*", "bigint(NULL) AS last_seq"))
+            self._products.seed(self._stored_products.selectExpr("*", "bigint(NULL) AS last_seq"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         incoming = materialize(last_products(product_records(decode_messages(batch))))

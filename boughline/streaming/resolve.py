@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boughline.catalog.enrich import mark_first
 from boughline.catalog.forest import lineage
 from boughline.catalog.records import decode_messages, node_records
-from boughline.catalog.versions import nest_versions, resolve_versions
-from boughline.operators.relational import having_key, lacking_key, latest, lookup
+from boughline.catalog.versions import TIME_TYPE, nest_versions, resolve_versions
+from boughline.operators.relational import latest, lookup
 from boughline.scratch import materialize
-from boughline.sources.batch_tables import BatchLog, CompactingLog, MergeTable
+from boughline.sources.batch_tables import BatchLog, CompactingLog, SnapshotTable
 from boughline.streaming.job import BatchwiseJob
 
 RECORD_SCHEMA = "seq bigint, node_id string, parent_id string"
@@ -28,39 +27,41 @@ class NodeResolver:
     def __init__(self, spark: SparkSession, path: str, documents: bool) -> None:
         self._documents = documents
         doc, nested_doc = (", doc string", ", nested_doc string") if documents else ("", "")
-        self._waiting = MergeTable(spark, f"{path}/waiting", RECORD_SCHEMA + doc, ["seq"])
-        ranking = "time struct<seq: bigint, hops: bigint>, is_first boolean"
-        self.resolved = CompactingLog(spark, f"{path}/resolved", f"{BINDING_SCHEMA}, {ranking}{nested_doc}")
+        self._waiting = SnapshotTable(spark, f"{path}/waiting", RECORD_SCHEMA + doc)
+        schema = f"{BINDING_SCHEMA}, time {TIME_TYPE}, batch_id bigint{nested_doc}"
+        self.resolved = CompactingLog(spark, f"{path}/resolved", schema)
 
     def advance(self, records: DataFrame, batch_id: int) -> DataFrame:
         """Take in a batch of node records and return those, new or waiting, that it resolves."""
         if records.isEmpty():
             return self.resolved.read(batch_id).limit(0)
         waiting = self._waiting.read(batch_id)
-        arrived = records.select(*waiting.columns)
-        parents = self.resolved.read(batch_id, matching=arrived.selectExpr("parent_id AS node_id"))
-        versions = self._resolve(arrived.unionByName(waiting), latest(parents, ["node_id"], ["time", "seq"]))
-        known = self.resolved.read(batch_id, matching=versions.select("node_id"))
-        released = self.resolved.append(mark_first(versions, known), batch_id)
-        done = released.select("seq")
-        self._waiting.merge(lacking_key(arrived, done), batch_id, delete=having_key(waiting, done))
+        unresolved = records.select(*waiting.columns).unionByName(waiting)
+        pool = materialize(unresolved.unionByName(self._anchors(records, batch_id), allowMissingColumns=True))
+        released = self.resolved.append(self._resolve(pool).selectExpr("*", f"{batch_id}L AS batch_id"), batch_id)
+        self._waiting.replace(pool.where("anchor_path IS NULL").join(released, "seq", "left_anti"), batch_id)
         return released
 
-    def _resolve(self, unresolved: DataFrame, anchors: DataFrame) -> DataFrame:
-        """Resolve records as a batch job would, with their stored parents standing in as roots.
+    def _anchors(self, records: DataFrame, batch_id: int) -> DataFrame:
+        """Return the newest stored record of each parent id, dressed as a root.
 
         An anchor brings its finished path and nested document, so no chain is ever followed twice.
         """
+        parents = self.resolved.read(batch_id, matching=records.selectExpr("parent_id AS node_id"))
         documents = ["nested_doc AS doc"] if self._documents else []
-        stand_ins = anchors.selectExpr("seq", "node_id", "path AS anchor_path", *documents)
-        pool = materialize(unresolved.unionByName(stand_ins, allowMissingColumns=True))
+        return latest(parents, ["node_id"], ["time", "seq"]).selectExpr(
+            "seq", "node_id", "path AS anchor_path", *documents
+        )
+
+    def _resolve(self, pool: DataFrame) -> DataFrame:
+        """Resolve the pool as a batch job would, then drop the anchors and put their paths in front."""
         tops = pool.where("anchor_path IS NOT NULL").selectExpr("seq AS top", "anchor_path")
         versions = (
             lookup(resolve_versions(pool).selectExpr("*", "chain[0] AS top"), tops, "top", "left")
             .where("anchor_path IS NULL OR depth > 0")
             .withColumn("path", F.expr("coalesce(concat(anchor_path, slice(path, 2, depth)), path)"))
         )
-        return materialize(nest_versions(versions, pool)) if self._documents else versions
+        return nest_versions(versions, pool) if self._documents else versions
 
 
 class ResolveJob(BatchwiseJob):

@@ -29,15 +29,9 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
-
-
-@pytest.fixture(scope="session")
-def odd_dir(spark, tmp_path_factory):
-    return write_odd_tables(tmp_path_factory.mktemp("odd"))
-
-
-@pytest.fixture(scope="session")
-def empty_dir(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
+def data_dirs(spark, tmp_path_factory):
+    return {
+        "odd": write_odd_tables(tmp_path_factory.mktemp("odd")),
+        "sample": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"),
+        "empty": write_tables(tmp_path_factory.mktemp("empty")),
+    }

@@ -1,19 +1,24 @@
 """Slow but obvious versions of the named queries, in plain Python and one record at a time.
 
-Each function takes a :class:`tests.naive.tables.Tables` and returns the rows of the query of its name.
+``EXPECTED`` maps a query's name to a function of the input tables that returns its rows. For queries
+whose rows are not fixed, ``CHECKS`` has a function that asserts the bounds which they must keep.
 """
 
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable, Iterable
 
-from tests.naive import clicks, stored, topics
-from tests.naive.tables import Tables
+from tests.naive import bounds, clicks, stored, topics
 
-EXPECTED: dict[str, Callable[[Tables], Iterable[tuple]]] = {
-    name: function
-    for module in (topics, stored, clicks)
-    for name, function in vars(module).items()
-    if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def _public_functions(*modules):
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+EXPECTED = _public_functions(topics, stored, clicks)
+CHECKS = _public_functions(bounds)

@@ -31,7 +31,13 @@ def parse_object(text):
 def as_text(value):
     if value is None or isinstance(value, str):
         return value
-    return json.dumps(value, separators=(",", ":"), ensure_ascii=False, default=float)
+    compact = json.dumps(value, separators=(",", ":"), ensure_ascii=False, default=float)
+    return re.sub("[\U00010000-\U0010ffff]", _surrogate_escapes, compact)
+
+
+def _surrogate_escapes(match):
+    """Spark's compact JSON spells a character beyond 16 bits as two upper-case escapes."""
+    return json.dumps(match[0])[1:-1].upper().replace("U", "u")
 
 
 def string_at(payload, key):

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
@@ -12,6 +13,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -62,6 +64,11 @@ def write_tables(folder: Path, **tables: Iterable[tuple]) -> str:
     return str(folder)
 
 
+def lines_in(folder: Path) -> list[str]:
+    """Return the sorted lines of all text files that Spark wrote below a folder."""
+    return sorted(line for path in folder.rglob("part-*") for line in path.read_text("utf-8").splitlines())
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     """Fetch rows with instants in UTC, and with JSON results as values, since their spelling is free."""
 
@@ -87,6 +94,23 @@ def assert_rows(result: DataFrame | Iterable[tuple], expected: Iterable[tuple])
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
+@contextmanager
+def run_ahead(request: pytest.FixtureRequest, run: Callable, *parameters: str) -> Iterator[Callable]:
+    """Start ``run`` for the ``parameters`` of every selected test that uses this fixture, several at a time.
+
+    Small Spark jobs spend their time waiting for each other, so overlapping them shortens the suite
+    several times over. The yielded function returns the result for one test, or raises its error.
+    """
+    users = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    cases = dict.fromkeys(tuple(item.callspec.params[name] for name in parameters) for item in users)
+    pool = ThreadPoolExecutor(max_workers=6)
+    futures = {case: pool.submit(run, *case) for case in cases}
+    try:
+        yield lambda *case: futures[case].result()
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
