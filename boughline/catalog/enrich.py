@@ -13,7 +13,7 @@ from boughline.catalog.forest import lineage
 from boughline.catalog.records import PARENTS, product_links
 from boughline.functions import json_text
 from boughline.functions.times import HOUR, MICROS_PER_SECOND, micros_between, period_start
-from boughline.operators.relational import lookup
+from boughline.operators.relational import lacking_key, lookup
 
 INSERT = "+I"
 RETRACT = "-D"
@@ -33,8 +33,13 @@ def open_documents(products: DataFrame) -> DataFrame:
 
 
 def join_final(links: DataFrame, parents: DataFrame) -> DataFrame:
-    """Pair each link with each resolved record of its parent, or with nulls if there is none."""
-    return lookup(links, parents, "parent_id", "left")
+    """Pair each link with each resolved record of its parent, or with nulls if there is none.
+
+    An id may have very many links and very many records. Spark can split both sides of a skewed inner
+    join but only one of an outer join, so the unmatched links are found separately.
+    """
+    unmatched = lacking_key(links, parents.select("parent_id"))
+    return lookup(links, parents, "parent_id").unionByName(unmatched, allowMissingColumns=True)
 
 
 def join_changes(links: DataFrame, parents: DataFrame) -> DataFrame:
@@ -43,23 +48,25 @@ def join_changes(links: DataFrame, parents: DataFrame) -> DataFrame:
 
 
 def new_changes(links: DataFrame, parents: DataFrame) -> DataFrame:
-    """List the changes that are due to the rows flagged by ``link_is_new`` and ``parent_is_new``.
-
-    Each parent id gets one more row, without a record, that tells when it first resolved. That row
-    yields a link's interim insert and its retraction, so a single join gives all changes.
-    """
+    """List the changes that are due to the rows flagged by ``link_is_new`` and ``parent_is_new``."""
+    met_at = "greatest(product_seq, resolved_seq)"
+    matches = (
+        lookup(links, parents, "parent_id")
+        .where("link_is_new OR parent_is_new")
+        .selectExpr("*", f"'{INSERT}' AS change_kind", f"{met_at} AS at_seq")
+    )
     firsts = parents.groupBy("parent_id").agg(
         F.expr("min(resolved_seq) AS resolved_seq"), F.expr("every(parent_is_new) AS parent_is_new")
     )
-    waited = "node_seq IS NULL AND if(link_is_new, resolved_seq > product_seq, parent_is_new)"
-    met_at = "greatest(product_seq, resolved_seq)"
-    changes = f"""stack(3,
-        '{INSERT}', product_seq, link_is_new AND (resolved_seq IS NULL OR {waited}),
-        '{RETRACT}', {met_at}, {waited},
-        '{INSERT}', {met_at}, node_seq IS NOT NULL AND (link_is_new OR parent_is_new)
-    ) AS (change_kind, at_seq, is_due)"""
-    joined = join_final(links, parents.unionByName(firsts, allowMissingColumns=True))
-    return joined.selectExpr("*", changes).where("is_due").drop("is_due", "link_is_new", "parent_is_new")
+    inserted = "link_is_new AND (resolved_seq IS NULL OR resolved_seq > product_seq)"
+    retracted = "if(link_is_new, resolved_seq > product_seq, parent_is_new)"
+    both = f"stack(2, '{INSERT}', product_seq, {inserted}, '{RETRACT}', {met_at}, {retracted})"
+    interim = (
+        lookup(links, firsts, "parent_id", "left")
+        .selectExpr("*", f"{both} AS (change_kind, at_seq, is_due)")
+        .where("is_due")
+    )
+    return matches.unionByName(interim, allowMissingColumns=True).drop("is_due", "link_is_new", "parent_is_new")
 
 
 def inserts(changes: DataFrame) -> DataFrame:

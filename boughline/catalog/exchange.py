@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from boughline.catalog.records import ID, PARENT, PARENT_ID, PARENT_IDS, PARENTS, with_payload
 from boughline.functions import json_text
-from boughline.functions.evaluation import let, with_computed
+from boughline.functions.evaluation import with_computed
 from boughline.operators.ordered import count_before, look_back
 from boughline.operators.pointers import climb
 
@@ -39,25 +39,17 @@ def unnest_ancestors(published: DataFrame) -> DataFrame:
     ``hop`` is 0 for the node under ``parents``. The walk ends at the first node without a ``parentId``,
     since a root's own ``parent`` key is mere payload. Other columns of ``published`` are kept.
     """
-    parsed = with_computed(published, "fields", json_text.read_fields("message", ID, PARENTS))
-    # A chain has no more nodes than its text has opening braces.
-    steps = F.expr(f"sequence(0, regexp_count(fields.{PARENTS}, '[{{]'))")
-    start = F.expr(f"(fields.{PARENTS} AS rest, CAST(array() AS array<struct<id: string, name: string>>) AS nodes)")
-    chain = F.aggregate(steps, start, lambda walk, _: F.nvl2(walk["rest"], _peel(walk), walk))["nodes"]
+    pieces = json_text.split_nested("message", PARENTS, PARENT)
+    objects = F.transform(pieces, lambda piece: json_text.read_fields(piece, ID, PARENT_ID, "name"))
     kept = [name for name in published.columns if name != "message"]
-    return parsed.select(
+    chains = with_computed(published, "objects", objects).selectExpr(
+        *kept, "objects[0] AS product", "slice(objects, 2, size(objects)) AS nodes"
+    )
+    up_to_root = f"slice(nodes, 1, int(array_position(transform(nodes, node -> node.{PARENT_ID} IS NULL), true)))"
+    return chains.selectExpr(*kept, "product", f"posexplode({up_to_root}) AS (hop, node)").select(
         *kept,
-        json_text.as_text(F.col(f"fields.{ID}")).alias("product_id"),
-        F.posexplode(chain).alias("hop", "node"),
-    ).selectExpr(*kept, "hop", "product_id", "node.id AS ancestor_id", "node.name AS ancestor_name")
-
-
-def _peel(walk: Column) -> Column:
-    """Move the outermost node of the remaining text to the list of visited nodes."""
-
-    def visit(node: Column) -> Column:
-        visited = F.struct(json_text.as_text(node[ID]).alias("id"), json_text.as_string(node["name"]).alias("name"))
-        rest = F.when(node[PARENT_ID].isNotNull(), node[PARENT])
-        return F.struct(rest.alias("rest"), F.array_append(walk["nodes"], visited).alias("nodes"))
-
-    return let(json_text.as_fields(walk["rest"], ID, PARENT_ID, PARENT, "name"), visit)
+        "hop",
+        json_text.as_text(F.col(f"product.{ID}")).alias("product_id"),
+        json_text.as_text(F.col(f"node.{ID}")).alias("ancestor_id"),
+        json_text.as_string(F.col("node.name")).alias("ancestor_name"),
+    )

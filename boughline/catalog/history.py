@@ -17,22 +17,20 @@ def parent_periods(records: DataFrame) -> DataFrame:
     previous = last_before(F.struct("parent_id"))
     compared = look_back(records, ["node_id"], ["seq"], previous=previous, position=count_before())
     starts = compared.where("position = 0 OR NOT previous.parent_id <=> parent_id").drop("previous")
-    periods = look_back(starts, ["node_id"], ["seq"], earlier=count_before())
+    ends = records.groupBy("node_id").agg(F.expr("count(*) AS position"))
 
-    # A period ends where the next one starts, and the last one at the node's number of records.
-    next_starts = periods.selectExpr("node_id", "earlier - 1 AS earlier", "seq AS to_seq", "position AS end")
-    totals = compared.groupBy("node_id").agg(
-        F.expr("count_if(position > 0 AND NOT previous.parent_id <=> parent_id) AS earlier"), F.expr("count(*) AS end")
-    )
-    ends = next_starts.unionByName(totals, allowMissingColumns=True)
-    return periods.join(ends, ["node_id", "earlier"]).selectExpr(
+    # Each boundary, be it the next start or the end of a node's records, closes the period before it.
+    boundaries = materialize(starts.unionByName(ends, allowMissingColumns=True))
+    start = last_before(F.struct("parent_id", "seq", "sent_at", "position"))
+    closing = look_back(boundaries, ["node_id"], ["position"], start=start, number=count_before())
+    return closing.where("number > 0").selectExpr(
         "node_id",
-        "int(earlier + 1) AS period_no",
-        "parent_id",
-        "seq AS from_seq",
-        "to_seq",
-        "sent_at AS from_time",
-        "end - position AS records",
+        "int(number) AS period_no",
+        "start.parent_id",
+        "start.seq AS from_seq",
+        "seq AS to_seq",
+        "start.sent_at AS from_time",
+        "position - start.position AS records",
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boughline.catalog.enrich import join_final, open_documents, with_message
+from boughline.catalog.enrich import open_documents, with_message
 from boughline.catalog.forest import find_roots, lineage, with_ancestors
 from boughline.catalog.records import PARENTS, listed_parents, parent_set, product_links, with_payload
 from boughline.functions import json_text
@@ -24,7 +24,8 @@ def placements(products: DataFrame, forest: DataFrame) -> DataFrame:
 
 def enriched_links(products: DataFrame, nested_forest: DataFrame) -> DataFrame:
     """Return one message per entry of a product's list, holding that parent's ancestry or null."""
-    joined = join_final(product_links(open_documents(with_payload(products))), by_parent_id(nested_forest))
+    links = product_links(open_documents(with_payload(products)))
+    joined = lookup(links, by_parent_id(nested_forest), "parent_id", "left")
     return with_message(joined).select("product_id", "pos", "parent_id", "root_id", "lineage", "message")
 
 

@@ -115,7 +115,8 @@ def resolve_versions(records: DataFrame) -> DataFrame:
 
 def nest_versions(versions: DataFrame, records: DataFrame) -> DataFrame:
     """Add ``nested_doc``: a resolved record's JSON with the nested JSON of the record that it binds to."""
-    return nest_documents(versions, records, "seq").join(versions, "seq")
+    # Every record finds its document. The join is an outer one so that plans which ignore documents can drop it.
+    return versions.join(nest_documents(versions, records, "seq"), "seq", "left")
 
 
 def pending_records(records: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from boughline.functions.times import HOUR, MINUTE, period_start
 from boughline.operators.relational import union_all
 
+_MERGE_GROUPS = 1024
+
 
 def user_sketches(clicks: DataFrame, precision: int = 14) -> DataFrame:
     """Summarise the users of each website and minute in a HyperLogLog sketch of at most 2^precision bytes."""
@@ -42,12 +44,17 @@ def time_quantiles(clicks: DataFrame, rank_error: float = 0.0005) -> DataFrame:
 def heavy_addresses(clicks: DataFrame, share: float = 0.002) -> DataFrame:
     """Find every address with at least ``share`` of the clicks that have one, and none below half of that.
 
-    Each task keeps a frequent-items sketch whose counts are off by less than a fifth of ``share``,
-    so the addresses themselves are never shuffled.
+    Each task keeps a frequent-items sketch whose counts are off by less than a quarter of ``share``,
+    so the addresses themselves are never shuffled. Sketches are merged in two levels, since a large
+    scan has too many of them for one task.
     """
     most = math.ceil(2 / share)
-    summary = clicks.where("user_ip <> ''").agg(
-        F.expr(f"approx_top_k(user_ip, {most}, {8 * most}) AS top"), F.expr("count(*) AS all_clicks")
+    groups = clicks.where("user_ip <> ''").groupBy(F.spark_partition_id() % _MERGE_GROUPS)
+    merged = groups.agg(F.expr(f"approx_top_k_accumulate(user_ip, {8 * most}) AS sketch"), F.expr("count(*) AS clicks"))
+    # Combining no sketches at all fails, and with a constant key an empty log has no group to combine.
+    summary = merged.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {8 * most}), {most}) AS top"),
+        F.expr("sum(clicks) AS all_clicks"),
     )
     addresses = summary.selectExpr("inline(top) AS (user_ip, clicks)", "all_clicks")
     return addresses.where(F.col("clicks") >= F.col("all_clicks") * (0.75 * share))

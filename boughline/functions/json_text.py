@@ -28,6 +28,8 @@ _STRICT = {
 }
 _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 _UP_TO_PUNCTUATION = rf'(?:"{_STRING_CONTENT}"|[^"\[\]{{}},]++)*+[\[\]{{}},]'
+_UP_TO_BRACE = rf'(?:"{_STRING_CONTENT}"|[^"{{}}]++)*+[{{}}]'
+_CONTAINER_MEMBER = rf'(?s)\A("{_STRING_CONTENT}"\s*:\s*[\[{{]).*(.)\z'
 _WHITE_SPACE = " \t\r\n"
 
 
@@ -40,7 +42,7 @@ def read_fields(text: Column | str, *keys: str) -> Column:
 
 
 def read_members(text: Column | str) -> Column:
-    """Return every distinct top-level ``key`` with its last tagged ``value``, or null for no object."""
+    """Return every distinct top-level ``key`` of a valid object with its last tagged ``value``."""
 
     def last_of_each_key(entries: Column) -> Column:
         def member(key: Column) -> Column:
@@ -49,12 +51,12 @@ def read_members(text: Column | str) -> Column:
 
         return F.transform(F.array_distinct(entries["key"]), member)
 
-    return let(F.reverse(F.map_entries(_parse_alone(text, "map<string,string>"))), last_of_each_key)
+    return let(F.reverse(F.map_entries(_as_map(text))), last_of_each_key)
 
 
 def has_key(text: Column | str, key: str) -> Column:
-    """Tell whether the object has this top-level key, even with the value null."""
-    return F.map_contains_key(_parse_alone(text, "map<string,string>"), *_tagged([key]))
+    """Tell whether a valid object has this top-level key, even with the value null."""
+    return F.map_contains_key(_as_map(text), *_tagged([key]))
 
 
 def type_name(value: Column) -> Column:
@@ -95,10 +97,35 @@ def as_text_list(value: Column) -> Column:
     return F.when(value.startswith("["), F.transform(F.from_json(value, "array<string>", _STRICT), as_text))
 
 
-def as_fields(value: Column, *keys: str) -> Column:
-    """Return a struct with the tagged values of an inner object, and null for any other value."""
-    fields = F.from_json(value, _struct_type(_tagged(keys)), _STRICT).cast(_struct_type(keys))
-    return F.when(value.startswith("{"), fields)
+def split_nested(document: Column | str, first_key: str, next_key: str) -> Column:
+    """Cut a valid object into a chain: itself, the object under ``first_key``, then each under ``next_key``.
+
+    Every piece is an object's own text, with ``{}`` in place of the next piece. The text is scanned
+    once from brace to brace, so unlike a parser this has no limit on depth.
+    """
+
+    def ends_with_key(piece: Column, key: str) -> Column:
+        return piece.rlike(rf"(?<!\\){_key_pattern(key)}\s*\{{\z")
+
+    def state(text: Column, aside: Column, suspended: Column, done: Column) -> Column:
+        return F.struct(text.alias("text"), aside.alias("aside"), suspended.alias("suspended"), done.alias("done"))
+
+    def advance(seen: Column, piece: Column) -> Column:
+        text, aside, suspended, done = F.concat(seen["text"], piece), seen["aside"], seen["suspended"], seen["done"]
+        depth, closes = F.size(suspended), piece.endswith("}")
+        opens_next = F.when(depth == 0, ends_with_key(piece, first_key)).otherwise(ends_with_key(piece, next_key))
+        descended = state(F.lit("{"), aside, F.array_prepend(suspended, F.concat(text, F.lit("}"))), done)
+        ascended = state(F.get(suspended, 0), aside, F.slice(suspended, 2, depth), F.array_prepend(done, text))
+        return (
+            F.when((aside == 0) & closes, ascended)
+            .when((aside == 0) & opens_next, descended)
+            .otherwise(state(text, aside + F.when(closes, -1).otherwise(1), suspended, done))
+        )
+
+    # `aside` counts the open objects that are no part of the chain; the document's own brace brings it to 0.
+    nothing = F.array().cast("array<string>")
+    pieces = F.regexp_extract_all(document, F.lit(_UP_TO_BRACE), 0)
+    return F.aggregate(pieces, state(F.lit(""), F.lit(-1), nothing, nothing), advance)["done"]
 
 
 def open_at_key(document: Column | str, key: str) -> Column:
@@ -142,6 +169,13 @@ def _parse_alone(text: Column | str, object_type: str) -> Column:
     return let(values, lambda parsed: F.when(F.get(parsed, 1)["end"].isNotNull(), F.get(parsed, 0)))
 
 
+def _as_map(document: Column | str) -> Column:
+    """Parse a valid object into a map. Spark copies no value deeper than 1000 levels, so then containers are emptied."""
+    emptied = F.transform(_split_members(document), lambda member: F.regexp_replace(member, _CONTAINER_MEMBER, "$1$2"))
+    shallow = F.concat(F.lit("{"), F.array_join(emptied, ","), F.lit("}"))
+    return F.coalesce(*(_parse_alone(text, "map<string,string>") for text in (document, shallow)))
+
+
 def _split_members(document: Column | str) -> Column:
     """Cut a valid object at its outermost braces and commas into the texts of its members."""
 

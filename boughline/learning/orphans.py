@@ -46,10 +46,9 @@ def propose_parents(nodes: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def _clues(nodes: DataFrame, products: DataFrame) -> DataFrame:
-    """List for each node the products that list it, and the distinct words of its own and their names."""
-    links = listed_parents(with_name(products).withColumn("words", words_of())).withColumnRenamed("parent_id", "node_id")
-    names = with_name(nodes).select("node_id", words_of().alias("words")).union(links.select("node_id", "words"))
-    words = names.selectExpr("node_id", "false AS is_product", "explode(words) AS clue").distinct()
+    """List for each node the products that list it, and the words of its name and of products that list it first."""
+    names = with_name(nodes).select("node_id", "name").union(with_name(products).selectExpr("get(parent_ids, 0)", "name"))
+    words = names.select("node_id", F.lit(False).alias("is_product"), F.explode(words_of()).alias("clue")).distinct()
     return words.union(listed_parents(products).selectExpr("parent_id", "true", "product_id"))
 
 
@@ -59,13 +58,13 @@ def _votes(clues: DataFrame) -> DataFrame:
     A resolved node's own use of a clue is taken out again, so that it is scored as an orphan would be.
     """
     uses = clues.selectExpr("*", "explode(array_distinct(array(false, is_product))) AS for_parent").selectExpr(
-        "node_id",
-        "(is_product, for_parent, clue) AS word",
+        "*",
+        "xxhash64(is_product, for_parent, clue) AS word",
         "if(root_id IS NULL, NULL, (root_id AS tree, if(for_parent, parent_id, root_id) AS candidate)) AS own_label",
     )
     evidence = word_evidence(uses.selectExpr("word", "own_label AS label").dropna())
     share = "(count - int(label <=> own_label)) / (total + int(own_label IS NULL)) AS share"
-    votes = lookup(uses, evidence, "word").selectExpr("node_id", "word.*", "label.*", share).where("share > 0")
+    votes = lookup(uses, evidence, "word").selectExpr("*", "label.*", share).where("share > 0")
     return votes.groupBy("node_id", "tree", "candidate").agg(
         F.expr("sum(if(for_parent, share, 0)) AS as_sibling"),
         F.expr("sum(if(is_product AND NOT for_parent, share, 0)) AS tree_by_products"),

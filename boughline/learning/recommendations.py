@@ -22,7 +22,7 @@ def evaluate_recommendations(clicks: DataFrame, count: int = 5) -> DataFrame:
     return recommend(materialize(training), count).join(users, "user_id")
 
 
-def recommend(visits: DataFrame, count: int = 5, neighbours: int = 20) -> DataFrame:
+def recommend(visits: DataFrame, count: int = 5, neighbours: int = 12) -> DataFrame:
     """Rank ``count`` unvisited websites for each user of ``visits``, or as many as are left.
 
     Two websites are close if users discover one right after the other, which takes one row per visit
@@ -33,10 +33,15 @@ def recommend(visits: DataFrame, count: int = 5, neighbours: int = 20) -> DataFr
         look_back(visits, ["user_id"], ["first_click"], previous=last_before("website"), position=count_before())
     )
     suggested = lookup(visits, _nearest(visits, neighbours), "website").select("user_id", "neighbour", "score")
-    scored = suggested.union(_popular(visits, count)).groupBy("user_id", F.expr("neighbour AS website"))
-    scores = scored.agg(F.expr("coalesce(sum(score) FILTER (WHERE score > 0), max(score)) AS score"))
-    unvisited = scores.join(visits, ["user_id", "website"], "left_anti")
-    return top_per_group(unvisited, ["user_id"], [F.desc("score"), "website"], count).select("user_id", "place", "website")
+    # A visit joins the offers without a score, so that the same aggregation rules its website out.
+    offers = suggested.union(_popular(visits, count)).union(visits.selectExpr("user_id", "website", "NULL"))
+    scores = offers.groupBy("user_id", F.expr("neighbour AS website")).agg(
+        F.expr("sum(greatest(score, 0)) AS affinity"),
+        F.expr("max(score) AS best"),
+        F.expr("any(score IS NULL) AS is_visited"),
+    )
+    order = [F.desc("affinity"), F.desc("best"), "website"]
+    return top_per_group(scores.where("NOT is_visited"), ["user_id"], order, count).select("user_id", "place", "website")
 
 
 def _nearest(visits: DataFrame, neighbours: int) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from boughline.operators.relational import lookup
 from boughline.scratch import materialize
 
-LARGEST_WINDOW = 50_000
+_NEGLIGIBLE_ROWS = 4096
 
 
 @dataclass(frozen=True)
@@ -48,16 +48,25 @@ def look_back(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **tota
 
     This is a window from the start of the key to the previous row, except that one key, or the whole
     table if ``keys`` is empty, may be of any size: an ordinary window is used only after counting
-    that no key is large. ``order`` must be unique within a key. ``rows`` is read up to three times.
+    that no key outweighs an average shuffle partition. ``order`` must be unique within a key.
+    ``rows`` is read up to three times.
     """
     if not keys:
         return _look_back_in_slices(rows.withColumn("_all", F.lit(0)), ["_all"], order, totals).drop("_all")
-    if not rows.groupBy(*keys).count().where(F.col("count") > LARGEST_WINDOW).isEmpty():
+    if _has_hot_key(rows, keys):
         return _look_back_in_slices(rows, keys, order, totals)
     windowed = _look_back_in_window(rows, keys, order, totals)
     return windowed.withColumns({name: total.merge(F.lit(None), name) for name, total in totals.items()})
 
 
+def _has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
+    settings = rows.sparkSession.conf
+    initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = int(initial or settings.get("spark.sql.shuffle.partitions"))
+    largest, total = rows.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).first()
+    return total is not None and largest > max(_NEGLIGIBLE_ROWS, total / partitions)
+
+
 def _look_back_in_window(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Mapping[str, Running]
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from boughline.catalog import enrich, exchange, merges
-from boughline.catalog.records import product_links
+from boughline.catalog.records import decode_messages, node_records, product_links, product_records
 from boughline.catalog.versions import nest_versions, resolve_times, resolve_versions
 from boughline.jobs.enrich import enrich_topics
 from boughline.plans.inputs import Inputs, output_folder
@@ -23,39 +23,37 @@ def enrich_batch_job(spark: SparkSession, data_dir: str, output: str | None = No
 def join_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product-to-node left join as inserts and retractions, for consumers that can apply corrections."""
     inputs = Inputs(spark, data_dir)
+    links = product_links(materialize(inputs.product_records().drop("doc")))
     parents = enrich.as_parents(resolve_versions(inputs.node_links()))
-    return enrich.join_changes(product_links(inputs.product_records()), parents).select(*enrich.CHANGE_COLUMNS)
+    return enrich.join_changes(links, parents).select(*enrich.CHANGE_COLUMNS)
 
 
 def changelog_inserts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rebuild the output topic in one batch: every message that the main job publishes, with its ``at_seq``."""
-    inputs = Inputs(spark, data_dir)
-    parents = enrich.as_parents(materialize(_nested_versions(inputs)), "path", "nested_doc")
-    changes = enrich.join_changes(product_links(enrich.open_documents(inputs.product_records())), parents)
+    products, versions = _both_sides(spark, data_dir)
+    links = product_links(enrich.open_documents(products))
+    changes = enrich.join_changes(links, enrich.as_parents(versions, "path", "nested_doc"))
     messages = enrich.with_message(enrich.inserts(changes)).select("at_seq", *enrich.MESSAGE_COLUMNS)
     return decode_published(replace_table(encode_messages(messages), output_folder(spark, output)))
 
 
 def join_project(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final join with the product's and the parent's documents in columns of their own, for table consumers."""
-    inputs = Inputs(spark, data_dir)
-    parents = enrich.as_parents(_nested_versions(inputs), "nested_doc")
-    return enrich.join_final(product_links(inputs.product_records()), parents).selectExpr(
+    products, versions = _both_sides(spark, data_dir)
+    return enrich.join_final(product_links(products), enrich.as_parents(versions, "nested_doc")).selectExpr(
         "product_seq", "pos", "node_seq", "product_id", "parent_id", "doc", "nested_doc AS parent_doc"
     )
 
 
 def published_unnest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ancestor chains of the final enriched messages, flattened from their text into rows."""
-    inputs = Inputs(spark, data_dir)
-    published = enrich.enrich(inputs.product_records(), _nested_versions(inputs))
+    published = enrich.enrich(*_both_sides(spark, data_dir))
     return exchange.unnest_ancestors(published.select("product_seq", "pos", "node_seq", "message"))
 
 
 def published_latest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write a serving table with the last published message of each product and parent."""
-    inputs = Inputs(spark, data_dir)
-    serving = enrich.last_published(materialize(inputs.product_records()), materialize(_nested_versions(inputs)))
+    serving = enrich.last_published(*_both_sides(spark, data_dir))
     return replace_table(serving, output_folder(spark, output)).drop("message")
 
 
@@ -75,6 +73,8 @@ def enrich_refresh(spark: SparkSession, data_dir: str, output: str | None = None
     return replace_table(changes, output_folder(spark, output))
 
 
-def _nested_versions(inputs: Inputs) -> DataFrame:
-    nodes = materialize(inputs.node_records())
-    return nest_versions(resolve_versions(nodes), nodes)
+def _both_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Parse both topics once, into the product records and the resolved node records with nested documents."""
+    decoded = materialize(decode_messages(Inputs(spark, data_dir).messages()))
+    nodes = node_records(decoded)
+    return product_records(decoded), nest_versions(resolve_versions(nodes), nodes)

@@ -30,9 +30,13 @@ def enrich_stream_job(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def enrich_restart_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The main job, stopped part of the way and resumed from its checkpoint by a fresh run."""
+    """The main job, stopped part of the way, resumed by a fresh run, and started once more with nothing to read."""
     new_job = partial(EnrichJob, spark, *job_folders(spark, output))
-    return _run_with_restart(new_job, _topics(Inputs(spark, data_dir).messages()))
+    source = _topics(Inputs(spark, data_dir).messages())
+    _run_with_restart(new_job, source)
+    idle = new_job()
+    idle.drain(source.stream)
+    return idle.result()
 
 
 def topic_source(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Unlike the legacy default, this type has file statistics, by which scans skip old windows.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Every micro-batch runs the same few hundred generated classes; the default of 100 recompiles them each time.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression dominates the time of short loops.

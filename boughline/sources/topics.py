@@ -24,10 +24,14 @@ def read_topics(spark: SparkSession, nodes_path: str, products_path: str) -> Dat
 def stream_topics(spark: SparkSession, path: str) -> DataFrame:
     """Stream the message files below ``path`` that lie in folders named ``topic=nodes`` or ``topic=products``.
 
-    One source lists both topics, so files that are moved in together always share a batch.
+    One source lists both topics, so files that are moved in together always share a batch. A file
+    outside such a folder fails the stream.
     """
-    topic = F.regexp_extract("_metadata.file_path", ".*/topic=([^/]+)/", 1)
-    return stream_folder(spark, path, MESSAGE_SCHEMA).withColumn("topic", topic).where(topic.isin(NODES, PRODUCTS))
+    file = F.col("_metadata.file_path")
+    name = F.regexp_extract(file, ".*/topic=([^/]+)/", 1)
+    misplaced = F.raise_error(F.concat(file, F.lit(f" lies in no folder topic={NODES} or topic={PRODUCTS}.")))
+    topic = F.when(name.isin(NODES, PRODUCTS), name).otherwise(misplaced)
+    return stream_folder(spark, path, MESSAGE_SCHEMA).withColumn("topic", topic)
 
 
 def encode_messages(rows: DataFrame) -> DataFrame:

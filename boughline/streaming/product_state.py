@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from boughline.catalog.enrich import join_final
 from boughline.catalog.forest import lineage, resolve_forest
 from boughline.catalog.merges import last_parent_sets, last_products, newer_rows
 from boughline.catalog.placements import by_parent_id
 from boughline.catalog.records import decode_messages, listed_parents, parent_set, product_links, product_records
-from boughline.operators.relational import lacking_key, union_all
+from boughline.operators.relational import lacking_key, lookup, union_all
 from boughline.scratch import materialize
 from boughline.sources.batch_tables import CompactingLog, MergeTable, SummaryTable
 from boughline.sources.tables import STORED_PRODUCT_SCHEMA
@@ -96,7 +95,8 @@ class StaticEnrichJob(StreamJob):
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         forest = by_parent_id(resolve_forest(self._stored_nodes)).withColumn("lineage", lineage()).drop("path")
         links = product_links(product_records(decode_messages(stream)).drop("doc", "sent_at"))
-        return join_final(links, forest).writeStream.format("parquet").option("path", f"{self.output}/links")
+        enriched = lookup(links, forest, "parent_id", "left")
+        return enriched.writeStream.format("parquet").option("path", f"{self.output}/links")
 
     def result(self) -> DataFrame:
         return self.spark.read.schema(self._SCHEMA).parquet(f"{self.output}/links")

@@ -81,7 +81,23 @@ def test_setting_a_key_keeps_the_exact_text_of_other_members(spark, text, edited
 
 def test_documents_may_be_nested_beyond_the_default_limit_of_the_parser(spark):
     text = '{"deep":' + "[" * 5000 + "]" * 5000 + ',"id":"a"}'
-    assert evaluate(spark, [text], json_text.as_text(json_text.read_fields("text", "id")["id"]).alias("id")) == [("a",)]
+    columns = {
+        "id": json_text.as_text(json_text.read_fields("text", "id", "deep")["id"]),
+        "has_deep": json_text.has_key("text", "deep"),
+        "has_other": json_text.has_key("text", "other"),
+        "keys": F.sort_array(json_text.read_members("text")["key"]),
+    }
+    found = evaluate(spark, [text], *(column.alias(name) for name, column in columns.items()))
+    assert found == [("a", True, False, ["deep", "id"])]
+
+
+def test_a_chain_is_split_wherever_its_keys_stand_and_whatever_lies_beside_them(spark):
+    text = '{"up":{"x":0},"top" : {"a":[{"up":{}}],"\\"up":{},"\\u0075p":{"top":{},"s":"}"},"z":1},"y":2}\n'
+    assert evaluate(spark, [text], json_text.split_nested("text", "top", "up").alias("pieces"))[0][0] == [
+        '{"up":{"x":0},"top" : {},"y":2}',
+        '{"a":[{"up":{}}],"\\"up":{},"\\u0075p":{},"z":1}',
+        '{"top":{},"s":"}"}',
+    ]
 
 
 def test_a_key_that_would_need_escaping_is_refused(spark):

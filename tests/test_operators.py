@@ -48,8 +48,8 @@ def test_cycle_members_of_a_random_mapping_with_a_long_cycle_and_tail(spark):
     assert_rows(result, [(node, min(met)) for node, (met, stop) in walks.items() if stop == node])
 
 
-@pytest.mark.parametrize(("keys", "largest_window"), [(["key"], 10**6), (["key"], 10), ([], 10)])
-def test_looking_back_gives_the_same_in_one_window_and_in_slices(spark, keys, largest_window):
+@pytest.mark.parametrize(("keys", "is_hot"), [(["key"], False), (["key"], True), ([], True)])
+def test_looking_back_gives_the_same_in_one_window_and_in_slices(spark, keys, is_hot):
     random = Random(7)
     rows = [
         (random.choice(["hot", "hot", "hot", None, f"k{n % 9}", "a"]), n, random.choice([*[None] * 60, -n, n]))
@@ -62,7 +62,7 @@ def test_looking_back_gives_the_same_in_one_window_and_in_slices(spark, keys, la
             expected.append((*row, position, sum(seen), max(seen, default=None), seen[-1] if seen else None))
 
     many_slices = settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    with many_slices, patch.object(ordered, "LARGEST_WINDOW", largest_window):
+    with many_slices, patch.object(ordered, "_has_hot_key", return_value=is_hot):
         result = ordered.look_back(
             frame(spark, rows, "key string, n int, value int"),
             keys,

@@ -83,6 +83,12 @@ def test_a_strict_stream_stops_at_invalid_input(harness):
     assert not harness.output.exists()
 
 
+def test_a_file_of_no_topic_is_not_skipped_silently(harness):
+    harness.drop([node(1, "a")], MESSAGE_SCHEMA)
+    with pytest.raises(StreamingQueryException, match="lies in no folder"):
+        harness.send(ExpiringLatestJob)
+
+
 def test_an_output_of_another_checkpoint_is_refused(harness, tmp_path):
     harness.ship(ClickDedupJob, click(1, 0))
     harness.checkpoint = tmp_path / "other"

@@ -8,10 +8,11 @@ from unittest.mock import patch
 import pytest
 
 from boughline.catalog import versions
+from boughline.plans.enrichment import published_unnest
 from boughline.plans.hierarchy import hierarchy_versions
 from tests.naive import topics
 from tests.naive.tables import Tables
-from tests.support import assert_rows, frame, node, rows_of, write_tables
+from tests.support import assert_rows, frame, node, product, rows_of, write_tables
 
 # Records as "id" or "id>parent" in order of arrival, and for each one that resolves:
 # its position, the position that released it, the position that it binds to, and its path.
@@ -71,3 +72,10 @@ def test_a_long_chain_sent_twice_and_leaf_first_takes_few_passes(spark):
         timed = versions.resolve_times(records)
     assert_rows(timed.selectExpr("seq", "bigint(floor(time))"), [(last - n, last - min(n, 2000)) for n in range(4000)])
     assert passes.call_count <= 8
+
+
+def test_a_chain_deeper_than_the_json_parser_allows_is_nested_and_flattened_again(spark, tmp_path):
+    nodes = [node(level, f"n{level}", f"n{level - 1}" if level else None, name=str(level)) for level in range(1300)]
+    data_dir = write_tables(tmp_path, node_messages=nodes, product_messages=[product(0, "p", ["n1299"])])
+    expected = [(0, 0, 1299, 1299 - level, "p", f"n{level}", str(level)) for level in range(1300)]
+    assert_rows(published_unnest(spark, data_dir), expected)
