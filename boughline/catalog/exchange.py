@@ -29,7 +29,8 @@ def product_messages(products: DataFrame) -> DataFrame:
 
 def _with_message(stored: DataFrame, id_column: str, parent_key: str, parent_json: Column) -> DataFrame:
     """Add ``message``: the stored ``doc`` with its id and parents set from the columns, which are authoritative."""
-    identified = with_computed(with_payload(stored), "with_id", json_text.set_key("doc", ID, json_text.quote(id_column)))
+    with_id = json_text.set_key("doc", ID, json_text.quote(id_column))
+    identified = with_computed(with_payload(stored), "with_id", with_id)
     return identified.withColumn("message", json_text.set_key("with_id", parent_key, parent_json))
 
 

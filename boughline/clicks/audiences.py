@@ -67,7 +67,9 @@ def _candidates(sketches: DataFrame, threshold: float) -> DataFrame:
         return f"size(hashes) - ceil({part - 1e-9} * size(hashes)) + 1"
 
     measured = sketches.selectExpr(
-        "*", f"int({all_but(threshold)}) AS prefix", f"greatest({all_but(2 * overlap)}, least(ordinary, prefix)) AS head"
+        "*",
+        f"int({all_but(threshold)}) AS prefix",
+        f"greatest({all_but(2 * overlap)}, least(ordinary, prefix)) AS head",
     )
     members = measured.selectExpr(
         "posexplode(slice(hashes, 1, prefix)) AS (position, hash)",

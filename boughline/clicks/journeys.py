@@ -51,7 +51,11 @@ def sessions(clicks: DataFrame, gap_seconds: int = 300) -> DataFrame:
 def as_visits(clicks: DataFrame) -> DataFrame:
     """Express each click as a visit of its own."""
     return clicks.where("user_id <> ''").selectExpr(
-        *VISITOR, "logged_at AS visit_start", "logged_at AS visit_end", "1L AS clicks", "bigint(time_spent) AS total_time"
+        *VISITOR,
+        "logged_at AS visit_start",
+        "logged_at AS visit_end",
+        "1L AS clicks",
+        "bigint(time_spent) AS total_time",
     )
 
 

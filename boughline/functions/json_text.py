@@ -170,7 +170,7 @@ def _parse_alone(text: Column | str, object_type: str) -> Column:
 
 
 def _as_map(document: Column | str) -> Column:
-    """Parse a valid object into a map. Spark copies no value deeper than 1000 levels, so then containers are emptied."""
+    """Parse a valid object into a map, with its containers emptied if one is too deep for Spark to copy."""
     emptied = F.transform(_split_members(document), lambda member: F.regexp_replace(member, _CONTAINER_MEMBER, "$1$2"))
     shallow = F.concat(F.lit("{"), F.array_join(emptied, ","), F.lit("}"))
     return F.coalesce(*(_parse_alone(text, "map<string,string>") for text in (document, shallow)))

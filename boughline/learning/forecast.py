@@ -32,4 +32,5 @@ def forecast_next_minute(clicks: DataFrame) -> DataFrame:
     slope = f"coalesce(try_divide(double({steps} * xy - x * y), double({steps} * xx - x * x)), 0D)"
     intercept = f"coalesce(try_divide(y - slope * x, {steps}), last_clicks)"
     fitted = sums.withColumn("slope", F.expr(slope)).withColumn("intercept", F.expr(intercept))
-    return fitted.selectExpr("website", "slope", "intercept", "last_clicks", "intercept + slope * last_clicks AS forecast")
+    forecast = "intercept + slope * last_clicks AS forecast"
+    return fitted.selectExpr("website", "slope", "intercept", "last_clicks", forecast)

@@ -47,7 +47,8 @@ def propose_parents(nodes: DataFrame, products: DataFrame) -> DataFrame:
 
 def _clues(nodes: DataFrame, products: DataFrame) -> DataFrame:
     """List for each node the products that list it, and the words of its name and of products that list it first."""
-    names = with_name(nodes).select("node_id", "name").union(with_name(products).selectExpr("get(parent_ids, 0)", "name"))
+    product_names = with_name(products).selectExpr("get(parent_ids, 0)", "name")
+    names = with_name(nodes).select("node_id", "name").union(product_names)
     words = names.select("node_id", F.lit(False).alias("is_product"), F.explode(words_of()).alias("clue")).distinct()
     return words.union(listed_parents(products).selectExpr("parent_id", "true", "product_id"))
 

@@ -17,7 +17,8 @@ def evaluate_recommendations(clicks: DataFrame, count: int = 5) -> DataFrame:
     """Recommend from all but the newest website of each user who has three, shown beside as ``held_out_site``."""
     visits = clicks.where("user_id <> ''").groupBy("user_id", "website")
     visits = materialize(visits.agg(F.expr("min((logged_at, line_id)) AS first_click")))
-    users = visits.groupBy("user_id").agg(F.expr("if(count(*) > 2, max_by(website, first_click), NULL) AS held_out_site"))
+    newest = F.expr("if(count(*) > 2, max_by(website, first_click), NULL) AS held_out_site")
+    users = visits.groupBy("user_id").agg(newest)
     training = lookup(visits, users, "user_id").where("NOT website <=> held_out_site").select(*visits.columns)
     return recommend(materialize(training), count).join(users, "user_id")
 
@@ -41,7 +42,8 @@ def recommend(visits: DataFrame, count: int = 5, neighbours: int = 12) -> DataFr
         F.expr("any(score IS NULL) AS is_visited"),
     )
     order = [F.desc("affinity"), F.desc("best"), "website"]
-    return top_per_group(scores.where("NOT is_visited"), ["user_id"], order, count).select("user_id", "place", "website")
+    best = top_per_group(scores.where("NOT is_visited"), ["user_id"], order, count)
+    return best.select("user_id", "place", "website")
 
 
 def _nearest(visits: DataFrame, neighbours: int) -> DataFrame:
@@ -59,5 +61,7 @@ def _popular(visits: DataFrame, count: int) -> DataFrame:
     """Offer a user with n websites the n + ``count`` most popular ones, scored below any neighbour."""
     popularity = visits.groupBy("website").agg(F.expr("-count(*) AS fewer_users"))
     ranking = look_back(popularity, [], ["fewer_users", "website"], rank=count_before())
-    wanted = visits.selectExpr("user_id", f"explode(sequence(if(position = 0, 0, position + {count}), position + {count}))")
-    return lookup(wanted.toDF("user_id", "rank"), ranking, "rank").selectExpr("user_id", "website", "-rank")
+    # Each visit asks for one more rank, and a user's first visit for the leading ones too.
+    ranks = f"sequence(if(position = 0, 0, position + {count}), position + {count})"
+    wanted = visits.selectExpr("user_id", f"explode({ranks}) AS rank")
+    return lookup(wanted, ranking, "rank").selectExpr("user_id", "website", "-rank")

@@ -15,7 +15,7 @@ _NEGLIGIBLE_SPREAD = 1e-9
 
 
 def segment_users(clicks: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
-    """Give each user ``clicks``, ``websites``, ``pace``, the standardised traits made of them, and a k-means ``segment``.
+    """Give each user ``clicks``, ``websites``, ``pace``, these as standardised traits, and a k-means ``segment``.
 
     ``pace`` is the mean of ``ln(1 + time_spent)``, with negative times counting as 0.
     """

@@ -11,7 +11,7 @@ from boughline.sources.topics import decode_published, encode_messages
 
 
 def json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message of both topics as JSON text, or with the reason why it is none of a record."""
+    """Every message of both topics as JSON text, or with the reason why it is invalid."""
     decoded = records.decode_messages(Inputs(spark, data_dir).messages())
     return decoded.selectExpr("topic", "seq", "if(reason IS NULL, doc, NULL) AS doc", "reason")
 
@@ -24,7 +24,8 @@ def node_extract(spark: SparkSession, data_dir: str, output: str | None = None)
 def product_explode(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write one typed link per parent that a valid product message lists."""
     products = Inputs(spark, data_dir).product_records().selectExpr("*", "size(parent_ids) AS parent_count")
-    links = records.product_links(products).select("product_seq", "pos", "product_id", "parent_id", "parent_count", "doc")
+    columns = ("product_seq", "pos", "product_id", "parent_id", "parent_count", "doc")
+    links = records.product_links(products).select(*columns)
     return replace_table(links, output_folder(spark, output))
 
 

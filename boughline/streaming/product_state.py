@@ -86,7 +86,9 @@ class StaticEnrichJob(StreamJob):
     The forest is resolved once per run, and the rest is a stateless stream-static join.
     """
 
-    _SCHEMA = "product_seq bigint, pos int, product_id string, parent_id string, root_id string, depth int, lineage string"
+    _SCHEMA = (
+        "product_seq bigint, pos int, product_id string, parent_id string, root_id string, depth int, lineage string"
+    )
 
     def __init__(self, spark: SparkSession, output: str, checkpoint: str, stored_nodes: DataFrame) -> None:
         super().__init__(spark, output, checkpoint)

@@ -97,7 +97,8 @@ def _assert_function_of(inputs, outputs):
 def learn_product_root(t, rows):
     products = t.stored_products
     labels = {key: next((t.paths[node][0] for node in t.placements(p)), None) for key, p in products.items()}
-    training = {key: label for key, label in labels.items() if label is not None and _second(products[key].written_at) % 5}
+    placed = {key: label for key, label in labels.items() if label is not None}
+    training = {key: label for key, label in placed.items() if _second(products[key].written_at) % 5}
     assert Counter(row[:2] for row in rows) == Counter(item for item in labels.items() if item[0] not in training)
     assert {row[2] for row in rows} <= (set(training.values()) or {None})
     _assert_function_of([string_at(products[row[0]].payload, "name") or "" for row in rows], [row[2] for row in rows])

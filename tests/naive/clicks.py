@@ -86,7 +86,8 @@ def stream_click_reports(t):
 
 
 def stream_sliding_counts(t):
-    starts = ((floor_time(c.logged_at, 10) - timedelta(seconds=s), c.site) for c in t.us_clicks for s in range(0, 60, 10))
+    shifts = [timedelta(seconds=seconds) for seconds in range(0, 60, 10)]
+    starts = ((floor_time(click.logged_at, 10) - shift, click.site) for click in t.us_clicks for shift in shifts)
     return [(*cell, count) for cell, count in Counter(starts).items()]
 
 

@@ -25,7 +25,9 @@ def node_extract(t):
 
 
 def product_explode(t):
-    return [(k.product.seq, k.pos, k.product.id, k.parent_id, len(k.product.parent_ids), k.product.doc) for k in t.links]
+    for link in t.links:
+        product = link.product
+        yield product.seq, link.pos, product.id, link.parent_id, len(product.parent_ids), product.doc
 
 
 def message_quarantine(t):
@@ -193,7 +195,8 @@ def _pair(link, record):
 
 
 def _message(link, record):
-    return *_pair(link, record), record and record.lineage, {**link.product.payload, "parents": record and record.nested}
+    message = {**link.product.payload, "parents": record and record.nested}
+    return *_pair(link, record), record and record.lineage, message
 
 
 def _final_pairs(t):

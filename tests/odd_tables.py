@@ -127,7 +127,9 @@ def _topic(random: Random, values: list) -> list[tuple]:
     """Shuffle messages over three days, with seqs that may tie with the other topic's and some late clocks."""
     seqs = random.sample(range(-20, 400), len(values))
     delays = [0, 0, 0, 0, 0.25, 3600, 86400, 200000]
-    return [message(seq, value, seq // 2 * 1200 - random.choice(delays)) for seq, value in zip(seqs, values, strict=True)]
+    return [
+        message(seq, value, seq // 2 * 1200 - random.choice(delays)) for seq, value in zip(seqs, values, strict=True)
+    ]
 
 
 def _node_tangle(random: Random, ids: list[str]) -> list[dict]:
@@ -139,7 +141,10 @@ def _node_tangle(random: Random, ids: list[str]) -> list[dict]:
 
 
 def _product_tangle(random: Random, ids: list[str]) -> list[dict]:
-    return [{"id": f"p{random.choice([60, random.randrange(55, 85)])}", "parentIds": _entries(random, ids)} for _ in range(80)]
+    return [
+        {"id": f"p{random.choice([60, random.randrange(55, 85)])}", "parentIds": _entries(random, ids)}
+        for _ in range(80)
+    ]
 
 
 def _entries(random: Random, ids: list[str]) -> list[str | None] | None:

@@ -34,7 +34,8 @@ def test_enrichment_publishes_one_unkeyed_message_per_parent_in_place_of_an_earl
         node_messages=[node(1, "saws", "tools"), node(2, "tools"), node(3, "sale"), BROKEN_MESSAGE],
         product_messages=[product(0, "fretsaw", ["saws", "sale", "gone"]), product(4, "unlisted", [])],
     )
-    published = rows_of(spark.read.parquet(str(tmp_path / "out/published")).orderBy("pos").select("msg_key", "msg_value"))
+    written = spark.read.parquet(str(tmp_path / "out/published"))
+    published = rows_of(written.orderBy("pos").select("msg_key", "msg_value"))
     parents = [
         {"id": "saws", "parentId": "tools", "parent": {"id": "tools", "parentId": None}},
         {"id": "sale", "parentId": None},
@@ -121,5 +122,6 @@ def test_merging_nodes_ignores_repeated_and_older_messages(spark, tmp_path):
 
 def test_search_documents_take_one_line_each_even_if_indented(spark, tmp_path):
     nodes, products = [("a", None, '{\r\n"x": "1\\n2"}', at(0))], [("p", ["a"], '{"y":\n3}', at(0))]
-    product_parents_document(spark, write_tables(tmp_path, stored_nodes=nodes, stored_products=products), f"{tmp_path}/out")
+    data_dir = write_tables(tmp_path, stored_nodes=nodes, stored_products=products)
+    product_parents_document(spark, data_dir, f"{tmp_path}/out")
     assert [json.loads(line) for line in lines_in(tmp_path / "out")] == [{"y": 3, "parents": [{"x": "1\n2"}]}]

@@ -44,7 +44,8 @@ def test_crawlers_on_every_website_add_no_candidate_pairs(spark, crawlers):
 def test_similarity_of_audiences_far_larger_than_their_sketches(spark):
     spans = {"a": (0, 30_000), "b": (16_000, 46_000), "c": (0, 9_500), "d": (44_000, 80_000)}
     sites = frame(spark, [(site, *span) for site, span in spans.items()], "website string, low int, high int")
-    clicks = sites.selectExpr("website", "explode(sequence(low, high - 1))").selectExpr("website", "string(col) AS user_id")
+    users = sites.selectExpr("website", "explode(sequence(low, high - 1)) AS number")
+    clicks = users.selectExpr("website", "string(number) AS user_id")
     assert sorted(rows_of(audiences.similar_sites(clicks))) == [
         ("a", "b", 30_000, 30_000, pytest.approx(14 / 46, abs=0.06)),
         ("a", "c", 30_000, 9_500, pytest.approx(9.5 / 30, abs=0.06)),
@@ -69,7 +70,8 @@ def test_parents_that_were_hidden_are_proposed_again(spark, data_dirs):
     tables = Tables(data_dirs["sample"])
     hidden = set(Random(1).sample(sorted(node for node, path in tables.paths.items() if len(path) > 3), 150))
     nodes = [(key, "hidden" if key in hidden else n.parent_id, n.doc, at(0)) for key, n in tables.stored_nodes.items()]
-    proposals = propose_parents(frame(spark, nodes, STORED_NODE_SCHEMA), Inputs(spark, tables.data_dir).stored_products())
+    products = Inputs(spark, tables.data_dir).stored_products()
+    proposals = propose_parents(frame(spark, nodes, STORED_NODE_SCHEMA), products)
     rows = [row for row in rows_of(proposals) if row[0] in hidden and hidden.isdisjoint(tables.paths[row[0]][:-1])]
     assert sum(root == tables.paths[node][0] for node, _, _, root, _ in rows) >= 0.8 * len(rows)
 
@@ -78,7 +80,9 @@ def test_parents_that_were_hidden_are_proposed_again(spark, data_dirs):
         node
         for product in tables.stored_products.values()
         for node, sibling in permutations(tables.placements(product), 2)
-        if node in hidden and tables.parents[node] == tables.parents[sibling] and hidden.isdisjoint(tables.paths[sibling])
+        if node in hidden
+        and tables.parents[node] == tables.parents[sibling]
+        and hidden.isdisjoint(tables.paths[sibling])
     }
     assert sum(parent == tables.parents[node] for node, _, parent, _, _ in rows) >= 0.8 * len(traceable) > 30
 

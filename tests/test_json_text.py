@@ -21,7 +21,10 @@ VALUES = st.recursive(
     max_leaves=5,
 )
 DOCUMENTS = st.builds(
-    json.dumps, st.dictionaries(TEXTS, VALUES, max_size=4), indent=st.sampled_from([None, 1]), ensure_ascii=st.booleans()
+    json.dumps,
+    st.dictionaries(TEXTS, VALUES, max_size=4),
+    indent=st.sampled_from([None, 1]),
+    ensure_ascii=st.booleans(),
 )
 
 

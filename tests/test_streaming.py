@@ -170,7 +170,8 @@ def record(topic, partition, offset, seconds, **payload):
 
 
 def test_arrivals_follow_time_across_partitions_and_offsets_within_them(spark):
-    records = [record("nodes", 0, 7, 10), record("nodes", 0, 8, 1), record("nodes", 1, 3, 5), record("products", 0, 0, 10)]
+    positions = [("nodes", 0, 7, 10), ("nodes", 0, 8, 1), ("nodes", 1, 3, 5), ("products", 0, 0, 10)]
+    records = [record(*position) for position in positions]
     numbered = number_arrivals(frame(spark, records, RECORD_SCHEMA), first_seq=100)
     assert_rows(numbered.select("seq", "topic_offset"), [(100, 3), (101, 7), (102, 8), (103, 0)])
 
@@ -178,7 +179,8 @@ def test_arrivals_follow_time_across_partitions_and_offsets_within_them(spark):
 def test_the_live_job_starts_at_the_given_positions_and_publishes_to_the_output_topic(harness, spark, tmp_path):
     broker, names = FolderBroker(str(harness.inbox), f"{tmp_path}/outbox"), TopicNames("tree", "items", "enriched")
     consumed, unread = (record("items", 0, offset, 0, id=offset, parentIds=["a"]) for offset in (4, 5))
-    for records in ([consumed, unread, record("other", 0, 0, 0, id=0, parentIds=["a"])], [record("tree", 0, 0, 0, id="a")]):
+    unsubscribed = record("other", 0, 0, 0, id=0, parentIds=["a"])
+    for records in ([consumed, unread, unsubscribed], [record("tree", 0, 0, 0, id="a")]):
         harness.drop(records, RECORD_SCHEMA)
         job = harness.job(LiveEnrichJob, broker=broker, topics=names)
         job.drain(job.subscribe({"items": {0: 5}}))
