@@ -19,25 +19,26 @@ def shared_products(products: DataFrame) -> DataFrame:
     aside by neither node, so the pair still turns up, while a huge list shrinks to the nodes that it
     shares with even longer ones. The lists set aside are then checked by key for each candidate.
     """
-    lists = products.select("product_id", parent_set().alias("nodes"))
-    entries = lists.selectExpr("product_id", "size(nodes) AS length", "explode(nodes) AS node")
-    nodes = materialize(
-        entries.groupBy("node").agg(
-            F.expr("count(*) AS products"), F.expr("max((length, product_id)).product_id AS longest")
-        )
+    lists = materialize(_distinct_lists(products))
+    entries = lists.selectExpr("list", "size(nodes) AS length", "explode(nodes) AS node")
+    longest = "max((length, list.id, list.is_single, list)).list AS longest"
+    nodes = materialize(entries.groupBy("node").agg(F.expr("sum(list.products) AS products"), F.expr(longest)))
+    remaining = lookup(entries.where("length > 1"), nodes, "node").where("list <> longest")
+    pairs = (
+        candidate_pairs(materialize(remaining.select("list", "node")), "list", "node")
+        .groupBy(F.expr("a AS node_a"), F.expr("b AS node_b"))
+        .agg(F.expr("sum(list.products) AS counted"))
     )
-    remaining = lookup(entries.where("length > 1"), nodes, "node").where("product_id <> longest")
-    pairs = candidate_pairs(materialize(remaining.select("product_id", "node")), "product_id", "node")
-    pairs = pairs.groupBy(F.expr("a AS node_a"), F.expr("b AS node_b")).count()
 
+    described = nodes.select("node", "products", "longest.id")
+    singles = entries.where("list.is_single").select("list.id", "node", "list.id")
     for side in "ab":
-        pairs = lookup(pairs, nodes.toDF(f"node_{side}", f"products_{side}", f"longest_{side}"), f"node_{side}")
+        pairs = lookup(pairs, described.toDF(f"node_{side}", f"products_{side}", f"aside_{side}"), f"node_{side}")
     for side, other in ("ab", "ba"):
-        key = [f"longest_{side}", f"node_{other}"]
-        listed = entries.selectExpr("product_id", "node", "product_id").toDF(*key, f"also_{side}")
-        pairs = lookup(pairs, listed, key, "left")
+        key = [f"aside_{side}", f"node_{other}"]
+        pairs = lookup(pairs, singles.toDF(*key, f"also_{side}"), key, "left")
 
-    shared = F.expr("count + size(array_except(array(also_a, also_b), array(NULL)))")
+    shared = F.expr("counted + size(array_except(array(also_a, also_b), array(NULL)))")
     return (
         pairs.withColumn("shared_products", shared)
         .where("shared_products > 1")
@@ -50,3 +51,12 @@ def shared_products(products: DataFrame) -> DataFrame:
             "shared_products / (products_a + products_b - shared_products) AS jaccard",
         )
     )
+
+
+def _distinct_lists(products: DataFrame) -> DataFrame:
+    """Let two lists stand for all products with equal ``nodes``: a single one, which may be set aside, and the rest."""
+    copies = products.groupBy(F.sort_array(parent_set()).alias("nodes")).agg(
+        F.expr("min(product_id) AS id"), F.expr("count(*) AS copies")
+    )
+    halves = copies.selectExpr("nodes", "id", "stack(2, true, 1L, false, copies - 1) AS (is_single, products)")
+    return halves.where("products > 0").selectExpr("nodes", "(id, is_single, products) AS list")

@@ -18,7 +18,7 @@ from boughline.plans import named_queries
 from boughline.scratch import scratch_scope
 from boughline.session import build_session
 from boughline.sources.brokers import KafkaBroker, Positions
-from boughline.sources.tables import CLICK_LINE_SCHEMA, SCHEMAS, STORED_NODE_SCHEMA, read_folder, stream_folder
+from boughline.sources.tables import CLICK_LINE_SCHEMA, SCHEMAS, read_folder, replace_table, stream_folder
 from boughline.sources.topics import NODES, read_topic, stream_topics
 from boughline.streaming.alerts import PendingAlertJob
 from boughline.streaming.archive import ArchiveJob
@@ -102,7 +102,7 @@ def _parser() -> argparse.ArgumentParser:
     query = add("query", _query, _query)
     query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s")
     query.add_argument("data_dir")
-    query.add_argument("--output", help="where the query's files go, or else its rows as Parquet")
+    query.add_argument("--output", help="the folder below which the query writes its files, or else its rows")
 
     add("enrich", enrich_topics, enrich_topics, "nodes_path", "products_path", "output")
     add("count-clicks", count_clicks, count_clicks, "lines_path", "output")
@@ -127,11 +127,12 @@ def _query(spark: SparkSession, name: str, data_dir: str, output: str | None = N
     elif "output" in inspect.signature(query).parameters:
         query(spark, data_dir, output)
     else:
-        query(spark, data_dir).write.parquet(output)
+        replace_table(query(spark, data_dir), f"{output}/{name}")
 
 
 def _merge_nodes(spark: SparkSession, nodes_path: str, table_path: str, stored_nodes: str) -> None:
-    merge_nodes(read_folder(spark, stored_nodes, STORED_NODE_SCHEMA), read_topic(spark, nodes_path, NODES), table_path)
+    stored = read_folder(spark, stored_nodes, SCHEMAS["stored_nodes"])
+    merge_nodes(stored, read_topic(spark, nodes_path, NODES), table_path)
 
 
 def _merge_clicks(spark: SparkSession, lines_path: str, summary_path: str, load_no: int) -> None:

@@ -44,14 +44,13 @@ def read_fields(text: Column | str, *keys: str) -> Column:
 def read_members(text: Column | str) -> Column:
     """Return every distinct top-level ``key`` of a valid object with its last tagged ``value``."""
 
-    def last_of_each_key(entries: Column) -> Column:
-        def member(key: Column) -> Column:
-            value = F.get(entries["value"], F.array_position(entries["key"], key).cast("int") - 1)
-            return F.struct(F.substr(key, F.lit(2)).alias("key"), value.alias("value"))
+    def without_repeats(entries: Column) -> Column:
+        keys = entries["key"]
+        firsts = F.filter(entries, lambda entry, index: F.array_position(keys, entry["key"]) == index + 1)
+        return F.when(F.array_distinct(keys) == keys, entries).otherwise(firsts)
 
-        return F.transform(F.array_distinct(entries["key"]), member)
-
-    return let(F.reverse(F.map_entries(_as_map(text))), last_of_each_key)
+    members = let(F.reverse(F.map_entries(_as_map(text))), without_repeats)
+    return F.transform(members, lambda member: member.withField("key", as_string(member["key"])))
 
 
 def has_key(text: Column | str, key: str) -> Column:

@@ -63,7 +63,7 @@ def _votes(clues: DataFrame) -> DataFrame:
         "xxhash64(is_product, for_parent, clue) AS word",
         "if(root_id IS NULL, NULL, (root_id AS tree, if(for_parent, parent_id, root_id) AS candidate)) AS own_label",
     )
-    evidence = word_evidence(uses.selectExpr("word", "own_label AS label").dropna())
+    evidence = materialize(word_evidence(uses.selectExpr("word", "own_label AS label").dropna()))
     share = "(count - int(label <=> own_label)) / (total + int(own_label IS NULL)) AS share"
     votes = lookup(uses, evidence, "word").selectExpr("*", "label.*", share).where("share > 0")
     return votes.groupBy("node_id", "tree", "candidate").agg(

@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boughline.operators.relational import having_key, union_all
+from boughline.operators.relational import union_all
 from boughline.scratch import materialize_measuring
 
 Fold = Callable[[Column, Column], Column]
@@ -72,7 +72,8 @@ def cycle_members(rows: DataFrame, key: str, parent: str) -> DataFrame:
         if seen["count"] in (0, count) and not seen["relabelled"]:
             return extended.select(key, "cycle_id")
         count = seen["count"]
-        walks = having_key(extended.drop("_earlier_id"), extended.select(F.col(parent).alias(key)))
+        stops = extended.select(F.col(parent).alias(key)).distinct()
+        walks = extended.drop("_earlier_id").join(stops, key, "left_semi")
 
 
 def _extend(unfinished: DataFrame, walks: DataFrame, key: str, parent: str, folds: Mapping[str, Fold]) -> DataFrame:

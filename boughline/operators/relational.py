@@ -15,7 +15,9 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle and no
     later step counts on the join's partitioning. A plain equi-join fails that test whenever the key
     is also grouped on just before or after it. A null-safe join is partitioned in a way of its own,
-    so it always passes. Null matches null here. Spark still broadcasts a side that it finds small.
+    so it passes unless it feeds another lookup on the same key; materialize between two such.
+
+    Null matches null here. Spark still broadcasts a side that it finds small.
     """
     keys = [on] if isinstance(on, str) else on
     renamed = {key: f"_matched_{key}" for key in keys}

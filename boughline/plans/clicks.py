@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from boughline.clicks import audiences, households, journeys, lateness, parse, sketches, subtrees, traffic, windows
 from boughline.functions.times import utc_date, utc_hour
 from boughline.jobs.click_counts import count_clicks, merge_click_load
-from boughline.plans.inputs import Inputs, output_folder
+from boughline.plans.inputs import Inputs, output_folder, output_path
 from boughline.scratch import materialize
 from boughline.sources.replay import slice_conditions
 from boughline.sources.tables import replace_partitions, replace_table, table_path
@@ -19,13 +19,13 @@ def click_parse(spark: SparkSession, data_dir: str, output: str | None = None) -
     """Write the valid clicks as a typed table in folders by UTC date and hour."""
     folders = {"click_date": utc_date("logged_at"), "click_hour": utc_hour("logged_at")}
     clicks = Inputs(spark, data_dir).clicks().withColumns(folders)
-    return replace_partitions(clicks, output_folder(spark, output), list(folders)).drop(*folders)
+    return replace_partitions(clicks, output_path(spark, output, "typed_clicks"), list(folders)).drop(*folders)
 
 
 def click_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Set aside every invalid log line, with its origin, the reason and its number of copies."""
     invalid = parse.invalid_lines(parse.classify_lines(Inputs(spark, data_dir).click_lines()))
-    return replace_table(parse.count_copies(invalid), output_folder(spark, output))
+    return replace_table(parse.count_copies(invalid), output_path(spark, output, "invalid_lines"))
 
 
 def click_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def click_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_sink(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the US clicks as text, one parenthesised tuple per line, and return the written lines."""
-    path = output_folder(spark, output)
+    path = output_path(spark, output, "us_clicks")
     write_lines(Inputs(spark, data_dir).us_clicks(), parse.click_line(), path)
     return read_lines(spark, path).selectExpr("raw_line AS out_line")
 
@@ -52,22 +52,26 @@ def click_count_job(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def top_site(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Report the website with the most US clicks in every 10-second window."""
-    return _report(windows.busiest_sites(clicks_per_site(spark, data_dir)), output)
+    rows = windows.busiest_sites(clicks_per_site(spark, data_dir))
+    return _report(rows, output_path(spark, output, "busiest_sites"))
 
 
 def bottom_site(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Report the website with the fewest US clicks in every 10-second window."""
-    return _report(windows.quietest_sites(clicks_per_site(spark, data_dir)), output)
+    rows = windows.quietest_sites(clicks_per_site(spark, data_dir))
+    return _report(rows, output_path(spark, output, "quietest_sites"))
 
 
 def users_per_site(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Report the distinct US users of every website in every 10-second window."""
-    return _report(windows.distinct_users(Inputs(spark, data_dir).us_clicks()), output)
+    rows = windows.distinct_users(Inputs(spark, data_dir).us_clicks())
+    return _report(rows, output_path(spark, output, "site_users"))
 
 
 def avg_time_per_site(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Report the mean time per US click on every website in every 10-second window."""
-    return _report(windows.time_per_click(Inputs(spark, data_dir).us_clicks()), output)
+    rows = windows.time_per_click(Inputs(spark, data_dir).us_clicks())
+    return _report(rows, output_path(spark, output, "site_times"))
 
 
 def site_traffic_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +86,7 @@ def click_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def click_counts_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the log in three runs by rising line id, merging each into a stored per-minute summary."""
-    lines, path = Inputs(spark, data_dir).click_lines(), output_folder(spark, output)
+    lines, path = Inputs(spark, data_dir).click_lines(), output_path(spark, output, "minutes")
     for load_no, in_load in enumerate(slice_conditions(lines, "line_id", 3)):
         summary = merge_click_load(lines.where(in_load), load_no, path)
     return summary
@@ -126,8 +130,8 @@ def node_click_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_users_rollup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a sketch of US users per website and minute, and estimate users by minute, hour and overall from it."""
-    stored = replace_table(sketches.user_sketches(Inputs(spark, data_dir).us_clicks()), output_folder(spark, output))
-    return sketches.users_by_grain(stored)
+    minutes = sketches.user_sketches(Inputs(spark, data_dir).us_clicks())
+    return sketches.users_by_grain(replace_table(minutes, output_path(spark, output, "user_sketches")))
 
 
 def approx_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,9 +149,9 @@ def approx_similar_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     return audiences.similar_sites(Inputs(spark, data_dir).clicks())
 
 
-def _report(rows: DataFrame, output: str | None) -> DataFrame:
+def _report(rows: DataFrame, path: str) -> DataFrame:
     """Write a window report as lines that begin with the window's start in epoch seconds, and return its rows."""
     rows = materialize(rows)
     line = tuple_line(F.unix_seconds("window_start"), *rows.columns[1:])
-    write_lines(rows, line, output_folder(rows.sparkSession, output))
+    write_lines(rows, line, path)
     return rows

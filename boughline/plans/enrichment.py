@@ -8,7 +8,7 @@ from boughline.catalog import enrich, exchange, merges
 from boughline.catalog.records import decode_messages, node_records, product_links, product_records
 from boughline.catalog.versions import nest_versions, resolve_times, resolve_versions
 from boughline.jobs.enrich import enrich_topics
-from boughline.plans.inputs import Inputs, output_folder
+from boughline.plans.inputs import Inputs, output_folder, output_path
 from boughline.scratch import materialize
 from boughline.sources.tables import replace_table, table_path
 from boughline.sources.topics import decode_published, encode_messages
@@ -34,7 +34,7 @@ def changelog_inserts(spark: SparkSession, data_dir: str, output: str | None = N
     links = product_links(enrich.open_documents(products))
     changes = enrich.join_changes(links, enrich.as_parents(versions, "path", "nested_doc"))
     messages = enrich.with_message(enrich.inserts(changes)).select("at_seq", *enrich.MESSAGE_COLUMNS)
-    return decode_published(replace_table(encode_messages(messages), output_folder(spark, output)))
+    return decode_published(replace_table(encode_messages(messages), output_path(spark, output, "rebuilt_topic")))
 
 
 def join_project(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def published_unnest(spark: SparkSession, data_dir: str) -> DataFrame:
 def published_latest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write a serving table with the last published message of each product and parent."""
     serving = enrich.last_published(*_both_sides(spark, data_dir))
-    return replace_table(serving, output_folder(spark, output)).drop("message")
+    return replace_table(serving, output_path(spark, output, "latest_messages")).drop("message")
 
 
 def correction_delay_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def enrich_refresh(spark: SparkSession, data_dir: str, output: str | None = None
     changes = merges.placement_changes(
         inputs.stored_nodes(), inputs.stored_products(), inputs.node_records(), inputs.product_records()
     )
-    return replace_table(changes, output_folder(spark, output))
+    return replace_table(changes, output_path(spark, output, "link_changes"))
 
 
 def _both_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from boughline.catalog import forest_reports, history, merges, repairs, versions
 from boughline.catalog.forest import lineage
 from boughline.jobs.node_merge import merge_nodes
-from boughline.plans.inputs import Inputs, output_folder
+from boughline.plans.inputs import Inputs, output_path
 from boughline.sources.tables import replace_partitions, replace_table
 
 
@@ -24,7 +24,8 @@ def hierarchy_nest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hierarchy_closure(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the ancestor-descendant bridge table, with which any report can filter or group by subtree."""
-    return replace_table(forest_reports.closure(Inputs(spark, data_dir).forest()), output_folder(spark, output))
+    bridge = forest_reports.closure(Inputs(spark, data_dir).forest())
+    return replace_table(bridge, output_path(spark, output, "closure"))
 
 
 def hierarchy_subtree_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +36,7 @@ def hierarchy_subtree_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 def hierarchy_level_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the forest as a reporting dimension with a column per upper level and a breadcrumb of names."""
     levels = forest_reports.level_table(Inputs(spark, data_dir).stored_nodes())
-    return replace_table(levels, output_folder(spark, output))
+    return replace_table(levels, output_path(spark, output, "levels"))
 
 
 def hierarchy_inherited_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +80,7 @@ def hierarchy_pending(spark: SparkSession, data_dir: str) -> DataFrame:
 def hierarchy_lineage(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write a readable lineage for every resolved node record, as it stood when the record resolved."""
     lineages = versions.lineage_table(versions.resolve_versions(Inputs(spark, data_dir).node_links()))
-    return replace_table(lineages, output_folder(spark, output))
+    return replace_table(lineages, output_path(spark, output, "lineage"))
 
 
 def hierarchy_stale_chains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,18 +91,19 @@ def hierarchy_stale_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 def node_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the node topic into a written copy of the stored nodes, keeping the last record of every id."""
     inputs = Inputs(spark, data_dir)
-    return merge_nodes(inputs.stored_nodes(), inputs.node_messages(), output_folder(spark, output))
+    return merge_nodes(inputs.stored_nodes(), inputs.node_messages(), output_path(spark, output, "nodes"))
 
 
 def node_parent_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the periods that show under which parent each node stood, and when."""
-    return replace_table(history.parent_periods(Inputs(spark, data_dir).node_links()), output_folder(spark, output))
+    periods = history.parent_periods(Inputs(spark, data_dir).node_links())
+    return replace_table(periods, output_path(spark, output, "parent_history"))
 
 
 def hierarchy_daily_snapshots(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write one folder per day of the node topic with the forest as it stood at the end of that day."""
     snapshots = history.daily_snapshots(Inputs(spark, data_dir).node_records())
-    return replace_partitions(snapshots, output_folder(spark, output), ["snapshot_date"])
+    return replace_partitions(snapshots, output_path(spark, output, "snapshots"), ["snapshot_date"])
 
 
 def hierarchy_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

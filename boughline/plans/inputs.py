@@ -72,6 +72,11 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return output or new_folder(spark, "output")
 
 
+def output_path(spark: SparkSession, output: str | None, name: str) -> str:
+    """Return a named subfolder of the output. Runs replace such subfolders, never the caller's own folder."""
+    return f"{output_folder(spark, output)}/{name}"
+
+
 def job_folders(spark: SparkSession, output: str | None) -> tuple[str, str]:
     """Return the output folder and a new checkpoint folder for one replay of a streaming job."""
     return output_folder(spark, output), new_folder(spark, "checkpoint")

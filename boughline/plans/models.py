@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from boughline.learning import forecast, orphans, product_root, recommendations, segments, time_spent
-from boughline.plans.inputs import Inputs, output_folder
+from boughline.plans.inputs import Inputs, output_path
 from boughline.sources.tables import replace_table
 
 
 def learn_product_root(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save a model of which tree a product's name suggests, and apply it to held-out and unplaced products."""
-    inputs = Inputs(spark, data_dir)
-    return product_root.propose_roots(inputs.stored_products(), inputs.stored_nodes(), output_folder(spark, output))
+    inputs, model_path = Inputs(spark, data_dir), output_path(spark, output, "root_model")
+    return product_root.propose_roots(inputs.stored_products(), inputs.stored_nodes(), model_path)
 
 
 def learn_orphan_parents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,13 +23,13 @@ def learn_orphan_parents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_time_spent(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save a model of the time spent by website, network and country, and apply it to held-out clicks."""
-    return time_spent.evaluate_time_model(Inputs(spark, data_dir).clicks(), output_folder(spark, output))
+    return time_spent.evaluate_time_model(Inputs(spark, data_dir).clicks(), output_path(spark, output, "time_model"))
 
 
 def learn_user_segments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Put every user into one of five behavioural segments, and write each segment's centre and size."""
     segmented = segments.segment_users(Inputs(spark, data_dir).clicks())
-    replace_table(segments.describe_segments(segmented), output_folder(spark, output))
+    replace_table(segments.describe_segments(segmented), output_path(spark, output, "segments"))
     return segmented.select("user_id", "clicks", "websites", "pace", "segment")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from boughline.catalog import overlap, placements
 from boughline.catalog.forest import nest_forest
 from boughline.catalog.records import with_payload
-from boughline.plans.inputs import Inputs, output_folder
+from boughline.plans.inputs import Inputs, output_path
 from boughline.scratch import materialize
 from boughline.sources.text import write_lines
 
@@ -24,7 +24,7 @@ def product_parents_document(spark: SparkSession, data_dir: str, output: str | N
     inputs = Inputs(spark, data_dir)
     documents = materialize(placements.search_documents(inputs.stored_products(), _nested_forest(inputs)))
     # In valid JSON a raw line break can only be white space between tokens.
-    write_lines(documents, F.regexp_replace("message", "[\r\n]", " "), output_folder(spark, output))
+    write_lines(documents, F.regexp_replace("message", "[\r\n]", " "), output_path(spark, output, "documents"))
     return documents
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from boughline.catalog import audits, exchange, history, records
-from boughline.plans.inputs import Inputs, output_folder
+from boughline.plans.inputs import Inputs, output_path
 from boughline.sources.tables import replace_table
 from boughline.sources.topics import decode_published, encode_messages
 
@@ -18,7 +18,7 @@ def json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def node_extract(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the valid node messages as a typed table of id, parent and untouched payload."""
-    return replace_table(Inputs(spark, data_dir).node_records(), output_folder(spark, output))
+    return replace_table(Inputs(spark, data_dir).node_records(), output_path(spark, output, "node_records"))
 
 
 def product_explode(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -26,13 +26,13 @@ def product_explode(spark: SparkSession, data_dir: str, output: str | None = Non
     products = Inputs(spark, data_dir).product_records().selectExpr("*", "size(parent_ids) AS parent_count")
     columns = ("product_seq", "pos", "product_id", "parent_id", "parent_count", "doc")
     links = records.product_links(products).select(*columns)
-    return replace_table(links, output_folder(spark, output))
+    return replace_table(links, output_path(spark, output, "links"))
 
 
 def message_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Set aside every invalid message with its original bytes, and list its position and the reason."""
     invalid = records.invalid_messages(records.decode_messages(Inputs(spark, data_dir).messages()))
-    return replace_table(invalid, output_folder(spark, output)).drop("msg_value")
+    return replace_table(invalid, output_path(spark, output, "invalid_messages")).drop("msg_value")
 
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,10 +53,10 @@ def product_link_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def json_encode(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the stored products as UTF-8 topic messages, so that a new consumer can start from the catalog."""
     messages = encode_messages(exchange.product_messages(Inputs(spark, data_dir).stored_products()))
-    return decode_published(replace_table(messages, output_folder(spark, output)))
+    return decode_published(replace_table(messages, output_path(spark, output, "product_topic")))
 
 
 def node_replay_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the stored forest as topic messages, parents first, so that a new consumer holds no node back."""
     messages = encode_messages(exchange.replay_messages(Inputs(spark, data_dir).stored_nodes()))
-    return decode_published(replace_table(messages, output_folder(spark, output)))
+    return decode_published(replace_table(messages, output_path(spark, output, "node_topic")))

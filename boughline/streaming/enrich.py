@@ -58,7 +58,7 @@ class LinkJoin:
         mentioned = new_links.selectExpr("parent_id AS node_id").union(released_ids)
         versions = self._nodes.resolved.read(batch_id + 1, matching=mentioned)
         parents = as_parents(versions, f"batch_id = {batch_id} AS parent_is_new", *self._carried)
-        return JoinStep(released, new_changes(links, parents))
+        return JoinStep(released, new_changes(links, materialize(parents)))
 
 
 class ChangelogJob(BatchwiseJob):

@@ -86,7 +86,7 @@ def test_parsing_again_replaces_the_hours_it_covers_and_keeps_the_others(spark,
     click_parse(spark, write_tables(tmp_path / "first", click_lines=[click(1, 599), click(2, 600)]), str(output))
     table = click_parse(spark, write_tables(tmp_path / "second", click_lines=[click(3, 601)]), str(output))
     assert_rows(table.select("line_id"), [(1,), (3,)])
-    assert sorted(str(path.relative_to(output)) for path in output.glob("*/*")) == [
+    assert sorted("/".join(path.parts[-2:]) for path in output.glob("typed_clicks/*/*")) == [
         "click_date=2025-03-04/click_hour=23",
         "click_date=2025-03-05/click_hour=0",
     ]
@@ -95,7 +95,7 @@ def test_parsing_again_replaces_the_hours_it_covers_and_keeps_the_others(spark,
 def test_snapshots_have_one_folder_per_date(spark, tmp_path):
     data_dir = write_tables(tmp_path, node_messages=[node(1, "a"), node(2, "b", "a", seconds=3 * 86400)])
     hierarchy_daily_snapshots(spark, data_dir, f"{tmp_path}/out")
-    folders = sorted(path.name for path in tmp_path.glob("out/*=*"))
+    folders = sorted(path.name for path in tmp_path.glob("out/snapshots/*=*"))
     assert folders == ["snapshot_date=2025-03-04", "snapshot_date=2025-03-07"]
 
 

@@ -33,12 +33,14 @@ def test_a_query_is_shown_or_saved(spark, data_dir, output, capsys):
     main(["query", "click_filter", data_dir])
     assert "192.0.2.1" in capsys.readouterr().out
     main(["query", "hierarchy_resolve", data_dir, "--output", output])
-    assert_rows(spark.read.parquet(output), [("a", None, "a", 0, "a")])
+    assert_rows(spark.read.parquet(f"{output}/hierarchy_resolve"), [("a", None, "a", 0, "a")])
 
 
-def test_a_query_that_writes_files_puts_them_into_the_output(data_dir, tmp_path, output):
-    main(["query", "text_sink", data_dir, "--output", output])
-    assert lines_in(tmp_path / "out") == ["(u,net,192.0.2.1,US,w,1)"]
+def test_a_query_replaces_its_own_files_and_nothing_else_in_the_output(data_dir, tmp_path):
+    for _ in range(2):
+        main(["query", "text_sink", data_dir, "--output", str(tmp_path)])
+    assert lines_in(tmp_path / "us_clicks") == ["(u,net,192.0.2.1,US,w,1)"]
+    assert (tmp_path / "data").exists()
 
 
 def test_a_batch_job_takes_its_options(data_dir, tmp_path, output):

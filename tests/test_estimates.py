@@ -34,6 +34,12 @@ def test_one_list_of_all_nodes_adds_no_candidate_pairs(spark):
     assert len(rows) == candidates == 10_000 and {row[2:] for row in rows} == {(2, 2, 2, 1.0)}
 
 
+def test_copies_of_one_list_are_paired_up_once(spark):
+    products = spark.range(5000).selectExpr("string(id) AS product_id", "split('a b c d e', ' ') AS parent_ids")
+    rows, candidates = count_candidates(overlap, lambda: overlap.shared_products(products))
+    assert len(rows) == candidates == 10 and {row[2:] for row in rows} == {(5000, 5000, 5000, 1.0)}
+
+
 @pytest.mark.parametrize("crawlers", [1, 2])
 def test_crawlers_on_every_website_add_no_candidate_pairs(spark, crawlers):
     user = f"if(id % 5 < {crawlers}, concat('crawler', id % 5), string(id)) AS user_id"
