@@ -8,6 +8,7 @@ from boughline.clicks.parse import DEFAULT_COUNTRY, click_line, invalid_lines, p
 from boughline.clicks.traffic import MINUTE_KEY, minute_summary
 from boughline.clicks.windows import WINDOW_SECONDS, click_counts
 from boughline.jobs.screening import screen_lines
+from boughline.scratch import scratch_scope
 from boughline.sources.batch_tables import SummaryTable
 from boughline.sources.tables import CLICK_LINE_SCHEMA, read_folder, replace_table
 from boughline.sources.text import tuple_line, write_lines
@@ -23,14 +24,17 @@ def count_clicks(
 ) -> DataFrame:
     """Write a country's clicks and their counts per window and website as text, and return the counts.
 
-    The folders ``clicks``, ``counts`` and ``quarantine`` below ``output`` replace those of an earlier
-    run. With ``strict``, an invalid line fails the job before anything is replaced.
+    Below ``output``, the text goes to ``clicks`` and ``counts``, the counts with their windows to the
+    table ``windows``, and invalid lines to ``quarantine``, all in place of an earlier run. With
+    ``strict``, an invalid line fails the job before anything is replaced.
     """
-    screened = screen_lines(read_folder(spark, lines_path, CLICK_LINE_SCHEMA), country, strict)
-    replace_table(invalid_lines(screened), f"{output}/quarantine")
-    clicks = valid_clicks(screened)
-    write_lines(clicks, click_line(), f"{output}/clicks")
-    counts = click_counts(clicks, window_seconds).withColumn("out_line", tuple_line("website", "clicks"))
+    with scratch_scope(spark):
+        screened = screen_lines(read_folder(spark, lines_path, CLICK_LINE_SCHEMA), country, strict)
+        replace_table(invalid_lines(screened), f"{output}/quarantine")
+        clicks = valid_clicks(screened)
+        write_lines(clicks, click_line(), f"{output}/clicks")
+        counts = replace_table(click_counts(clicks, window_seconds), f"{output}/windows")
+    counts = counts.withColumn("out_line", tuple_line("website", "clicks"))
     write_lines(counts, "out_line", f"{output}/counts")
     return counts
 

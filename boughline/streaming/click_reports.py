@@ -10,7 +10,7 @@ from boughline.clicks.windows import WINDOW_KEY, WINDOW_SECONDS, busiest_sites,
 from boughline.operators.relational import lacking_key
 from boughline.scratch import materialize_with_range
 from boughline.sources.batch_tables import CompactingLog, MergeTable, SummaryTable
-from boughline.streaming.click_counts import COUNT_SCHEMA, count_table
+from boughline.streaming.click_counts import COUNT_SCHEMA
 from boughline.streaming.job import BatchwiseJob
 
 _WINDOW_SCHEMA = "window_start timestamp, website string"
@@ -34,21 +34,20 @@ class ClickReportJob(BatchwiseJob):
         super().__init__(spark, output, checkpoint)
         self._country, self._window_seconds = country, window_seconds
         self._seen = CompactingLog(spark, self.state_path("seen"), f"{_WINDOW_SCHEMA}, user_id string")
-        self.clicks = count_table(spark, f"{output}/clicks")
-        self.busiest = MergeTable(spark, f"{output}/busiest", COUNT_SCHEMA, ["window_start"])
-        self.quietest = MergeTable(spark, f"{output}/quietest", COUNT_SCHEMA, ["window_start"])
-        self.users = SummaryTable(
-            spark, f"{output}/users", f"{_WINDOW_SCHEMA}, users bigint", WINDOW_KEY, users="sum(users)"
-        )
-        self.time = SummaryTable(
+        self._totals = SummaryTable(
             spark,
-            f"{output}/time",
-            f"{COUNT_SCHEMA}, total_time bigint, avg_time double",
+            self.state_path("totals"),
+            f"{COUNT_SCHEMA}, total_time bigint, users bigint",
             WINDOW_KEY,
             clicks="sum(clicks)",
             total_time="sum(total_time)",
-            avg_time="sum(total_time) / sum(clicks)",
+            users="sum(users)",
         )
+        self.clicks = MergeTable(spark, f"{output}/clicks", COUNT_SCHEMA, WINDOW_KEY)
+        self.busiest = MergeTable(spark, f"{output}/busiest", COUNT_SCHEMA, ["window_start"])
+        self.quietest = MergeTable(spark, f"{output}/quietest", COUNT_SCHEMA, ["window_start"])
+        self.users = MergeTable(spark, f"{output}/users", f"{_WINDOW_SCHEMA}, users bigint", WINDOW_KEY)
+        self.time = MergeTable(spark, f"{output}/time", f"{_WINDOW_SCHEMA}, avg_time double", WINDOW_KEY)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         clicks = with_window(parse_clicks(batch, self._country), self._window_seconds)
@@ -56,13 +55,12 @@ class ClickReportJob(BatchwiseJob):
             F.expr("count(*) AS clicks"), F.expr("sum(time_spent) AS total_time")
         )
         per_user, in_range = materialize_with_range(per_user, "window_start")
-        self.time.add(per_user, batch_id)
-        revised = self.clicks.add(per_user, batch_id)
-
-        seen = self._seen.read(batch_id, matching=revised.select(*WINDOW_KEY)).where(in_range)
-        newcomers = self._seen.append(lacking_key(per_user, seen), batch_id)
-        self.users.add(newcomers.selectExpr("*", "1 AS users"), batch_id)
+        seen = self._seen.read(batch_id, matching=per_user.select(*WINDOW_KEY)).where(in_range)
+        newcomers = self._seen.append(lacking_key(per_user, seen), batch_id).selectExpr("*", "1 AS users")
+        revised = self._totals.add(per_user.unionByName(newcomers, allowMissingColumns=True), batch_id)
 
+        for report in (self.clicks, self.users, self.time):
+            report.merge(revised.selectExpr("*", "total_time / clicks AS avg_time"), batch_id)
         competing = self.clicks.read(batch_id + 1, matching=revised.select("window_start")).where(in_range)
         self.busiest.merge(busiest_sites(competing), batch_id)
         self.quietest.merge(quietest_sites(competing), batch_id)

@@ -21,7 +21,7 @@ class ExpiringLatestJob(BatchwiseJob):
 
     A record's ``sent_at`` counts as its write time, and the greatest one so far as the present. A
     watermark could not do this, since it would drop the late records that must pass and may still win.
-    Batches must come in seq order.
+    Each batch deletes the entries that have expired. Batches must come in seq order.
     """
 
     def __init__(self, spark: SparkSession, output: str, checkpoint: str, lifetime_seconds: int = DAY) -> None:
