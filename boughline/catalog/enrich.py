@@ -125,6 +125,24 @@ def last_published(products: DataFrame, nested_versions: DataFrame) -> DataFrame
     return with_both.select(*pairs.columns, json_text.set_key("doc", PARENTS, "nested_doc").alias("message"))
 
 
+def fan_out(products: DataFrame, timed: DataFrame) -> DataFrame:
+    """Count per listed parent id the messages that the streaming job publishes, without generating them.
+
+    ``timed`` holds the resolve times of the node records. ``repeated`` counts the messages that exist
+    only because the node was sent again, which shows whose re-sends flood the output topic.
+    """
+    records = timed.groupBy(F.expr("node_id AS parent_id")).agg(
+        F.expr("count(time) AS versions"), F.expr("floor(min(time)) AS first_resolved")
+    )
+    return (
+        lookup(product_links(products), records, "parent_id", "left")
+        .groupBy("parent_id", F.expr("coalesce(versions, 0) AS versions"))
+        .agg(F.expr("count(*) AS links"), F.expr("count(*) - count_if(first_resolved <= product_seq) AS null_messages"))
+        .withColumn("repeated", F.expr("links * greatest(versions - 1, 0)"))
+        .withColumn("messages", F.expr("links * versions + null_messages"))
+    )
+
+
 def correction_delays(products: DataFrame, nodes: DataFrame, timed: DataFrame) -> DataFrame:
     """Count by hour the links that matched at once, later or never, and the seconds that corrections took.
 

@@ -23,10 +23,12 @@ def placements(products: DataFrame, forest: DataFrame) -> DataFrame:
 
 
 def enriched_links(products: DataFrame, nested_forest: DataFrame) -> DataFrame:
-    """Return one message per entry of a product's list, holding that parent's ancestry or null."""
-    links = product_links(open_documents(with_payload(products)))
-    joined = lookup(links, by_parent_id(nested_forest), "parent_id", "left")
-    return with_message(joined).select("product_id", "pos", "parent_id", "root_id", "lineage", "message")
+    """Return one ``message`` per entry of a product's list, holding that parent's ancestry or null.
+
+    Every product's ``doc`` must be a JSON object.
+    """
+    links = product_links(open_documents(products))
+    return with_message(lookup(links, by_parent_id(nested_forest), "parent_id", "left"))
 
 
 def search_documents(products: DataFrame, nested_forest: DataFrame) -> DataFrame:

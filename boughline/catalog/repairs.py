@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+import operator
+import string
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boughline.catalog.forest import find_roots
+from boughline.catalog.forest import find_roots, lineage, resolve_forest
 from boughline.catalog.records import listed_parents
 from boughline.operators.pointers import climb, cycle_members, topmost
 from boughline.operators.relational import having_key, lookup, union_all
 from boughline.scratch import materialize
 
-_ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-
 
 def trapped_nodes(nodes: DataFrame) -> DataFrame:
     """List the nodes on or below a parent cycle, with the cycle's least id and length and the way to it."""
@@ -73,8 +74,23 @@ def near_matches(nodes: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def repair_preview(nodes: DataFrame, matches: DataFrame) -> DataFrame:
+    """List the nodes that would resolve if each missing parent with exactly one near match were replaced by it.
+
+    A repair may depend on another one higher up, or close a cycle and achieve nothing, so the whole
+    forest is resolved again. ``repairs`` counts those that a node needs.
+    """
+    certain = matches.where("candidates = 1").selectExpr("missing_id AS parent_id", "match_id")
+    repaired = lookup(nodes, certain, "parent_id", "left").selectExpr(
+        "node_id", "coalesce(match_id, parent_id) AS parent_id", "int(match_id IS NOT NULL) AS repairs"
+    )
+    attached = resolve_forest(materialize(repaired), repairs=operator.add).where("repairs > 0")
+    return attached.select("node_id", "parent_id", "root_id", "repairs", lineage().alias("lineage"))
+
+
 def _folded(ids: DataFrame, column: str) -> DataFrame:
-    return ids.select(column, F.translate(F.trim(column), _ASCII_UPPER, _ASCII_UPPER.lower()).alias("folded"))
+    folded = F.translate(F.trim(column), string.ascii_uppercase, string.ascii_lowercase)
+    return ids.select(column, folded.alias("folded"))
 
 
 def _shortened(ids: DataFrame) -> DataFrame:

@@ -33,6 +33,8 @@ from boughline.streaming.node_state import CurrentTreeJob, ExpiringLatestJob
 from boughline.streaming.product_state import ParentCountJob, ProductUpsertJob, StaticEnrichJob
 from boughline.streaming.resolve import ResolveJob
 
+Ending = Callable[[StreamJob, DataFrame], None]
+
 TOPIC_JOBS = {
     "stream-enrich": EnrichJob,
     "stream-changelog": ChangelogJob,
@@ -96,7 +98,10 @@ def _parser() -> argparse.ArgumentParser:
             if parameter in _OPTIONS:
                 command.add_argument(f"--{parameter.replace('_', '-')}", **_OPTIONS[parameter])
         if inspect.isclass(job):
-            command.add_argument("--once", action="store_true", help="stop when the present input is processed")
+            ending = partial(command.add_argument, action="store_const", dest="ending")
+            ending("--once", const=job.drain, help="stop when the present input is processed")
+            if job is ClosingCountJob:
+                ending("--finish", const=job.finish, help="the log has ended: process the rest and close all windows")
         return command
 
     query = add("query", _query, _query)
@@ -144,11 +149,11 @@ def _stream(
     source: Callable[[SparkSession, str], DataFrame],
     spark: SparkSession,
     input_path: str,
-    once: bool = False,
+    ending: Ending | None = None,
     **arguments: Any,
 ) -> None:
     tables = {name: read_folder(spark, path, SCHEMAS[name]) for name, path in arguments.items() if name in SCHEMAS}
-    _run(job(spark, **(arguments | tables)), source(spark, input_path), once)
+    _run(job(spark, **(arguments | tables)), source(spark, input_path), ending)
 
 
 def _stream_live(
@@ -156,15 +161,15 @@ def _stream_live(
     servers: str,
     topics: Sequence[str] = (),
     positions: Positions | None = None,
-    once: bool = False,
+    ending: Ending | None = None,
     **arguments: Any,
 ) -> None:
     job = LiveEnrichJob(spark, broker=KafkaBroker(servers), topics=TopicNames(*topics), **arguments)
-    _run(job, job.subscribe(positions), once)
+    _run(job, job.subscribe(positions), ending)
 
 
-def _run(job: StreamJob, stream: DataFrame, once: bool) -> None:
-    if once:
-        job.drain(stream)
+def _run(job: StreamJob, stream: DataFrame, ending: Ending | None) -> None:
+    if ending:
+        ending(job, stream)
     else:
         job.start(stream).awaitTermination()

@@ -17,7 +17,8 @@ def subtree_traffic(nodes: DataFrame, clicks: DataFrame) -> DataFrame:
 
     Pairing each node with each user of its websites would multiply the largest audience by the number
     of nodes that show it. So a node takes the size of its largest audience as a number, and lists only
-    the users whom its other websites add to that one.
+    the users whom its other websites add to that one. Nodes with the same websites, recognised by a
+    128-bit digest of the set, share that work.
     """
     named = with_payload(nodes, "website").select(
         "node_id", json_text.as_string(F.col("payload.website")).alias("website")
@@ -28,11 +29,18 @@ def subtree_traffic(nodes: DataFrame, clicks: DataFrame) -> DataFrame:
     shown = materialize(lookup(shown.distinct(), sites, "website", "left").fillna(0))
 
     totals = shown.groupBy("node_id").agg(
-        F.expr("count(*) AS websites"), F.expr("sum(clicks) AS clicks"), F.expr("max((users, website)) AS largest")
+        F.expr("count(*) AS websites"),
+        F.expr("sum(clicks) AS clicks"),
+        F.expr("max((users, website)) AS largest"),
+        F.expr("concat(bit_xor(xxhash64(1, website)), ':', bit_xor(xxhash64(2, website))) AS site_set"),
     )
-    beside_largest = lookup(shown, totals.selectExpr("node_id", "largest.website AS largest_site"), "node_id")
-    added = _added_users(beside_largest.where("users > 0 AND website <> largest_site"), audiences)
-    return totals.join(added, "node_id", "left").selectExpr(
+    totals = materialize(totals)
+    examples = totals.groupBy("site_set", F.expr("largest.website AS largest_site")).agg(
+        F.expr("min(node_id) AS node_id")
+    )
+    others = lookup(shown, examples, "node_id").where("users > 0 AND website <> largest_site")
+    added = _added_users(others, audiences).join(examples, "node_id").select("site_set", "added")
+    return lookup(totals, added, "site_set", "left").selectExpr(
         "node_id", "websites", "clicks", "largest.users + coalesce(added, 0) AS users"
     )
 

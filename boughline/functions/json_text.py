@@ -134,12 +134,12 @@ def open_at_key(document: Column | str, key: str) -> Column:
     rare document that mentions the key is taken apart.
     """
     mention = F.lit(_key_pattern(key))
-    text = F.trim(document, F.lit(_WHITE_SPACE))
+    text = F.btrim(document, F.lit(_WHITE_SPACE))
     others = F.filter(_split_members(document), lambda member: F.regexp_instr(member, mention) != 1)
     body = F.when(F.regexp(document, mention), F.array_join(others, ",")).otherwise(
-        F.trim(F.substr(text, F.lit(2), F.length(text) - 2), F.lit(_WHITE_SPACE))
+        F.btrim(F.substr(text, F.lit(2), F.length(text) - 2), F.lit(_WHITE_SPACE))
     )
-    return F.concat(F.lit("{"), F.ltrim(F.concat(body, F.lit(f',"{key}":')), F.lit(",")))
+    return F.concat(F.lit("{"), F.btrim(F.concat(body, F.lit(f',"{key}":')), F.lit(",")))
 
 
 def close_with(opened: Column | str, value: Column | str) -> Column:
@@ -154,7 +154,7 @@ def set_key(document: Column | str, key: str, value: Column | str) -> Column:
 
 def quote(text: Column | str) -> Column:
     """Write text as a JSON string, and null as ``null``."""
-    return F.trim(F.to_json(F.array(text)), F.lit("[]"))
+    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
 
 
 def _parse_alone(text: Column | str, object_type: str) -> Column:
@@ -188,7 +188,7 @@ def _split_members(document: Column | str) -> Column:
 
     def members(seen: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            return F.trim(F.substr(document, start + 1, end - start - 1), F.lit(_WHITE_SPACE))
+            return F.btrim(F.substr(document, start + 1, end - start - 1), F.lit(_WHITE_SPACE))
 
         cuts = seen["cuts"]
         return F.array_compact(F.zip_with(cuts, F.slice(cuts, 2, F.size(cuts)), between))

@@ -64,6 +64,12 @@ def correction_delay_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich.correction_delays(inputs.product_records(), nodes, resolve_times(nodes))
 
 
+def published_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per parent id, how many messages the main job publishes, and how many of them only because of re-sent nodes."""
+    inputs = Inputs(spark, data_dir)
+    return enrich.fan_out(inputs.product_records(), resolve_times(inputs.node_links()))
+
+
 def enrich_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write only the links that appear, vanish or get another ancestry when both topics are merged in."""
     inputs = Inputs(spark, data_dir)

@@ -66,6 +66,11 @@ def missing_parent_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return repairs.near_matches(inputs.stored_nodes(), inputs.stored_products())
 
 
+def hierarchy_repair_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nodes that would get a path to a root if every unambiguous misspelling of a parent were corrected."""
+    return repairs.repair_preview(Inputs(spark, data_dir).stored_nodes(), missing_parent_matches(spark, data_dir))
+
+
 def hierarchy_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each node record resolves, and which record of its parent it nests."""
     resolved = versions.resolve_versions(Inputs(spark, data_dir).node_links())

@@ -1,4 +1,4 @@
-"""Queries on where the stored products sit in the stored forest."""
+"""Queries on where products sit in the stored forest."""
 
 from __future__ import annotations
 
@@ -10,13 +10,29 @@ from boughline.catalog.forest import nest_forest
 from boughline.catalog.records import with_payload
 from boughline.plans.inputs import Inputs, output_path
 from boughline.scratch import materialize
+from boughline.sources.tables import replace_table
 from boughline.sources.text import write_lines
+from boughline.sources.topics import decode_published, encode_messages
 
 
 def product_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored product, once per listed parent, with that parent's full ancestry or with null."""
     inputs = Inputs(spark, data_dir)
-    return placements.enriched_links(inputs.stored_products(), _nested_forest(inputs))
+    links = placements.enriched_links(with_payload(inputs.stored_products()), _nested_forest(inputs))
+    return links.select("product_id", "pos", "parent_id", "root_id", "lineage", "message")
+
+
+def product_embed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product topic's messages as they would be published against the stored forest alone."""
+    inputs = Inputs(spark, data_dir)
+    links = placements.enriched_links(inputs.product_records(), _nested_forest(inputs))
+    return links.select("product_seq", "pos", "product_id", "parent_id", "message")
+
+
+def topic_sink(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the enriched stored catalog as unkeyed messages, to seed the output topic before the stream starts."""
+    messages = encode_messages(product_left_join(spark, data_dir).select("product_id", "pos", "message"))
+    return decode_published(replace_table(messages, output_path(spark, output, "seeded_topic")))
 
 
 def product_parents_document(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from boughline.sources.folders import Folder
 
@@ -59,7 +61,8 @@ def stream_folder(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """Return no rows, in a form that lets the optimizer drop the joins and unions that use them."""
-    return spark.read.schema(schema).parquet().limit(0)
+    nothing = F.lit(None).cast(StructType.fromDDL(schema))
+    return spark.range(0).select(F.inline(F.array(nothing))).limit(0)
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:

@@ -117,6 +117,7 @@ class ClosingCountJob(StreamJob):
     """Appends each window's counts to ``output/counts`` once, when the log is ``lateness_seconds`` past its end.
 
     Closed windows leave the state, so it stays bounded, and clicks that come later still are dropped.
+    Spark's watermark starts at 1970, so earlier times always count as late.
     """
 
     def __init__(

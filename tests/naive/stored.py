@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 from statistics import fmean
 
-from tests.naive.tables import distinct_parents, grouped, is_number, lineage, string_at, walk_up
+from tests.naive.tables import distinct_parents, grouped, is_number, lineage, paths_of, string_at, walk_up
 
 
 def hierarchy_resolve(t):
@@ -120,6 +120,14 @@ def missing_parent_matches(t):
         yield missing, len(found), *min(found, default=(None, None))[::-1]
 
 
+def hierarchy_repair_preview(t):
+    certain = {missing: match for missing, candidates, match, _ in missing_parent_matches(t) if candidates == 1}
+    parents = {node: certain.get(parent, parent) for node, parent in t.parents.items()}
+    for node, path in paths_of(parents).items():
+        if node not in t.paths:
+            yield node, parents[node], path[0], sum(t.parents[member] in certain for member in path), lineage(path)
+
+
 def product_left_join(t):
     for product_id, product in t.stored_products.items():
         for pos, entry in enumerate(product.parent_ids or []):
@@ -127,6 +135,16 @@ def product_left_join(t):
             yield product_id, pos, entry, path and path[0], lineage(path), message
 
 
+def topic_sink(t):
+    return [(product_id, pos, message) for product_id, pos, *_, message in product_left_join(t)]
+
+
+def product_embed(t):
+    for link in t.links:
+        message = {**link.product.payload, "parents": _nested(t, link.parent_id)}
+        yield link.product.seq, link.pos, link.product.id, link.parent_id, message
+
+
 def product_parents_document(t):
     for product_id, product in t.stored_products.items():
         placed = t.placements(product)

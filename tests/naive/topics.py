@@ -244,6 +244,15 @@ def published_latest(t):
         yield *pair, *winner, len(messages), sum(node_seq is None for *_, node_seq in messages)
 
 
+def published_fan_out(t):
+    published = grouped((change for change in t.changes if change[0] == "+I"), lambda change: change[1].parent_id)
+    for parent_id, messages in published.items():
+        matched = [(id(link), record.seq) for _, link, record, _ in messages if record]
+        links, versions = {id(link) for _, link, _, _ in messages}, {seq for _, seq in matched}
+        repeated = len(matched) - len(dict(matched))
+        yield parent_id, len(versions), len(links), len(messages) - len(matched), repeated, len(messages)
+
+
 def correction_delay_hourly(t):
     sent_at = {node.seq: node.sent_at for node in t.nodes}
     first = {record.id: record.resolved_seq for record in reversed(t.resolved)}

@@ -161,6 +161,7 @@ def _stored_parents(random: Random, ids: list[str]) -> dict[str, str | None]:
     parents |= {f"ring{step}": f"ring{(step + 7) % 30}" for step in range(30)}
     parents |= {f"tail{step}": f"tail{step - 1}" if step else "ring9" for step in range(8)}
     parents |= {f"lost{step}": f"lost{step - 1}" if step else "never stored" for step in range(7)}
+    parents |= {"typo": "DEEP29x", "typo below typo": " typo", "typo closing a ring": "typo closing a rin"}
     return parents | {"self": "self", "below self": "self", "under empty": "", "misfiled": "N1"}
 
 

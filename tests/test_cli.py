@@ -62,6 +62,12 @@ def test_a_click_stream_takes_its_options(spark, tmp_path, output):
     assert len(lines_in(tmp_path / "out/clicks")) == 2
 
 
+def test_finishing_closes_the_open_windows(spark, tmp_path, output):
+    inbox = inbox_with(tmp_path / "in", LINES, CLICK_LINE_SCHEMA)
+    main(["stream-closing-counts", str(inbox), output, f"{tmp_path}/state", "--finish"])
+    assert_rows(spark.read.parquet(f"{output}/counts"), [(at(0), "w", 1)])
+
+
 def test_a_topic_stream_starts_from_a_stored_table(spark, data_dir, tmp_path, output):
     inbox = inbox_with(tmp_path / "in/topic=products", [product(1, "p", ["a"])], MESSAGE_SCHEMA).parent
     stored = table_path(data_dir, "stored_nodes")
