@@ -14,7 +14,7 @@ from boughline.scratch import materialize
 def offset_audit(messages: DataFrame) -> DataFrame:
     """Report per topic partition where a consumer would resume, and its gaps, null values and backward times."""
     partition = ["topic", "topic_partition"]
-    positions = messages.selectExpr(*partition, "topic_offset", "sent_at", "msg_value IS NULL AS is_null")
+    positions = materialize(messages.selectExpr(*partition, "topic_offset", "sent_at", "msg_value IS NULL AS is_null"))
     return (
         look_back(positions, partition, ["topic_offset"], latest_sent=max_before("sent_at"))
         .groupBy(*partition)

@@ -29,28 +29,28 @@ def shared_products(products: DataFrame) -> DataFrame:
         .groupBy(F.expr("a AS node_a"), F.expr("b AS node_b"))
         .agg(F.expr("sum(list.products) AS counted"))
     )
+    completed = _add_lists_set_aside(pairs, nodes, entries).where("shared_products > 1")
+    return completed.selectExpr(
+        "node_a",
+        "node_b",
+        "shared_products",
+        "products_a",
+        "products_b",
+        "shared_products / (products_a + products_b - shared_products) AS jaccard",
+    )
+
 
+def _add_lists_set_aside(pairs: DataFrame, nodes: DataFrame, entries: DataFrame) -> DataFrame:
+    """Complete each pair's count by the list that either node set aside, if the other node is on it too."""
     described = nodes.select("node", "products", "longest.id")
     singles = entries.where("list.is_single").select("list.id", "node", "list.id")
-    for side in "ab":
+    for side, other in (("a", "b"), ("b", "a")):
         pairs = lookup(pairs, described.toDF(f"node_{side}", f"products_{side}", f"aside_{side}"), f"node_{side}")
-    for side, other in ("ab", "ba"):
         key = [f"aside_{side}", f"node_{other}"]
         pairs = lookup(pairs, singles.toDF(*key, f"also_{side}"), key, "left")
-
-    shared = F.expr("counted + size(array_except(array(also_a, also_b), array(NULL)))")
-    return (
-        pairs.withColumn("shared_products", shared)
-        .where("shared_products > 1")
-        .selectExpr(
-            "node_a",
-            "node_b",
-            "shared_products",
-            "products_a",
-            "products_b",
-            "shared_products / (products_a + products_b - shared_products) AS jaccard",
-        )
-    )
+    # Both nodes may have set aside the same list, which then counts once.
+    found = F.size(F.array_distinct(F.array_compact(F.array("also_a", "also_b"))))
+    return pairs.withColumn("shared_products", F.col("counted") + found)
 
 
 def _distinct_lists(products: DataFrame) -> DataFrame:

@@ -26,6 +26,8 @@ _STRICT = {
     "maxNumLen": _UNLIMITED,
     "maxStringLen": _UNLIMITED,
 }
+
+# Patterns over JSON text. Each consumes strings whole, so punctuation inside a string never counts.
 _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 _UP_TO_PUNCTUATION = rf'(?:"{_STRING_CONTENT}"|[^"\[\]{{}},]++)*+[\[\]{{}},]'
 _UP_TO_BRACE = rf'(?:"{_STRING_CONTENT}"|[^"{{}}]++)*+[{{}}]'

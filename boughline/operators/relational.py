@@ -36,10 +36,14 @@ def lacking_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep the row with the greatest ``order`` of each key, reducing every partition before the shuffle."""
-    others = [name for name in rows.columns if name not in keys]
-    winners = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(*order)).alias("_winner"))
-    return winners.select(*(name if name in keys else f"_winner.{name}" for name in rows.columns))
+    """Keep the row with the greatest ``order``, which must be unique within a key.
+
+    Every partition is reduced before the shuffle. Each column has an aggregate of its own, so that
+    columns which the caller ignores are not even read.
+    """
+    rank = F.struct(*order) if len(order) > 1 else F.col(order[0])
+    winners = (F.max_by(name, rank).alias(name) for name in rows.columns if name not in keys)
+    return rows.groupBy(*keys).agg(*winners).select(*rows.columns)
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:

@@ -59,6 +59,14 @@ def test_a_merge_table_follows_a_dictionary_through_compactions(spark, tmp_path,
     assert_rows(table.read(matching=wanted), [(written[0], batch)])
 
 
+def test_merging_on_read_scans_only_the_columns_that_are_used(spark, tmp_path, rows, capsys):
+    table = MergeTable(spark, str(tmp_path), f"{SCHEMA}, payload string", ["key"])
+    for batch in range(2):
+        table.merge(rows((1, batch)).selectExpr("*", "'large' AS payload"), batch)
+    table.read(matching=rows((1, 0)).select("key")).select("value").explain("formatted")
+    assert "payload" not in capsys.readouterr().out
+
+
 def test_compaction_leaves_the_folders_of_earlier_runs_alone(spark, tmp_path, rows, monkeypatch):
     monkeypatch.setattr(batch_tables, "COMPACT_EVERY", 2)
     MergeTable(spark, str(tmp_path), SCHEMA, ["key"]).merge(rows((0, 0)), 0)
