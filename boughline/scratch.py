@@ -16,7 +16,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
@@ -74,10 +74,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like :func:`materialize`, and also return aggregates taken during the same write."""
-    observation = Observation()
-    observed = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
-    return materialize(observed), observation.get
+    """Like :func:`materialize`, and also return aggregates of the written table."""
+    table = materialize(rows)
+    return table, table.agg(*(measure.alias(name) for name, measure in measures.items())).first().asDict()
 
 
 def materialize_with_range(rows: DataFrame, column: str) -> tuple[DataFrame, Column]:

@@ -15,6 +15,10 @@ class Folder:
         self._path = self._new_path(path)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def full_path(self) -> str:
+        """Return the path with its scheme and authority, so that it means the same on every machine."""
+        return self._file_system.makeQualified(self._path).toString()
+
     def create(self) -> None:
         """Make the folder and its parents unless they exist."""
         self._file_system.mkdirs(self._path)
