@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from boughline.llm.files import claim_folder, file_name, open_file, publish
-from boughline.llm.rows import identity, one_per_group
+from boughline.llm.rows import broadcast_if_small, identity, one_per_group
 from boughline.llm.tasks import SLICE_BYTES, Batches, map_batches
 from boughline.llm.warc_records import RESPONSE, REVISIT, format_record, parse_records
 from boughline.operators.relational import lookup
@@ -72,14 +72,20 @@ def write_archives(
     )
     precedence = F.struct(F.isnull("identity.page_id"), "identity")
     responses = one_per_group(captures, headers, F.min_by("identity", precedence), _CAPTURE).select(
-        identity(_CAPTURE).alias("identity"), F.lit(0).cast("long").alias("copy"), "url", "date", "payload"
+        identity(_CAPTURE).alias("identity"), "url", "date", "payload"
     )
     records = responses.unionByName(_revisits(headers, precedence), allowMissingColumns=True)
 
+    def members(batches: Batches) -> Iterator[tuple[int, bytes]]:
+        for number, row in enumerate(_rows(batches)):
+            is_original = row["original"] is None and len(row["payload"]) >= least_bytes
+            record = format_record(row, content_type, place="" if is_original else file_name(number, ""))
+            # Each record is a gzip member of its own, so that a reader can start at any of them.
+            member = gzip.compress(record, compresslevel=3, mtime=0)
+            yield len(member), member
+
     def write(batches: Batches) -> Batches:
-        # Each record is a gzip member of its own, so that a reader can start at any of them.
-        members = (gzip.compress(format_record(row, content_type), compresslevel=3, mtime=0) for row in _rows(batches))
-        for number, run in enumerate(_runs(((len(member), member) for member in members), archive_bytes)):
+        for number, run in enumerate(_runs(members(batches), archive_bytes)):
             name, count = file_name(number, ".warc.gz"), 0
             with publish(f"{folder}/{name}") as file:
                 for member in run:
@@ -87,7 +93,7 @@ def write_archives(
                     count += 1
             yield pa.record_batch({"archive": [name], "records": [count]})
 
-    manifest = map_batches(records.sortWithinPartitions("identity", "copy"), write, "archive string, records long")
+    manifest = map_batches(records.sortWithinPartitions("identity"), write, "archive string, records long")
     manifest.write.parquet(f"{path}/_manifest/archives")
     return pages.sparkSession.read.schema(manifest.schema).parquet(f"{path}/_manifest/archives")
 
@@ -168,7 +174,7 @@ def _captures(pages: DataFrame, fetched_at: Column) -> DataFrame:
 
 
 def _revisits(headers: DataFrame, precedence: Column) -> DataFrame:
-    """Return the header of every capture but the first of its payload. ``copy`` numbers rows that are repeated."""
+    """Return the header of every capture but the first of its payload, with the ``original`` that it revisits."""
     facts = F.expr("struct(identity, url, date, group.sha1, group.bytes AS payload_bytes)")
     originals = headers.groupBy("group").agg(F.min_by(facts, precedence).alias("original"), F.count("*").alias("size"))
     return (
@@ -177,6 +183,7 @@ def _revisits(headers: DataFrame, precedence: Column) -> DataFrame:
         .count()
         .selectExpr("identity", "explode(sequence(0, count - 1)) AS copy", "url", "date", "original")
         .where("copy > 0 OR identity <> original.identity")
+        .drop("copy")
     )
 
 

@@ -17,15 +17,19 @@ PAGE_ID = "Boughline-Page-ID"
 _BLANK_LINE = b"\r\n\r\n"
 
 
-def format_record(capture: Mapping[str, Any], content_type: str) -> bytes:
-    """Return a response with the capture's ``payload``, or a revisit if the capture names an ``original``."""
+def format_record(capture: Mapping[str, Any], content_type: str, place: str = "") -> bytes:
+    """Return a response with the capture's ``payload``, or a revisit if the capture names an ``original``.
+
+    An original's record id follows from its ``identity`` alone, so that other tasks can refer to it.
+    That of any other record also depends on its ``place`` in the output, which tells repeated rows apart.
+    """
     original, payload = capture["original"], capture["payload"] or b""
     length = original["payload_bytes"] if original else len(payload)
     digest = b32encode(original["sha1"]).decode() if original else _digest(payload)
     block = _head("HTTP/1.1 200 OK", {"Content-Type": content_type, "Content-Length": length}) + payload
     fields = {
         "WARC-Type": REVISIT if original else RESPONSE,
-        "WARC-Record-ID": _record_id(capture["identity"], capture["copy"]),
+        "WARC-Record-ID": _record_id(capture["identity"], place),
         "WARC-Date": capture["date"],
         "WARC-Target-URI": _uri(capture["url"]),
         PAGE_ID: capture["identity"]["page_id"],
@@ -33,7 +37,7 @@ def format_record(capture: Mapping[str, Any], content_type: str) -> bytes:
     if original:
         fields |= {
             "WARC-Profile": REVISIT_PROFILE,
-            "WARC-Refers-To": _record_id(original["identity"], 0),
+            "WARC-Refers-To": _record_id(original["identity"], ""),
             "WARC-Refers-To-Target-URI": _uri(original["url"]),
             "WARC-Refers-To-Date": original["date"],
         }
@@ -96,8 +100,8 @@ def _head(first_line: str, fields: Mapping[str, object]) -> bytes:
     return "\r\n".join(lines).encode() + _BLANK_LINE
 
 
-def _record_id(identity: Mapping[str, int | None], copy: int) -> str:
-    name = f"{identity['page_id']}/{identity['content_key']}/{copy}"
+def _record_id(identity: Mapping[str, int | None], place: str) -> str:
+    name = f"{identity['page_id']}/{identity['content_key']}/{place}"
     return f"<{uuid.uuid5(uuid.NAMESPACE_URL, name).urn}>"
 
 
