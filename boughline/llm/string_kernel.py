@@ -30,6 +30,13 @@ class Features(NamedTuple):
     values: np.ndarray
 
 
+class Example(NamedTuple):
+    """The decision value that a string should reach, whose sign is its class, and the cost of falling short."""
+
+    margin: float
+    cost: float
+
+
 @dataclass(frozen=True)
 class SubsequenceKernel:
     """The cosine of two strings' subsequences of the given ``orders``, with their start and end as characters.
@@ -107,15 +114,15 @@ class StringMachine:
         return cls(kernel, keys, np.bincount(places, features.values * factors[features.owners], len(keys)))
 
     @classmethod
-    def fit(cls, kernel: SubsequenceKernel, examples: dict[str, float], landmarks: Sequence[str]) -> StringMachine:
-        """Minimise the squared hinge loss. An example's value is the cost of its error, signed by its class."""
+    def fit(cls, kernel: SubsequenceKernel, examples: dict[str, Example], landmarks: Sequence[str]) -> StringMachine:
+        """Minimise the squared hinge loss of the examples within the span of the landmarks."""
         spectrum, directions = np.linalg.eigh(kernel.matrix(landmarks, landmarks))
         whitening = directions[:, spectrum > 1e-8] / np.sqrt(spectrum[spectrum > 1e-8])
         points = kernel.matrix(list(examples), landmarks) @ whitening
-        return cls.combining(kernel, landmarks, whitening @ _separate(points, np.fromiter(examples.values(), float)))
+        return cls.combining(kernel, landmarks, whitening @ _separate(points, *np.array(list(examples.values())).T))
 
     def margins(self, strings: Sequence[str]) -> np.ndarray:
-        """Return the decision value of each string; the margins of the two classes are at 1 and -1."""
+        """Return the decision value of each string."""
         result = np.full(len(strings), -1.0)
         for run in runs_within(_lengths(strings), _CHARACTERS_AT_ONCE):
             features = self.kernel.features(strings[run])
@@ -131,12 +138,12 @@ def _lengths(strings: Sequence[str]) -> np.ndarray:
     return np.fromiter(map(len, strings), int, len(strings)) + 2
 
 
-def _separate(points: np.ndarray, signed_costs: np.ndarray) -> np.ndarray:
+def _separate(points: np.ndarray, margins: np.ndarray, costs: np.ndarray) -> np.ndarray:
     """Solve the primal problem by Newton's method with backtracking (Keerthi and DeCoste, 2005)."""
-    signs, costs = np.sign(signed_costs), np.abs(signed_costs)
+    signs = np.sign(margins)
 
     def slack(normal: np.ndarray) -> np.ndarray:
-        return np.maximum(1 - signs * (points @ normal - 1), 0)
+        return np.maximum(signs * (margins + 1 - points @ normal), 0)
 
     def loss(normal: np.ndarray) -> float:
         return normal @ normal + costs @ slack(normal) ** 2
@@ -144,7 +151,7 @@ def _separate(points: np.ndarray, signed_costs: np.ndarray) -> np.ndarray:
     normal = np.zeros(points.shape[1])
     for _ in range(_NEWTON_STEPS):
         errors = slack(normal)
-        gradient = normal - points.T @ (signed_costs * errors)
+        gradient = normal - points.T @ (signs * costs * errors)
         if np.linalg.norm(gradient) < 1e-6:
             break
         support = points[errors > 0] * np.sqrt(costs[errors > 0, None])

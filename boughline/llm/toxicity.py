@@ -1,23 +1,27 @@
 """Toxicity scores from a subsequence string-kernel support vector machine with Nyström landmarks.
 
-One insult makes a text toxic however long it is, so a sentence counts as a bag of words and is as
+A few insults make a text toxic however long it is, so a sentence counts as a bag of words and is as
 toxic as its worst one (the multiple-instance machine of Andrews and others, 2002). Each toxic sentence
 is represented by a witness word, and every word of a clean sentence must stay on the other side. The
 kernel matches subsequences, so the machine also recognises an insult with letters inserted or repeated.
+Platt scaling turns a text's greatest decision values into its score.
 """
 
 from __future__ import annotations
 
-from math import log
+from dataclasses import dataclass
+from itertools import islice
+from math import log, log10
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boughline.llm.rows import identified_texts, labelled_sample
-from boughline.llm.string_kernel import StringMachine, SubsequenceKernel
+from boughline.llm.string_kernel import Example, StringMachine, SubsequenceKernel
 from boughline.llm.tasks import WordMemo, Words, map_texts
 from boughline.operators.relational import lookup
 from boughline.scratch import materialize, materialize_measuring, scratch_scope
@@ -29,13 +33,30 @@ THRESHOLD = 0.7
 
 _SENTENCE_END = r"(?<=\S\S[.!?])\s+|\n"
 _NOT_LETTERS = r"[^\p{L}\p{M}]+"
+_LEAST_SPELT_OUT = 3
+
 _MARKED_SHARE_OF_INSULTS = 0.98
 _EXPECTED_INSULTS = 100
 _LEAST_ODDS = 20
+_LEAST_SHARE_OF_STRONGEST = 1 / 3
 _ERROR_COST = 20.0
-_MINING_ROUNDS = 4
-_LEAST_SPELT_OUT = 3
-_STEEPNESS = 4.0
+_MOST_MINING_ROUNDS = 5
+_FOREIGN = "?"
+_VIRTUAL_EXAMPLE = Example(margin=0.5, cost=_ERROR_COST / 2)
+
+# The intercept, and the weights of a text's three greatest decision values, before any labels are seen:
+# the worst word alone decides, and the machine's boundary is the threshold.
+_PRIOR_SCALING = np.array([log(THRESHOLD / (1 - THRESHOLD)), 8, 0, 0])
+_PRIOR_STRENGTH = 1
+_PEAKS = ("first", "second", "third")
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """The machine that judges words, and the logistic ``scaling`` of a text's greatest decision values."""
+
+    machine: StringMachine
+    scaling: tuple[float, ...]
 
 
 def fit_toxicity(
@@ -44,74 +65,113 @@ def fit_toxicity(
     sample_size: int = SAMPLE_SIZE,
     landmarks: int = LANDMARKS,
     kernel: SubsequenceKernel = KERNEL,
-) -> StringMachine:
+) -> ToxicityModel:
     """Train on the sentences of at most ``sample_size`` texts that ``labels`` (``doc_id``, ``label``) marks.
 
     A text may be a single sentence. If it is longer, label 1 says that some of its sentences are toxic.
-    Each round scores all clean words on the cluster and adds the ``landmarks`` worst to the examples,
-    so the problem that is solved locally has a few times that many. Without a word that the labels
-    incriminate, as when there is one class only, the machine finds everything clean.
+    Words are counted and scored on the cluster; what is collected is a few times ``landmarks`` words
+    and four numbers per text. Without a word that the labels incriminate, as when there is one class
+    only, the model finds everything clean.
     """
     with scratch_scope(docs.sparkSession):
-        sentences = materialize(_labelled_sentences(labelled_sample(docs, labels, sample_size)))
-        vocabulary = _vocabulary(sentences)
-        witnesses = _witnesses(sentences, vocabulary).orderBy(F.desc("count"), "word").take(4 * landmarks)
-        toxic = {word: _cost(count) for word, count in witnesses}
-        machine = StringMachine.combining(kernel, list(toxic), np.ones(len(toxic)))
-
-        clean_words = vocabulary.where("clean > 0 AND evidence <= 0").selectExpr("word", "clean", "word AS text")
-        clean: dict[str, float] = {}
-        for _ in range(_MINING_ROUNDS if toxic else 0):
-            clean |= {row.word: -_cost(row.clean) for row in _worst_first(clean_words, machine).take(landmarks)}
-            hardest = [word for _, word in sorted(zip(-machine.margins(list(clean)), clean, strict=True))]
-            chosen = [*list(toxic)[: landmarks // 2], *hardest][:landmarks]
-            machine = StringMachine.fit(kernel, toxic | clean, chosen)
-        return machine
+        sample = materialize(labelled_sample(docs, labels, sample_size))
+        machine = _fit_machine(materialize(_labelled_sentences(sample)), landmarks, kernel)
+        if not machine.keys.size:
+            return ToxicityModel(machine, tuple(_PRIOR_SCALING.tolist()))
+        outcomes = np.array(sorted(_with_peaks(sample, machine).select("label", *_PEAKS).collect()))
+        return ToxicityModel(machine, _platt_scaling(outcomes[:, 1:], outcomes[:, 0]))
 
 
-def score_toxicity(docs: DataFrame, machine: StringMachine) -> DataFrame:
-    """Return every row's ``doc_id``, its ``score`` between 0 and 1, and the ``worst_word`` that the score is for.
+def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Return every row's ``doc_id``, its ``score`` between 0 and 1, and its ``worst_word``, the first on a tie.
 
     Every word is read, without case, both without the signs and digits inside it and as the parts
-    between them, and a run of single letters is also read as one word. The score is a logistic function
-    of the greatest decision value that reaches ``THRESHOLD`` on the machine's boundary; on a tie the
-    first word is named. A null or empty text is clean, repeated rows are repeated in the result, a null
-    id is passed on, and no documents give no rows.
+    between them, and a run of single letters is also read as one word. A null or empty text is clean,
+    repeated rows are repeated in the result, a null id is passed on, and no documents give no rows.
     """
+    intercept, *weights = model.scaling
+    log_odds = sum((weight * F.col(peak) for weight, peak in zip(weights, _PEAKS, strict=True)), F.lit(intercept))
+    peaks = _with_peaks(identified_texts(docs), model.machine)
+    return peaks.select("identity.doc_id", (1 / (1 + F.exp(-log_odds))).alias("score"), "worst_word")
+
+
+def _fit_machine(sentences: DataFrame, landmarks: int, kernel: SubsequenceKernel) -> StringMachine:
+    """Separate the witnesses from all clean words by adding, round by round, those that the machine gets most wrong.
+
+    A witness of many sentences gets up to twice the margin, and with it a wider circle of variants.
+    Virtual examples, witnesses with a foreign character inserted, keep that circle from closing up.
+    """
+    vocabulary = _vocabulary(sentences)
+    witnesses = _witnesses(sentences, vocabulary).orderBy(F.desc("count"), "word").take(4 * landmarks)
+    if not witnesses:
+        return StringMachine.combining(kernel, [], np.zeros(0))
+    toxic = {word: Example(min(max(log10(count), 1), 2), _cost(count)) for word, count in witnesses}
+
+    leading = list(toxic)[: landmarks // 2]
+    gapped = (f"{word[:at]}{_FOREIGN}{word[at:]}" for word in leading for at in range(1, len(word)))
+    toxic |= dict.fromkeys(islice(gapped, 2 * landmarks), _VIRTUAL_EXAMPLE)
+
+    clean_words = vocabulary.where("clean > 0 AND evidence <= 0").select("word", "clean")
+    added = clean_words.orderBy(F.crc32("word") / F.sqrt("clean"), "word").take(2 * landmarks)
+    clean: dict[str, Example] = {}
+    for rounds_left in reversed(range(_MOST_MINING_ROUNDS)):
+        clean |= {row.word: Example(-1, _cost(row.clean)) for row in added}
+        shuffled = sorted(clean, key=lambda word: crc32(word[::-1].encode()))
+        machine = StringMachine.fit(kernel, toxic | clean, [*leading, *shuffled][:landmarks])
+        worst = _worst_first(clean_words, machine).take(landmarks) if rounds_left else []
+        added = [row for row in worst if row.word not in clean]
+        if not added or added[0].margin < 0:
+            break
+    return machine
+
+
+def _with_peaks(texts: DataFrame, machine: StringMachine) -> DataFrame:
+    """Replace ``text`` by its three greatest decision values, none below -1, and the word that has the first."""
     margins_of = WordMemo(lambda words: pa.array(_word_margins(words, machine)))
 
-    def score(texts: pa.Array) -> list:
-        words = Words.of(texts)
-        owners = words.owners()
+    def find_peaks(some_texts: pa.Array) -> list:
+        words = _with_spelt_out(Words.of(some_texts))
         margins = margins_of(words.distinct).to_numpy()[words.indices]
-        worst = np.maximum.reduceat(margins, words.offsets[:-1])
-        places = np.flatnonzero(margins == worst[owners])
-        named = words.distinct.take(words.indices[places[np.searchsorted(places, words.offsets[:-1])]]).to_pylist()
-        spelt_in, spelt = _spelt_out(words, owners)
-        for owner, word, margin in zip(spelt_in, spelt.to_pylist(), _word_margins(spelt, machine), strict=True):
-            if margin > worst[owner]:
-                worst[owner], named[owner] = margin, word
-        odds = THRESHOLD / (1 - THRESHOLD) * np.exp(_STEEPNESS * worst)
-        return [odds / (1 + odds), pa.array(named, pa.string())]
-
-    scored = map_texts(identified_texts(docs), score, "score double, worst_word string")
-    return scored.select("identity.doc_id", "score", "worst_word")
+        owners, starts = words.owners(), words.offsets[:-1]
+        peaks, places = [], []
+        for _ in _PEAKS:
+            peaks.append(np.maximum.reduceat(margins, starts))
+            at_peak = np.flatnonzero(margins == peaks[-1][owners])
+            places.append(at_peak[np.searchsorted(at_peak, starts)])
+            margins[places[-1]] = -np.inf
+        return [*np.maximum(peaks, -1), words.distinct.take(words.indices[places[0]])]
+
+    return map_texts(texts, find_peaks, "".join(f"{peak} double, " for peak in _PEAKS) + "worst_word string")
+
+
+def _platt_scaling(peaks: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
+    """Fit a logistic regression that is drawn towards the prior, by Newton steps of bounded length."""
+    inputs, scaling = np.column_stack([np.ones(len(peaks)), peaks]), _PRIOR_SCALING
+    for _ in range(100):
+        scores = 1 / (1 + np.exp(-inputs @ scaling))
+        gradient = inputs.T @ (scores - labels) + _PRIOR_STRENGTH * (scaling - _PRIOR_SCALING)
+        curvature = (inputs.T * scores * (1 - scores)) @ inputs + _PRIOR_STRENGTH * np.eye(len(scaling))
+        step = np.linalg.solve(curvature, gradient)
+        scaling = scaling - step / max(1, 2 * np.linalg.norm(step))
+    return tuple(scaling.tolist())
 
 
 def _labelled_sentences(sample: DataFrame) -> DataFrame:
-    """Return each distinct sentence's ``words`` and ``label``. One that stands in any clean text is clean.
-
-    Counting a sentence once keeps the copies of a toxic text from incriminating all its rare words.
-    """
-    sentences = sample.select("label", F.explode(F.split("text", _SENTENCE_END)).alias("sentence"))
-    letters = F.regexp_replace(F.lower("sentence"), r"[^\p{L}\p{M}\s]+", "")
-    distinct = sentences.groupBy(letters.alias("letters")).agg(F.min("label").alias("label"))
-    return distinct.select("label", F.array_distinct(F.regexp_extract_all("letters", F.lit(r"\S+"), 0)).alias("words"))
+    """Return each sentence's ``words`` and their hash, ``sentence``, with the ``doc_id`` and ``label`` of its text."""
+    sentences = sample.select("doc_id", "label", F.explode(F.split("text", _SENTENCE_END)).alias("text"))
+    letters = F.regexp_replace(F.lower("text"), r"[^\p{L}\p{M}\s]+", "")
+    words = F.array_distinct(F.regexp_extract_all(letters, F.lit(r"\S+"), 0))
+    return sentences.select("doc_id", "label", words.alias("words")).withColumn("sentence", F.xxhash64("words"))
 
 
 def _vocabulary(sentences: DataFrame) -> DataFrame:
-    """Count each ``word`` in ``marked`` and ``clean`` sentences. ``evidence`` is the log odds that it is an insult."""
-    uses = sentences.select("label", F.explode("words").alias("word"))
+    """Count each ``word`` in ``marked`` and ``clean`` sentences. ``evidence`` is the log odds that it is an insult.
+
+    A sentence counts once, and as clean if any clean text has it. That keeps the copies of a toxic text
+    from incriminating all its rare words.
+    """
+    distinct = sentences.groupBy("words").agg(F.min("label").alias("label"))
+    uses = distinct.select("label", F.explode("words").alias("word"))
     counts, total = materialize_measuring(
         uses.groupBy("word").agg(F.expr("count_if(label = 1) AS marked"), F.expr("count_if(label = 0) AS clean")),
         words=F.count("*"),
@@ -127,16 +187,28 @@ def _vocabulary(sentences: DataFrame) -> DataFrame:
 
 
 def _witnesses(sentences: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Count the marked sentences by their most incriminating word. Those without any teach nothing."""
-    uses = sentences.where("label = 1").select(F.xxhash64("words").alias("sentence"), F.explode("words").alias("word"))
+    """Count the distinct marked sentences by their most incriminating word.
+
+    A word is no witness if a far commoner insult explains the label of every text in which it is chosen.
+    """
+    uses = sentences.where("label = 1").withColumn("word", F.explode("words"))
     suspects = lookup(uses, vocabulary.where("evidence > 0"), "word")
-    witness = F.max_by("word", F.struct("evidence", "word")).alias("word")
-    return suspects.groupBy("sentence").agg(witness).groupBy("word").count()
+    chosen = suspects.groupBy("doc_id", "sentence").agg(F.expr("max((evidence, word, marked)) AS witness"))
+    share = F.col("witness.marked") / F.max("witness.marked").over(Window.partitionBy("doc_id"))
+    return (
+        chosen.select("sentence", "witness.word", share.alias("share"))
+        .groupBy("word")
+        .agg(F.count_distinct("sentence").alias("count"), F.max("share").alias("share"))
+        .where(F.col("share") > _LEAST_SHARE_OF_STRONGEST)
+        .drop("share")
+    )
 
 
 def _worst_first(words: DataFrame, machine: StringMachine) -> DataFrame:
-    scored = map_texts(words, lambda texts: [machine.margins(texts.to_numpy(zero_copy_only=False))], "margin double")
-    return scored.orderBy(F.desc("margin"), "word")
+    def margins(texts: pa.Array) -> list[np.ndarray]:
+        return [machine.margins(texts.to_numpy(zero_copy_only=False))]
+
+    return map_texts(words.selectExpr("*", "word AS text"), margins, "margin double").orderBy(F.desc("margin"), "word")
 
 
 def _cost(sentences: int) -> float:
@@ -152,12 +224,15 @@ def _word_margins(words: pa.Array, machine: StringMachine) -> np.ndarray:
     return np.maximum(whole, np.maximum.reduceat(of_parts, parts.offsets.to_numpy()[:-1]))
 
 
-def _spelt_out(words: Words, owners: np.ndarray) -> tuple[np.ndarray, pa.Array]:
-    """Return the runs of words that have one letter each, joined, with the texts that they stand in."""
+def _with_spelt_out(words: Words) -> Words:
+    """In each run of words that have one letter each, let the first stand for all of them joined."""
     is_letter = pc.match_substring_regex(words.distinct, r"^\PL*\pL\PL*$").to_numpy(zero_copy_only=False)
     places = np.flatnonzero(is_letter[words.indices])
-    starts = np.flatnonzero(np.diff(places + owners[places], prepend=-2) > 1)
+    starts = np.flatnonzero(np.diff(places + np.searchsorted(words.offsets, places, "right"), prepend=-2) > 1)
     bounds = np.append(starts, len(places))
-    runs = pa.ListArray.from_arrays(bounds, words.distinct.take(words.indices[places]))
     is_long = np.diff(bounds) >= _LEAST_SPELT_OUT
-    return owners[places[starts[is_long]]], pc.binary_join(runs.filter(is_long), "")
+    runs = pa.ListArray.from_arrays(bounds, words.distinct.take(words.indices[places])).filter(is_long)
+    extended = pa.concat_arrays([words.distinct, pc.binary_join(runs, "")]).dictionary_encode()
+    indices = words.indices.copy()
+    indices[places[starts[is_long]]] = extended.indices[len(words.distinct) :]
+    return Words(extended.dictionary, indices, words.offsets)
