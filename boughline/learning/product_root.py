@@ -9,7 +9,7 @@ from boughline.catalog.forest import find_roots
 from boughline.catalog.placements import by_parent_id
 from boughline.catalog.records import product_links, with_name
 from boughline.functions.times import period_number
-from boughline.learning.words import word_evidence, words_of
+from boughline.learning.words import votes_on_candidates, word_evidence, words_of
 from boughline.operators.relational import lookup
 from boughline.scratch import materialize
 from boughline.sources.tables import replace_table
@@ -29,23 +29,28 @@ def propose_roots(products: DataFrame, nodes: DataFrame, model_path: str) -> Dat
 
 
 def fit(examples: DataFrame) -> DataFrame:
-    """Return each ``word``'s vote for a ``label``: the squared, damped share of its uses in that tree.
+    """Return the ``count`` of each ``word`` in each tree, its ``label``, beside the word's ``total``.
 
-    Weights are integers, so their sums do not depend on the order of rows. The null word holds the
-    commonest tree, for names without any known word.
+    The null word holds the commonest tree, for names without any known word.
     """
     evidence = word_evidence(examples.select(F.explode(words_of()).alias("word"), F.expr("actual_root AS label")))
-    votes = evidence.selectExpr("word", "label", "ceil(1e9 * power(count / (total + 1), 2)) AS weight")
     commonest = examples.groupBy("actual_root").count().orderBy(F.desc("count"), "actual_root").limit(1)
-    return votes.union(commonest.selectExpr("NULL", "actual_root", "0"))
+    return evidence.unionByName(commonest.withColumnRenamed("actual_root", "label"), allowMissingColumns=True)
 
 
 def predict(names: DataFrame, model: DataFrame) -> DataFrame:
-    """Give each distinct ``name`` the tree with the most votes, or null if the model is empty."""
-    words = names.select("name", F.explode(F.array_append(words_of(), F.lit(None))).alias("word"))
-    scores = lookup(words, model, "word", "left").groupBy("name", "label").agg(F.expr("sum(weight) AS score"))
-    best = F.expr("min((-score AS rank, label)) FILTER (WHERE label IS NOT NULL)")
-    return scores.groupBy("name").agg(best["label"].alias("predicted_root"))
+    """Give each distinct ``name`` the tree with the most votes, or null if the model is empty.
+
+    A word's vote is the squared, damped share of its uses in that tree. Votes are integers, so their
+    sums do not depend on the order of rows.
+    """
+    commonest = model.where("word IS NULL").first()
+    words = names.select("name", F.explode(words_of()).alias("word"))
+    votes = votes_on_candidates(words, model, "name")
+    scores = votes.groupBy("name", "label").agg(F.expr("sum(ceil(1e9 * power(count / (total + 1), 2))) AS score"))
+    best = scores.groupBy("name").agg(F.expr("min((-score AS rank, label)).label AS label"))
+    predicted = F.coalesce("label", F.lit(commonest and commonest.label))
+    return names.join(best, "name", "left").select("name", predicted.alias("predicted_root"))
 
 
 def _examples(products: DataFrame, nodes: DataFrame) -> DataFrame:

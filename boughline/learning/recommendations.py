@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boughline.operators.ordered import count_before, last_before, look_back
-from boughline.operators.relational import lookup, top_per_group
+from boughline.operators.relational import lacking_key, lookup, top_per_group
 from boughline.scratch import materialize
 
 # Added to a website's number of observations, so that thin evidence gives low affinities.
 _SHRINKAGE = 5
+_GROWTH = 4
 
 
 def evaluate_recommendations(clicks: DataFrame, count: int = 5) -> DataFrame:
@@ -23,38 +24,49 @@ def evaluate_recommendations(clicks: DataFrame, count: int = 5) -> DataFrame:
     return recommend(materialize(training), count).join(users, "user_id")
 
 
-def recommend(visits: DataFrame, count: int = 5, neighbours: int = 12) -> DataFrame:
+def recommend(visits: DataFrame, count: int = 5) -> DataFrame:
     """Rank ``count`` unvisited websites for each user of ``visits``, or as many as are left.
 
     Two websites are close if users discover one right after the other, which takes one row per visit
-    instead of all pairs of a user's websites. The model is each website's closest ``neighbours``. Places
-    that it leaves open go to the most popular websites that the user has not visited.
+    instead of all pairs of a user's websites. A website scores its greatest closeness to any that the
+    user has visited. Places that this leaves open go to the most popular unvisited websites.
+
+    The model keeps every pair, and the result is exact. Each website's neighbours are read from the
+    closest on, in growing stretches, for as long as the next one could still win a place.
     """
     visits = materialize(
         look_back(visits, ["user_id"], ["first_click"], previous=last_before("website"), position=count_before())
     )
-    suggested = lookup(visits, _nearest(visits, neighbours), "website").select("user_id", "neighbour", "score")
-    # A visit joins the offers without a score, so that the same aggregation rules its website out.
-    offers = suggested.union(_popular(visits, count)).union(visits.selectExpr("user_id", "website", "NULL"))
-    scores = offers.groupBy("user_id", F.expr("neighbour AS website")).agg(
-        F.expr("sum(greatest(score, 0)) AS affinity"),
-        F.expr("max(score) AS best"),
-        F.expr("any(score IS NULL) AS is_visited"),
-    )
-    order = [F.desc("affinity"), F.desc("best"), "website"]
-    best = top_per_group(scores.where("NOT is_visited"), ["user_id"], order, count)
-    return best.select("user_id", "place", "website")
+    neighbours, visited = materialize(_ranked_neighbours(visits)), visits.select("user_id", "website")
+    best, open_lists, depth = _popular(visits, count), visited, 0
+    while True:
+        reached = _GROWTH * max(depth, count)
+        offers = lookup(open_lists, neighbours.where(F.col("rank").between(depth, reached - 1)), "website")
+        best = materialize(_best(offers.select("user_id", "neighbour", "score").union(best), visited, count))
+        bars = best.where(F.col("place") == count).selectExpr("user_id", "(-score AS lag, website AS site) AS bar")
+        unread = lookup(open_lists, neighbours.where(F.col("rank") == reached), "website")
+        could_win = "bar IS NULL OR (-score AS lag, neighbour AS site) < bar"
+        open_lists = materialize(lookup(unread, bars, "user_id", "left").where(could_win).select(*visited.columns))
+        if open_lists.isEmpty():
+            return best.select("user_id", "place", "website")
+        best, depth = best.drop("place"), reached
 
 
-def _nearest(visits: DataFrame, neighbours: int) -> DataFrame:
-    """Score each website's closest neighbours by their share of its steps, as a positive integer."""
+def _ranked_neighbours(visits: DataFrame) -> DataFrame:
+    """Score all neighbours of each website by their share of its steps, as a positive integer, and rank them."""
     steps = visits.where("previous IS NOT NULL").selectExpr(
         "stack(2, previous, website, website, previous) AS (website, neighbour)"
     )
     counts = steps.groupBy("website", "neighbour").count()
     totals = counts.groupBy("website").agg(F.expr(f"sum(count) + {_SHRINKAGE} AS total"))
-    closest = top_per_group(counts, ["website"], [F.desc("count"), "neighbour"], neighbours)
-    return closest.join(totals, "website").selectExpr("website", "neighbour", "ceil(1e9 * count / total) AS score")
+    scored = lookup(counts, totals, "website").selectExpr("website", "neighbour", "ceil(1e9 * count / total) AS score")
+    ordered = materialize(scored.selectExpr("*", "-score AS lag"))
+    return look_back(ordered, ["website"], ["lag", "neighbour"], rank=count_before())
+
+
+def _best(offers: DataFrame, visited: DataFrame, count: int) -> DataFrame:
+    scores = offers.groupBy("user_id", F.expr("neighbour AS website")).agg(F.expr("max(score) AS score"))
+    return top_per_group(lacking_key(scores, visited), ["user_id"], [F.desc("score"), "website"], count)
 
 
 def _popular(visits: DataFrame, count: int) -> DataFrame:

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boughline.functions.times import period_number
-from boughline.scratch import materialize, materialize_measuring
+from boughline.operators.relational import lookup, union_all
+from boughline.scratch import materialize, materialize_measuring, scratch_scope
+from boughline.sources.tables import replace_table
 
 FEATURES = ["website", "network_name", "user_country"]
 
+# Pulls each effect towards 0 as much as this many clicks would.
+_SHRINKAGE = 2
+
 
 def evaluate_time_model(clicks: DataFrame, model_path: str) -> DataFrame:
     """Train on six sevenths of the clicks, save the model, and predict ``ln(1 + time_spent)`` for the rest.
@@ -22,34 +24,36 @@ def evaluate_time_model(clicks: DataFrame, model_path: str) -> DataFrame:
     distinct = clicks.where("time_spent >= 0").select("line_id", "logged_at", "time_spent", *FEATURES).distinct()
     held_out = period_number("logged_at", 1) % 7 == 0
     examples = materialize(distinct.withColumns({"actual": F.log1p("time_spent"), "held_out": held_out}))
-    fit(examples.where("NOT held_out")).write().overwrite().save(model_path)
-    return PipelineModel.load(model_path).transform(examples.where("held_out")).select("line_id", "actual", "predicted")
+    with scratch_scope(clicks.sparkSession):
+        model = replace_table(fit(examples.where("NOT held_out")), model_path)
+    return predict(examples.where("held_out"), model).select("line_id", "actual", "predicted")
 
 
-def fit(examples: DataFrame, most_weights: int = 2**22) -> PipelineModel:
-    """Fit a ridge regression of ``actual`` on the hashed features; unseen values add next to nothing.
+def fit(examples: DataFrame, sweeps: int = 3) -> DataFrame:
+    """Fit a ridge regression of ``actual`` as a table with the ``effect`` of every ``value`` of every ``feature``.
 
-    Least squares sees only the mean and count of equal features, so the iterations run over those
-    cells and not over the clicks. The model's size follows the number of values, up to ``most_weights``.
+    The row with a null feature holds the mean. Backfitting sets one feature's effects at a time to the
+    shrunken mean of what the others leave unexplained, which is a grouped aggregate however many values
+    there are. Least squares sees only the mean and count of equal features, so it runs over those cells.
     """
     cells = examples.groupBy(*FEATURES).agg(F.expr("avg(actual) AS actual"), F.expr("count(*) AS weight"))
-    cells, seen = materialize_measuring(
-        cells, clicks=F.sum("weight"), values=sum(F.approx_count_distinct(feature) for feature in FEATURES)
-    )
-    if not seen["clicks"]:
-        # With nothing to learn from, one featureless cell gives the model that predicts 0.
-        cells = cells.unionByName(cells.sparkSession.sql("SELECT 0D AS actual, 1L AS weight"), True)
-    weights = min(most_weights, 2 ** (16 * seen["values"] + 1).bit_length())
-    regression = LinearRegression(
-        labelCol="actual",
-        predictionCol="predicted",
-        weightCol="weight",
-        # Pulls each weight towards 0 as much as two clicks would.
-        regParam=2 / (seen["clicks"] or 1),
-        standardization=False,
-        solver="l-bfgs",
-        maxIter=20,
-        tol=1e-4,
-    )
-    hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=weights)
-    return Pipeline(stages=[hasher, regression]).fit(cells)
+    cells, seen = materialize_measuring(cells, mean=F.expr("sum(actual * weight) / sum(weight)"))
+    mean = F.lit(seen["mean"] or 0.0)
+    cells = cells.withColumns({f"of_{feature}": F.lit(0.0) for feature in FEATURES})
+    for feature in FEATURES * sweeps:
+        unexplained = F.col("actual") - sum((F.col(f"of_{other}") for other in FEATURES if other != feature), mean)
+        effect = F.sum(unexplained * F.col("weight")) / (F.sum("weight") + _SHRINKAGE)
+        effects = cells.groupBy(feature).agg(effect.alias(f"of_{feature}"))
+        cells = materialize(lookup(cells.drop(f"of_{feature}"), effects, feature))
+    effects = (cells.selectExpr(f"'{name}' AS feature", f"{name} AS value", f"of_{name} AS effect") for name in FEATURES)
+    return union_all(effects).distinct().union(cells.sparkSession.range(1).select(F.lit(None), F.lit(None), mean))
+
+
+def predict(rows: DataFrame, model: DataFrame) -> DataFrame:
+    """Add ``predicted``: the mean plus the effects of a row's values, of which unseen ones have none."""
+    rows = rows.withColumn("predicted", F.lit(model.where("feature IS NULL").first().effect))
+    for feature in FEATURES:
+        effects = model.where(F.col("feature") == feature).selectExpr(f"value AS {feature}", "effect")
+        matched = lookup(rows, effects, feature, "left")
+        rows = matched.withColumn("predicted", F.expr("predicted + zeroifnull(effect)")).drop("effect")
+    return rows

@@ -1,7 +1,8 @@
 """A text classifier kept as a table, for more classes than a dense model could hold.
 
-A word is *evidence* for a label if at least a twentieth of its uses carry that label. That keeps the
-table sparse, and no word can vote for more than twenty labels, however common it is.
+The table has every count of a word with a label. So that a common word does not pair each subject with
+each label, a subject is scored for its *candidates*: all labels of its rarest word, and the labels that
+any of its words is typical of. All words of the subject then vote on each candidate.
 """
 
 from __future__ import annotations
@@ -9,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boughline.operators.relational import lookup
+from boughline.operators.relational import having_key, lookup
+from boughline.scratch import materialize
 
-_LEAST_SHARE = 0.05
+_TYPICAL_SHARE = 0.05
 
 
 def words_of(name: str = "name") -> Column:
@@ -20,7 +22,26 @@ def words_of(name: str = "name") -> Column:
 
 
 def word_evidence(uses: DataFrame) -> DataFrame:
-    """From rows of ``word`` and ``label``, return the telling pairs with their ``count`` and the word's ``total``."""
+    """From rows of ``word`` and ``label``, return every pair with its ``count`` and the word's ``total``."""
     counts = uses.groupBy("word", "label").count()
-    totals = counts.groupBy("word").agg(F.expr("sum(count) AS total"))
-    return lookup(counts, totals, "word").where(F.col("count") >= F.col("total") * _LEAST_SHARE)
+    return lookup(counts, counts.groupBy("word").agg(F.expr("sum(count) AS total")), "word")
+
+
+def votes_on_candidates(uses: DataFrame, evidence: DataFrame, subject: str, own_uses: Column | int = 0) -> DataFrame:
+    """Join each row of ``subject`` and ``word`` to the word's evidence for each of the subject's candidates.
+
+    ``own_uses`` is how much of a word's total stems from the row itself. Each row goes through the
+    shorter of two lists, its word's labels or its subject's candidates, with the same result.
+    """
+    words = evidence.groupBy("word").agg(F.expr("count(*) AS _labels"), F.expr("max(total) AS _uses"))
+    known = materialize(lookup(uses, words, "word").where(F.col("_uses") > own_uses))
+    rarest = known.groupBy(subject).agg(F.expr("min((_uses, word)).word AS word"))
+    typical = lookup(known, evidence.where(F.col("count") >= F.col("total") * _TYPICAL_SHARE), "word")
+    nominated = lookup(rarest, evidence, "word").select(subject, "label").union(typical.select(subject, "label"))
+    candidates = materialize(nominated.distinct())
+
+    sized = lookup(known, candidates.groupBy(subject).agg(F.expr("count(*) AS _candidates")), subject)
+    by_word = having_key(lookup(sized.where("_labels <= _candidates"), evidence, "word"), candidates)
+    paired = lookup(sized.where("_labels > _candidates"), candidates, subject)
+    votes = by_word.unionByName(lookup(paired, evidence, ["word", "label"]))
+    return votes.drop("_labels", "_uses", "_candidates")
