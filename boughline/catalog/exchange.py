@@ -29,9 +29,8 @@ def product_messages(products: DataFrame) -> DataFrame:
 
 def _with_message(stored: DataFrame, id_column: str, parent_key: str, parent_json: Column) -> DataFrame:
     """Add ``message``: the stored ``doc`` with its id and parents set from the columns, which are authoritative."""
-    with_id = json_text.set_key("doc", ID, json_text.quote(id_column))
-    identified = with_computed(with_payload(stored), "with_id", with_id)
-    return identified.withColumn("message", json_text.set_key("with_id", parent_key, parent_json))
+    message = json_text.set_keys("doc", {ID: json_text.quote(id_column), parent_key: parent_json})
+    return with_payload(stored).withColumn("message", message)
 
 
 def unnest_ancestors(published: DataFrame) -> DataFrame:
@@ -41,7 +40,7 @@ def unnest_ancestors(published: DataFrame) -> DataFrame:
     since a root's own ``parent`` key is mere payload. Other columns of ``published`` are kept.
     """
     pieces = json_text.split_nested("message", PARENTS, PARENT)
-    objects = F.transform(pieces, lambda piece: json_text.read_fields(piece, ID, PARENT_ID, "name"))
+    objects = F.transform(pieces, lambda piece: json_text.read_exact_fields(piece, ID, PARENT_ID, "name"))
     kept = [name for name in published.columns if name != "message"]
     chains = with_computed(published, "objects", objects).selectExpr(
         *kept, "objects[0] AS product", "slice(objects, 2, size(objects)) AS nodes"

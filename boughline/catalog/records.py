@@ -25,7 +25,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     equals ``"7"``. The original bytes are kept for invalid messages only.
     """
     texts = messages.selectExpr("*", "try_validate_utf8(string(msg_value)) AS doc")
-    parsed = with_computed(texts, "fields", json_text.read_fields("doc", ID, PARENT_ID, PARENT_IDS))
+    parsed = with_computed(texts, "fields", json_text.read_exact_fields("doc", ID, PARENT_ID, PARENT_IDS))
     no_parent_ids = F.expr(f"topic = '{PRODUCTS}' AND fields.{PARENT_IDS} IS NULL") & ~json_text.has_key(
         "doc", PARENT_IDS
     )
@@ -51,6 +51,11 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def without_documents(decoded: DataFrame) -> DataFrame:
+    """Blank the payloads of decoded messages, for jobs that need their ids alone."""
+    return decoded.withColumn("doc", F.lit(None).cast("string"))
+
+
 def invalid_messages(decoded: DataFrame) -> DataFrame:
     """Return the position, reason, size and original bytes of every message that is no record."""
     return decoded.where("reason IS NOT NULL").selectExpr(

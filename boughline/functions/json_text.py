@@ -6,12 +6,14 @@ would rewrite numbers and refuse repeated keys.
 Reading uses Spark's own JSON parser. That parser renders ``7`` and ``"7"`` alike, so every string
 of the document is first given the prefix ``s``. A value read that way is a *tagged value*: text
 whose first character tells its JSON type, or null for JSON null and for a missing key. The
-``as_...`` functions turn a tagged value into an ordinary column.
+``as_...`` functions turn a tagged value into an ordinary column. The parser also sends fractions
+through a double, so where their digits matter they travel as strings with the prefix ``n``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,6 +34,8 @@ _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 _UP_TO_PUNCTUATION = rf'(?:"{_STRING_CONTENT}"|[^"\[\]{{}},]++)*+[\[\]{{}},]'
 _UP_TO_BRACE = rf'(?:"{_STRING_CONTENT}"|[^"{{}}]++)*+[{{}}]'
 _CONTAINER_MEMBER = rf'(?s)\A("{_STRING_CONTENT}"\s*:\s*[\[{{]).*(.)\z'
+_UP_TO_FRACTION = rf'\G((?:"{_STRING_CONTENT}"|[^"0-9-]++|-?[0-9]++(?![.eE]))*+)'
+_NUMBER_VALUE = r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,\]}])"
 _WHITE_SPACE = " \t\r\n"
 
 
@@ -40,7 +44,21 @@ def read_fields(text: Column | str, *keys: str) -> Column:
 
     The struct is null unless ``text`` is exactly one strict JSON object.
     """
-    return _parse_alone(text, _struct_type([*_tagged(keys), "end"])).cast(_struct_type([*keys, "_end"]))
+    return _read_fields(text, keys, exact_numbers=False)
+
+
+def read_exact_fields(text: Column | str, *keys: str) -> Column:
+    """Like :func:`read_fields`, for values that are read :func:`as_text`: every number keeps its own digits.
+
+    Only a document in which one of the values may hold a fraction is parsed a second time.
+    """
+
+    def reread_if_rounded(fields: Column) -> Column:
+        others = F.concat_ws("", *(F.when(~fields[key].startswith("s"), fields[key]) for key in keys))
+        exact = _read_fields(text, keys, exact_numbers=True)
+        return F.when(others.contains(".") | others.contains("Infinity"), exact).otherwise(fields)
+
+    return let(read_fields(text, *keys), reread_if_rounded)
 
 
 def read_members(text: Column | str) -> Column:
@@ -80,7 +98,8 @@ def as_string(value: Column) -> Column:
 
 def as_text(value: Column) -> Column:
     """Return a string's decoded content or any other value's compact JSON, so ``7`` equals ``"7"``."""
-    return F.coalesce(as_string(value), F.regexp_replace(value, f'"s({_STRING_CONTENT}")', '"$1'))
+    untagged = F.regexp_replace(value, f'(")s({_STRING_CONTENT}")|"n([^"]*+)"', "$1$2$3")
+    return F.when(F.substring(value, 1, 1).isin("s", "n"), F.substr(value, F.lit(2))).otherwise(untagged)
 
 
 def as_number(value: Column) -> Column:
@@ -129,18 +148,16 @@ def split_nested(document: Column | str, first_key: str, next_key: str) -> Colum
     return F.aggregate(pieces, state(F.lit(""), F.lit(-1), nothing, nothing), advance)["done"]
 
 
-def open_at_key(document: Column | str, key: str) -> Column:
-    """Return a valid object's text without ``key`` and its closing brace, ending in ``"key":``.
+def open_at_key(document: Column | str, key: str, *dropped: str) -> Column:
+    """Return a valid object's text without ``key``, the ``dropped`` keys and its closing brace, ending in ``"key":``.
 
-    Appending a JSON value and ``}`` sets the key. Every other member keeps its exact text. Only the
-    rare document that mentions the key is taken apart.
+    Appending a JSON value and ``}`` sets the key. Every other member keeps its exact text. Only a
+    document that mentions one of the keys is taken apart.
     """
-    mention = F.lit(_key_pattern(key))
+    mention = "|".join(map(_key_pattern, (key, *dropped)))
     text = F.btrim(document, F.lit(_WHITE_SPACE))
-    others = F.filter(_split_members(document), lambda member: F.regexp_instr(member, mention) != 1)
-    body = F.when(F.regexp(document, mention), F.array_join(others, ",")).otherwise(
-        F.btrim(F.substr(text, F.lit(2), F.length(text) - 2), F.lit(_WHITE_SPACE))
-    )
+    members = F.when(F.regexp(document, F.lit(mention)), _members_except(document, mention))
+    body = F.btrim(members.otherwise(F.substr(text, F.lit(2), F.length(text) - 2)), F.lit(_WHITE_SPACE))
     return F.concat(F.lit("{"), F.btrim(F.concat(body, F.lit(f',"{key}":')), F.lit(",")))
 
 
@@ -151,7 +168,16 @@ def close_with(opened: Column | str, value: Column | str) -> Column:
 
 def set_key(document: Column | str, key: str, value: Column | str) -> Column:
     """Set a top-level key of a valid object to the JSON text ``value``, replacing any old value."""
-    return close_with(open_at_key(document, key), value)
+    return set_keys(document, {key: value})
+
+
+def set_keys(document: Column | str, values: Mapping[str, Column | str]) -> Column:
+    """Like :func:`set_key` for several keys, with one scan of the document."""
+    keys = list(values)
+    opened = open_at_key(document, *keys)
+    for key, following in pairwise(keys):
+        opened = F.concat(opened, F.coalesce(values[key], F.lit("null")), F.lit(f',"{following}":'))
+    return close_with(opened, values[keys[-1]])
 
 
 def quote(text: Column | str) -> Column:
@@ -159,15 +185,32 @@ def quote(text: Column | str) -> Column:
     return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
 
 
-def _parse_alone(text: Column | str, object_type: str) -> Column:
+def _read_fields(text: Column | str, keys: Sequence[str], exact_numbers: bool) -> Column:
+    parsed = _parse_alone(text, _struct_type([*_tagged(keys), "end"]), exact_numbers)
+    return parsed.cast(_struct_type([*keys, "_end"]))
+
+
+def _parse_alone(text: Column | str, object_type: str, exact_numbers: bool = False) -> Column:
     """Parse one object and refuse anything after it, which ``from_json`` alone would ignore.
 
     The text is followed by an object with the untagged key ``end``, which no tagged document can
-    contain. It comes second exactly when the text holds a single value.
+    contain. It comes second exactly when the text holds a single value. The parser carries on after
+    an error inside a value that it copies; reading without copying tells damage from mere depth.
     """
     tagged = F.regexp_replace(text, f'"({_STRING_CONTENT}"?)', '"s$1')
-    values = F.from_json(F.concat(F.lit("["), tagged, F.lit(',{"end":1}]')), f"array<{object_type}>", _STRICT)
-    return let(values, lambda parsed: F.when(F.get(parsed, 1)["end"].isNotNull(), F.get(parsed, 0)))
+    if exact_numbers:
+        tagged = F.regexp_replace(tagged, _UP_TO_FRACTION + _NUMBER_VALUE, '$1"n$2"')
+    wrapped = F.concat(F.lit('{"values":['), tagged, F.lit(',{"end":1}]}'))
+
+    def parse(element_type: str) -> Column:
+        schema = f"values array<{element_type}>, error string"
+        return F.from_json(wrapped, schema, {**_STRICT, "columnNameOfCorruptRecord": "error"})
+
+    def checked(parsed: Column) -> Column:
+        is_sound = parsed["error"].isNull() | parse(_struct_type(["end"]))["error"].isNull()
+        return F.when(F.get(parsed["values"], 1)["end"].isNotNull() & is_sound, F.get(parsed["values"], 0))
+
+    return let(parse(object_type), checked)
 
 
 def _as_map(document: Column | str) -> Column:
@@ -199,6 +242,38 @@ def _split_members(document: Column | str) -> Column:
     return F.aggregate(F.regexp_extract_all(document, F.lit(_UP_TO_PUNCTUATION), 0), start, advance, members)
 
 
+def _members_except(document: Column | str, key_pattern: str) -> Column:
+    """Return the text between a valid object's braces without the members whose key matches, in one scan.
+
+    ``since`` is the number of the first piece that is kept but not yet copied, and null inside such a member.
+    """
+
+    def state(depth: Column, number: Column, since: Column, copied: Column) -> Column:
+        return F.struct(depth.alias("depth"), number.alias("number"), since.alias("since"), copied.alias("copied"))
+
+    def scan(pieces: Column) -> Column:
+        def copy(seen: Column) -> Column:
+            run = F.slice(pieces, seen["since"], seen["number"] - seen["since"])
+            return F.array_append(seen["copied"], F.array_join(run, ""))
+
+        def advance(seen: Column, piece: Column) -> Column:
+            mark, outermost, following = F.substring(piece, -1, 1), seen["depth"] == 1, seen["number"] + 1
+            is_cut = outermost & piece.rlike(rf"\A\s*(?:{key_pattern})")
+            resumed = F.when(outermost & (mark == ","), following)
+            return state(
+                seen["depth"] + F.when(mark.isin("{", "["), 1).when(mark == ",", 0).otherwise(-1),
+                following,
+                F.coalesce(F.when(~is_cut, seen["since"]), resumed),
+                F.when(is_cut, copy(seen)).otherwise(seen["copied"]),
+            )
+
+        start = state(F.lit(0), F.lit(1), F.lit(2), F.array().cast("array<string>"))
+        return F.aggregate(pieces, start, advance, lambda seen: F.array_join(copy(seen), ""))
+
+    kept = let(F.regexp_extract_all(document, F.lit(_UP_TO_PUNCTUATION), 0), scan)
+    return F.regexp_replace(kept, r"[,}]\z", "")
+
+
 def _key_pattern(key: str) -> str:
     """Match ``"key":`` however its letters are escaped."""
     if not (key.isascii() and key.isidentifier()):

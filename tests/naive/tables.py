@@ -15,6 +15,13 @@ import pyarrow.parquet as pq
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
+class Fraction(Decimal):
+    """A JSON number with a fraction or an exponent, which remembers how it was written."""
+
+    def __init__(self, text):
+        self.text = text
+
+
 def parse_object(text):
     """Return the strict JSON object that the text holds, or None."""
 
@@ -22,7 +29,7 @@ def parse_object(text):
         raise ValueError(constant)
 
     try:
-        value = json.loads(text, parse_constant=refuse, parse_float=Decimal)
+        value = json.loads(text, parse_constant=refuse, parse_float=Fraction)
     except ValueError:
         return None
     return value if isinstance(value, dict) else None
@@ -31,8 +38,15 @@ def parse_object(text):
 def as_text(value):
     if value is None or isinstance(value, str):
         return value
-    compact = json.dumps(value, separators=(",", ":"), ensure_ascii=False, default=float)
-    return re.sub("[\U00010000-\U0010ffff]", _surrogate_escapes, compact)
+    return re.sub("[\U00010000-\U0010ffff]", _surrogate_escapes, _compact(value))
+
+
+def _compact(value):
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{_compact(key)}:{_compact(inner)}" for key, inner in value.items()) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(_compact, value)) + "]"
+    return value.text if isinstance(value, Fraction) else json.dumps(value, ensure_ascii=False)
 
 
 def _surrogate_escapes(match):

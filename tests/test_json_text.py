@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import time
 from random import Random
 
 import pytest
@@ -10,13 +11,15 @@ from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from boughline.catalog.records import decode_messages
 from boughline.functions import json_text
+from boughline.sources.tables import MESSAGE_SCHEMA
 from tests.naive.tables import as_text, parse_object, string_at
-from tests.support import frame, rows_of
+from tests.support import frame, message, rows_of
 
 TEXTS = st.sampled_from(["parent", "id", "end", "s"]) | st.text('s"\\{}[],: \né\U0001f9f6', max_size=5)
 VALUES = st.recursive(
-    st.none() | st.booleans() | st.integers() | TEXTS,
+    st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False) | TEXTS,
     lambda inner: st.lists(inner, max_size=3) | st.dictionaries(TEXTS, inner, max_size=3),
     max_leaves=5,
 )
@@ -38,7 +41,7 @@ def evaluate(spark, texts, *columns):
 )
 @given(st.lists(DOCUMENTS, min_size=50, max_size=50))
 def test_reading_and_setting_agree_with_python(spark, texts):
-    value = json_text.read_fields("text", "id")["id"]
+    value = json_text.read_exact_fields("text", "id")["id"]
     results = evaluate(
         spark,
         texts,
@@ -56,7 +59,8 @@ def test_reading_and_setting_agree_with_python(spark, texts):
         assert [key for key, _ in json.loads(edited, object_pairs_hook=list)].count("parent") == 1
 
 
-def test_validity_agrees_with_python_on_damaged_documents(spark):
+@pytest.mark.parametrize("read", [json_text.read_fields, json_text.read_exact_fields])
+def test_validity_agrees_with_python_on_damaged_documents(spark, read):
     # Made-up corruptions: one or two characters of a valid document are dropped, added or replaced.
     random, texts = Random(3), []
     for _ in range(4000):
@@ -65,7 +69,7 @@ def test_validity_agrees_with_python_on_damaged_documents(spark):
             cut = random.randrange(len(text) + 1)
             text = text[:cut] + random.choice(["", *"\"'\\{}[],:0e \n"]) + text[cut + random.randrange(2) :]
         texts.append(text)
-    valid = evaluate(spark, texts, json_text.read_fields("text", "id").isNotNull().alias("valid"))
+    valid = evaluate(spark, texts, read("text", "id", "end").isNotNull().alias("valid"))
     assert [text for text, (ok,) in zip(texts, valid, strict=True) if ok != (parse_object(text) is not None)] == []
 
 
@@ -82,6 +86,32 @@ def test_setting_a_key_keeps_the_exact_text_of_other_members(spark, text, edited
     assert evaluate(spark, [text], json_text.set_key("text", "parent", F.lit("0")).alias("edited")) == [(edited,)]
 
 
+def test_several_keys_are_set_at_once(spark):
+    text = '{ "b" : [{"a":1}] ,"x":"\\"a\\":", "a":{"b":[]},\n"y":[] , "b":2 }'
+    edited = json_text.set_keys("text", {"a": F.lit("1"), "b": F.lit(None)}).alias("edited")
+    assert evaluate(spark, [text], edited) == [('{"x":"\\"a\\":",\n"y":[],"a":1,"b":null}',)]
+
+
+def test_setting_a_key_takes_time_in_proportion_to_the_document(spark):
+    def seconds(keys):
+        payload = {"id": "é", **{f"key{number}": number for number in range(keys)}}
+        began = time.perf_counter()
+        ((edited,),) = evaluate(spark, [json.dumps(payload)], json_text.set_key("text", "id", F.lit("0")).alias("set"))
+        assert json.loads(edited) == payload | {"id": 0}
+        return time.perf_counter() - began
+
+    short, long = (min(seconds(keys) for _ in range(3)) for keys in (20_000, 80_000))
+    assert long < 8 * short
+
+
+def test_numeric_ids_keep_their_own_digits_wherever_they_stand(spark):
+    numbers = ["1234567890123456789.1", "1234567890123456789.2", "1e999", "-12345678.5", "1.50", "1E+2", "7"]
+    texts = [f'{{"s":"1.5,","id": {n} ,"parentId":{n},"parentIds":[{n}, "{n}",{{"n":[{n}]}}]}}' for n in numbers]
+    messages = frame(spark, map(message, range(len(texts)), texts), MESSAGE_SCHEMA)
+    found = rows_of(decode_messages(messages.selectExpr("*", "'products' topic")).select("id", "parent_id", "parent_ids"))
+    assert found == [(n, n, [n, n, f'{{"n":[{n}]}}']) for n in numbers]
+
+
 def test_documents_may_be_nested_beyond_the_default_limit_of_the_parser(spark):
     text = '{"deep":' + "[" * 5000 + "]" * 5000 + ',"id":"a"}'
     columns = {
