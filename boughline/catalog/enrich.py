@@ -6,6 +6,8 @@ resolved record yet is reported without one, and corrected when the first record
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,14 +34,19 @@ def open_documents(products: DataFrame) -> DataFrame:
     return products.withColumn("opened", json_text.open_at_key("doc", PARENTS)).drop("doc")
 
 
-def join_final(links: DataFrame, parents: DataFrame) -> DataFrame:
-    """Pair each link with each resolved record of its parent, or with nulls if there is none.
+def join_final(
+    products: DataFrame, parents: DataFrame, prepare: Callable[[DataFrame], DataFrame] = lambda products: products
+) -> DataFrame:
+    """Pair each link of the products with each resolved record of its parent, or with nulls if there is none.
 
     An id may have very many links and very many records. Spark can split both sides of a skewed inner
-    join but only one of an outer join, so the unmatched links are found separately.
+    join but only one of an outer join, so the unmatched links are found separately. That is done on
+    narrow columns, and only their products are fetched and passed through ``prepare`` again.
     """
-    unmatched = lacking_key(links, parents.select("parent_id"))
-    return lookup(links, parents, "parent_id").unionByName(unmatched, allowMissingColumns=True)
+    unmatched = lacking_key(product_links(products.select("product_seq", "parent_ids")), parents.select("parent_id"))
+    matched = lookup(product_links(prepare(products)), parents, "parent_id")
+    alone = prepare(lookup(unmatched, products, "product_seq")).drop("parent_ids")
+    return matched.unionByName(alone, allowMissingColumns=True)
 
 
 def join_changes(links: DataFrame, parents: DataFrame) -> DataFrame:
@@ -81,7 +88,7 @@ def with_message(joined: DataFrame) -> DataFrame:
 
 def enrich(products: DataFrame, nested_versions: DataFrame) -> DataFrame:
     """Return the final message of each link and resolved record of its parent."""
-    joined = join_final(product_links(open_documents(products)), as_parents(nested_versions, "path", "nested_doc"))
+    joined = join_final(products, as_parents(nested_versions, "path", "nested_doc"), open_documents)
     return with_message(joined).select(*MESSAGE_COLUMNS)
 
 

@@ -9,77 +9,127 @@ before it. This is what a consumer sees that takes the messages one by one, comp
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boughline.catalog.forest import lineage, nest_documents
 from boughline.operators.ordered import last_before, look_back
 from boughline.operators.pointers import climb
 from boughline.operators.relational import having_key, latest, lookup, union_all
-from boughline.scratch import materialize_measuring
+from boughline.scratch import materialize, materialize_measuring
 
 TIME_TYPE = "decimal(30, 10)"
 _HOP = "0.0000000001"
+_DELAY_TYPE = "decimal(15, 10)"
+_RESOLVED_SEQ = "bigint(floor(time)) AS resolved_seq"
 _JOINS_PER_PASS = 2
+_WIDEST_FORK = 6
 
 
 def resolve_times(records: DataFrame) -> DataFrame:
-    """Return ``seq``, ``node_id``, ``parent_id`` and ``time`` of every record; ``time`` is null if it is pending.
+    """Return ``seq``, ``node_id``, ``parent_id`` and ``time`` of every record; ``time`` is null if it is pending."""
+    parents = _first_times(records).selectExpr("node_id AS awaited_id", "time AS parent_time")
+    time = f"if(parent_id IS NULL, seq, nvl2(parent_time, greatest(seq, parent_time + {_HOP}), NULL))"
+    # A root looks up its own id, which keeps the roots from meeting under one null key.
+    timed = records.join(parents, F.expr("coalesce(parent_id, node_id) <=> awaited_id"), "left")
+    return materialize(timed.selectExpr("seq", "node_id", "parent_id", f"CAST({time} AS {TIME_TYPE}) AS time"))
+
+
+def resolved_records(records: DataFrame) -> DataFrame:
+    """Keep the records that resolve, with ``time`` and ``resolved_seq``, for uses that need no chains."""
+    return resolve_times(records).where("time IS NOT NULL").selectExpr("*", _RESOLVED_SEQ)
+
+
+def _first_times(records: DataFrame) -> DataFrame:
+    """Return the ``time`` at which each ``node_id`` first resolves, or null.
 
     An id may have records under several parents, so this is a best-path problem on a graph with
-    cycles, solved by relaxing until no time improves. An unsettled record holds its best time so far
-    and a *route*: it also resolves ``delay`` after the id ``via`` does, though not before ``earliest``.
-    Routes are spliced wherever an id has only one way up, so a long chain takes few passes.
+    cycles, solved by relaxing until no time improves. An unsettled id holds its best time so far and
+    its *routes*: it also resolves ``delay`` after the id ``via`` does, though not before ``earliest``.
+    Routes are spliced to those of the id that they lead to, so their reach triples in every pass.
+    Each pass reads only the table of the pass before.
     """
-    unsettled = relevant = records.selectExpr(
-        "seq",
+    links = records.groupBy("node_id", "parent_id").agg(F.expr(f"CAST(min(seq) AS {TIME_TYPE}) AS earliest"))
+    route = f"struct(parent_id AS via, CAST({_HOP} AS {_DELAY_TYPE}) AS delay, earliest)"
+    unsettled = relevant = links.selectExpr(
         "node_id",
-        "parent_id",
-        f"CAST(if(parent_id IS NULL, seq, NULL) AS {TIME_TYPE}) AS time",
-        "parent_id AS via",
-        f"{_HOP} AS delay",
-        f"CAST(seq AS {TIME_TYPE}) AS earliest",
+        "parent_id AS share",
+        "if(parent_id IS NULL, earliest, NULL) AS time",
+        f"if(parent_id IS NULL, array(), array({route})) AS routes",
     )
-    settled: list[DataFrame] = []
+    awaited: list[DataFrame] = []
+    passes: list[DataFrame] = []
     while True:
-        relaxed, seen = materialize_measuring(
-            _relax(unsettled, relevant), unsettled=F.count("via"), improved=F.expr("count_if(NOT time <=> former)")
+        relevant, seen = materialize_measuring(
+            union_all([_relax(unsettled, relevant), *awaited]),
+            unsettled=F.expr("count_if(size(routes) > 0)"),
+            improved=F.count_if("is_improved"),
         )
-        if not (seen["unsettled"] and seen["improved"]):
-            return union_all([*settled, relaxed]).select("seq", "node_id", "parent_id", "time")
-        unsettled = relaxed.where("via IS NOT NULL")
-        # Later passes are small, and shuffle only those settled records that some route still waits for.
-        awaited = [having_key(union_all(settled), unsettled.selectExpr("via AS node_id"))] if settled else []
-        relevant = union_all([*awaited, relaxed])
-        settled.append(relaxed.where("via IS NULL"))
+        passes.append(relevant)
+        if not seen["unsettled"] or not seen["improved"]:
+            return union_all(passes).groupBy("node_id").agg(F.expr("min(time) AS time"))
+        unsettled, settled = relevant.where("size(routes) > 0"), relevant.where("size(routes) = 0")
+        vias = unsettled.selectExpr("explode(routes.via) AS node_id")
+        awaited = [having_key(settled, vias).withColumn("is_improved", F.lit(False))]
 
 
 def _relax(unsettled: DataFrame, relevant: DataFrame) -> DataFrame:
-    """Move each route on several times to where its next id leads, noting the record's ``former`` time.
+    """Move each route on several times, and keep those of an id that no other of its routes outdoes.
 
-    A route waits at an id whose records fork into different routes. It ends where the id has no route
-    left, or once it cannot improve its record's time, or when only circling explains its delay.
+    An id with up to ``_WIDEST_FORK`` routes has them in one row. A wider one keeps a row per ``share``
+    and is not spliced into others, whose routes wait at it for its time. That bounds every row, and
+    costs passes but never a result. A route ends once it cannot improve its id's time, or when only
+    circling explains it.
     """
-    of_routes = "FILTER (WHERE via IS NOT NULL)"
     outlook = relevant.groupBy(F.expr("node_id AS next_id")).agg(
         F.expr("min(time) AS next_time"),
-        *(F.expr(f"min({name}) {of_routes} AS next_{name}") for name in ("via", "delay", "earliest")),
-        F.expr(f"min(via) <> max(via) OR min(delay) {of_routes} <> max(delay) {of_routes} AS fork"),
+        F.expr("sum(size(routes)) AS width"),
+        F.expr("max(routes) AS next_routes"),
     )
-    kept = ("seq", "node_id", "parent_id", "former")
-    moved = (
-        f"CAST(if(via IS NULL OR next_time IS NULL, time, least(time, greatest(earliest, next_time + delay)))"
-        f" AS {TIME_TYPE}) AS time",
-        "if(via IS NULL OR fork, via, next_via) AS via",
-        "CAST(if(fork, delay, delay + next_delay) AS decimal(15, 10)) AS delay",
-        f"CAST(if(fork, earliest, greatest(earliest, next_earliest + delay)) AS {TIME_TYPE}) AS earliest",
+    kept = ("node_id", "share", "former", "former_route")
+    routes = lookup(unsettled, outlook.withColumnRenamed("next_id", "node_id"), "node_id").selectExpr(
+        "node_id",
+        f"if(width > {_WIDEST_FORK}, share, NULL) AS share",
+        "next_time AS former",
+        "explode_outer(routes) AS former_route",
     )
-    # A record without a route looks up its own id, which keeps such records from meeting under one null key.
-    is_next = F.expr("coalesce(via, node_id) <=> next_id")
-    routes = unsettled.withColumn("former", F.col("time"))
+    routes = routes.selectExpr(*kept, "former AS time", "former_route.*")
     for _ in range(_JOINS_PER_PASS):
-        routes = routes.join(outlook, is_next, "left").selectExpr(*kept, *moved)
-    return routes.withColumn("via", F.expr("if(earliest >= time OR delay >= 1, NULL, via)"))
+        # An ended route looks up its own id, which keeps such routes from meeting under one null key.
+        routes = (
+            routes.join(outlook, F.expr("coalesce(via, node_id) <=> next_id"), "left")
+            .selectExpr("*", "via IS NULL OR width > size(next_routes) AS waits")
+            .selectExpr("*", "explode_outer(if(waits, NULL, next_routes)) AS next")
+            .selectExpr(
+                *kept,
+                "CAST(if(via IS NULL OR next_time IS NULL, time, least(time, greatest(earliest, next_time + delay)))"
+                f" AS {TIME_TYPE}) AS time",
+                "if(waits, via, next.via) AS via",
+                f"CAST(if(waits, delay, delay + next.delay) AS {_DELAY_TYPE}) AS delay",
+                f"CAST(greatest(earliest, next.earliest + delay) AS {TIME_TYPE}) AS earliest",
+            )
+        )
+    outdone = "other <> route AND other.via = route.via AND other.delay <= route.delay"
+    useful = (
+        "filter(moved, route -> (route.earliest >= time) IS NOT TRUE"
+        f" AND NOT exists(moved, other -> {outdone} AND other.earliest <= route.earliest))"
+    )
+    return (
+        routes.groupBy("node_id", "share", "former")
+        .agg(
+            F.expr("min(time) AS time"),
+            F.expr("collect_set(former_route) AS unmoved"),
+            F.expr("collect_set(if(via <> node_id AND delay < 1, struct(via, delay, earliest), NULL)) AS moved"),
+        )
+        .withColumn("useful", F.expr(useful))
+        .selectExpr(
+            "node_id",
+            "share",
+            "time",
+            f"if(size(useful) > {_WIDEST_FORK}, unmoved, useful) AS routes",
+            "NOT time <=> former AS is_improved",
+        )
+    )
 
 
 def bind_parents(timed: DataFrame) -> DataFrame:
@@ -96,6 +146,13 @@ def bind_parents(timed: DataFrame) -> DataFrame:
     return bound.where("NOT is_version").select(*timed.columns, "parent_seq")
 
 
+def version_depths(records: DataFrame) -> DataFrame:
+    """Like :func:`resolve_versions` without ``chain`` and ``path``, in constant space per record."""
+    bound = bind_parents(resolve_times(records))
+    starts = bound.selectExpr("seq", "parent_seq", f"struct(node_id, parent_id, {_RESOLVED_SEQ}, parent_seq) AS own")
+    return climb(starts, "seq", "parent_seq", {"own": _lowest}).select("seq", "own.*", "depth")
+
+
 def resolve_versions(records: DataFrame) -> DataFrame:
     """Return each resolved record with its ``time``, ``resolved_seq``, ``parent_seq`` and ``depth``.
 
@@ -103,16 +160,20 @@ def resolve_versions(records: DataFrame) -> DataFrame:
     an id occurs twice if it was re-sent below its own descendant. ``records`` is read several times.
     """
     starts = bind_parents(resolve_times(records)).selectExpr("*", "array(seq) AS chain", "array(node_id) AS path")
-    folds = {"chain": F.concat, "path": F.concat, "time": lambda _upper, lower: lower}
+    folds = {"chain": F.concat, "path": F.concat, "time": _lowest}
     return climb(starts, "seq", "parent_seq", folds).selectExpr(
         "*",
         "path[depth] AS node_id",
         "get(path, depth - 1) AS parent_id",
-        "bigint(floor(time)) AS resolved_seq",
+        _RESOLVED_SEQ,
         "get(chain, depth - 1) AS parent_seq",
     )
 
 
+def _lowest(_upper: Column, lower: Column) -> Column:
+    return lower
+
+
 def nest_versions(versions: DataFrame, records: DataFrame) -> DataFrame:
     """Add ``nested_doc``: a resolved record's JSON with the nested JSON of the record that it binds to."""
     # Every record finds its document. The join is an outer one so that plans which ignore documents can drop it.

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from boughline.catalog import enrich, exchange, merges
 from boughline.catalog.records import decode_messages, node_records, product_links, product_records
-from boughline.catalog.versions import nest_versions, resolve_times, resolve_versions
+from boughline.catalog.versions import nest_versions, resolve_times, resolve_versions, resolved_records
 from boughline.jobs.enrich import enrich_topics
-from boughline.plans.inputs import Inputs, output_folder, output_path
+from boughline.plans.inputs import Inputs, output_folder, writing
 from boughline.scratch import materialize
 from boughline.sources.tables import replace_table, table_path
 from boughline.sources.topics import decode_published, encode_messages
@@ -24,25 +24,26 @@ def join_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product-to-node left join as inserts and retractions, for consumers that can apply corrections."""
     inputs = Inputs(spark, data_dir)
     links = product_links(materialize(inputs.product_records().drop("doc")))
-    parents = enrich.as_parents(resolve_versions(inputs.node_links()))
+    parents = enrich.as_parents(resolved_records(inputs.node_links()))
     return enrich.join_changes(links, parents).select(*enrich.CHANGE_COLUMNS)
 
 
 def changelog_inserts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rebuild the output topic in one batch: every message that the main job publishes, with its ``at_seq``."""
-    products, versions = _both_sides(spark, data_dir)
-    links = product_links(enrich.open_documents(products))
-    changes = enrich.join_changes(links, enrich.as_parents(versions, "path", "nested_doc"))
-    messages = enrich.with_message(enrich.inserts(changes)).select("at_seq", *enrich.MESSAGE_COLUMNS)
-    return decode_published(replace_table(encode_messages(messages), output_path(spark, output, "rebuilt_topic")))
+    with writing(spark, output, "rebuilt_topic") as path:
+        products, versions = _both_sides(spark, data_dir)
+        links = product_links(enrich.open_documents(products))
+        changes = enrich.join_changes(links, enrich.as_parents(versions, "path", "nested_doc"))
+        messages = enrich.with_message(enrich.inserts(changes)).select("at_seq", *enrich.MESSAGE_COLUMNS)
+        return decode_published(replace_table(encode_messages(messages), path))
 
 
 def join_project(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The final join with the product's and the parent's documents in columns of their own, for table consumers."""
+    """The final join with the product's parent list and both documents in columns of their own."""
     products, versions = _both_sides(spark, data_dir)
-    return enrich.join_final(product_links(products), enrich.as_parents(versions, "nested_doc")).selectExpr(
-        "product_seq", "pos", "node_seq", "product_id", "parent_id", "doc", "nested_doc AS parent_doc"
-    )
+    joined = enrich.join_final(products.selectExpr("*", "parent_ids listed"), enrich.as_parents(versions, "nested_doc"))
+    pair = ("product_seq", "pos", "node_seq", "product_id", "parent_id")
+    return joined.selectExpr(*pair, "listed AS parent_ids", "doc", "nested_doc AS parent_doc")
 
 
 def published_unnest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,8 +54,9 @@ def published_unnest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def published_latest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write a serving table with the last published message of each product and parent."""
-    serving = enrich.last_published(*_both_sides(spark, data_dir))
-    return replace_table(serving, output_path(spark, output, "latest_messages")).drop("message")
+    with writing(spark, output, "latest_messages") as path:
+        serving = enrich.last_published(*_both_sides(spark, data_dir))
+        return replace_table(serving, path).drop("message")
 
 
 def correction_delay_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,11 +74,12 @@ def published_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write only the links that appear, vanish or get another ancestry when both topics are merged in."""
-    inputs = Inputs(spark, data_dir)
-    changes = merges.placement_changes(
-        inputs.stored_nodes(), inputs.stored_products(), inputs.node_records(), inputs.product_records()
-    )
-    return replace_table(changes, output_path(spark, output, "link_changes"))
+    with writing(spark, output, "link_changes") as path:
+        inputs = Inputs(spark, data_dir)
+        changes = merges.placement_changes(
+            inputs.stored_nodes(), inputs.stored_products(), inputs.node_records(), inputs.product_records()
+        )
+        return replace_table(changes, path)
 
 
 def _both_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from boughline.catalog import forest_reports, history, merges, repairs, versions
 from boughline.catalog.forest import lineage
 from boughline.jobs.node_merge import merge_nodes
-from boughline.plans.inputs import Inputs, output_path
+from boughline.plans.inputs import Inputs, output_path, writing
 from boughline.sources.tables import replace_partitions, replace_table
 
 
@@ -24,8 +24,9 @@ def hierarchy_nest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hierarchy_closure(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the ancestor-descendant bridge table, with which any report can filter or group by subtree."""
-    bridge = forest_reports.closure(Inputs(spark, data_dir).forest())
-    return replace_table(bridge, output_path(spark, output, "closure"))
+    with writing(spark, output, "closure") as path:
+        bridge = forest_reports.closure(Inputs(spark, data_dir).forest())
+        return replace_table(bridge, path)
 
 
 def hierarchy_subtree_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,8 +36,9 @@ def hierarchy_subtree_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hierarchy_level_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the forest as a reporting dimension with a column per upper level and a breadcrumb of names."""
-    levels = forest_reports.level_table(Inputs(spark, data_dir).stored_nodes())
-    return replace_table(levels, output_path(spark, output, "levels"))
+    with writing(spark, output, "levels") as path:
+        levels = forest_reports.level_table(Inputs(spark, data_dir).stored_nodes())
+        return replace_table(levels, path)
 
 
 def hierarchy_inherited_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,8 +75,7 @@ def hierarchy_repair_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hierarchy_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each node record resolves, and which record of its parent it nests."""
-    resolved = versions.resolve_versions(Inputs(spark, data_dir).node_links())
-    return resolved.select("seq", "node_id", "parent_id", "resolved_seq", "parent_seq", "depth")
+    return versions.version_depths(Inputs(spark, data_dir).node_links())
 
 
 def hierarchy_pending(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,8 +85,9 @@ def hierarchy_pending(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hierarchy_lineage(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write a readable lineage for every resolved node record, as it stood when the record resolved."""
-    lineages = versions.lineage_table(versions.resolve_versions(Inputs(spark, data_dir).node_links()))
-    return replace_table(lineages, output_path(spark, output, "lineage"))
+    with writing(spark, output, "lineage") as path:
+        lineages = versions.lineage_table(versions.resolve_versions(Inputs(spark, data_dir).node_links()))
+        return replace_table(lineages, path)
 
 
 def hierarchy_stale_chains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,14 +103,16 @@ def node_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -
 
 def node_parent_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the periods that show under which parent each node stood, and when."""
-    periods = history.parent_periods(Inputs(spark, data_dir).node_links())
-    return replace_table(periods, output_path(spark, output, "parent_history"))
+    with writing(spark, output, "parent_history") as path:
+        periods = history.parent_periods(Inputs(spark, data_dir).node_links())
+        return replace_table(periods, path)
 
 
 def hierarchy_daily_snapshots(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write one folder per day of the node topic with the forest as it stood at the end of that day."""
-    snapshots = history.daily_snapshots(Inputs(spark, data_dir).node_records())
-    return replace_partitions(snapshots, output_path(spark, output, "snapshots"), ["snapshot_date"])
+    with writing(spark, output, "snapshots") as path:
+        snapshots = history.daily_snapshots(Inputs(spark, data_dir).node_records())
+        return replace_partitions(snapshots, path, ["snapshot_date"])
 
 
 def hierarchy_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

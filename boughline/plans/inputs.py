@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from boughline.catalog import records
 from boughline.catalog.forest import resolve_forest
 from boughline.clicks.parse import DEFAULT_COUNTRY, parse_clicks
-from boughline.scratch import materialize, new_folder
+from boughline.scratch import materialize, new_folder, scratch_scope
 from boughline.sources.tables import read_table, table_path
 from boughline.sources.topics import NODES, PRODUCTS, read_topic
 
@@ -77,6 +80,14 @@ def output_path(spark: SparkSession, output: str | None, name: str) -> str:
     return f"{output_folder(spark, output)}/{name}"
 
 
+@contextmanager
+def writing(spark: SparkSession, output: str | None, name: str) -> Iterator[str]:
+    """Yield :func:`output_path` to a block that writes its result there, and remove its scratch tables afterwards."""
+    path = output_path(spark, output, name)
+    with scratch_scope(spark):
+        yield path
+
+
 def job_folders(spark: SparkSession, output: str | None) -> tuple[str, str]:
     """Return the output folder and a new checkpoint folder for one replay of a streaming job."""
     return output_folder(spark, output), new_folder(spark, "checkpoint")

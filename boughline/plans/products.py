@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from boughline.catalog import overlap, placements
 from boughline.catalog.forest import nest_forest
 from boughline.catalog.records import with_payload
-from boughline.plans.inputs import Inputs, output_path
+from boughline.plans.inputs import Inputs, output_path, writing
 from boughline.scratch import materialize
 from boughline.sources.tables import replace_table
 from boughline.sources.text import write_lines
@@ -31,8 +31,9 @@ def product_embed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_sink(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the enriched stored catalog as unkeyed messages, to seed the output topic before the stream starts."""
-    messages = encode_messages(product_left_join(spark, data_dir).select("product_id", "pos", "message"))
-    return decode_published(replace_table(messages, output_path(spark, output, "seeded_topic")))
+    with writing(spark, output, "seeded_topic") as path:
+        messages = encode_messages(product_left_join(spark, data_dir).select("product_id", "pos", "message"))
+        return decode_published(replace_table(messages, path))
 
 
 def product_parents_document(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

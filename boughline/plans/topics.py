@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from boughline.catalog import audits, exchange, history, records
-from boughline.plans.inputs import Inputs, output_path
+from boughline.plans.inputs import Inputs, output_path, writing
 from boughline.sources.tables import replace_table
 from boughline.sources.topics import decode_published, encode_messages
 
@@ -58,5 +58,6 @@ def json_encode(spark: SparkSession, data_dir: str, output: str | None = None) -
 
 def node_replay_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the stored forest as topic messages, parents first, so that a new consumer holds no node back."""
-    messages = encode_messages(exchange.replay_messages(Inputs(spark, data_dir).stored_nodes()))
-    return decode_published(replace_table(messages, output_path(spark, output, "node_topic")))
+    with writing(spark, output, "node_topic") as path:
+        messages = encode_messages(exchange.replay_messages(Inputs(spark, data_dir).stored_nodes()))
+        return decode_published(replace_table(messages, path))

@@ -225,7 +225,8 @@ def enrich_batch_job(t):
 
 
 def join_project(t):
-    return [(*_pair(link, record), link.product.doc, record and record.nested) for link, record in _final_pairs(t)]
+    for link, record in _final_pairs(t):
+        yield *_pair(link, record), link.product.parent_ids, link.product.doc, record and record.nested
 
 
 def published_unnest(t):

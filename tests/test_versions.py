@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import product as product_of
 from random import Random
 from unittest.mock import patch
 
@@ -74,6 +75,18 @@ def test_a_long_chain_sent_twice_and_leaf_first_takes_few_passes(spark):
     assert passes.call_count <= 8
 
 
+@pytest.mark.parametrize(("width", "levels", "most_passes"), [(2, 40, 7), (3, 40, 8), (9, 6, 8)])
+def test_a_ladder_of_ids_sent_under_all_ids_above_takes_few_passes(spark, tmp_path, width, levels, most_passes):
+    rungs = product_of(range(1, levels), range(width), range(width))
+    edges = [(f"{level}-{own}", f"{level - 1}-{above}") for level, own, above in rungs]
+    Random(5).shuffle(edges)
+    edges[len(edges) // 2 : len(edges) // 2] = [(f"0-{own}", None) for own in range(width)]
+    data_dir = write_tables(tmp_path, node_messages=[node(seq, *edge) for seq, edge in enumerate(edges)])
+    with patch.object(versions, "materialize_measuring", wraps=versions.materialize_measuring) as passes:
+        assert_rows(hierarchy_versions(spark, data_dir), topics.hierarchy_versions(Tables(data_dir)))
+    assert passes.call_count <= most_passes
+
+
 def test_a_chain_deeper_than_the_json_parser_allows_is_nested_and_flattened_again(spark, tmp_path):
     nodes = [node(level, f"n{level}", f"n{level - 1}" if level else None, name=str(level)) for level in range(1300)]
     data_dir = write_tables(tmp_path, node_messages=nodes, product_messages=[product(0, "p", ["n1299"])])
