@@ -17,6 +17,7 @@ from boughline.jobs.node_merge import merge_nodes
 from boughline.plans import named_queries
 from boughline.scratch import scratch_scope
 from boughline.session import build_session
+from boughline.sources.batch_tables import superseded_folders
 from boughline.sources.brokers import KafkaBroker, Positions
 from boughline.sources.tables import CLICK_LINE_SCHEMA, SCHEMAS, read_folder, replace_table, stream_folder
 from boughline.sources.topics import NODES, read_topic, stream_topics
@@ -67,7 +68,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "gap_seconds": {"type": int, "help": "the longest pause within a visit"},
     "limit_seconds": {"type": int, "help": "the wait after which a record raises an alert"},
     "lifetime_seconds": {"type": int, "help": "how long an entry lives after its last write"},
-    "files_per_batch": {"type": int, "help": "the most files that one batch reads"},
+    "bytes_per_batch": {"type": int, "help": "the input size beyond which files wait for a later batch"},
     "stored_nodes": {"required": True, "help": "the stored node table to start from"},
     "stored_products": {"required": True, "help": "the stored product table to start from"},
 }
@@ -117,13 +118,39 @@ def _parser() -> argparse.ArgumentParser:
 
     for jobs, source in ((TOPIC_JOBS, stream_topics), (CLICK_JOBS, partial(stream_folder, schema=CLICK_LINE_SCHEMA))):
         for name, job in jobs.items():
-            add(name, job, partial(_stream, job, source), "input_path", "output", "checkpoint")
+            command = add(name, job, partial(_stream, job, source), "input_path", "output", "checkpoint")
+            command.add_argument("--bytes-per-batch", **_OPTIONS["bytes_per_batch"])
     live = add("stream-enrich-live", LiveEnrichJob, _stream_live, "servers", "output", "checkpoint")
     live.add_argument("--topics", nargs=3, metavar=("NODES", "PRODUCTS", "PUBLISHED"), help="the broker's topic names")
     live.add_argument("--positions", type=json.loads, help='where the first run begins, as {"topic": {"0": offset}}')
+    live.add_argument(
+        "--broker-option",
+        action="append",
+        dest="broker_options",
+        type=_setting,
+        metavar="KEY=VALUE",
+        help="an option of Spark's Kafka connector, such as kafka.group.id or maxOffsetsPerTrigger; may be repeated",
+    )
+    add("superseded", _superseded, _superseded, "path")
     return parser
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form KEY=VALUE")
+    return key, value
+
+
+def _superseded(spark: SparkSession, path: str) -> None:
+    """List the folders below a job's checkpoint or output that no run will read again.
+
+    A run removes only what it wrote itself, so scheduled runs leave these behind. They are safe to delete.
+    """
+    for folder in superseded_folders(spark, path):
+        print(folder)
+
+
 def _query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> None:
     """Run a named query over a data folder; without an output, show its first rows."""
     query = named_queries()[name]
@@ -146,14 +173,15 @@ def _merge_clicks(spark: SparkSession, lines_path: str, summary_path: str, load_
 
 def _stream(
     job: Callable[..., StreamJob],
-    source: Callable[[SparkSession, str], DataFrame],
+    source: Callable[..., DataFrame],
     spark: SparkSession,
     input_path: str,
+    bytes_per_batch: int | None = None,
     ending: Ending | None = None,
     **arguments: Any,
 ) -> None:
     tables = {name: read_folder(spark, path, SCHEMAS[name]) for name, path in arguments.items() if name in SCHEMAS}
-    _run(job(spark, **(arguments | tables)), source(spark, input_path), ending)
+    _run(job(spark, **(arguments | tables)), source(spark, input_path, bytes_per_batch=bytes_per_batch), ending)
 
 
 def _stream_live(
@@ -161,10 +189,12 @@ def _stream_live(
     servers: str,
     topics: Sequence[str] = (),
     positions: Positions | None = None,
+    broker_options: Sequence[tuple[str, str]] = (),
     ending: Ending | None = None,
     **arguments: Any,
 ) -> None:
-    job = LiveEnrichJob(spark, broker=KafkaBroker(servers), topics=TopicNames(*topics), **arguments)
+    broker = KafkaBroker(servers, dict(broker_options))
+    job = LiveEnrichJob(spark, broker=broker, topics=TopicNames(*topics), **arguments)
     _run(job, job.subscribe(positions), ending)
 
 

@@ -9,7 +9,7 @@ from boughline.clicks.traffic import MINUTE_KEY, minute_summary
 from boughline.clicks.windows import WINDOW_SECONDS, click_counts
 from boughline.jobs.screening import screen_lines
 from boughline.scratch import scratch_scope
-from boughline.sources.batch_tables import SummaryTable
+from boughline.sources.batch_tables import BatchLog, SummaryTable
 from boughline.sources.tables import CLICK_LINE_SCHEMA, read_folder, replace_table
 from boughline.sources.text import tuple_line, write_lines
 
@@ -42,7 +42,8 @@ def count_clicks(
 def merge_click_load(lines: DataFrame, load_no: int, summary_path: str) -> DataFrame:
     """Add one load of log lines to the stored per-minute summary, and return the summary.
 
-    Loads are numbered 0, 1, 2 and so on. Running one again changes nothing, and skipping one is refused.
+    Loads are numbered 0, 1, 2 and so on, and recognised by the range and count of their line ids.
+    Running one again changes nothing, while skipping a number or reusing it for other lines is refused.
     Late lines update their own minute; only the minutes that the load touches are rewritten.
     """
     summary = SummaryTable(
@@ -58,6 +59,16 @@ def merge_click_load(lines: DataFrame, load_no: int, summary_path: str) -> DataF
     expected = summary.next_batch()
     if not 0 <= load_no <= expected:
         raise ValueError(f"The next load of {summary_path} is number {expected}, not {load_no}.")
+    _register_load(lines, load_no, f"{summary_path}/_loads")
     if load_no == expected:
-        summary.add(minute_summary(parse_clicks(lines)), load_no)
+        with scratch_scope(lines.sparkSession):
+            summary.add(minute_summary(parse_clicks(lines)), load_no)
     return summary.read()
+
+
+def _register_load(lines: DataFrame, load_no: int, path: str) -> None:
+    loads = BatchLog(lines.sparkSession, path, "first_id bigint, last_id bigint, lines bigint")
+    extent = lines.selectExpr("min(line_id) AS first_id", "max(line_id) AS last_id", "count(*) AS lines")
+    registered, offered = loads.append(extent, load_no).first().asDict(), extent.first().asDict()
+    if registered != offered:
+        raise ValueError(f"Load {load_no} was {registered}, not {offered}. New lines need a new number.")

@@ -3,6 +3,9 @@
 Plain Parquet has neither transactions nor ``MERGE``. Here each numbered batch gets a folder of its
 own, which counts only once Spark has marked it complete. A job that reads its state as of earlier
 batches alone can therefore redo a failed batch from any point and end with the same rows.
+
+A table that is looked up by a key is sorted by ``_bucket``, a hash of that key. The buckets of a small
+batch are pushed into the scan, which then skips the row groups and pages of all others.
 """
 
 from __future__ import annotations
@@ -11,9 +14,9 @@ from collections.abc import Sequence
 from itertools import groupby
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampType
 
 from boughline.operators.relational import having_key, latest, lookup
 from boughline.scratch import materialize_with_range
@@ -21,6 +24,9 @@ from boughline.sources.folders import Folder
 from boughline.sources.tables import empty_table
 
 COMPACT_EVERY = 16
+BUCKETS = 1 << 16
+# More keys than this would leave few row groups to skip, so they are joined to a whole scan.
+LOOKUP_KEYS = 2048
 
 
 class _Part(NamedTuple):
@@ -39,41 +45,48 @@ class _Part(NamedTuple):
 
 
 class _PartFolder:
-    """A folder of parts, each written at most once."""
+    """A folder of parts, each written at most once, and laid out by the buckets of ``key`` if there is one."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, file_format: str = "parquet") -> None:
-        self._spark, self._path, self._schema, self._format = spark, path, schema, file_format
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, file_format: str = "parquet", key: str | None = None
+    ) -> None:
+        self._spark, self._path, self._schema, self._format, self._key = spark, path, schema, file_format, key
         self._folder = Folder(spark, path)
         self._columns = StructType.fromDDL(schema).names
         self._written_here: set[_Part] = set()
 
     def parts(self, before: int | None = None) -> list[_Part]:
         """List, oldest first, the complete parts that hold each batch below ``before`` exactly once."""
-        current: list[_Part] = []
-        for part in sorted(map(_Part.marked_by, self._folder.find("*=*/_SUCCESS")), reverse=True):
-            if (before is None or part.batch < before) and (not current or part.level >= current[-1].level):
-                current.append(part)
-        return current[::-1]
+        return _current(_complete_parts(self._folder), before)
 
     def read(self, parts: Sequence[_Part], matching: DataFrame | None = None) -> DataFrame:
-        if not parts:
-            return empty_table(self._spark, self._schema)
-        reader = self._spark.read.format(self._format).schema(self._schema).option("recursiveFileLookup", "true")
-        rows = reader.load([self._path_of(part) for part in parts])
-        return rows if matching is None else having_key(rows, matching)
+        if parts and matching is not None and self._key in matching.columns:
+            buckets = [row[0] for row in matching.select(self._bucket()).take(LOOKUP_KEYS + 1)]
+            if not buckets:
+                return self.read([])
+            if len(buckets) <= LOOKUP_KEYS:
+                rows = self._scan(parts).where(f"_bucket IN ({', '.join(map(str, set(buckets)))})").drop("_bucket")
+                return lookup(rows, F.broadcast(matching), matching.columns, "left_semi")
+        rows = self._scan(parts).drop("_bucket") if parts else empty_table(self._spark, self._schema)
+        return having_key(rows, matching) if parts and matching is not None else rows
 
     def write(self, part: _Part, rows: DataFrame) -> DataFrame:
         """Write the part unless it is complete already, and return it as written."""
         if not self._folder.contains(f"{part.name}/_SUCCESS"):
-            writer = rows.select(*self._columns).write.mode("overwrite").format(self._format)
+            writer = self._laid_out(part, rows.select(*self._columns)).write.mode("overwrite").format(self._format)
             writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(self._path_of(part))
             self._written_here.add(part)
         return self.read([part])
 
+    def due_for_compaction(self, before: int) -> list[_Part]:
+        """Return the parts of the first level that has too many. A row is thus rewritten once per level."""
+        levels = (list(parts) for _, parts in groupby(self.parts(before), key=lambda part: part.level))
+        return next((parts for parts in levels if len(parts) >= COMPACT_EVERY), [])
+
     def compact(self, parts: Sequence[_Part], rows: DataFrame) -> None:
         """Supersede ``parts`` by one part with ``rows``. They stay for their readers until the next compaction."""
         self.keep_only(self.parts())
-        self.write(_Part(parts[-1].batch, parts[0].level + 1), rows.hint("rebalance"))
+        self.write(_Part(parts[-1].batch, parts[0].level + 1), rows)
 
     def keep_only(self, needed: Sequence[_Part]) -> None:
         """Remove the other parts that this very object wrote. Those of earlier runs are never touched."""
@@ -81,6 +94,20 @@ class _PartFolder:
             Folder(self._spark, self._path_of(part)).remove()
             self._written_here.remove(part)
 
+    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
+        reader = self._spark.read.format(self._format).schema(self._schema + (", _bucket int" if self._key else ""))
+        return reader.option("recursiveFileLookup", "true").load([self._path_of(part) for part in parts])
+
+    def _bucket(self) -> Column:
+        return F.expr(f"pmod(hash({self._key}), {BUCKETS}) AS _bucket")
+
+    def _laid_out(self, part: _Part, rows: DataFrame) -> DataFrame:
+        """Give each file of a seed or compacted copy a range of its own, of buckets or else of the first column."""
+        rows, order = (rows.select("*", self._bucket()), "_bucket") if self._key else (rows, self._columns[0])
+        if part.level or part.batch < 0:
+            return rows.repartitionByRange(order, F.xxhash64(*self._columns)).sortWithinPartitions(order)
+        return rows.sortWithinPartitions(order) if self._key else rows
+
     def _path_of(self, part: _Part) -> str:
         return f"{self._path}/{part.name}"
 
@@ -88,8 +115,10 @@ class _PartFolder:
 class BatchLog:
     """An output that only grows. Its files are never rewritten, so any reader can follow it."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, file_format: str = "parquet") -> None:
-        self._folder = _PartFolder(spark, path, schema, file_format)
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, file_format: str = "parquet", key: str | None = None
+    ) -> None:
+        self._folder = _PartFolder(spark, path, schema, file_format, key)
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Add a batch's rows, unless that batch was added before, and return them as written."""
@@ -101,42 +130,28 @@ class BatchLog:
 
 
 class CompactingLog(BatchLog):
-    """A log that a job reads in every batch, and whose number of folders therefore stays logarithmic."""
+    """A log that a job reads in every batch, and whose number of folders therefore stays logarithmic.
+
+    It is looked up by its ``key`` or, if it has none, by a range of its first column.
+    """
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         written = super().append(rows, batch_id)
-        for _, same_level in groupby(self._folder.parts(batch_id), key=lambda part: part.level):
-            parts = list(same_level)
-            if len(parts) >= COMPACT_EVERY:
-                self._folder.compact(parts, self._folder.read(parts))
-                break
+        if parts := self._folder.due_for_compaction(batch_id):
+            self._folder.compact(parts, self._folder.read(parts))
         return written
 
 
-class SnapshotTable:
-    """A table that each batch reads whole and replaces."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
-        self._folder = _PartFolder(spark, path, schema)
-
-    def replace(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the table as this batch leaves it, unless that was done before."""
-        self._folder.write(_Part(batch_id), rows)
-        self._folder.keep_only(self._folder.parts()[-2:])
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """Return the table, optionally as it stood ``before`` the batch in progress."""
-        return self._folder.read(self._folder.parts(before)[-1:])
-
-
 class MergeTable:
     """A table in which each batch inserts, replaces or deletes rows by ``keys``.
 
-    A batch writes just its changes, and reading lays them over the last compacted copy.
+    A batch writes just its changes, and reading lays them over the earlier ones. The table is looked
+    up by the buckets of its first key or, if that is a time, by its range.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> None:
-        self._folder = _PartFolder(spark, path, f"{schema}, _batch bigint, _deleted boolean")
+        key = None if StructType.fromDDL(schema)[keys[0]].dataType == TimestampType() else keys[0]
+        self._folder = _PartFolder(spark, path, f"{schema}, _batch bigint, _deleted boolean", key=key)
         self.keys = list(keys)
 
     def seed(self, rows: DataFrame) -> None:
@@ -151,36 +166,46 @@ class MergeTable:
         """Return the number that follows the last merged batch."""
         return max((part.batch + 1 for part in self._folder.parts()), default=0)
 
-    def merge(self, rows: DataFrame, batch_id: int, delete: DataFrame | None = None) -> DataFrame:
+    def merge(
+        self, rows: DataFrame, batch_id: int, delete: DataFrame | None = None, expired: Column | None = None
+    ) -> DataFrame:
         """Apply a batch, unless it was applied before, and return its ``rows`` as written.
 
-        A key may occur at most once in ``rows`` and ``delete`` together.
+        A key may occur at most once in ``rows`` and ``delete`` together. With ``expired``, a compaction
+        that is due takes in the whole table and leaves out the rows for which that holds.
         """
         changes = _stamped(rows, batch_id)
         if delete is not None:
             deletions = _stamped(delete.select(*self.keys), batch_id, deleted=True)
             changes = changes.unionByName(deletions, allowMissingColumns=True)
         written = self._folder.write(_Part(batch_id), changes)
-        earlier = self._folder.parts(batch_id)
-        if len(earlier) >= COMPACT_EVERY:
-            self._folder.compact(earlier, _stamped(self.read(batch_id), earlier[-1].batch))
+        if parts := self._folder.due_for_compaction(batch_id):
+            earlier = self._folder.parts(batch_id)
+            if expired is None and parts != earlier:
+                self._folder.compact(parts, self._newest(parts))
+            else:
+                live = self.read(batch_id) if expired is None else self.read(batch_id).where(~expired)
+                self._folder.compact(earlier, _stamped(live, earlier[-1].batch))
         return _live(written)
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """Return the table, optionally as it stood ``before`` a batch.
 
         ``matching`` has some of the key columns and keeps only the rows that agree with one of its
-        own. The rest of the table is then scanned but never merged.
+        own. The rest of the table is then never merged.
         """
         parts = self._folder.parts(before)
         if len(parts) < 2:
             return _live(self._folder.read(parts, matching))
         if matching is not None:
-            return _live(latest(self._folder.read(parts, matching), self.keys, ["_batch"]))
-        changes = latest(self._folder.read(parts[1:]), self.keys, ["_batch"])
+            return _live(self._newest(parts, matching))
+        changes = self._newest(parts[1:])
         unchanged = lookup(self._folder.read(parts[:1]), changes.select(*self.keys), self.keys, "left_anti")
         return _live(unchanged.unionByName(changes))
 
+    def _newest(self, parts: Sequence[_Part], matching: DataFrame | None = None) -> DataFrame:
+        return latest(self._folder.read(parts, matching), self.keys, ["_batch"])
+
 
 class SummaryTable(MergeTable):
     """A table of totals by key, to which each batch adds its own. ``totals`` are SQL aggregates by column name."""
@@ -202,6 +227,30 @@ class SummaryTable(MergeTable):
         return rows.groupBy(*self.keys).agg(*self._totals)
 
 
+def superseded_folders(spark: SparkSession, path: str) -> list[str]:
+    """List, for all tables at or below ``path``, the parts that a complete compacted copy covers."""
+    folder = Folder(spark, path)
+    parts = _complete_parts(folder)
+    covered = sorted(set(parts).difference(_current(parts)))
+    nested = (name for name in folder.subfolders() if "=" not in name)
+    return [
+        *(f"{path}/{part.name}" for part in covered),
+        *(found for name in nested for found in superseded_folders(spark, f"{path}/{name}")),
+    ]
+
+
+def _complete_parts(folder: Folder) -> list[_Part]:
+    return [_Part.marked_by(marker) for marker in folder.find("{batch,compacted}=*/_SUCCESS")]
+
+
+def _current(parts: Sequence[_Part], before: int | None = None) -> list[_Part]:
+    current: list[_Part] = []
+    for part in sorted(parts, reverse=True):
+        if (before is None or part.batch < before) and (not current or part.level >= current[-1].level):
+            current.append(part)
+    return current[::-1]
+
+
 def _stamped(rows: DataFrame, batch_id: int, deleted: bool = False) -> DataFrame:
     return rows.selectExpr("*", f"{batch_id}L AS _batch", f"{deleted} AS _deleted")
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from pyspark.sql import SparkSession
 
 
@@ -32,12 +30,10 @@ class Folder:
         matches = self._file_system.globStatus(self._new_path(self._path, pattern)) or []
         return [match.getPath().toString() for match in matches]
 
-    def file_sizes(self) -> Iterator[int]:
-        """Yield the size of each file at or below this path, listing no further than the caller reads."""
-        if self._file_system.exists(self._path):
-            files = self._file_system.listFiles(self._path, True)
-            while files.hasNext():
-                yield files.next().getLen()
+    def subfolders(self) -> list[str]:
+        """Return the names of the folders directly inside this one."""
+        entries = self._file_system.listStatus(self._path)
+        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
     def hand_over(self, name: str, target: Folder) -> None:
         """Move the entry ``name`` into ``target`` with a single rename."""

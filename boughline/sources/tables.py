@@ -3,14 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from boughline.sources.folders import Folder
-
 MESSAGE_SCHEMA = (
     "seq bigint, topic_partition int, topic_offset bigint, sent_at timestamp, msg_key binary, msg_value binary"
 )
@@ -26,9 +23,6 @@ SCHEMAS = {
     "stored_products": STORED_PRODUCT_SCHEMA,
 }
 
-_LEAST_TASK_BYTES = 200_000
-_SMALL_TABLE_BYTES = 32_000_000
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Return where a data folder keeps the table of this name."""
@@ -41,22 +35,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_folder(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read Parquet with a given schema.
+    """Read Parquet with a given schema."""
+    return spark.read.schema(schema).parquet(path)
 
-    Spark splits a scan by compressed size, which would leave the parsing of a small, well-compressed
-    table to one core. Such a table is spread out first; larger ones are read as they are.
-    """
-    rows = spark.read.schema(schema).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    sizes = list(islice(Folder(spark, path).file_sizes(), cores))
-    tasks = min(cores, sum(sizes) // _LEAST_TASK_BYTES)
-    is_small = len(sizes) < tasks and sum(sizes) < _SMALL_TABLE_BYTES
-    return rows.repartition(tasks) if is_small else rows
 
+def stream_folder(spark: SparkSession, path: str, schema: str, bytes_per_batch: int | None = None) -> DataFrame:
+    """Stream the Parquet files that appear anywhere below ``path``.
 
-def stream_folder(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Stream the Parquet files that appear anywhere below ``path``."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+    With ``bytes_per_batch``, the files beyond that size wait for a later batch, the oldest going first.
+    """
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+    return reader.parquet(path)
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:

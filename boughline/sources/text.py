@@ -13,11 +13,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, recursiveFileLookup=True).selectExpr(*_LINE_COLUMNS)
 
 
-def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Like :func:`read_lines`, as a stream that takes up files as they appear."""
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def stream_lines(spark: SparkSession, path: str, bytes_per_batch: int) -> DataFrame:
+    """Like :func:`read_lines`, as a stream whose batches take as many whole files as fit, and at least one."""
+    reader = spark.readStream.option("maxBytesPerTrigger", bytes_per_batch)
     return reader.text(path, recursiveFileLookup=True).selectExpr(*_LINE_COLUMNS)
 
 

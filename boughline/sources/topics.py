@@ -21,17 +21,17 @@ def read_topics(spark: SparkSession, nodes_path: str, products_path: str) -> Dat
     return read_topic(spark, nodes_path, NODES).unionByName(read_topic(spark, products_path, PRODUCTS))
 
 
-def stream_topics(spark: SparkSession, path: str) -> DataFrame:
+def stream_topics(spark: SparkSession, path: str, bytes_per_batch: int | None = None) -> DataFrame:
     """Stream the message files below ``path`` that lie in folders named ``topic=nodes`` or ``topic=products``.
 
-    One source lists both topics, so files that are moved in together always share a batch. A file
-    outside such a folder fails the stream.
+    One source lists both topics, so files that are moved in together share a batch, unless they
+    exceed ``bytes_per_batch``. A file outside such a folder fails the stream.
     """
     file = F.col("_metadata.file_path")
     name = F.regexp_extract(file, ".*/topic=([^/]+)/", 1)
     misplaced = F.raise_error(F.concat(file, F.lit(f" lies in no folder topic={NODES} or topic={PRODUCTS}.")))
     topic = F.when(name.isin(NODES, PRODUCTS), name).otherwise(misplaced)
-    return stream_folder(spark, path, MESSAGE_SCHEMA).withColumn("topic", topic)
+    return stream_folder(spark, path, MESSAGE_SCHEMA, bytes_per_batch).withColumn("topic", topic)
 
 
 def encode_messages(rows: DataFrame) -> DataFrame:

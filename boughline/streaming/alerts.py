@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boughline.catalog.records import decode_messages, node_records
 from boughline.catalog.versions import resolve_times
 from boughline.functions.times import HOUR, MICROS_PER_SECOND, micros_between
 from boughline.operators.ordered import look_back, max_before
 from boughline.operators.relational import lookup
 from boughline.scratch import materialize
-from boughline.sources.batch_tables import CompactingLog, MergeTable, SnapshotTable
-from boughline.streaming.high_water import HighWater
+from boughline.sources.batch_tables import CompactingLog, MergeTable
+from boughline.streaming.descendants import rows_below
+from boughline.streaming.high_water import HighWater, SeqOrder
 from boughline.streaming.job import BatchwiseJob
-from boughline.streaming.resolve import RECORD_SCHEMA
+from boughline.streaming.resolve import RECORD_SCHEMA, ordered_node_records
 
 
 class PendingAlertJob(BatchwiseJob):
@@ -29,29 +29,42 @@ class PendingAlertJob(BatchwiseJob):
         self._limit_seconds = limit_seconds
         schema = f"{RECORD_SCHEMA}, waiting_since timestamp"
         self._clock = HighWater(spark, self.state_path("clock"))
-        self._resolved = CompactingLog(spark, self.state_path("resolved"), "node_id string, seq bigint")
-        self._waiting = SnapshotTable(spark, self.state_path("waiting"), schema)
+        self._order = SeqOrder(spark, self.state_path("order"))
+        self._resolved = CompactingLog(spark, self.state_path("resolved"), "node_id string, seq bigint", key="node_id")
+        # As a key, the start of the wait can be filtered in the scan.
+        self._waiting = MergeTable(spark, self.state_path("waiting"), schema, ["parent_id", "seq", "waiting_since"])
         self.alerts = MergeTable(spark, f"{output}/alerts", f"{schema}, resolved_seq bigint", ["seq"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        records = materialize(node_records(decode_messages(batch)).drop("doc"))
+        records = ordered_node_records(batch, batch_id, self._order)
         self._clock.advance(records, F.unix_micros("sent_at"), batch_id)
         previously, now = (F.timestamp_micros(F.lit(self._clock.before(n))) for n in (batch_id, batch_id + 1))
         clocked = look_back(records, [], ["seq"], latest=max_before("sent_at"))
         arrived = clocked.withColumn("waiting_since", F.greatest(previously, "latest", "sent_at"))
-        waiting = self._waiting.read(batch_id)
+        waiting = self._affected(records, previously, now, batch_id)
         parents = self._resolved.read(batch_id, matching=records.selectExpr("parent_id AS node_id"))
-        outcome = materialize(_resolve(arrived.select(*waiting.columns).union(waiting), parents))
+        unresolved = arrived.selectExpr(*waiting.columns, "true AS is_new").union(waiting.selectExpr("*", "false"))
+        outcome = materialize(_resolve(unresolved, parents))
 
         overdue = self._overdue_at(F.coalesce("resolved_at", now))
         is_news = F.isnotnull("resolved_seq") | ~self._overdue_at(F.coalesce(previously, "waiting_since"))
         self.alerts.merge(outcome.where(overdue & is_news), batch_id)
         self._resolved.append(outcome.where("resolved_seq IS NOT NULL"), batch_id)
-        self._waiting.replace(outcome.where("resolved_seq IS NULL"), batch_id)
+        ceased = outcome.where("NOT is_new AND resolved_seq IS NOT NULL")
+        self._waiting.merge(outcome.where("is_new AND resolved_seq IS NULL"), batch_id, delete=ceased)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
+    def _affected(self, records: DataFrame, previously: Column, now: Column, batch_id: int) -> DataFrame:
+        """Return the waiting records that this batch may release, and those whose limit passes during it."""
+        below, waiting = rows_below(self._waiting, records, batch_id), self._waiting.read(batch_id)
+        if below is None:
+            return waiting
+        limit = self._limit_seconds * MICROS_PER_SECOND
+        starts = (F.timestamp_micros(F.unix_micros(time) - limit) for time in (previously, now))
+        return below.union(waiting.where(F.col("waiting_since").between(*starts))).distinct()
+
     def _overdue_at(self, time: Column) -> Column:
         return micros_between("waiting_since", time) > self._limit_seconds * MICROS_PER_SECOND
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from boughline.clicks.parse import DEFAULT_COUNTRY, click_line, invalid_lines, parse_clicks, valid_clicks
 from boughline.clicks.windows import WINDOW_KEY, WINDOW_SECONDS, click_counts, sliding_counts
-from boughline.functions.times import MINUTE
+from boughline.functions.times import MICROS_PER_SECOND, MINUTE
 from boughline.jobs.screening import screen_lines
 from boughline.scratch import materialize
 from boughline.sources.batch_tables import BatchLog, MergeTable, SummaryTable
@@ -18,6 +18,7 @@ from boughline.streaming.job import BatchwiseJob, StreamJob
 
 COUNT_SCHEMA = "window_start timestamp, website string, clicks bigint"
 
+_START_OF_TIME_SECONDS = -(2**40)
 _END_OF_TIME_SECONDS = 2**42
 
 
@@ -117,7 +118,6 @@ class ClosingCountJob(StreamJob):
     """Appends each window's counts to ``output/counts`` once, when the log is ``lateness_seconds`` past its end.
 
     Closed windows leave the state, so it stays bounded, and clicks that come later still are dropped.
-    Spark's watermark starts at 1970, so earlier times always count as late.
     """
 
     def __init__(
@@ -157,10 +157,12 @@ class ClosingCountJob(StreamJob):
 
 
 def _watermarked_counts(clicks: DataFrame, window_seconds: int, lateness_seconds: int) -> DataFrame:
+    """Spark's watermark starts at 1970, so clicks are counted a whole number of windows later and moved back."""
+    shift = -_START_OF_TIME_SECONDS // window_seconds * window_seconds * MICROS_PER_SECOND
     return (
-        clicks.select("logged_at", "website")
-        .withWatermark("logged_at", f"{lateness_seconds} seconds")
-        .groupBy(F.window("logged_at", f"{window_seconds} seconds"), "website")
+        clicks.selectExpr(f"timestamp_micros(unix_micros(logged_at) + {shift}) AS shifted_at", "website")
+        .withWatermark("shifted_at", f"{lateness_seconds} seconds")
+        .groupBy(F.window("shifted_at", f"{window_seconds} seconds"), "website")
         .count()
-        .selectExpr("window.start AS window_start", "website", "count AS clicks")
+        .selectExpr(f"timestamp_micros(unix_micros(window.start) - {shift}) window_start", "website", "count clicks")
     )

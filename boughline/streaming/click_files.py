@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boughline.clicks.parse import DEFAULT_COUNTRY, FIELDS, click_line, invalid_lines, valid_clicks
-from boughline.clicks.windows import WINDOW_SECONDS, click_counts
+from boughline.clicks.windows import WINDOW_SECONDS
 from boughline.jobs.screening import screen_lines
 from boughline.scratch import new_folder, scratch_scope
+from boughline.sources.batch_tables import BatchLog
 from boughline.sources.tables import empty_table
 from boughline.sources.text import read_tuples, stream_lines, tuple_line, write_lines
-from boughline.streaming.click_counts import count_table
+
+BYTES_PER_CORE_AND_BATCH = 128 << 20
 
 
 def count_click_files(
@@ -21,36 +26,62 @@ def count_click_files(
     country: str = DEFAULT_COUNTRY,
     window_seconds: int = WINDOW_SECONDS,
     strict: bool = False,
-    files_per_batch: int | None = None,
+    bytes_per_batch: int | None = None,
+    clock: Callable[[], float] = time.time,
 ) -> DataFrame:
     """Stream a folder of log files to its end, and return per website what the two text outputs hold.
 
     The country's clicks go to ``output/clicks``, one ``(website,count)`` line per window to
     ``output/counts``, and invalid lines to ``output/quarantine``, all in place of an earlier run. With
-    ``strict``, an invalid line fails the job. A line's time is that of its batch, and the window that
-    is open at the end counts too. A failed run is simply run again.
+    ``strict``, an invalid line fails the job. A line's time is that at which its batch begins, and a
+    batch has one task's worth of input per core unless ``bytes_per_batch`` is given. A window is written
+    as soon as a batch finds it closed, and the last one at the end. A failed run is simply run again.
     """
     with scratch_scope(spark):
-        counts = count_table(spark, new_folder(spark, "counts"))
+        window = _OpenWindow(spark, f"{output}/counts")
 
         def process(batch: DataFrame, batch_id: int) -> None:
             mode = "append" if batch_id else "overwrite"
+            window.move_to(int(clock() // window_seconds))
             with scratch_scope(spark):
                 screened = screen_lines(batch, country, strict)
                 invalid_lines(screened).write.mode(mode).parquet(f"{output}/quarantine")
                 write_lines(valid_clicks(screened), click_line(), f"{output}/clicks", mode)
-                counts.add(click_counts(valid_clicks(screened), window_seconds), batch_id)
+                window.add(valid_clicks(screened), batch_id)
 
-        lines = stream_lines(spark, files_path, files_per_batch).withColumn("logged_at", F.current_timestamp())
+        size = bytes_per_batch or BYTES_PER_CORE_AND_BATCH * spark.sparkContext.defaultParallelism
+        lines = stream_lines(spark, files_path, size).withColumn("logged_at", F.current_timestamp())
         writer = lines.writeStream.foreachBatch(process).option("checkpointLocation", new_folder(spark, "progress"))
         writer.trigger(availableNow=True).start().awaitTermination()
-        if counts.next_batch() == 0:
+        if window.number is None:
             # A folder without files gives no batch, yet must replace the earlier run as well.
             process(empty_table(spark, lines.schema.toDDL()), 0)
-        write_lines(counts.read(), tuple_line("website", "clicks"), f"{output}/counts")
+        window.move_to(None)
     return reconcile_outputs(spark, output)
 
 
+class _OpenWindow:
+    """Gathers the counts of the current window's batches in scratch tables, and writes their sum when it closes."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark, self._path, self._scratch = spark, path, new_folder(spark, "windows")
+        self._mode = "overwrite"
+        self.number: int | None = None
+
+    def move_to(self, number: int | None) -> None:
+        if self.number not in (None, number):
+            counts = self._batches().read().groupBy("website").agg(F.expr("sum(count) AS count"))
+            write_lines(counts, tuple_line("website", "count"), self._path, self._mode)
+            self._mode = "append"
+        self.number = number
+
+    def add(self, clicks: DataFrame, batch_id: int) -> None:
+        self._batches().append(clicks.groupBy("website").count(), batch_id)
+
+    def _batches(self) -> BatchLog:
+        return BatchLog(self._spark, f"{self._scratch}/{self.number}", "website string, count bigint")
+
+
 def reconcile_outputs(spark: SparkSession, output: str) -> DataFrame:
     """Compare the text outputs per website: the sum of its counts must equal its number of click lines."""
     counts = read_tuples(spark, f"{output}/counts", "website", "count").groupBy("website")

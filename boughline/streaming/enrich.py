@@ -11,15 +11,25 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from boughline.catalog.enrich import as_parents, inserts, new_changes, open_documents, with_message
-from boughline.catalog.records import decode_messages, invalid_messages, node_records, product_links, product_records
+from boughline.catalog.records import (
+    decode_messages,
+    invalid_messages,
+    node_records,
+    product_links,
+    product_records,
+    without_documents,
+)
 from boughline.jobs.screening import screen_messages
-from boughline.operators.relational import having_key
+from boughline.operators.relational import lookup
 from boughline.scratch import materialize
 from boughline.sources.batch_tables import BatchLog, CompactingLog
 from boughline.sources.topics import decode_published, encode_messages
+from boughline.streaming.high_water import SeqOrder
 from boughline.streaming.job import BatchwiseJob
-from boughline.streaming.resolve import BINDING_SCHEMA, NodeResolver
+from boughline.streaming.resolve import Detail, NodeResolver
 
+_LINK_SCHEMA = "product_seq bigint, pos int, product_id string, parent_id string"
+_PAYLOAD_SCHEMA = "product_seq bigint, opened string"
 _PAIR_SCHEMA = "product_seq bigint, pos int, node_seq bigint, product_id string, parent_id string"
 _QUARANTINE_SCHEMA = (
     "topic string, seq bigint, topic_partition int, topic_offset bigint, reason string, value_bytes int,"
@@ -35,30 +45,41 @@ class JoinStep(NamedTuple):
 
 
 class LinkJoin:
-    """Both sides of the join, kept below ``path``. With ``documents`` the changes carry what a message needs."""
+    """Both sides of the join, kept below ``path``. With ``documents`` the changes carry what a message needs.
+
+    Links are stored narrow, by parent id, and each product's payload once, by its seq.
+    """
 
     def __init__(self, spark: SparkSession, path: str, documents: bool) -> None:
-        self._nodes = NodeResolver(spark, f"{path}/nodes", documents)
-        self._carried = ["path", "nested_doc"] if documents else []
-        schema = "product_seq bigint, product_id string, parent_ids array<string>"
-        self._products = CompactingLog(spark, f"{path}/products", schema + (", opened string" if documents else ""))
-
-    def advance(self, nodes: DataFrame, products: DataFrame, batch_id: int) -> JoinStep:
-        """Take in a batch of node records and product records.
-
-        Both stored sides are first narrowed to the ids that the batch mentions, so they are scanned
-        but not shuffled.
-        """
-        released = self._nodes.advance(nodes, batch_id)
+        self._documents = documents
+        self._order = SeqOrder(spark, f"{path}/order")
+        self._nodes = NodeResolver(spark, f"{path}/nodes", Detail.DOCUMENTS if documents else Detail.TIMES)
+        self._links = CompactingLog(spark, f"{path}/links", _LINK_SCHEMA, key="parent_id")
+        self._payloads = CompactingLog(spark, f"{path}/payloads", _PAYLOAD_SCHEMA, key="product_seq")
+
+    def advance(self, decoded: DataFrame, batch_id: int) -> JoinStep:
+        """Take in a batch of decoded messages, looking up on both stored sides only the ids that it mentions."""
+        self._order.admit(decoded, batch_id)
+        released = self._nodes.advance(node_records(decoded), batch_id)
         released_ids = released.selectExpr("node_id AS parent_id")
-        new_links = product_links(self._products.append(products, batch_id))
-        earlier_links = having_key(product_links(self._products.read(batch_id)), released_ids)
-        links = new_links.selectExpr("*", "true AS link_is_new").union(earlier_links.selectExpr("*", "false"))
-
+        products = product_records(decoded)
+        new_links = self._links.append(product_links(products), batch_id)
+        earlier_links = self._links.read(batch_id, matching=released_ids)
         mentioned = new_links.selectExpr("parent_id AS node_id").union(released_ids)
+        carried = []
+        if self._documents:
+            carried, opened = ["path", "nested_doc"], open_documents(products)
+            self._payloads.append(opened, batch_id)
+            new_links, earlier_links = product_links(opened), self._with_payloads(earlier_links, batch_id)
+
+        links = new_links.selectExpr(*earlier_links.columns, "true AS link_is_new")
         versions = self._nodes.resolved.read(batch_id + 1, matching=mentioned)
-        parents = as_parents(versions, f"batch_id = {batch_id} AS parent_is_new", *self._carried)
-        return JoinStep(released, new_changes(links, materialize(parents)))
+        parents = materialize(as_parents(versions, f"batch_id = {batch_id} AS parent_is_new", *carried))
+        return JoinStep(released, new_changes(links.union(earlier_links.selectExpr("*", "false")), parents))
+
+    def _with_payloads(self, links: DataFrame, batch_id: int) -> DataFrame:
+        links = materialize(links) if links.inputFiles() else links
+        return lookup(links, self._payloads.read(batch_id, matching=links.select("product_seq")), "product_seq")
 
 
 class ChangelogJob(BatchwiseJob):
@@ -70,9 +91,8 @@ class ChangelogJob(BatchwiseJob):
         self._changes = BatchLog(spark, f"{output}/changes", f"change_kind string, {_PAIR_SCHEMA}, at_seq bigint")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        decoded = materialize(decode_messages(batch))
-        step = self._join.advance(node_records(decoded), product_records(decoded), batch_id)
-        self._changes.append(step.changes, batch_id)
+        decoded = materialize(without_documents(decode_messages(batch)))
+        self._changes.append(self._join.advance(decoded, batch_id).changes, batch_id)
 
     def result(self) -> DataFrame:
         return self._changes.read()
@@ -90,7 +110,7 @@ class EnrichJob(BatchwiseJob):
         self._strict = strict
         self._join = LinkJoin(spark, self.state_path("join"), documents=True)
         self.quarantine = BatchLog(spark, f"{output}/quarantine", _QUARANTINE_SCHEMA)
-        self.resolved = BatchLog(spark, f"{output}/resolved", f"{BINDING_SCHEMA}, nested_doc string")
+        self.resolved = BatchLog(spark, f"{output}/resolved", Detail.DOCUMENTS.value)
         self.published = BatchLog(
             spark, f"{output}/published", f"{_PAIR_SCHEMA}, lineage string, msg_key binary, msg_value binary"
         )
@@ -101,8 +121,8 @@ class EnrichJob(BatchwiseJob):
     def publish(self, messages: DataFrame, batch_id: int) -> DataFrame:
         """Handle one batch of input messages and return the messages that it published."""
         decoded = screen_messages(messages, self._strict)
+        step = self._join.advance(decoded, batch_id)
         self.quarantine.append(invalid_messages(decoded), batch_id)
-        step = self._join.advance(node_records(decoded), open_documents(product_records(decoded)), batch_id)
         self.resolved.append(step.released, batch_id)
         return self.published.append(encode_messages(with_message(inserts(step.changes))), batch_id)
 

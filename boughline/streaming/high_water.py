@@ -1,25 +1,55 @@
-"""The greatest value that a stream has shown so far, such as its clock."""
+"""The greatest value that a stream has shown so far, such as its clock or its seq."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boughline.sources.batch_tables import SnapshotTable
+from boughline.errors import InvalidInputError
+from boughline.sources.batch_tables import CompactingLog
+from boughline.sources.topics import NODES
 
 
 class HighWater:
     """A running maximum of integers that survives restarts and redone batches."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._mark = SnapshotTable(spark, path, "mark bigint")
+        self._spark, self._marks = spark, CompactingLog(spark, path, "mark decimal(20, 0)")
+        self._known: dict[int, int | None] = {0: None}
 
     def before(self, batch_id: int) -> int | None:
         """Return the greatest value of all earlier batches, if they had any."""
-        row = self._mark.read(batch_id).first()
-        return row.mark if row else None
+        if batch_id not in self._known:
+            mark = self._marks.read(batch_id).agg(F.max("mark")).first()[0]
+            self._known = {batch_id: None if mark is None else int(mark)}
+        return self._known[batch_id]
 
     def advance(self, rows: DataFrame, value: Column | str, batch_id: int) -> None:
         """Take in the ``value`` of a batch's rows."""
-        values = rows.select(value).toDF("mark").union(self._mark.read(batch_id))
-        self._mark.replace(values.agg(F.expr("max(mark) AS mark")), batch_id)
+        self.advance_to(rows.agg(F.max(value)).first()[0], batch_id)
+
+    def advance_to(self, greatest: int | None, batch_id: int) -> None:
+        """Take in a batch's greatest value."""
+        earlier = self.before(batch_id)
+        mark = max((value for value in (earlier, greatest) if value is not None), default=None)
+        if mark != earlier:
+            self._marks.append(self._spark.sql(f"SELECT CAST('{mark}' AS decimal(20, 0)) AS mark"), batch_id)
+        self._known = {batch_id: earlier, batch_id + 1: mark}
+
+
+class SeqOrder:
+    """Stops a job whose results depend on the order of arrival when a batch reaches back before an earlier one."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._last_turn = HighWater(spark, path)
+
+    def admit(self, messages: DataFrame, batch_id: int) -> None:
+        """Raise unless all ``messages`` come after those of earlier batches. On a tie of seq, the node is first."""
+        turn = F.expr(f"CAST(seq AS decimal(19, 0)) * 2 + int(topic <> '{NODES}')")
+        first, last = messages.agg(F.min(turn), F.max(turn)).first()
+        earlier = self._last_turn.before(batch_id)
+        if None not in (first, earlier) and first <= earlier:
+            raise InvalidInputError(
+                f"Batch {batch_id} is out of order: it has seq {int(first) // 2}, but {earlier // 2} came before."
+            )
+        self._last_turn.advance_to(None if last is None else int(last), batch_id)

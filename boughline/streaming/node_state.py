@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boughline.catalog.forest import extend_paths, lineage, resolve_forest
@@ -12,8 +12,12 @@ from boughline.functions.times import DAY, MICROS_PER_SECOND
 from boughline.operators.relational import having_key, lacking_key, latest
 from boughline.scratch import materialize
 from boughline.sources.batch_tables import BatchLog, MergeTable
-from boughline.streaming.high_water import HighWater
+from boughline.streaming.descendants import rows_below
+from boughline.streaming.high_water import HighWater, SeqOrder
 from boughline.streaming.job import BatchwiseJob
+from boughline.streaming.resolve import ordered_node_records
+
+_NODE_COLUMNS = ("node_id", "parent_id", "last_seq")
 
 
 class ExpiringLatestJob(BatchwiseJob):
@@ -21,30 +25,32 @@ class ExpiringLatestJob(BatchwiseJob):
 
     A record's ``sent_at`` counts as its write time, and the greatest one so far as the present. A
     watermark could not do this, since it would drop the late records that must pass and may still win.
-    Each batch deletes the entries that have expired. Batches must come in seq order.
+    Batches must come in seq order and read no entries. An expired entry is never returned, and leaves
+    the state at the next compaction.
     """
 
     def __init__(self, spark: SparkSession, output: str, checkpoint: str, lifetime_seconds: int = DAY) -> None:
         super().__init__(spark, output, checkpoint)
         self._lifetime_seconds = lifetime_seconds
         schema = "node_id string, seq bigint, parent_id string, doc string"
-        self._clock = HighWater(spark, self.state_path("clock"))
+        self._clock, self._order = HighWater(spark, self.state_path("clock")), SeqOrder(spark, self.state_path("order"))
         self._entries = MergeTable(spark, self.state_path("entries"), f"{schema}, expires_at timestamp", ["node_id"])
         self.records = BatchLog(spark, f"{output}/records", f"{schema}, sent_at timestamp")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        records = self.records.append(node_records(decode_messages(batch)), batch_id)
+        records = self.records.append(ordered_node_records(batch, batch_id, self._order, documents=True), batch_id)
         written_at = F.unix_micros("sent_at")
         self._clock.advance(records, written_at, batch_id)
-        expired = F.col("expires_at") <= F.timestamp_micros(F.lit(self._clock.before(batch_id + 1)))
         expires_at = F.timestamp_micros(written_at + self._lifetime_seconds * MICROS_PER_SECOND)
         written = latest(records.withColumn("expires_at", expires_at).drop("sent_at"), ["node_id"], ["seq"])
-        unrenewed = lacking_key(self._entries.read(batch_id), records.select("node_id"))
-        self._entries.merge(written.where(~expired), batch_id, delete=written.unionByName(unrenewed).where(expired))
+        self._entries.merge(written, batch_id, expired=self._expired_before(batch_id + 1))
 
     def result(self) -> DataFrame:
         """Return the live entries."""
-        return self._entries.read()
+        return self._entries.read().where(~self._expired_before(self._entries.next_batch()))
+
+    def _expired_before(self, batch_id: int) -> Column:
+        return F.col("expires_at") <= F.timestamp_micros(F.lit(self._clock.before(batch_id)))
 
 
 class CurrentTreeJob(BatchwiseJob):
@@ -59,8 +65,11 @@ class CurrentTreeJob(BatchwiseJob):
         self._stored_nodes = stored_nodes
         schema = "node_id string, parent_id string, last_seq bigint, path array<string>"
         self._tree = MergeTable(spark, f"{output}/tree", schema, ["node_id"])
+        link = "node_id string, parent_id string"
+        self._children = MergeTable(spark, self.state_path("children"), link, ["parent_id", "node_id"])
 
     def prepare(self) -> None:
+        self._children.seed(self._stored_nodes)
         if not self._tree.is_seeded():
             paths = resolve_forest(self._stored_nodes).select("node_id", "path")
             nodes = self._stored_nodes.selectExpr("*", "bigint(NULL) AS last_seq")
@@ -69,7 +78,11 @@ class CurrentTreeJob(BatchwiseJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         incoming = materialize(last_parents(node_records(decode_messages(batch))))
         stored = self._tree.read(batch_id, matching=incoming.select("node_id"))
-        affected = materialize(self._affected(materialize(newer_rows(incoming, stored, "node_id")), batch_id))
+        changed = materialize(newer_rows(incoming, stored, "node_id"))
+        moved = changed.where("stored IS NULL OR NOT stored.parent_id <=> parent_id")
+        self._children.merge(moved, batch_id, delete=moved.where("stored IS NOT NULL").select("stored.*"))
+        others = lacking_key(self._below(moved, batch_id), changed.select("node_id"))
+        affected = materialize(others.union(changed.selectExpr(*_NODE_COLUMNS, "true")))
 
         above = lacking_key(affected.selectExpr("parent_id AS node_id"), affected.select("node_id"))
         anchors = self._tree.read(batch_id, matching=above).selectExpr("node_id", "NULL", "path")
@@ -81,12 +94,18 @@ class CurrentTreeJob(BatchwiseJob):
         tree = self._tree.read().withColumn("lineage", lineage())
         return tree.selectExpr("node_id", "parent_id", "path[0] AS root_id", "array_size(path) - 1 AS depth", "lineage")
 
-    def _affected(self, changed: DataFrame, batch_id: int) -> DataFrame:
-        """Return the changed nodes, the descendants of moved ones, and the unresolved nodes, which may attach now."""
-        columns = ["node_id", "parent_id", "last_seq"]
-        moved = changed.where("NOT stored.parent_id <=> parent_id").selectExpr("node_id AS ancestor_id")
+    def _below(self, moved: DataFrame, batch_id: int) -> DataFrame:
+        """Return the stored descendants of the moved nodes, which are outdated.
+
+        Where they are too many to look up, one scan finds the resolved ones by their paths. It returns
+        all unresolved nodes as well, since any of those may attach now.
+        """
+        below = rows_below(self._children, moved, batch_id)
+        if below is not None:
+            descendants = self._tree.read(batch_id, matching=below.select("node_id"))
+            return descendants.selectExpr(*_NODE_COLUMNS, "true AS is_outdated")
         tree = self._tree.read(batch_id)
-        descendants = having_key(tree.selectExpr(*columns, "explode(path) AS ancestor_id"), moved)
-        outdated = descendants.selectExpr(*columns, "true AS is_outdated").distinct()
-        others = outdated.union(tree.where("path IS NULL").selectExpr(*columns, "false"))
-        return lacking_key(others, changed.select("node_id")).union(changed.selectExpr(*columns, "true"))
+        ancestry = tree.selectExpr(*_NODE_COLUMNS, "explode(path) AS ancestor_id")
+        descendants = having_key(ancestry, moved.selectExpr("node_id AS ancestor_id"))
+        outdated = descendants.selectExpr(*_NODE_COLUMNS, "true AS is_outdated").distinct()
+        return outdated.union(tree.where("path IS NULL").selectExpr(*_NODE_COLUMNS, "false"))

@@ -2,44 +2,61 @@
 
 from __future__ import annotations
 
+from enum import Enum
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boughline.catalog.forest import lineage
-from boughline.catalog.records import decode_messages, node_records
-from boughline.catalog.versions import TIME_TYPE, nest_versions, resolve_versions
+from boughline.catalog.records import PARENT, decode_messages, node_records, without_documents
+from boughline.catalog.versions import TIME_TYPE, nest_versions, resolve_versions, resolved_records
+from boughline.functions import json_text
 from boughline.operators.relational import latest, lookup
 from boughline.scratch import materialize
-from boughline.sources.batch_tables import BatchLog, CompactingLog, SnapshotTable
+from boughline.sources.batch_tables import BatchLog, CompactingLog, MergeTable
+from boughline.sources.topics import NODES
+from boughline.streaming.descendants import rows_below
+from boughline.streaming.high_water import SeqOrder
 from boughline.streaming.job import BatchwiseJob
 
 RECORD_SCHEMA = "seq bigint, node_id string, parent_id string"
-BINDING_SCHEMA = f"{RECORD_SCHEMA}, resolved_seq bigint, parent_seq bigint, path array<string>"
+
+
+class Detail(Enum):
+    """How much a resolver works out for each record, as the columns that it returns."""
+
+    TIMES = f"{RECORD_SCHEMA}, resolved_seq bigint"
+    PATHS = f"{TIMES}, parent_seq bigint, path array<string>"
+    DOCUMENTS = f"{PATHS}, nested_doc string"
 
 
 class NodeResolver:
-    """The resolved and the waiting records of a node topic, kept below ``path``.
+    """The resolved records of a node topic by their id, and the waiting ones by their parent, kept below ``path``.
 
-    Batches must come in seq order; where they are cut has no effect on the result. With ``documents``,
-    records keep their ``doc`` while they wait and have a ``nested_doc`` once they are resolved.
+    Batches must come in seq order; where they are cut has no effect on the result. A batch retries only
+    the waiting records below its own ids, and writes only those that begin or cease to wait.
     """
 
-    def __init__(self, spark: SparkSession, path: str, documents: bool) -> None:
-        self._documents = documents
-        doc, nested_doc = (", doc string", ", nested_doc string") if documents else ("", "")
-        self._waiting = SnapshotTable(spark, f"{path}/waiting", RECORD_SCHEMA + doc)
-        schema = f"{BINDING_SCHEMA}, time {TIME_TYPE}, batch_id bigint{nested_doc}"
-        self.resolved = CompactingLog(spark, f"{path}/resolved", schema)
+    def __init__(self, spark: SparkSession, path: str, detail: Detail) -> None:
+        self._detail = detail
+        doc = ", doc string" if detail is Detail.DOCUMENTS else ""
+        self._waiting = MergeTable(spark, f"{path}/waiting", RECORD_SCHEMA + doc, ["parent_id", "seq"])
+        schema = f"{detail.value}, time {TIME_TYPE}, batch_id bigint"
+        self.resolved = CompactingLog(spark, f"{path}/resolved", schema, key="node_id")
 
     def advance(self, records: DataFrame, batch_id: int) -> DataFrame:
         """Take in a batch of node records and return those, new or waiting, that it resolves."""
         if records.isEmpty():
-            return self.resolved.read(batch_id).limit(0)
-        waiting = self._waiting.read(batch_id)
-        unresolved = records.select(*waiting.columns).unionByName(waiting)
+            return self.resolved.read(before=0)
+        below = rows_below(self._waiting, records, batch_id) if self._waiting.is_seeded() else None
+        retried = self._waiting.read(batch_id) if below is None else below
+        unresolved = records.selectExpr(*retried.columns, "true AS is_new").union(retried.selectExpr("*", "false"))
         pool = materialize(unresolved.unionByName(self._anchors(records, batch_id), allowMissingColumns=True))
         released = self.resolved.append(self._resolve(pool).selectExpr("*", f"{batch_id}L AS batch_id"), batch_id)
-        self._waiting.replace(pool.where("anchor_path IS NULL").join(released, "seq", "left_anti"), batch_id)
+
+        outcomes = pool.where("is_new IS NOT NULL").join(released.select("seq", "resolved_seq"), "seq", "left")
+        ceased = outcomes.where("NOT is_new AND resolved_seq IS NOT NULL")
+        self._waiting.merge(outcomes.where("is_new AND resolved_seq IS NULL"), batch_id, delete=ceased)
         return released
 
     def _anchors(self, records: DataFrame, batch_id: int) -> DataFrame:
@@ -48,20 +65,44 @@ class NodeResolver:
         An anchor brings its finished path and nested document, so no chain is ever followed twice.
         """
         parents = self.resolved.read(batch_id, matching=records.selectExpr("parent_id AS node_id"))
-        documents = ["nested_doc AS doc"] if self._documents else []
-        return latest(parents, ["node_id"], ["time", "seq"]).selectExpr(
-            "seq", "node_id", "path AS anchor_path", *documents
-        )
+        renamed = {"path": "anchor_path", "nested_doc": "doc"}
+        brought = (f"{name} AS {alias}" for name, alias in renamed.items() if name in parents.columns)
+        return latest(parents, ["node_id"], ["time", "seq"]).selectExpr("seq", "node_id", *brought)
 
     def _resolve(self, pool: DataFrame) -> DataFrame:
         """Resolve the pool as a batch job would, then drop the anchors and put their paths in front."""
-        tops = pool.where("anchor_path IS NOT NULL").selectExpr("seq AS top", "anchor_path")
+        records, anchors = pool.where("is_new IS NOT NULL"), pool.where("is_new IS NULL")
+        if lookup(records, records.selectExpr("node_id AS parent_id"), "parent_id", "left_semi").isEmpty():
+            return self._attach(records, anchors)
+        if self._detail is Detail.TIMES:
+            return resolved_records(pool).join(anchors, "seq", "left_anti")
+        tops = anchors.selectExpr("seq AS top", "anchor_path")
         versions = (
             lookup(resolve_versions(pool).selectExpr("*", "chain[0] AS top"), tops, "top", "left")
             .where("anchor_path IS NULL OR depth > 0")
             .withColumn("path", F.expr("coalesce(concat(anchor_path, slice(path, 2, depth)), path)"))
         )
-        return nest_versions(versions, pool) if self._documents else versions
+        return nest_versions(versions, pool) if self._detail is Detail.DOCUMENTS else versions
+
+    def _attach(self, records: DataFrame, anchors: DataFrame) -> DataFrame:
+        """Resolve records of which none is another's parent, as in most small batches, by one join and no loop."""
+        parents = anchors.selectExpr("node_id AS parent_id", "struct(*) AS parent")
+        attached = lookup(records, parents, "parent_id", "left").where("parent_id IS NULL OR parent IS NOT NULL")
+        seq = F.col("seq")
+        columns = {"time": seq.cast(TIME_TYPE), "resolved_seq": seq, "parent_seq": F.col("parent.seq")}
+        if self._detail is not Detail.TIMES:
+            columns["path"] = F.expr("array_append(coalesce(parent.anchor_path, array()), node_id)")
+        if self._detail is Detail.DOCUMENTS:
+            columns["nested_doc"] = F.nvl2("parent_id", json_text.set_key("doc", PARENT, "parent.doc"), "doc")
+        return attached.withColumns(columns)
+
+
+def ordered_node_records(batch: DataFrame, batch_id: int, order: SeqOrder, documents: bool = False) -> DataFrame:
+    """Parse a batch's node messages once, make sure that they follow all earlier ones, and return the valid ones."""
+    decoded = decode_messages(batch.where(F.col("topic") == NODES))
+    decoded = materialize(decoded if documents else without_documents(decoded))
+    order.admit(decoded, batch_id)
+    return node_records(decoded)
 
 
 class ResolveJob(BatchwiseJob):
@@ -69,12 +110,13 @@ class ResolveJob(BatchwiseJob):
 
     def __init__(self, spark: SparkSession, output: str, checkpoint: str) -> None:
         super().__init__(spark, output, checkpoint)
-        self._resolver = NodeResolver(spark, self.state_path("nodes"), documents=False)
+        self._order = SeqOrder(spark, self.state_path("order"))
+        self._resolver = NodeResolver(spark, self.state_path("nodes"), Detail.PATHS)
         schema = "seq bigint, node_id string, resolved_seq bigint, parent_seq bigint, lineage string"
         self._resolved = BatchLog(spark, f"{output}/resolved", schema)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        records = materialize(node_records(decode_messages(batch)).drop("doc"))
+        records = ordered_node_records(batch, batch_id, self._order)
         self._resolved.append(self._resolver.advance(records, batch_id).withColumn("lineage", lineage()), batch_id)
 
     def result(self) -> DataFrame:

@@ -122,3 +122,12 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     finally:
         for key, value in earlier.items():
             spark.conf.set(key, value)
+
+
+def rows_scanned(query: DataFrame) -> int:
+    """Run a query and return the number of rows that its file scans deliver."""
+    with settings(query.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        query.collect()
+    leaves = query._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan parquet"))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)

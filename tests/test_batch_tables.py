@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import shutil
 from random import Random
 
 import pytest
 
 from boughline.sources import batch_tables
-from boughline.sources.batch_tables import BatchLog, CompactingLog, MergeTable, SnapshotTable, SummaryTable
-from tests.support import assert_rows, frame
+from boughline.sources.batch_tables import BatchLog, CompactingLog, MergeTable, SummaryTable, superseded_folders
+from tests.support import assert_rows, frame, rows_scanned
 
 SCHEMA = "key int, value bigint"
 
@@ -71,18 +72,47 @@ def test_compaction_leaves_the_folders_of_earlier_runs_alone(spark, tmp_path, ro
     monkeypatch.setattr(batch_tables, "COMPACT_EVERY", 2)
     MergeTable(spark, str(tmp_path), SCHEMA, ["key"]).merge(rows((0, 0)), 0)
     resumed = MergeTable(spark, str(tmp_path), SCHEMA, ["key"])
-    for batch in (1, 2, 3):
+    for batch in (1, 2, 3, 4):
         resumed.merge(rows((batch, 0)), batch)
     assert "batch=0" in names_in(tmp_path) and "batch=1" not in names_in(tmp_path)
 
 
-def test_a_snapshot_table_keeps_what_a_redone_batch_needs(spark, tmp_path, rows):
-    table = SnapshotTable(spark, str(tmp_path), SCHEMA)
-    for batch in (0, 1, 5):
-        table.replace(rows((batch, 0)), batch)
-    assert_rows(table.read(before=5), [(1, 0)])
-    assert_rows(table.read(), [(5, 0)])
-    assert names_in(tmp_path) == ["batch=1", "batch=5"]
+def test_folders_that_earlier_runs_left_are_listed_and_can_be_removed(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(batch_tables, "COMPACT_EVERY", 2)
+    path = str(tmp_path / "tables/nested")
+    for batch in range(7):
+        MergeTable(spark, path, SCHEMA, ["key"]).merge(rows((batch % 4, batch)), batch)
+    for folder in superseded_folders(spark, str(tmp_path)):
+        shutil.rmtree(folder)
+    assert len(names_in(tmp_path / "tables/nested")) <= 3
+    table = MergeTable(spark, path, SCHEMA, ["key"])
+    assert_rows(table.read(), [(0, 4), (1, 5), (2, 6), (3, 3)])
+    assert_rows(table.read(before=6), [(0, 4), (1, 5), (2, 2), (3, 3)])
+
+
+def test_compaction_rewrites_recent_changes_but_not_the_bulk_of_the_table(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(batch_tables, "COMPACT_EVERY", 3)
+    table = MergeTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.seed(rows(*((key, -1) for key in range(100))))
+    for batch in range(6):
+        table.merge(rows((batch, batch)), batch, delete=rows((50 + batch, 0)))
+    assert spark.read.parquet(str(tmp_path / "compacted=4_1")).count() == 6
+    assert table.read().count() == 94
+
+
+@pytest.mark.parametrize("kind", ["log", "table"])
+def test_a_few_keys_read_only_their_own_buckets(spark, tmp_path, rows, kind):
+    history = spark.range(600_000, numPartitions=1).selectExpr("int(id) AS key", "id AS value")
+    if kind == "log":
+        table = CompactingLog(spark, str(tmp_path), SCHEMA, key="key")
+        table.append(history, 0)
+    else:
+        table = MergeTable(spark, str(tmp_path), SCHEMA, ["key"])
+        table.seed(history)
+        table.merge(rows((1, 1)), 0)
+    wanted = rows((7, 0), (400_000, 0), (7, 0)).select("key")
+    assert_rows(table.read(matching=wanted), [(7, 7), (400_000, 400_000)])
+    assert 0 < rows_scanned(table.read(matching=wanted)) < 60_000
 
 
 def test_a_summary_adds_each_batch_once_and_writes_only_its_keys(spark, tmp_path, rows):

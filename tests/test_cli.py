@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from unittest.mock import patch
+
 import pyarrow.parquet as pq
 import pytest
 
 from boughline.cli import main
+from boughline.sources.brokers import KafkaBroker
 from boughline.sources.tables import CLICK_LINE_SCHEMA, MESSAGE_SCHEMA, table_path
 from tests.support import arrow_table, assert_rows, at, click, lines_in, node, product, write_tables
 
@@ -75,6 +78,25 @@ def test_a_topic_stream_starts_from_a_stored_table(spark, data_dir, tmp_path, ou
     assert_rows(spark.read.parquet(f"{output}/links").select("product_id", "lineage"), [("p", "a")])
 
 
+def test_broker_options_reach_the_connector(spark, tmp_path, output):
+    options = ["--broker-option", "kafka.group.id=enrich", "--broker-option", "kafka.sasl.jaas.config=a=b"]
+    with patch.object(KafkaBroker, "subscribe", autospec=True, side_effect=ConnectionError) as subscribe:
+        with pytest.raises(ConnectionError):
+            main(["stream-enrich-live", "broker.example:9092", output, f"{tmp_path}/state", *options])
+    broker, _, topics, positions = subscribe.call_args.args
+    given = {"kafka.group.id": "enrich", "kafka.sasl.jaas.config": "a=b"}
+    assert given.items() <= broker.source_options(topics, positions).items()
+
+
+def test_superseded_folders_are_listed_and_left_in_place(spark, tmp_path, capsys):
+    for part in ("batch=0", "compacted=0_1", "batch=1"):
+        (tmp_path / "tables" / part).mkdir(parents=True)
+        (tmp_path / "tables" / part / "_SUCCESS").touch()
+    main(["superseded", str(tmp_path)])
+    assert capsys.readouterr().out.split() == [f"{tmp_path}/tables/batch=0"]
+    assert (tmp_path / "tables/batch=0").exists()
+
+
 def test_an_option_that_the_job_lacks_is_refused(capsys):
     with pytest.raises(SystemExit):
         main(["stream-dedup", "in", "out", "state", "--country", "NZ"])

@@ -3,24 +3,44 @@
 from __future__ import annotations
 
 import json
+import time
 import uuid
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from boughline.plans.inputs import Inputs
+from boughline.sources import batch_tables
 from boughline.sources.brokers import RECORD_SCHEMA, FolderBroker, KafkaBroker, number_arrivals
 from boughline.sources.replay import Replay
 from boughline.sources.tables import CLICK_LINE_SCHEMA, MESSAGE_SCHEMA, stream_folder
 from boughline.sources.topics import stream_topics
+from boughline.streaming import resolve
 from boughline.streaming.alerts import PendingAlertJob
-from boughline.streaming.click_counts import ClickCountJob, ClosingCountJob
+from boughline.streaming.click_counts import ClickCountJob, ClosingCountJob, WallClockCountJob
 from boughline.streaming.click_files import count_click_files
 from boughline.streaming.click_state import ClickDedupJob, VisitJob
-from boughline.streaming.enrich import EnrichJob
+from boughline.streaming.enrich import ChangelogJob, EnrichJob
 from boughline.streaming.live import LiveEnrichJob, TopicNames
-from boughline.streaming.node_state import ExpiringLatestJob
-from tests.support import arrow_table, assert_rows, at, click, frame, lines_in, message, node, product, rows_of
+from boughline.streaming.node_state import CurrentTreeJob, ExpiringLatestJob
+from boughline.streaming.resolve import ResolveJob
+from tests.naive import EXPECTED
+from tests.naive.tables import Tables
+from tests.support import (
+    arrow_table,
+    assert_rows,
+    at,
+    click,
+    frame,
+    lines_in,
+    message,
+    node,
+    product,
+    rows_of,
+    run_ahead,
+    write_tables,
+)
 
 HOUR = 3600
 
@@ -77,6 +97,58 @@ def test_waiting_nodes_ancestors_and_links_survive_restarts(harness):
     assert_rows(job.quarantine.read().select("reason", "msg_value"), [("not_object", b"{x")])
 
 
+TRICKLE_JOBS = {
+    "enrich_stream_job": EnrichJob,
+    "stream_left_join": ChangelogJob,
+    "stream_resolve": ResolveJob,
+    "stream_pending_alerts": PendingAlertJob,
+    "stream_current_tree": CurrentTreeJob,
+}
+# Batches of "id" or "id>parent": plain attachments, a short and a long waiting branch, a cycle, and moves.
+TRICKLE = ["a c>b d>c 2>1 3>2 4>3 5>4 6>5 7>6 x>y y>x", "e>a o>gone", "b>e", "1>d x", "c>y a"]
+
+
+@pytest.fixture(scope="module")
+def trickled(request, spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("trickle")
+    texts = [(100 * n + 2 * i, text) for n, batch in enumerate(TRICKLE) for i, text in enumerate(batch.split())]
+    nodes = [node(seq, *text.split(">"), seconds=20 * seq) for seq, text in texts]
+    products = [product(100 * n + 1, f"p{n}", ["a", "d", "7", None]) for n in range(len(TRICKLE))]
+    data_dir = write_tables(folder / "in", node_messages=nodes, product_messages=products)
+    inputs = Inputs(spark, data_dir)
+
+    def run(name):
+        stored = [inputs.stored_nodes()] if name == "stream_current_tree" else []
+        job = TRICKLE_JOBS[name](spark, f"{folder}/{name}/out", f"{folder}/{name}/state", *stored)
+        job.prepare()
+        for batch_id in range(len(TRICKLE)):
+            job.process(inputs.messages().where(f"seq div 100 = {batch_id}"), batch_id)
+        return rows_of(job.result()), EXPECTED[name](Tables(data_dir))
+
+    with run_ahead(request, run, "name") as result:
+        yield result
+
+
+@pytest.mark.parametrize("name", TRICKLE_JOBS)
+def test_batches_small_enough_to_be_looked_up_give_the_rows_of_one_batch(trickled, name):
+    assert_rows(*trickled(name))
+
+
+def test_a_batch_retries_only_the_waiting_records_below_it(harness, monkeypatch):
+    harness.send(ResolveJob, [*(node(seq, f"o{seq}", "gone") for seq in range(50)), node(50, "c", "b")])
+    pools, resolve_versions = [], resolve.resolve_versions
+    monkeypatch.setattr(resolve, "resolve_versions", lambda pool: pools.append(pool.count()) or resolve_versions(pool))
+    assert_rows(harness.send(ResolveJob, [node(51, "b")]).result().select("lineage"), [("b",), ("b > c",)])
+    assert pools == [2]
+
+
+@pytest.mark.parametrize("job_class", [ResolveJob, ChangelogJob, PendingAlertJob, ExpiringLatestJob])
+def test_a_batch_with_an_older_seq_is_refused(harness, job_class):
+    harness.send(job_class, [node(1, "a"), node(30, "a")])
+    with pytest.raises(StreamingQueryException, match="it has seq 10, but 30 came before"):
+        harness.send(job_class, [node(10, "b", "a")])
+
+
 def test_a_strict_stream_stops_at_invalid_input(harness):
     with pytest.raises(StreamingQueryException, match="no_id"):
         harness.send(EnrichJob, [node(1, None)], [product(2, "p", ["a"])], strict=True)
@@ -113,6 +185,35 @@ def test_entries_expire_a_day_after_their_last_write_and_return_when_written(har
     assert_rows(job.records.read().select("seq"), [(seq,) for seq in range(1, 7)])
 
 
+def test_expired_documents_leave_the_state_when_it_is_compacted(harness, spark, monkeypatch):
+    monkeypatch.setattr(batch_tables, "COMPACT_EVERY", 2)
+    for seq, hours in enumerate([0, 20, 30]):
+        harness.send(ExpiringLatestJob, [node(seq, f"n{seq}", seconds=hours * HOUR)])
+    assert_rows(spark.read.parquet(f"{harness.checkpoint}/tables/entries/compacted=1_1").select("node_id"), [("n1",)])
+
+
+def test_clicks_before_1970_are_on_time_like_any_others(harness):
+    times = [-(10**10), -(10**10) + 9, -2 * 10**9, 0]
+    job = harness.ship(ClosingCountJob, *(click(number, seconds) for number, seconds in enumerate(times)))
+    job.finish(harness.lines())
+    assert_rows(job.result(), [(at(times[0]), "w", 2), (at(times[2]), "w", 1), (at(0), "w", 1)])
+
+
+def test_wall_clock_windows_are_those_in_which_the_job_ran(harness):
+    # Early in a minute, a window of a whole minute would begin at the same time as one of ten seconds.
+    time.sleep(max(10 - time.time() % 60, 0))
+    began = time.time()
+    ((window, _, clicks),) = rows_of(harness.ship(WallClockCountJob, click(1, 0), click(2, HOUR)).result())
+    assert clicks == 2 and window.timestamp() % 10 == 0 and began - 10 < window.timestamp() <= time.time()
+
+
+def test_files_beyond_the_size_of_a_batch_wait_for_the_next(harness, spark):
+    for line_id in range(2):
+        harness.drop([click(line_id, 0)], CLICK_LINE_SCHEMA)
+    harness.job(ClickDedupJob).drain(stream_folder(spark, str(harness.inbox), CLICK_LINE_SCHEMA, bytes_per_batch=1))
+    assert_rows(spark.read.parquet(f"{harness.output}/clicks").select("batch"), [(0,), (1,)])
+
+
 def test_a_late_click_raises_a_stored_count_and_each_output_has_it_once(harness):
     harness.ship(ClickCountJob, click(1, 0), click(2, HOUR, time=2), (3, "front.log", at(0), None))
     job = harness.ship(ClickCountJob, click(4, 9, time=3), click(5, 9, country="us"))
@@ -155,7 +256,7 @@ def test_text_files_are_counted_in_place_of_an_earlier_run(spark, tmp_path):
     (files / "a.log").write_text("u,n,ip,US,é,05\nu,n,ip,NZ,é,1\n\nu,n,ip,US,,1\n", encoding="utf-8")
     (files / "b.log").write_text("v,n,ip,US,é,2,extra\r\n", encoding="utf-8")
     for _ in range(2):
-        result = count_click_files(spark, str(files), str(output), files_per_batch=1)
+        result = count_click_files(spark, str(files), str(output), bytes_per_batch=1)
         assert_rows(result.drop("count_lines"), [("é", 2, 2), ("", 1, 1)])
     assert lines_in(output / "clicks") == ["(u,n,ip,US,,1)", "(u,n,ip,US,é,5)", "(v,n,ip,US,é,2)"]
     assert_rows(spark.read.parquet(str(output / "quarantine")).select("log_name", "reason"), [("a.log", "empty")])
@@ -165,6 +266,21 @@ def test_text_files_are_counted_in_place_of_an_earlier_run(spark, tmp_path):
     assert count_click_files(spark, str(nothing), str(output)).isEmpty()
 
 
+def test_a_window_of_text_files_is_written_as_soon_as_it_closes(spark, tmp_path):
+    (tmp_path / "files").mkdir()
+    for number in range(4):
+        (tmp_path / f"files/{number}.log").write_text("u,n,ip,US,w,1\n")
+    times, written = iter([0, 9.9, 10, 25]), []
+
+    def clock():
+        written.append(lines_in(tmp_path / "out/counts"))
+        return next(times)
+
+    result = count_click_files(spark, f"{tmp_path}/files", f"{tmp_path}/out", bytes_per_batch=1, clock=clock)
+    assert written == [[], [], [], ["(w,2)"]]
+    assert_rows(result, [("w", 4, 4, 3)])
+
+
 def record(topic, partition, offset, seconds, **payload):
     return None, json.dumps(payload).encode(), topic, partition, offset, at(seconds)
 
