@@ -28,10 +28,19 @@ def spark(tmp_path_factory):
     return session
 
 
+class DataDirs(dict):
+    """Data folders by name. The sample is looked for only by the tests that use it."""
+
+    def __missing__(self, name):
+        if name != "sample":
+            raise KeyError(name)
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables.")
+        return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def data_dirs(spark, tmp_path_factory):
-    return {
-        "odd": write_odd_tables(tmp_path_factory.mktemp("odd")),
-        "sample": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"),
-        "empty": write_tables(tmp_path_factory.mktemp("empty")),
-    }
+    return DataDirs(
+        odd=write_odd_tables(tmp_path_factory.mktemp("odd")), empty=write_tables(tmp_path_factory.mktemp("empty"))
+    )

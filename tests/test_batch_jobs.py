@@ -3,15 +3,26 @@
 from __future__ import annotations
 
 import json
+from pathlib import Path
 
 import pytest
 
 from boughline.errors import InvalidInputError
 from boughline.jobs.click_counts import count_clicks, merge_click_load
 from boughline.jobs.enrich import enrich_topics
-from boughline.plans.clicks import avg_time_per_site, click_parse, clicks_per_site
-from boughline.plans.hierarchy import hierarchy_daily_snapshots, node_upsert
+from boughline.plans.clicks import (
+    avg_time_per_site,
+    bottom_site,
+    click_parse,
+    clicks_per_site,
+    top_site,
+    users_per_site,
+)
+from boughline.plans.enrichment import published_latest
+from boughline.plans.hierarchy import hierarchy_daily_snapshots, hierarchy_lineage, node_upsert
+from boughline.plans.models import learn_user_segments
 from boughline.plans.products import product_parents_document
+from boughline.plans.topics import message_quarantine
 from boughline.sources.tables import CLICK_LINE_SCHEMA, table_path
 from tests.support import START, assert_rows, at, click, frame, lines_in, message, node, product, rows_of, write_tables
 
@@ -76,9 +87,48 @@ def test_the_country_filter_reaches_the_scan_and_unused_columns_are_not_read(spa
     assert "StringContains(raw_line,,US,)" in plan and "ReadSchema: struct<logged_at:timestamp,raw_line:string>" in plan
 
 
-def test_a_window_report_has_a_text_output_of_its_own(spark, tmp_path):
-    avg_time_per_site(spark, write_tables(tmp_path, click_lines=[click(1, 1), click(2, 2, time=2)]), f"{tmp_path}/out")
-    assert lines_in(tmp_path / "out") == [f"({START.timestamp():.0f},w,2,3,1.5)"]
+@pytest.mark.parametrize(
+    ("report", "lines"),
+    [
+        (avg_time_per_site, ["w,2,3,1.5", "x,1,1,1.0"]),
+        (top_site, ["w,2"]),
+        (bottom_site, ["x,1"]),
+        (users_per_site, ["w,1", "x,1"]),
+    ],
+)
+def test_a_window_report_has_a_text_output_of_its_own(spark, tmp_path, report, lines):
+    clicks = [click(1, 1), click(2, 2, time=2), click(3, 3, site="x")]
+    report(spark, write_tables(tmp_path, click_lines=clicks), f"{tmp_path}/out")
+    assert lines_in(tmp_path / "out") == [f"({START.timestamp():.0f},{line})" for line in lines]
+
+
+def test_the_serving_table_holds_the_last_published_message(spark, tmp_path):
+    nodes, products = [node(1, "a", name="old"), node(4, "a", name="new")], [product(n, "p", ["a"], n=n) for n in (2, 3)]
+    published_latest(spark, write_tables(tmp_path, node_messages=nodes, product_messages=products), f"{tmp_path}/out")
+    winner = {"id": "p", "parentIds": ["a"], "n": 3, "parents": {"id": "a", "parentId": None, "name": "new"}}
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/latest_messages").select("message")) == [(winner,)]
+
+
+def test_the_quarantine_holds_the_original_bytes(spark, tmp_path):
+    # Made-up messages that are not UTF-8 or have no value.
+    data_dir = write_tables(tmp_path, node_messages=[message(1, b"\xff\x00{")], product_messages=[message(2, None)])
+    message_quarantine(spark, data_dir, f"{tmp_path}/out")
+    written = spark.read.parquet(f"{tmp_path}/out/invalid_messages")
+    assert_rows(written.select("seq", "msg_value"), [(1, b"\xff\x00{"), (2, None)])
+
+
+def test_each_segment_is_written_with_its_size_and_centre(spark, tmp_path):
+    clicks = [click(number, 0, user=f"u{number}", time=100 * (number // 2)) for number in range(4)]
+    learn_user_segments(spark, write_tables(tmp_path, click_lines=clicks), f"{tmp_path}/out")
+    centres = spark.read.parquet(f"{tmp_path}/out/segments").drop("segment").orderBy("tempo")
+    assert rows_of(centres) == [(2, 0.0, 0.0, pytest.approx(-1)), (2, 0.0, 0.0, pytest.approx(1))]
+
+
+def test_a_query_that_writes_its_result_leaves_no_scratch_tables(spark, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    lineages = hierarchy_lineage(spark, write_tables(tmp_path, node_messages=[node(1, "a")]), f"{tmp_path}/out")
+    assert set(shared.iterdir()) <= before and lineages.count() == 1
 
 
 def test_parsing_again_replaces_the_hours_it_covers_and_keeps_the_others(spark, tmp_path):
@@ -106,6 +156,8 @@ def test_a_load_corrects_earlier_minutes_counts_once_and_cannot_be_skipped(spark
     assert_rows(summary, [(at(0), "US", "w", 2, 2, at(30)), (at(60), "US", "w", 1, 1, at(70))])
     with pytest.raises(ValueError, match="number 2, not 3"):
         merge_click_load(late, 3, str(tmp_path))
+    with pytest.raises(ValueError, match="New lines need a new number"):
+        merge_click_load(first.union(late), 0, str(tmp_path))
 
 
 def test_merging_nodes_ignores_repeated_and_older_messages(spark, tmp_path):

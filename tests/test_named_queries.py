@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime
+from functools import cache
 
 import duckdb
 import pytest
@@ -11,6 +12,7 @@ from boughline.plans import named_queries
 from boughline.plans.sql import statements
 from boughline.scratch import scratch_scope
 from boughline.sources.tables import SCHEMAS, table_path
+from tests.columns import COLUMNS
 from tests.naive import CHECKS, EXPECTED
 from tests.naive.tables import Tables
 from tests.support import assert_rows, rows_of, run_ahead
@@ -24,7 +26,9 @@ DATA = ("odd", "sample", "empty")
 def query_rows(request, spark, data_dirs):
     def run(name, data):
         with scratch_scope(spark):
-            return rows_of(QUERIES[name](spark, data_dirs[data]))
+            result = QUERIES[name](spark, data_dirs[data])
+            assert ", ".join(map(" ".join, result.dtypes)) == COLUMNS[name]
+            return rows_of(result)
 
     with run_ahead(request, run, "name", "data") as result:
         yield result
@@ -32,7 +36,7 @@ def query_rows(request, spark, data_dirs):
 
 @pytest.fixture(scope="module")
 def tables(data_dirs):
-    return {data: Tables(folder) for data, folder in data_dirs.items()}
+    return cache(lambda data: Tables(data_dirs[data]))
 
 
 def test_every_query_has_exactly_one_plain_python_counterpart():
@@ -42,13 +46,13 @@ def test_every_query_has_exactly_one_plain_python_counterpart():
 @pytest.mark.parametrize("name", EXPECTED)
 @pytest.mark.parametrize("data", DATA)
 def test_rows_equal_those_of_plain_python(query_rows, tables, name, data):
-    assert_rows(query_rows(name, data), EXPECTED[name](tables[data]))
+    assert_rows(query_rows(name, data), EXPECTED[name](tables(data)))
 
 
 @pytest.mark.parametrize("name", CHECKS)
 @pytest.mark.parametrize("data", DATA)
 def test_estimates_and_models_keep_their_bounds(query_rows, tables, name, data):
-    CHECKS[name](tables[data], query_rows(name, data))
+    CHECKS[name](tables(data), query_rows(name, data))
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
