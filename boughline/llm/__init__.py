@@ -1,5 +1,5 @@
 """Preparing text corpora for language-model training: filters, deduplication, archives and token output.
 
-Operators on documents read the columns ``doc_id`` and ``text`` and no others, so further columns may
-have any name. Nothing else in the library depends on this package.
+Operators on documents read the integer ``doc_id`` and the string ``text`` alone, so further columns
+may have any name. Nothing else in the library depends on this package.
 """

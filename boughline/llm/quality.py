@@ -96,7 +96,8 @@ def fit_quality(
     weighted = _unit_rows(np.sqrt(counts) * rarity)
     _, directions = np.linalg.eigh(weighted.T @ weighted)
     leading = directions[:, ::-1][:, : min(dimensions, len(rows))]
-    return QualityModel(rarity[:, None] * leading, _unit_rows(weighted @ leading), np.array([row.label for row in rows]))
+    votes = np.array([row.label for row in rows])
+    return QualityModel(rarity[:, None] * leading, _unit_rows(weighted @ leading), votes)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, neighbours: int = NEIGHBOURS) -> DataFrame:

@@ -155,7 +155,7 @@ def _with_battery(matches: DataFrame, battery: Battery) -> DataFrame:
             n="double(length(token))",
             k="double(length(alphabet))",
             values="transform(split(token, ''), symbol -> instr(alphabet, symbol) - (length(alphabet) + 1) / 2)",
-            counts="transform(split(alphabet, ''), symbol -> octet_length(token) - octet_length(replace(token, symbol)))",
+            counts="transform(split(alphabet, ''), one -> octet_length(token) - octet_length(replace(token, one)))",
             runs=F.regexp_count("token", F.lit("[0-9]+|[A-Z]+|[a-z]+|[+/_-]+")),
         ),
     )

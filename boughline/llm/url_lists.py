@@ -72,7 +72,8 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
 
     reason = "struct(list_name, rule, period.action, period.valid_from, period.valid_to)"
     rank = "struct(-length(substring_index(rule, '/', 1)), -length(rule), period.action <> 'block', list_name)"
-    verdicts = _in_force(probes, intervals).groupBy("address", "fetched_at").agg(F.expr(f"min_by({reason}, {rank}) why"))
+    deciding = F.expr(f"min_by({reason}, {rank}) AS why")
+    verdicts = _in_force(probes, intervals).groupBy("address", "fetched_at").agg(deciding)
     return lookup(addressed, verdicts, ["address", "fetched_at"], "left").selectExpr(
         "page_id", "url", "fetched_at", "why.action <=> 'block' AS blocked", "why.*"
     )

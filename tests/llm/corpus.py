@@ -43,7 +43,7 @@ AWKWARD = [
     (None, prose(2, 40)),
     (None, prose(4, 40)),
     (None, None),
-    (-(2**63), "no break\x1cand\x00nul"),
+    (-(2**63), "no\u00a0break\x1cand\x00nul"),
     (2**63 - 1, prose(5, 3)),
 ]
 

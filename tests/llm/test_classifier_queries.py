@@ -26,7 +26,7 @@ def test_held_out_labels_are_predicted_without_being_seen(
 
     sample = data_dirs["sample"]
     labels, result = table_rows(sample, "labels", "doc_id", column), query(spark, sample)
-    assert result.dtypes[:4] == [("doc_id", "bigint"), ("held_out", "boolean"), ("score", "double"), ("predicted", "int")]
+    assert ", ".join(map(" ".join, result.dtypes[:4])) == "doc_id bigint, held_out boolean, score double, predicted int"
     rows = sorted(rows_of(result))
     assert [row[:1] for row in rows] == sorted(table_rows(sample, "documents", "doc_id"))
     assert all(row[1] == is_held_out(row[0]) and 0 <= row[2] <= 1 and row[3] == (row[2] >= threshold) for row in rows)

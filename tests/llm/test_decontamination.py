@@ -33,7 +33,7 @@ def every_window(docs, items, rule):
     bags = {item_id: Counter(shingles(text)) for item_id, text in items}
     spread = Counter(shingle for bag in bags.values() for shingle in bag)
     weights = {shingle: ceil(FULL_WEIGHT / (1 + log(count))) for shingle, count in spread.items()}
-    votes = {shingle: weights[shingle] * np.array([(shingle >> bit & 1) * 2 - 1 for bit in range(64)]) for shingle in spread}
+    votes = {one: weights[one] * np.array([(one >> bit & 1) * 2 - 1 for bit in range(64)]) for one in spread}
 
     def fingerprint(bag):
         return sum(count * votes[shingle] for shingle, count in bag.items() if shingle in votes) > 0

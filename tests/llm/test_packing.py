@@ -32,6 +32,10 @@ def count_valid_sequences(packed, capacity):
     return len(sequences)
 
 
+def bundles(lengths):
+    return {sum(some) for count in range(3) for some in combinations(lengths, count)}
+
+
 @pytest.mark.parametrize(
     ("start", "capacity", "count"),
     [([[4], [5]], 10, 1), ([[5, 4], [6, 3], [2]], 10, 2), ([[4, 4], [3, 3, 3], [3]], 10, 2), ([[6], [6], [6]], 10, 3)],
@@ -54,8 +58,7 @@ def test_the_search_keeps_every_item_and_ends_only_where_no_exchange_helps():
         spare += len(bins) - least
         if len(bins) > least:
             for receiver, donor in permutations(contents, 2):
-                given, taken = ({sum(some) for n in range(3) for some in combinations(one, n)} for one in (receiver, donor))
-                fills = (sum(receiver) + more - less for more in taken for less in given)
+                fills = (sum(receiver) + more - less for more in bundles(donor) for less in bundles(receiver))
                 assert not any(max(sum(receiver), sum(donor)) < fill <= 100 for fill in fills)
     assert saved >= spare > 0, "The search should close at least half of the gap to the lower bound."
 

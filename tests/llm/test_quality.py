@@ -33,7 +33,7 @@ def test_the_sample_keeps_its_bound(model):
 
 def test_scores_equal_the_weighted_vote_of_the_sorted_cosines(spark, model):
     texts = [f"{prose(n, n % 60)} {junk(n, n % 23)}" for n in range(300, 900)]
-    found = dict(rows_of(score_quality(documents(spark, enumerate(texts)).coalesce(1), model).select("doc_id", "score")))
+    found = dict(rows_of(score_quality(documents(spark, enumerate(texts)).coalesce(1), model).drop("identity")))
     expected = []
     for text in texts:
         (counts,) = TermCounter().blocks(pa.array([text]))

@@ -60,8 +60,8 @@ def test_awkward_rows_are_grouped_as_by_all_pairs(spark):
 
 
 def test_a_short_text_has_the_hash_that_spark_gives_its_words(spark):
-    found = fingerprints(documents(spark, [(1, " Two\tWÖRDS ")])).select(F.col("fingerprint") == F.xxhash64(F.lit("two wÖrds")))
-    assert rows_of(found) == [(True,)]
+    found = fingerprints(documents(spark, [(1, " Two\tWÖRDS ")]))
+    assert rows_of(found.select(F.col("fingerprint") == F.xxhash64(F.lit("two wÖrds")))) == [(True,)]
 
 
 @pytest.mark.parametrize(("distance", "segments"), [(4, None), (4, 2), (4, 5), (1, 4), (7, 3)])

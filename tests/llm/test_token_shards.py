@@ -23,7 +23,7 @@ from boughline.llm.wavelet import WaveletMatrix
 from tests.llm.corpus import AWKWARD, id_bytes, prose, table_rows
 from tests.support import assert_rows, rows_of
 
-FRAGMENTS = [*" \t\n\r\x0b\x0c\x1c\x85  ́aeS1'.,ΣİßÉ한\U0001f9f6", "'s", "<|endoftext|>", "word"]
+FRAGMENTS = [*" \t\n\r\x0b\x0c\x1c\x85\u00a0\u2028\u0301aeS1'.,ΣİßÉ한\U0001f9f6", "'s", "<|endoftext|>", "word"]
 
 
 @pytest.mark.parametrize("name", [queries.TOKENIZER_FILE, "byte_bpe_50k.json"])
@@ -39,7 +39,9 @@ def test_ids_are_those_of_encoding_whole_texts_even_when_the_memo_overflows(name
 
 
 @settings(max_examples=60, deadline=None, derandomize=True)
-@given(st.sampled_from([0, 1, 511, 512, 513, 1024, 5000]), st.sampled_from([1, 2, 5, 256, 49_408, 2**32]), st.integers(0))
+@given(
+    st.sampled_from([0, 1, 511, 512, 513, 1024, 5000]), st.sampled_from([1, 2, 5, 256, 49_408, 2**32]), st.integers(0)
+)
 def test_a_wavelet_matrix_answers_like_the_plain_array(size, vocabulary, seed):
     ids = np.random.default_rng(seed).integers(vocabulary, size=size)
     matrix = WaveletMatrix.of(ids)

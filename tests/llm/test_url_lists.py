@@ -16,7 +16,8 @@ CAPTURES = "page_id bigint, url string, fetched_at timestamp"
 
 def judge(spark, captures, entries):
     clashing = {name: F.lit("extra") for name in ("address", "valid_from", "blocked")}
-    return judge_captures(*(frame(spark, *one).withColumns(clashing) for one in ((captures, CAPTURES), (entries, ENTRIES))))
+    tables = frame(spark, captures, CAPTURES), frame(spark, entries, ENTRIES)
+    return judge_captures(*(table.withColumns(clashing) for table in tables))
 
 
 def test_entries_become_disjoint_intervals(spark):
@@ -73,7 +74,7 @@ def replayed(host, path, time, entries):
     in_force = []
     for (name, rule), history in grouped(entries, lambda entry: entry[:2]).items():
         domain, _, prefix = rule.partition("/")
-        past = [(dated, ACTIONS.index(action), expires or at(999)) for *_, action, dated, expires in history if dated <= time]
+        past = [(dated, ACTIONS.index(action), end or at(999)) for *_, action, dated, end in history if dated <= time]
         if past and f".{host}".endswith(f".{domain}") and f"{path}/".startswith(f"/{prefix}/" if prefix else "/"):
             _, precedence, expires = max(past)
             if precedence and time < expires:
@@ -89,7 +90,7 @@ def test_verdicts_equal_a_replay_also_where_one_host_has_most_captures(spark):
         for start in random.choices(range(5, 40), k=120)
         for expires in [random.choice([None, at(start + random.randrange(6))])]
     ]
-    visits = [(random.choice(hosts + hosts[:1] * 9), random.choice(paths), at(random.randrange(45))) for _ in range(300)]
+    visits = [(random.choice(hosts), random.choice(paths), at(random.randrange(45))) for _ in range(300)]
     visits += [("a.example", f"/page{number}", at(number % 45)) for number in range(6000)]
     verdicts = judge(spark, [(n, f"http://{host}{path}", time) for n, (host, path, time) in enumerate(visits)], entries)
     expected = [(number, *replayed(*visit, entries)) for number, visit in enumerate(visits)]

@@ -85,7 +85,8 @@ def foreign_record(kind, name, payload, body=b""):
     block = b"HTTP/1.0 200 OK\r\n\r\n" + body
     head = (
         f"WARC/1.0\r\nwarc-type: {kind}\r\nWARC-Record-ID: <urn:{name}>\r\nWARC-Target-URI:\r\n\t{URL}/{name}\r\n"
-        f"WARC-Date: 2025-03-04T23:50:00Z\r\nWARC-Payload-Digest: sha1:{digest(payload)}\r\nContent-Length: {len(block)}"
+        f"WARC-Date: 2025-03-04T23:50:00Z\r\nWARC-Payload-Digest: sha1:{digest(payload)}\r\n"
+        f"Content-Length: {len(block)}"
     )
     return head.encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
