@@ -45,7 +45,7 @@ def fit(examples: DataFrame, sweeps: int = 3) -> DataFrame:
         effect = F.sum(unexplained * F.col("weight")) / (F.sum("weight") + _SHRINKAGE)
         effects = cells.groupBy(feature).agg(effect.alias(f"of_{feature}"))
         cells = materialize(lookup(cells.drop(f"of_{feature}"), effects, feature))
-    effects = (cells.selectExpr(f"'{name}' AS feature", f"{name} AS value", f"of_{name} AS effect") for name in FEATURES)
+    effects = (cells.selectExpr(f"'{name}' AS feature", f"{name} AS value", f"of_{name} effect") for name in FEATURES)
     return union_all(effects).distinct().union(cells.sparkSession.range(1).select(F.lit(None), F.lit(None), mean))
 
 

@@ -103,7 +103,8 @@ def test_a_window_report_has_a_text_output_of_its_own(spark, tmp_path, report, l
 
 
 def test_the_serving_table_holds_the_last_published_message(spark, tmp_path):
-    nodes, products = [node(1, "a", name="old"), node(4, "a", name="new")], [product(n, "p", ["a"], n=n) for n in (2, 3)]
+    nodes = [node(1, "a", name="old"), node(4, "a", name="new")]
+    products = [product(n, "p", ["a"], n=n) for n in (2, 3)]
     published_latest(spark, write_tables(tmp_path, node_messages=nodes, product_messages=products), f"{tmp_path}/out")
     winner = {"id": "p", "parentIds": ["a"], "n": 3, "parents": {"id": "a", "parentId": None, "name": "new"}}
     assert rows_of(spark.read.parquet(f"{tmp_path}/out/latest_messages").select("message")) == [(winner,)]

@@ -107,8 +107,8 @@ def test_setting_a_key_takes_time_in_proportion_to_the_document(spark):
 def test_numeric_ids_keep_their_own_digits_wherever_they_stand(spark):
     numbers = ["1234567890123456789.1", "1234567890123456789.2", "1e999", "-12345678.5", "1.50", "1E+2", "7"]
     texts = [f'{{"s":"1.5,","id": {n} ,"parentId":{n},"parentIds":[{n}, "{n}",{{"n":[{n}]}}]}}' for n in numbers]
-    messages = frame(spark, map(message, range(len(texts)), texts), MESSAGE_SCHEMA)
-    found = rows_of(decode_messages(messages.selectExpr("*", "'products' topic")).select("id", "parent_id", "parent_ids"))
+    messages = frame(spark, map(message, range(len(texts)), texts), MESSAGE_SCHEMA).selectExpr("*", "'products' topic")
+    found = rows_of(decode_messages(messages).select("id", "parent_id", "parent_ids"))
     assert found == [(n, n, [n, n, f'{{"n":[{n}]}}']) for n in numbers]
 
 
