@@ -1,3 +1,3 @@
 """Catalog trees, product enrichment and click analytics on Apache Spark, in batch and on streams."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
