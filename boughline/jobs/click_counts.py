@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from boughline.clicks.parse import DEFAULT_COUNTRY, click_line, invalid_lines, parse_clicks, valid_clicks
 from boughline.clicks.traffic import MINUTE_KEY, minute_summary
 from boughline.clicks.windows import WINDOW_SECONDS, click_counts
+from boughline.concurrency import side_by_side
 from boughline.jobs.screening import screen_lines
 from boughline.scratch import scratch_scope
 from boughline.sources.batch_tables import BatchLog, SummaryTable
@@ -30,10 +31,13 @@ def count_clicks(
     """
     with scratch_scope(spark):
         screened = screen_lines(read_folder(spark, lines_path, CLICK_LINE_SCHEMA), country, strict)
-        replace_table(invalid_lines(screened), f"{output}/quarantine")
         clicks = valid_clicks(screened)
-        write_lines(clicks, click_line(), f"{output}/clicks")
-        counts = replace_table(click_counts(clicks, window_seconds), f"{output}/windows")
+        counts, *_ = side_by_side(
+            spark,
+            lambda: replace_table(click_counts(clicks, window_seconds), f"{output}/windows"),
+            lambda: write_lines(clicks, click_line(), f"{output}/clicks"),
+            lambda: replace_table(invalid_lines(screened), f"{output}/quarantine"),
+        )
     counts = counts.withColumn("out_line", tuple_line("website", "clicks"))
     write_lines(counts, "out_line", f"{output}/counts")
     return counts

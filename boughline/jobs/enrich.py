@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from boughline.catalog.enrich import enrich
 from boughline.catalog.records import invalid_messages, node_records, product_records
 from boughline.catalog.versions import nest_versions, resolve_versions
+from boughline.concurrency import side_by_side
 from boughline.jobs.screening import screen_messages
 from boughline.scratch import scratch_scope
 from boughline.sources.tables import replace_table
@@ -23,7 +24,11 @@ def enrich_topics(
     """
     with scratch_scope(spark):
         decoded = screen_messages(read_topics(spark, nodes_path, products_path), strict)
-        replace_table(invalid_messages(decoded), f"{output}/quarantine")
         nodes = node_records(decoded)
-        messages = enrich(product_records(decoded), nest_versions(resolve_versions(nodes), nodes))
+        versions, _ = side_by_side(
+            spark,
+            lambda: resolve_versions(nodes),
+            lambda: replace_table(invalid_messages(decoded), f"{output}/quarantine"),
+        )
+        messages = enrich(product_records(decoded), nest_versions(versions, nodes))
         return decode_published(replace_table(encode_messages(messages), f"{output}/published"))

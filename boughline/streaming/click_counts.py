@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from boughline.clicks.parse import DEFAULT_COUNTRY, click_line, invalid_lines, parse_clicks, valid_clicks
 from boughline.clicks.windows import WINDOW_KEY, WINDOW_SECONDS, click_counts, sliding_counts
+from boughline.concurrency import side_by_side
 from boughline.functions.times import MICROS_PER_SECOND, MINUTE
 from boughline.jobs.screening import screen_lines
 from boughline.scratch import materialize
@@ -51,10 +52,13 @@ class ClickCountJob(BatchwiseJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         screened = screen_lines(batch, self._country, self._strict)
-        self.quarantine.append(invalid_lines(screened), batch_id)
         clicks = valid_clicks(screened)
-        self.clicks.append(clicks.select(click_line().alias("value")), batch_id)
-        self._counts.add(click_counts(clicks, self._window_seconds), batch_id)
+        side_by_side(
+            self.spark,
+            lambda: self.quarantine.append(invalid_lines(screened), batch_id),
+            lambda: self.clicks.append(clicks.select(click_line().alias("value")), batch_id),
+            lambda: self._counts.add(click_counts(clicks, self._window_seconds), batch_id),
+        )
 
     def result(self) -> DataFrame:
         return self._counts.read()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from boughline.clicks.parse import DEFAULT_COUNTRY, FIELDS, click_line, invalid_lines, valid_clicks
 from boughline.clicks.windows import WINDOW_SECONDS
+from boughline.concurrency import side_by_side
 from boughline.jobs.screening import screen_lines
 from boughline.scratch import new_folder, scratch_scope
 from boughline.sources.batch_tables import BatchLog
@@ -45,9 +46,12 @@ def count_click_files(
             window.move_to(int(clock() // window_seconds))
             with scratch_scope(spark):
                 screened = screen_lines(batch, country, strict)
-                invalid_lines(screened).write.mode(mode).parquet(f"{output}/quarantine")
-                write_lines(valid_clicks(screened), click_line(), f"{output}/clicks", mode)
-                window.add(valid_clicks(screened), batch_id)
+                side_by_side(
+                    spark,
+                    lambda: invalid_lines(screened).write.mode(mode).parquet(f"{output}/quarantine"),
+                    lambda: write_lines(valid_clicks(screened), click_line(), f"{output}/clicks", mode),
+                    lambda: window.add(valid_clicks(screened), batch_id),
+                )
 
         size = bytes_per_batch or BYTES_PER_CORE_AND_BATCH * spark.sparkContext.defaultParallelism
         lines = stream_lines(spark, files_path, size).withColumn("logged_at", F.current_timestamp())

@@ -19,6 +19,7 @@ from boughline.catalog.records import (
     product_records,
     without_documents,
 )
+from boughline.concurrency import side_by_side
 from boughline.jobs.screening import screen_messages
 from boughline.operators.relational import lookup
 from boughline.scratch import materialize
@@ -51,7 +52,7 @@ class LinkJoin:
     """
 
     def __init__(self, spark: SparkSession, path: str, documents: bool) -> None:
-        self._documents = documents
+        self._spark, self._documents = spark, documents
         self._order = SeqOrder(spark, f"{path}/order")
         self._nodes = NodeResolver(spark, f"{path}/nodes", Detail.DOCUMENTS if documents else Detail.TIMES)
         self._links = CompactingLog(spark, f"{path}/links", _LINK_SCHEMA, key="parent_id")
@@ -60,27 +61,36 @@ class LinkJoin:
     def advance(self, decoded: DataFrame, batch_id: int) -> JoinStep:
         """Take in a batch of decoded messages, looking up on both stored sides only the ids that it mentions."""
         self._order.admit(decoded, batch_id)
-        released = self._nodes.advance(node_records(decoded), batch_id)
-        released_ids = released.selectExpr("node_id AS parent_id")
         products = product_records(decoded)
-        new_links = self._links.append(product_links(products), batch_id)
-        earlier_links = self._links.read(batch_id, matching=released_ids)
-        mentioned = new_links.selectExpr("parent_id AS node_id").union(released_ids)
-        carried = []
+        released, new_links, _ = side_by_side(
+            self._spark,
+            lambda: self._nodes.advance(node_records(decoded), batch_id),
+            lambda: self._links.append(product_links(products), batch_id),
+            lambda: self._documents and self._payloads.append(open_documents(products), batch_id),
+        )
+        released_ids = released.selectExpr("node_id AS parent_id")
+        earlier_links, parents = side_by_side(
+            self._spark,
+            lambda: self._earlier_links(released_ids, batch_id),
+            lambda: self._parents(new_links.select("parent_id").union(released_ids), batch_id),
+        )
         if self._documents:
-            carried, opened = ["path", "nested_doc"], open_documents(products)
-            self._payloads.append(opened, batch_id)
-            new_links, earlier_links = product_links(opened), self._with_payloads(earlier_links, batch_id)
-
+            new_links = product_links(open_documents(products))
         links = new_links.selectExpr(*earlier_links.columns, "true AS link_is_new")
-        versions = self._nodes.resolved.read(batch_id + 1, matching=mentioned)
-        parents = materialize(as_parents(versions, f"batch_id = {batch_id} AS parent_is_new", *carried))
         return JoinStep(released, new_changes(links.union(earlier_links.selectExpr("*", "false")), parents))
 
-    def _with_payloads(self, links: DataFrame, batch_id: int) -> DataFrame:
+    def _earlier_links(self, parent_ids: DataFrame, batch_id: int) -> DataFrame:
+        links = self._links.read(batch_id, matching=parent_ids)
+        if not self._documents:
+            return links
         links = materialize(links) if links.inputFiles() else links
         return lookup(links, self._payloads.read(batch_id, matching=links.select("product_seq")), "product_seq")
 
+    def _parents(self, parent_ids: DataFrame, batch_id: int) -> DataFrame:
+        versions = self._nodes.resolved.read(batch_id + 1, matching=parent_ids.toDF("node_id"))
+        carried = ["path", "nested_doc"] if self._documents else []
+        return materialize(as_parents(versions, f"batch_id = {batch_id} AS parent_is_new", *carried))
+
 
 class ChangelogJob(BatchwiseJob):
     """Appends the join's inserts and retractions to ``output/changes``."""
@@ -122,9 +132,13 @@ class EnrichJob(BatchwiseJob):
         """Handle one batch of input messages and return the messages that it published."""
         decoded = screen_messages(messages, self._strict)
         step = self._join.advance(decoded, batch_id)
-        self.quarantine.append(invalid_messages(decoded), batch_id)
-        self.resolved.append(step.released, batch_id)
-        return self.published.append(encode_messages(with_message(inserts(step.changes))), batch_id)
+        published, *_ = side_by_side(
+            self.spark,
+            lambda: self.published.append(encode_messages(with_message(inserts(step.changes))), batch_id),
+            lambda: self.resolved.append(step.released, batch_id),
+            lambda: self.quarantine.append(invalid_messages(decoded), batch_id),
+        )
+        return published
 
     def result(self) -> DataFrame:
         return decode_published(self.published.read())

@@ -8,6 +8,7 @@ from urllib.parse import urlparse
 
 import pytest
 
+from boughline.concurrency import side_by_side
 from boughline.scratch import materialize, materialize_with_range, scratch_scope, shared_root
 from tests.support import assert_rows, at, frame
 
@@ -48,6 +49,13 @@ def test_a_scope_removes_its_own_tables_only_even_after_an_error(spark):
     assert not outer.exists()
 
 
+def test_steps_side_by_side_share_the_scope_and_all_end_before_an_error_is_raised(spark):
+    written = []
+    with pytest.raises(ZeroDivisionError), scratch_scope(spark):
+        side_by_side(spark, lambda: 1 / 0, lambda: written.append(folder_of(materialize(spark.range(3)))))
+    assert len(written) == 1 and not written[0].exists()
+
+
 def test_a_range_of_instants_is_exact_to_the_microsecond(spark):
     times = [(at(seconds),) for seconds in (0, 1e-6, 5.000001, 5.000002)]
     _, in_range = materialize_with_range(frame(spark, times[1:3], "time timestamp"), "time")
