@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from boughline.llm.bin_search import pack
 from boughline.llm.rows import broadcast_if_small, identified_texts
-from boughline.llm.tasks import Batches, expose_package, map_batches, offsets_of, ranges, text_slices
+from boughline.llm.tasks import Batches, map_batches, offsets_of, prepare_workers, ranges, text_slices
 from boughline.llm.tokens import Encoder, as_bytes
 from boughline.scratch import materialize, materialize_measuring
 
@@ -68,7 +68,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int =
         raise ValueError(f"Every piece needs a length between 1 and {capacity}.")
 
     group = F.pmod(F.xxhash64("number"), F.lit(seen["pieces"] // group_pieces + 1))
-    expose_package(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     places = (
         numbered.select(group.alias("group"), "number", "length")
         .groupBy("group")

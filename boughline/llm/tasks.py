@@ -19,19 +19,21 @@ SLICE_BYTES = 4 << 20
 MEMO_BYTES = 24 << 20
 
 
-def expose_package(spark: SparkSession) -> None:
-    """Let Python workers import this library from where the application found it.
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers import this library from where the application found it, and give freed memory back.
 
-    That is enough on one machine or with a common installation path; elsewhere use ``--py-files``.
+    That path is enough on one machine or with a common installation; elsewhere use ``--py-files``.
     """
     environment = spark.sparkContext.environment
+    # With an allocator of its own, Arrow would keep its peak beside NumPy's for as long as a worker lives.
+    environment.setdefault("ARROW_DEFAULT_MEMORY_POOL", "system")
     folders = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).resolve().parents[2])]
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, folders)))
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
     """Apply ``mapInArrow`` with a function that needs this library."""
-    expose_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
@@ -52,6 +54,7 @@ def text_slices(batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for run in runs_within(pc.binary_length(batch["text"]).to_numpy(), SLICE_BYTES):
             yield batch[run]
+            pa.default_memory_pool().release_unused()
 
 
 def runs_within(costs: np.ndarray, budget: int) -> Iterator[slice]:
