@@ -17,7 +17,8 @@ from tests.support import assert_rows, frame, rows_of
 
 LABELS = "doc_id bigint, label int"
 INSULTS = ["nitwit", "blockhead", "scoundrel", "dunce"]
-DISGUISED = ["NITWIT!!", "n.i.t.w.i.t", "d u n c e", "blockxhead", "scounndrel", "scouundrell", "du\u200bnce", "you,dunce"]
+DISGUISED = ["NITWIT!!", "n.i.t.w.i.t", "d u n c e", "du\u200bnce", "you,dunce"]
+DISGUISED += ["blockxhead", "scounndrel", "scouundrell"]
 
 
 def subsequences(text, kernel):
