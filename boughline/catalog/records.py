@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +27,13 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     equals ``"7"``. The original bytes are kept for invalid messages only.
     """
     texts = messages.selectExpr("*", "try_validate_utf8(string(msg_value)) AS doc")
-    parsed = with_computed(texts, "fields", json_text.read_exact_fields("doc", ID, PARENT_ID, PARENT_IDS))
+    fields, reason, columns = _decoding()
+    return with_computed(texts, "fields", fields).withColumn("reason", reason).select(*columns)
+
+
+@cache
+def _decoding() -> tuple[Column, Column, tuple[Column | str, ...]]:
+    """Build the expressions of :func:`decode_messages` once, instead of in every micro-batch."""
     no_parent_ids = F.expr(f"topic = '{PRODUCTS}' AND fields.{PARENT_IDS} IS NULL") & ~json_text.has_key(
         "doc", PARENT_IDS
     )
@@ -36,7 +44,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         .when(F.isnull(f"fields.{ID}"), "no_id")
         .when(no_parent_ids, "no_parent_ids")
     )
-    return parsed.withColumn("reason", reason).select(
+    columns = (
         "topic",
         "seq",
         "topic_partition",
@@ -49,6 +57,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         "doc",
         F.expr("if(reason IS NULL, NULL, msg_value) AS msg_value"),
     )
+    return json_text.read_exact_fields("doc", ID, PARENT_ID, PARENT_IDS), reason, columns
 
 
 def without_documents(decoded: DataFrame) -> DataFrame:
