@@ -11,6 +11,7 @@ batch are pushed into the scan, which then skips the row groups and pages of all
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 from itertools import groupby
 from typing import NamedTuple
 
@@ -29,6 +30,28 @@ BUCKETS = 1 << 16
 LOOKUP_KEYS = 2048
 
 
+class Keys:
+    """The ``rows`` of keys that a batch looks up. Where they are few, they become a filter of the scan."""
+
+    def __init__(self, rows: DataFrame) -> None:
+        self.rows = rows
+        self._digest = f"sha2(to_json(array({', '.join(f'string({name})' for name in rows.columns)})), 256)"
+
+    @cached_property
+    def hashes(self) -> dict[str, int] | None:
+        """The bucket of each key by its digest, or None if there are more than ``LOOKUP_KEYS`` rows."""
+        found = self.rows.selectExpr(self._digest, _bucket(self.rows.columns[0])).take(LOOKUP_KEYS + 1)
+        return dict(found) if len(found) <= LOOKUP_KEYS else None
+
+    def as_filter(self) -> str:
+        """Return the SQL test for these few keys, of which Parquet can apply the first half itself."""
+        buckets, digests = ", ".join(map(str, set(self.hashes.values()))), ", ".join(map(repr, self.hashes))
+        return f"_bucket IN ({buckets}) AND {self._digest} IN ({digests})"
+
+
+Matching = DataFrame | Keys | None
+
+
 class _Part(NamedTuple):
     """The rows of one batch at level 0, or a compacted copy of all lower-level parts up to that batch."""
 
@@ -59,16 +82,15 @@ class _PartFolder:
         """List, oldest first, the complete parts that hold each batch below ``before`` exactly once."""
         return _current(_complete_parts(self._folder), before)
 
-    def read(self, parts: Sequence[_Part], matching: DataFrame | None = None) -> DataFrame:
-        if parts and matching is not None and self._key in matching.columns:
-            buckets = [row[0] for row in matching.select(self._bucket()).take(LOOKUP_KEYS + 1)]
-            if not buckets:
-                return self.read([])
-            if len(buckets) <= LOOKUP_KEYS:
-                rows = self._scan(parts).where(f"_bucket IN ({', '.join(map(str, set(buckets)))})").drop("_bucket")
-                return lookup(rows, F.broadcast(matching), matching.columns, "left_semi")
-        rows = self._scan(parts).drop("_bucket") if parts else empty_table(self._spark, self._schema)
-        return having_key(rows, matching) if parts and matching is not None else rows
+    def read(self, parts: Sequence[_Part], matching: Matching = None) -> DataFrame:
+        if not parts:
+            return empty_table(self._spark, self._schema)
+        if matching is None:
+            return self._scan(parts).drop("_bucket")
+        keys = matching if isinstance(matching, Keys) else Keys(matching)
+        if keys.rows.columns[0] != self._key or keys.hashes is None:
+            return having_key(self.read(parts), keys.rows)
+        return self._scan(parts).where(keys.as_filter()).drop("_bucket") if keys.hashes else self.read([])
 
     def write(self, part: _Part, rows: DataFrame) -> DataFrame:
         """Write the part unless it is complete already, and return it as written."""
@@ -98,12 +120,9 @@ class _PartFolder:
         reader = self._spark.read.format(self._format).schema(self._schema + (", _bucket int" if self._key else ""))
         return reader.option("recursiveFileLookup", "true").load([self._path_of(part) for part in parts])
 
-    def _bucket(self) -> Column:
-        return F.expr(f"pmod(hash({self._key}), {BUCKETS}) AS _bucket")
-
     def _laid_out(self, part: _Part, rows: DataFrame) -> DataFrame:
         """Give each file of a seed or compacted copy a range of its own, of buckets or else of the first column."""
-        rows, order = (rows.select("*", self._bucket()), "_bucket") if self._key else (rows, self._columns[0])
+        rows, order = (rows.selectExpr("*", _bucket(self._key)), "_bucket") if self._key else (rows, self._columns[0])
         if part.level or part.batch < 0:
             return rows.repartitionByRange(order, F.xxhash64(*self._columns)).sortWithinPartitions(order)
         return rows.sortWithinPartitions(order) if self._key else rows
@@ -124,7 +143,7 @@ class BatchLog:
         """Add a batch's rows, unless that batch was added before, and return them as written."""
         return self._folder.write(_Part(batch_id), rows)
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(self, before: int | None = None, matching: Matching = None) -> DataFrame:
         """Return the rows, optionally only those ``before`` a batch that agree with a row of ``matching``."""
         return self._folder.read(self._folder.parts(before), matching)
 
@@ -188,7 +207,7 @@ class MergeTable:
                 self._folder.compact(earlier, _stamped(live, earlier[-1].batch))
         return _live(written)
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(self, before: int | None = None, matching: Matching = None) -> DataFrame:
         """Return the table, optionally as it stood ``before`` a batch.
 
         ``matching`` has some of the key columns and keeps only the rows that agree with one of its
@@ -203,7 +222,7 @@ class MergeTable:
         unchanged = lookup(self._folder.read(parts[:1]), changes.select(*self.keys), self.keys, "left_anti")
         return _live(unchanged.unionByName(changes))
 
-    def _newest(self, parts: Sequence[_Part], matching: DataFrame | None = None) -> DataFrame:
+    def _newest(self, parts: Sequence[_Part], matching: Matching = None) -> DataFrame:
         return latest(self._folder.read(parts, matching), self.keys, ["_batch"])
 
 
@@ -239,6 +258,10 @@ def superseded_folders(spark: SparkSession, path: str) -> list[str]:
     ]
 
 
+def _bucket(key: str) -> str:
+    return f"pmod(hash({key}), {BUCKETS}) AS _bucket"
+
+
 def _complete_parts(folder: Folder) -> list[_Part]:
     return [_Part.marked_by(marker) for marker in folder.find("{batch,compacted}=*/_SUCCESS")]
 

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from boughline.catalog.versions import resolve_times
 from boughline.functions.times import HOUR, MICROS_PER_SECOND, micros_between
 from boughline.operators.ordered import look_back, max_before
-from boughline.operators.relational import lookup
+from boughline.operators.relational import lookup, union_all
 from boughline.scratch import materialize
 from boughline.sources.batch_tables import CompactingLog, MergeTable
-from boughline.streaming.descendants import rows_below
+from boughline.streaming.descendants import child_keys, levels_below
 from boughline.streaming.high_water import HighWater, SeqOrder
 from boughline.streaming.job import BatchwiseJob
 from boughline.streaming.resolve import RECORD_SCHEMA, ordered_node_records
@@ -58,12 +58,12 @@ class PendingAlertJob(BatchwiseJob):
 
     def _affected(self, records: DataFrame, previously: Column, now: Column, batch_id: int) -> DataFrame:
         """Return the waiting records that this batch may release, and those whose limit passes during it."""
-        below, waiting = rows_below(self._waiting, records, batch_id), self._waiting.read(batch_id)
-        if below is None:
+        levels, waiting = levels_below(self._waiting, child_keys(records), batch_id), self._waiting.read(batch_id)
+        if levels is None:
             return waiting
         limit = self._limit_seconds * MICROS_PER_SECOND
         starts = (F.timestamp_micros(F.unix_micros(time) - limit) for time in (previously, now))
-        return below.union(waiting.where(F.col("waiting_since").between(*starts))).distinct()
+        return union_all([*levels, waiting.where(F.col("waiting_since").between(*starts))]).distinct()
 
     def _overdue_at(self, time: Column) -> Column:
         return micros_between("waiting_since", time) > self._limit_seconds * MICROS_PER_SECOND

@@ -4,27 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from boughline.operators.relational import union_all
-from boughline.scratch import materialize
-from boughline.sources import batch_tables
-from boughline.sources.batch_tables import MergeTable
+from boughline.sources.batch_tables import Keys, MergeTable
 
 LOOKUP_LEVELS = 5
 
 
-def rows_below(children: MergeTable, nodes: DataFrame, batch_id: int) -> DataFrame | None:
-    """Return the rows of a table keyed by ``parent_id`` that descend from a ``node_id`` of ``nodes``.
+def levels_below(children: MergeTable, parents: Keys, batch_id: int) -> list[DataFrame] | None:
+    """Return, level by level, the rows of a table keyed by ``parent_id`` that descend from these ``parents``.
 
-    That takes one lookup per level. For branches so deep or wide that one scan of the table is
-    cheaper, the result is None.
+    That takes one lookup per level, and a row may be met on several. For branches so deep or wide
+    that one scan of the table is cheaper, the result is None.
     """
     levels: list[DataFrame] = []
-    while True:
-        parents = nodes.selectExpr("node_id AS parent_id")
-        width = len(parents.select().take(batch_tables.LOOKUP_KEYS + 1))
-        if levels and not width:
-            return union_all(levels[:-1]).distinct() if levels[:-1] else nodes.limit(0)
-        if width > batch_tables.LOOKUP_KEYS or len(levels) == LOOKUP_LEVELS:
+    while parents.hashes:
+        if len(levels) == LOOKUP_LEVELS:
             return None
-        nodes = materialize(children.read(batch_id, matching=parents))
-        levels.append(nodes)
+        levels.append(children.read(batch_id, matching=parents))
+        parents = child_keys(levels[-1])
+    return None if parents.hashes is None else levels[:-1]
+
+
+def child_keys(nodes: DataFrame) -> Keys:
+    """Return the keys under which the children of these nodes are stored."""
+    return Keys(nodes.selectExpr("node_id AS parent_id"))

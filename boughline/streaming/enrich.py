@@ -23,7 +23,7 @@ from boughline.concurrency import side_by_side
 from boughline.jobs.screening import screen_messages
 from boughline.operators.relational import lookup
 from boughline.scratch import materialize
-from boughline.sources.batch_tables import BatchLog, CompactingLog
+from boughline.sources.batch_tables import BatchLog, CompactingLog, Keys
 from boughline.sources.topics import decode_published, encode_messages
 from boughline.streaming.high_water import SeqOrder
 from boughline.streaming.job import BatchwiseJob
@@ -80,10 +80,11 @@ class LinkJoin:
         return JoinStep(released, new_changes(links.union(earlier_links.selectExpr("*", "false")), parents))
 
     def _earlier_links(self, parent_ids: DataFrame, batch_id: int) -> DataFrame:
-        links = self._links.read(batch_id, matching=parent_ids)
+        keys = Keys(parent_ids)
+        links = self._links.read(batch_id, matching=keys)
         if not self._documents:
             return links
-        links = materialize(links) if links.inputFiles() else links
+        links = materialize(links) if keys.hashes is None else links
         return lookup(links, self._payloads.read(batch_id, matching=links.select("product_seq")), "product_seq")
 
     def _parents(self, parent_ids: DataFrame, batch_id: int) -> DataFrame:

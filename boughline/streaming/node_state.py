@@ -9,10 +9,10 @@ from boughline.catalog.forest import extend_paths, lineage, resolve_forest
 from boughline.catalog.merges import last_parents, newer_rows
 from boughline.catalog.records import decode_messages, node_records
 from boughline.functions.times import DAY, MICROS_PER_SECOND
-from boughline.operators.relational import having_key, lacking_key, latest
+from boughline.operators.relational import having_key, lacking_key, latest, union_all
 from boughline.scratch import materialize
 from boughline.sources.batch_tables import BatchLog, MergeTable
-from boughline.streaming.descendants import rows_below
+from boughline.streaming.descendants import child_keys, levels_below
 from boughline.streaming.high_water import HighWater, SeqOrder
 from boughline.streaming.job import BatchwiseJob
 from boughline.streaming.resolve import ordered_node_records
@@ -100,10 +100,10 @@ class CurrentTreeJob(BatchwiseJob):
         Where they are too many to look up, one scan finds the resolved ones by their paths. It returns
         all unresolved nodes as well, since any of those may attach now.
         """
-        below = rows_below(self._children, moved, batch_id)
-        if below is not None:
-            descendants = self._tree.read(batch_id, matching=below.select("node_id"))
-            return descendants.selectExpr(*_NODE_COLUMNS, "true AS is_outdated")
+        levels = levels_below(self._children, child_keys(moved), batch_id)
+        if levels is not None:
+            ids = union_all(rows.select("node_id") for rows in [moved.limit(0), *levels])
+            return self._tree.read(batch_id, matching=ids).selectExpr(*_NODE_COLUMNS, "true AS is_outdated")
         tree = self._tree.read(batch_id)
         ancestry = tree.selectExpr(*_NODE_COLUMNS, "explode(path) AS ancestor_id")
         descendants = having_key(ancestry, moved.selectExpr("node_id AS ancestor_id"))

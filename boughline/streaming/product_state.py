@@ -45,7 +45,8 @@ class ParentCountJob(BatchwiseJob):
         super().__init__(spark, output, checkpoint)
         current = "product_id string, parents array<string>, last_seq bigint"
         self._current = MergeTable(spark, self.state_path("current"), current, ["product_id"])
-        self._ever_listed = CompactingLog(spark, self.state_path("ever_listed"), "product_id string, parent_id string")
+        pair = "product_id string, parent_id string"
+        self._ever_listed = CompactingLog(spark, self.state_path("ever_listed"), pair, key="product_id")
         self._counts = SummaryTable(
             spark,
             f"{output}/counts",

@@ -11,11 +11,11 @@ from boughline.catalog.forest import lineage
 from boughline.catalog.records import PARENT, decode_messages, node_records, without_documents
 from boughline.catalog.versions import TIME_TYPE, nest_versions, resolve_versions, resolved_records
 from boughline.functions import json_text
-from boughline.operators.relational import latest, lookup
+from boughline.operators.relational import latest, lookup, union_all
 from boughline.scratch import materialize
-from boughline.sources.batch_tables import BatchLog, CompactingLog, MergeTable
+from boughline.sources.batch_tables import BatchLog, CompactingLog, Keys, MergeTable
 from boughline.sources.topics import NODES
-from boughline.streaming.descendants import rows_below
+from boughline.streaming.descendants import child_keys, levels_below
 from boughline.streaming.high_water import SeqOrder
 from boughline.streaming.job import BatchwiseJob
 
@@ -46,34 +46,37 @@ class NodeResolver:
 
     def advance(self, records: DataFrame, batch_id: int) -> DataFrame:
         """Take in a batch of node records and return those, new or waiting, that it resolves."""
-        if records.isEmpty():
+        ids, parent_ids = child_keys(records), Keys(records.selectExpr("parent_id AS node_id"))
+        if ids.hashes == {}:
             return self.resolved.read(before=0)
-        below = rows_below(self._waiting, records, batch_id) if self._waiting.is_seeded() else None
-        retried = self._waiting.read(batch_id) if below is None else below
+        levels = levels_below(self._waiting, ids, batch_id)
+        if levels is None:
+            retried = self._waiting.read(batch_id)
+        else:
+            retried = union_all([self._waiting.read(before=0), *levels]).distinct()
         unresolved = records.selectExpr(*retried.columns, "true AS is_new").union(retried.selectExpr("*", "false"))
-        pool = materialize(unresolved.unionByName(self._anchors(records, batch_id), allowMissingColumns=True))
-        released = self.resolved.append(self._resolve(pool).selectExpr("*", f"{batch_id}L AS batch_id"), batch_id)
+        pool = materialize(unresolved.unionByName(self._anchors(parent_ids, batch_id), allowMissingColumns=True))
+        are_unrelated = levels == [] and ids.hashes.keys().isdisjoint(parent_ids.hashes)
+        resolved = self._attach(pool) if are_unrelated else self._resolve(pool)
+        released = self.resolved.append(resolved.selectExpr("*", f"{batch_id}L AS batch_id"), batch_id)
 
-        outcomes = pool.where("is_new IS NOT NULL").join(released.select("seq", "resolved_seq"), "seq", "left")
-        ceased = outcomes.where("NOT is_new AND resolved_seq IS NOT NULL")
-        self._waiting.merge(outcomes.where("is_new AND resolved_seq IS NULL"), batch_id, delete=ceased)
+        ceased = None if levels == [] else pool.where("NOT is_new").join(released, "seq", "left_semi")
+        self._waiting.merge(pool.where("is_new").join(released, "seq", "left_anti"), batch_id, delete=ceased)
         return released
 
-    def _anchors(self, records: DataFrame, batch_id: int) -> DataFrame:
+    def _anchors(self, parent_ids: Keys, batch_id: int) -> DataFrame:
         """Return the newest stored record of each parent id, dressed as a root.
 
         An anchor brings its finished path and nested document, so no chain is ever followed twice.
         """
-        parents = self.resolved.read(batch_id, matching=records.selectExpr("parent_id AS node_id"))
+        parents = self.resolved.read(batch_id, matching=parent_ids)
         renamed = {"path": "anchor_path", "nested_doc": "doc"}
         brought = (f"{name} AS {alias}" for name, alias in renamed.items() if name in parents.columns)
         return latest(parents, ["node_id"], ["time", "seq"]).selectExpr("seq", "node_id", *brought)
 
     def _resolve(self, pool: DataFrame) -> DataFrame:
         """Resolve the pool as a batch job would, then drop the anchors and put their paths in front."""
-        records, anchors = pool.where("is_new IS NOT NULL"), pool.where("is_new IS NULL")
-        if lookup(records, records.selectExpr("node_id AS parent_id"), "parent_id", "left_semi").isEmpty():
-            return self._attach(records, anchors)
+        anchors = pool.where("is_new IS NULL")
         if self._detail is Detail.TIMES:
             return resolved_records(pool).join(anchors, "seq", "left_anti")
         tops = anchors.selectExpr("seq AS top", "anchor_path")
@@ -84,8 +87,9 @@ class NodeResolver:
         )
         return nest_versions(versions, pool) if self._detail is Detail.DOCUMENTS else versions
 
-    def _attach(self, records: DataFrame, anchors: DataFrame) -> DataFrame:
+    def _attach(self, pool: DataFrame) -> DataFrame:
         """Resolve records of which none is another's parent, as in most small batches, by one join and no loop."""
+        records, anchors = pool.where("is_new"), pool.where("is_new IS NULL")
         parents = anchors.selectExpr("node_id AS parent_id", "struct(*) AS parent")
         attached = lookup(records, parents, "parent_id", "left").where("parent_id IS NULL OR parent IS NOT NULL")
         seq = F.col("seq")

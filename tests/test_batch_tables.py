@@ -100,6 +100,16 @@ def test_compaction_rewrites_recent_changes_but_not_the_bulk_of_the_table(spark,
     assert table.read().count() == 94
 
 
+@pytest.mark.parametrize("most_keys", [0, 100])
+def test_few_and_many_keys_match_the_same_rows(spark, tmp_path, monkeypatch, most_keys):
+    monkeypatch.setattr(batch_tables, "LOOKUP_KEYS", most_keys)
+    monkeypatch.setattr(batch_tables, "BUCKETS", 2)
+    stored = [(key, number) for key in (None, "", "null", "it's", "\\", "é") for number in (None, 1)]
+    log = CompactingLog(spark, str(tmp_path), "key string, number int", key="key")
+    log.append(frame(spark, stored, "key string, number int"), 0)
+    assert_rows(log.read(matching=frame(spark, stored[::3] * 2, "key string, number int")), stored[::3])
+
+
 @pytest.mark.parametrize("kind", ["log", "table"])
 def test_a_few_keys_read_only_their_own_buckets(spark, tmp_path, rows, kind):
     history = spark.range(600_000, numPartitions=1).selectExpr("int(id) AS key", "id AS value")
