@@ -8,7 +8,8 @@ weighs fully against the similarity, as does the part of a window that overhangs
    shingles to reach the least similarity to any item are skipped, which loses nothing.
 2. The window's SimHash is looked up in a multi-index of the items' fingerprints, which returns all
    items of that size within the Hamming radius.
-3. The weighted Jaccard similarity of the two bags of shingles decides.
+3. The weighted Jaccard similarity of the two bags of shingles decides. One sweep along a passage gives
+   it for all windows that are paired with an item, so the work grows with the item's length, not its square.
 
 A passage that stands in many documents goes through these steps once.
 """
@@ -17,7 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boughline.llm.expressions import once
@@ -30,6 +31,8 @@ WORD = r"[\p{L}\p{M}\p{N}]+"
 FULL_WEIGHT = 8
 STRETCH_SHINGLES = 1024
 
+_TALLIES_AT_ONCE = 64
+
 
 @dataclass(frozen=True)
 class LeakRule:
@@ -54,8 +57,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = DEFAULT_R
     The columns are ``identity``, ``doc_id``, ``item_id``, and the ``start_word``, ``distance`` and
     ``similarity`` of the most similar window, the first on a tie. Repeated rows on either side count
     once, and a null id is an id like any other. Null texts and texts without words match nothing, an
-    item shorter than a shingle matches only a document of just its words, and an empty table on either
-    side gives no rows.
+    item shorter than a shingle matches only a document of just its words, a very long one is compared
+    whole, and an empty table on either side gives no rows.
     """
     named = benchmark.where(F.col("text").rlike(WORD)).select("item_id", F.xxhash64("text").alias("item"), "text")
     bags = materialize(_weighted_bags(named.select("item", "text").distinct(), rule))
@@ -68,7 +71,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = DEFAULT_R
     stretches = materialize(_stretches(hits, sizes, rule))
     patterns = materialize(stretches.select("pattern", "starts", "hits").dropDuplicates(["pattern"]))
 
-    candidates = _within_radius(_windows(patterns, sizes, rule), items, rule)
+    candidates = materialize(_within_radius(_windows(patterns, sizes, rule), items, rule))
     verified = _with_similarity(candidates, patterns, bags).where(F.col("similarity") >= rule.least_similarity)
     placed = lookup(stretches.select("identity", "origin", "pattern"), _best_window(verified, "pattern"), "pattern")
     leaks = _best_window(placed.withColumn("start_word", F.expr("origin + start_word")), "identity")
@@ -104,6 +107,21 @@ def _with_votes(tally: Column, hit: Column) -> Column:
     return F.transform(tally, lambda votes, bit: votes + hit.weight * (2 * F.getbit(hit.shingle, bit) - 1))
 
 
+def _running_tallies(hits: Column) -> Column:
+    """The tally before each hit and after the last. Appending copies an array, so they are gathered in short runs."""
+
+    def with_hit(run: Column, hit: Column) -> Column:
+        return F.array_append(run, _with_votes(F.element_at(run, -1), hit))
+
+    def with_run(runs: Column, first: Column) -> Column:
+        carried = F.slice(F.element_at(runs, -1), -1, 1)
+        return F.array_append(runs, F.aggregate(F.slice(hits, first, _TALLIES_AT_ONCE), carried, with_hit))
+
+    firsts = F.sequence(F.lit(1), F.size(hits), F.lit(_TALLIES_AT_ONCE))
+    runs = F.aggregate(firsts, F.array(F.array(_no_votes())), with_run)
+    return F.array_prepend(F.flatten(F.transform(runs, lambda run: F.slice(run, 2, _TALLIES_AT_ONCE))), _no_votes())
+
+
 def _fingerprint(before: Column, after: Column) -> Column:
     """The SimHash of the shingles that were counted between two tallies."""
     bits = F.zip_with(before, after, lambda earlier, later: (later > earlier).cast("long"))
@@ -145,12 +163,8 @@ def _stretches(hits: DataFrame, sizes: list[int], rule: LeakRule) -> DataFrame:
 
 
 def _windows(patterns: DataFrame, sizes: list[int], rule: LeakRule) -> DataFrame:
-    """Fingerprint the windows, each as the difference of two running tallies. It holds ``hits[low:high]``."""
-    tallies = F.aggregate(
-        "hits",
-        F.array(_no_votes()),
-        lambda earlier, hit: F.array_append(earlier, _with_votes(F.element_at(earlier, -1), hit)),
-    )
+    """Fingerprint the windows, each as the difference of the running tallies around its ``hits[low:high]``."""
+    tallies = _running_tallies(F.col("hits"))
     hits_up_to = "flatten(transform(hits, (hit, i) -> array_repeat(i + 1, coalesce(get(hits, i + 1).at - hit.at, 1))))"
     return (
         patterns.select("pattern", once(tallies=tallies, hits_up_to=hits_up_to, places="slice(hits.at, 1, starts)"))
@@ -158,7 +172,7 @@ def _windows(patterns: DataFrame, sizes: list[int], rule: LeakRule) -> DataFrame
         .selectExpr("*", f"explode(array({', '.join(map(str, sizes))})) AS size")
         .withColumn("high", F.expr("element_at(hits_up_to, least(start_word + size, size(hits_up_to)))"))
         .where(F.expr("(high - low) / size") >= rule.least_similarity)
-        .select("pattern", "start_word", "low", "high", "size", once(before="tallies[low]", after="tallies[high]"))
+        .select("pattern", "start_word", "size", once(before="tallies[low]", after="tallies[high]"))
         .select("*", once(fingerprint=_fingerprint(F.col("before"), F.col("after"))))
         .drop("before", "after")
     )
@@ -177,24 +191,48 @@ def _within_radius(windows: DataFrame, items: DataFrame, rule: LeakRule) -> Data
         lookup(probes, table, ["size", "key"])
         .withColumn("distance", F.expr("bit_count(fingerprint ^ item_fingerprint)"))
         .where(F.col("distance") <= rule.radius)
-        .select("pattern", "start_word", "low", "high", "size", "item", "item_weight", "distance")
+        .select("pattern", "start_word", "size", "item", "item_weight", "distance")
         .distinct()
     )
 
 
 def _with_similarity(candidates: DataFrame, patterns: DataFrame, bags: DataFrame) -> DataFrame:
-    pair = ["pattern", "start_word", "size", "item", "item_weight", "distance"]
-    window_bags = (
-        lookup(candidates, patterns, "pattern")
-        .selectExpr(*pair, "inline(slice(hits, low + 1, high - low))")
-        .groupBy(*pair, "shingle", "weight")
-        .agg(F.count("*").alias("in_window"))
+    """Slide each item along its patterns, which are of bounded length, and read off the sums at every candidate."""
+    steps = _weight_steps(candidates.select("pattern", "item", "size").distinct(), patterns, bags)
+    so_far = Window.partitionBy("pattern", "item").orderBy("start_word")
+    shared = F.sum("shared_step").over(so_far)
+    window_weight = FULL_WEIGHT * F.col("size") + F.sum("window_step").over(so_far)
+    return (
+        candidates.unionByName(steps, allowMissingColumns=True)
+        .withColumn("similarity", shared / (window_weight + F.col("item_weight") - shared))
+        .where("distance IS NOT NULL")
+    )
+
+
+def _weight_steps(pairs: DataFrame, patterns: DataFrame, bags: DataFrame) -> DataFrame:
+    """Tell at which ``start_word`` a hit changes the window's weight, and the part of it shared with the item.
+
+    A hit takes the place of an unknown shingle while it is in the window. It is shared once the window
+    holds fewer earlier hits of the same shingle than the item has.
+    """
+    occurrences = (
+        lookup(pairs, patterns, "pattern")
+        .select(*pairs.columns, F.inline("hits"))
+        .groupBy(*pairs.columns, "shingle", "weight")
+        .agg(F.sort_array(F.collect_list("at")).alias("places"))
+    )
+    shared_from = "greatest(at - size, get(places, int(nth - in_item))) + 1"
+    steps = (
+        f"at - size + 1, weight - {FULL_WEIGHT}, 0L",
+        "shared_from, 0L, shared",
+        f"at + 1, {FULL_WEIGHT} - weight, -shared",
+    )
+    return (
+        lookup(occurrences, bags.drop("weight"), ["item", "shingle"], "left")
+        .withColumn("shared", F.expr("if(in_item IS NULL, 0, weight)"))
+        .selectExpr("*", f"inline(transform(places, (at, nth) -> struct(at, {shared_from} AS shared_from)))")
+        .selectExpr("pattern", "item", f"stack(3, {', '.join(steps)}) AS (start_word, window_step, shared_step)")
     )
-    shared = F.expr("sum(weight * least(in_window, coalesce(in_item, 0)))")
-    window_weight = F.expr(f"sum(weight * in_window) + {FULL_WEIGHT} * (size - sum(in_window))")
-    similarity = shared / (window_weight + F.col("item_weight") - shared)
-    compared = lookup(window_bags, bags.drop("weight"), ["item", "shingle"], "left")
-    return compared.groupBy(*pair).agg(similarity.alias("similarity"))
 
 
 def _best_window(matches: DataFrame, owner: str) -> DataFrame:

@@ -85,6 +85,23 @@ def test_the_index_returns_exactly_the_radius_also_without_broadcasts(spark, mon
     assert_rows(find_leaks(documents(spark, docs), frame(spark, items, ITEMS), rule).drop("identity"), expected)
 
 
+def test_a_repeated_shingle_is_shared_only_as_often_as_the_item_has_it(spark):
+    random, rule = Random(3), LeakRule(least_similarity=0.4, radius=19)
+    texts = [" ".join(random.choices(["la", "li"], k=size)) for size in [20, 40, 68, 69, 132, *range(30, 300, 30)]]
+    items, docs = list(enumerate(texts[:5])), list(enumerate(texts))
+    expected = list(every_window(docs, items, rule))
+    assert sum(similarity < 1 for *_, similarity in expected) > 20
+    assert_rows(find_leaks(documents(spark, docs), frame(spark, items, ITEMS), rule).drop("identity"), expected)
+
+
+def test_a_very_long_item_is_compared_whole(spark):
+    words = LONG_TEXT.split()[:20_000]
+    docs = [(1, ["other"] * 50 + words), (2, words[:19_000]), (3, words[:16_500])]
+    benchmark = frame(spark, [(1, " ".join(words))], ITEMS)
+    leaks = find_leaks(documents(spark, [(doc_id, " ".join(text)) for doc_id, text in docs]), benchmark)
+    assert_rows(leaks.selectExpr("doc_id", "start_word", "similarity"), [(1, 50, 1.0), (2, 0, 18_996 / 20_996)])
+
+
 def test_awkward_rows_on_both_sides(spark, awkward):
     ending = "!! ".join(LONG_TEXT.split()[-20:]).upper()
     items = [(1, ending), (1, ending), (None, ending), (2, prose(3, 40)), (3, prose(4, 40)), (4, prose(1, 40))]
