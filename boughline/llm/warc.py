@@ -1,7 +1,7 @@
 """Deduplicated WARC archives: each payload is stored once, and its other captures revisit that response.
 
 Only headers are shuffled by payload digest, both when originals are chosen and when revisits are
-resolved. To deduplicate existing archives, pass the result of :func:`read_pages` to :func:`write_archives`.
+resolved. :func:`write_archives` starts from a table of pages, and :func:`deduplicate_archives` from archives.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from boughline.errors import InvalidInputError
 from boughline.llm.files import claim_folder, file_name, open_file, publish
 from boughline.llm.rows import broadcast_if_small, identity, one_per_group
 from boughline.llm.tasks import SLICE_BYTES, Batches, map_batches
@@ -28,7 +29,8 @@ ARCHIVE_BYTES = 1 << 30
 CONTENT_TYPE = "text/html; charset=utf-8"
 UNKNOWN_URL = "about:blank"
 
-_CAPTURE = ("page_id", "url", "date", "payload")
+_FETCH = ("url", "date", "http_head")
+_CAPTURE = ("page_id", *_FETCH, "payload")
 _ROWS_AT_ONCE = 256
 _HEADER_BYTES = 1024
 _HEADERS = pa.schema(
@@ -41,6 +43,7 @@ _HEADERS = pa.schema(
         "payload_digest": "string",
         "original_id": "string",
         "payload_bytes": "int64",
+        "http_head": "binary",
     }
 )
 
@@ -52,27 +55,29 @@ def write_archives(
     least_bytes: int = 0,
     archive_bytes: int = ARCHIVE_BYTES,
     content_type: str = CONTENT_TYPE,
+    http_head: Column | None = None,
 ) -> DataFrame:
     """Write a record with fresh headers for every row (``page_id``, ``url``, ``payload``) into a new or empty folder.
 
     Of equal payloads with at least ``least_bytes``, that with the smallest ``page_id`` is the response
-    and the others revisit it. A null id counts as the largest, and of rows that tie or are repeated
-    exactly one is the response. A null payload is empty, a null or empty address is ``about:blank``,
-    and a missing ``fetched_at`` is the start of 1970. Records are never cut. Returns the table of
-    ``archive`` names and ``records`` that is written last, to ``path/_manifest``; no pages give no archives.
+    and the others revisit it. A null id counts as the largest, on a tie the earliest fetch wins, and of
+    repeated rows exactly one is the response. A null payload is empty, a null or empty address is
+    ``about:blank``, a missing ``fetched_at`` is the start of 1970, and a missing ``http_head`` (status line
+    and fields) is status 200 with ``content_type``. Records are never cut. Returns the table of ``archive``
+    names and ``records`` that is written last, to ``path/_manifest``; no pages give no archives.
     """
     folder = claim_folder(pages.sparkSession, path)
-    captures = _captures(pages, F.lit(None) if fetched_at is None else fetched_at)
+    captures = _captures(pages, F.lit(fetched_at), F.lit(http_head))
     # SHA-1 collisions can be made to order, so equality rests on SHA-256 as well.
     payload_key = F.expr("struct(unhex(sha1(payload)) AS sha1, unhex(sha2(payload, 256)), length(payload) AS bytes)")
     headers = materialize(
         captures.where(F.length("payload") >= least_bytes).select(
-            identity(_CAPTURE).alias("identity"), "url", "date", payload_key.alias("group")
+            identity(_CAPTURE).alias("identity"), *_FETCH, payload_key.alias("group")
         )
     )
-    precedence = F.struct(F.isnull("identity.page_id"), "identity")
+    precedence = F.struct(F.isnull("identity.page_id"), "identity.page_id", "date", "identity")
     responses = one_per_group(captures, headers, F.min_by("identity", precedence), _CAPTURE).select(
-        identity(_CAPTURE).alias("identity"), "url", "date", "payload"
+        identity(_CAPTURE).alias("identity"), *_FETCH, "payload"
     )
     records = responses.unionByName(_revisits(headers, precedence), allowMissingColumns=True)
 
@@ -98,6 +103,21 @@ def write_archives(
     return pages.sparkSession.read.schema(manifest.schema).parquet(f"{path}/_manifest/archives")
 
 
+def deduplicate_archives(
+    spark: SparkSession, source: str, path: str, least_bytes: int = 0, archive_bytes: int = ARCHIVE_BYTES
+) -> DataFrame:
+    """Write the responses and revisits of the folder ``source`` anew, as :func:`write_archives` does.
+
+    Each keeps its address, date and HTTP head. A revisit whose original is not in the folder is refused
+    before anything is written, since its payload is unknown.
+    """
+    revisits = _resolved_revisits(spark, source)
+    if lost := revisits.where("payload_bytes IS NULL").select("record_id", "url").first():
+        raise InvalidInputError(f"{source} lacks the original of a revisit, for instance of {lost.asDict()}.")
+    pages = _restored_pages(spark, source, revisits)
+    return write_archives(pages, path, F.col("fetched_at"), least_bytes, archive_bytes, http_head=F.col("http_head"))
+
+
 def read_records(spark: SparkSession, path: str, payloads: bool = False) -> DataFrame:
     """Stream the ``.warc`` and ``.warc.gz`` files of a folder into one row of headers per response or revisit.
 
@@ -148,9 +168,15 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
 
     The payload is null only for a revisit whose original is not in the folder.
     """
-    records = read_records(spark, path, payloads=True)
-    responses = records.where(F.col("record_type") == RESPONSE)
-    revisits = resolve_revisits(read_records(spark, path)).where(F.col("record_type") == REVISIT)
+    return _restored_pages(spark, path, _resolved_revisits(spark, path)).drop("http_head")
+
+
+def _resolved_revisits(spark: SparkSession, path: str) -> DataFrame:
+    return resolve_revisits(read_records(spark, path)).where(F.col("record_type") == REVISIT)
+
+
+def _restored_pages(spark: SparkSession, path: str, revisits: DataFrame) -> DataFrame:
+    responses = read_records(spark, path, payloads=True).where(F.col("record_type") == RESPONSE)
     wanted = broadcast_if_small(materialize(revisits.select(F.xxhash64("original_id").alias("key")).distinct()))
     payloads = (
         responses.join(wanted, F.xxhash64("record_id") == F.col("key"), "left_semi")
@@ -158,17 +184,18 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
         .dropDuplicates(["original_id", "payload_digest"])
     )
     restored = lookup(revisits, payloads, ["original_id", "payload_digest"], "left")
-    columns = ["page_id", "url", "try_to_timestamp(date) AS fetched_at", "payload"]
+    columns = ["page_id", "url", "try_to_timestamp(date) AS fetched_at", "http_head", "payload"]
     return responses.selectExpr(*columns).union(restored.selectExpr(*columns))
 
 
-def _captures(pages: DataFrame, fetched_at: Column) -> DataFrame:
+def _captures(pages: DataFrame, fetched_at: Column, http_head: Column) -> DataFrame:
     instant = F.coalesce(fetched_at.cast("timestamp"), F.timestamp_seconds(F.lit(0)))
     in_utc = F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
     return pages.select(
         "page_id",
         F.coalesce(F.nullif(F.col("url"), F.lit("")), F.lit(UNKNOWN_URL)).alias("url"),
         F.date_format(in_utc, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'").alias("date"),
+        http_head.cast("binary").alias("http_head"),
         F.coalesce(F.col("payload").cast("binary"), F.lit(b"")).alias("payload"),
     )
 
@@ -179,9 +206,9 @@ def _revisits(headers: DataFrame, precedence: Column) -> DataFrame:
     originals = headers.groupBy("group").agg(F.min_by(facts, precedence).alias("original"), F.count("*").alias("size"))
     return (
         lookup(headers, originals.where("size > 1"), "group")
-        .groupBy("identity", "url", "date", "original")
+        .groupBy("identity", *_FETCH, "original")
         .count()
-        .selectExpr("identity", "explode(sequence(0, count - 1)) AS copy", "url", "date", "original")
+        .selectExpr("identity", "explode(sequence(0, count - 1)) AS copy", *_FETCH, "original")
         .where("copy > 0 OR identity <> original.identity")
         .drop("copy")
     )

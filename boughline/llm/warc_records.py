@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 import uuid
 from base64 import b32encode
 from collections.abc import Iterator, Mapping
@@ -15,18 +16,23 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 PAGE_ID = "Boughline-Page-ID"
 
 _BLANK_LINE = b"\r\n\r\n"
+_SUCCESS = "HTTP/1.1 200 OK"
+# Some servers end the lines of their HTTP head with a bare line feed.
+_END_OF_HEAD = re.compile(rb"\r?\n\r?\n|\r?\n\Z|\Z")
 
 
 def format_record(capture: Mapping[str, Any], content_type: str, place: str = "") -> bytes:
     """Return a response with the capture's ``payload``, or a revisit if the capture names an ``original``.
 
+    The capture's own ``http_head`` is kept as it is; without one, it gets that of a plain success.
     An original's record id follows from its ``identity`` alone, so that other tasks can refer to it.
     That of any other record also depends on its ``place`` in the output, which tells repeated rows apart.
     """
     original, payload = capture["original"], capture["payload"] or b""
     length = original["payload_bytes"] if original else len(payload)
     digest = b32encode(original["sha1"]).decode() if original else _digest(payload)
-    block = _head("HTTP/1.1 200 OK", {"Content-Type": content_type, "Content-Length": length}) + payload
+    success = {"Content-Type": content_type, "Content-Length": length}
+    block = (capture["http_head"] + _BLANK_LINE if capture["http_head"] else _head(_SUCCESS, success)) + payload
     fields = {
         "WARC-Type": REVISIT if original else RESPONSE,
         "WARC-Record-ID": _record_id(capture["identity"], place),
@@ -62,9 +68,8 @@ def parse_records(stream: BinaryIO) -> Iterator[dict[str, Any]]:
             raise ValueError(f"Record {record_id} is cut off.")
         if record_type not in (RESPONSE, REVISIT):
             continue
-        algorithm, _, declared = fields.get("warc-payload-digest", "").partition(":")
-        declared = declared.upper() if algorithm.lower() == "sha1" and len(declared) == 32 else None
-        payload = block.partition(_BLANK_LINE)[2] if record_type == RESPONSE else None
+        declared, gap = _declared_digest(fields.get("warc-payload-digest", "")), _END_OF_HEAD.search(block)
+        payload = block[gap.end() :] if record_type == RESPONSE else None
         digest = declared if payload is None else _digest(payload)
         if declared not in (None, digest):
             raise ValueError(f"The payload of record {record_id} does not have its declared digest.")
@@ -78,10 +83,19 @@ def parse_records(stream: BinaryIO) -> Iterator[dict[str, Any]]:
             "payload_digest": digest,
             "original_id": fields.get("warc-refers-to"),
             "payload_bytes": None if payload is None else len(payload),
+            "http_head": block[: gap.start()] or None,
             "payload": payload,
         }
 
 
+def _declared_digest(field: str) -> str | None:
+    """Return a SHA-1 in base32, whether it was written so or in hex, and None for any other digest."""
+    algorithm, _, value = field.upper().partition(":")
+    if algorithm not in ("SHA1", "SHA-1") or len(value) not in (32, 40):
+        return None
+    return value if len(value) == 32 else b32encode(bytes.fromhex(value)).decode()
+
+
 def _read_fields(stream: BinaryIO) -> dict[str, str]:
     fields: dict[str, str] = {}
     name = ""

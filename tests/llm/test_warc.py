@@ -12,8 +12,9 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from boughline.errors import InvalidInputError
 from boughline.llm import queries
-from boughline.llm.warc import read_pages, read_records, resolve_revisits, write_archives
+from boughline.llm.warc import deduplicate_archives, read_pages, read_records, resolve_revisits, write_archives
 from tests.llm.corpus import LONG_TEXT, sql_rows
 from tests.support import assert_rows, at, frame
 
@@ -81,11 +82,11 @@ def test_payloads_below_the_least_size_are_all_responses(spark, tmp_path):
     assert read_records(spark, str(tmp_path)).select("record_id").distinct().count() == 4
 
 
-def foreign_record(kind, name, payload, body=b""):
-    block = b"HTTP/1.0 200 OK\r\n\r\n" + body
+def foreign_record(kind, name, payload, body=b"", http=b"HTTP/1.0 200 OK\r\n\r\n", second=0, spell=digest):
+    block = http + body
     head = (
         f"WARC/1.0\r\nwarc-type: {kind}\r\nWARC-Record-ID: <urn:{name}>\r\nWARC-Target-URI:\r\n\t{URL}/{name}\r\n"
-        f"WARC-Date: 2025-03-04T23:50:00Z\r\nWARC-Payload-Digest: sha1:{digest(payload)}\r\n"
+        f"WARC-Date: 2025-03-04T23:50:{second:02}Z\r\nWARC-Payload-Digest: sha1:{spell(payload)}\r\n"
         f"Content-Length: {len(block)}"
     )
     return head.encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
@@ -99,6 +100,29 @@ def test_revisits_of_another_writer_are_resolved_by_digest_alone(spark, tmp_path
     assert_rows(read_pages(spark, str(tmp_path)), expected)
 
 
+def test_archives_are_deduplicated_onto_the_earliest_capture_and_keep_their_http_heads(spark, tmp_path):
+    gone, image = b"HTTP/1.1 404 Not Found\r\nContent-Encoding: br", b"HTTP/1.0 200 OK\nContent-Type: image/png"
+    records = [
+        foreign_record("response", "a", RECORD_LIKE, RECORD_LIKE, gone + b"\r\n\r\n", second=3),
+        foreign_record("response", "b", RECORD_LIKE, RECORD_LIKE, image + b"\n\n", second=1),
+        foreign_record("revisit", "c", RECORD_LIKE, b"", gone + b"\r\n", 2, lambda payload: sha1(payload).hexdigest()),
+    ]
+    (tmp_path / "old").mkdir()
+    (tmp_path / "old" / "a.warc").write_bytes(b"".join(records))
+    new = str(tmp_path / "new é%20")
+    deduplicate_archives(spark, str(tmp_path / "old"), new)
+    expected = [(f"{URL}/a", "revisit", gone), (f"{URL}/b", "response", image), (f"{URL}/c", "revisit", gone)]
+    assert_rows(read_records(spark, new).select("url", "record_type", "http_head"), expected)
+    assert_rows(read_pages(spark, new), [(None, f"{URL}/{one}", at(n), RECORD_LIKE) for n, one in enumerate("bca", 1)])
+
+
+def test_a_revisit_without_its_original_is_not_rewritten_as_an_empty_page(spark, tmp_path):
+    (tmp_path / "a.warc").write_bytes(foreign_record("revisit", "lost", b"y"))
+    with pytest.raises(InvalidInputError, match="urn:lost"):
+        deduplicate_archives(spark, str(tmp_path), str(tmp_path / "new"))
+    assert not (tmp_path / "new").exists()
+
+
 @pytest.mark.parametrize(("body", "cut", "error"), [(b"y", None, "declared digest"), (b"x", -5, "cut off")])
 def test_an_archive_that_was_damaged_on_purpose_fails_the_job(spark, tmp_path, body, cut, error):
     (tmp_path / "a.warc").write_bytes(foreign_record("response", "a", b"x", body)[:cut])
