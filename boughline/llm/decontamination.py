@@ -9,7 +9,7 @@ weighs fully against the similarity, as does the part of a window that overhangs
 2. The window's SimHash is looked up in a multi-index of the items' fingerprints, which returns all
    items of that size within the Hamming radius.
 3. The weighted Jaccard similarity of the two bags of shingles decides. One sweep along a passage gives
-   it for all windows that are paired with an item, so the work grows with the item's length, not its square.
+   it for all windows that are paired with an item, so no window is ever expanded into a bag of its own.
 
 A passage that stands in many documents goes through these steps once.
 """
@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from boughline.llm.expressions import once
+from boughline.llm.expressions import accumulate, once
 from boughline.llm.hamming import BITS, MultiIndex
 from boughline.llm.rows import broadcast_if_small, identified_texts, without_rows
 from boughline.operators.relational import lookup
@@ -31,8 +31,6 @@ WORD = r"[\p{L}\p{M}\p{N}]+"
 FULL_WEIGHT = 8
 STRETCH_SHINGLES = 1024
 
-_TALLIES_AT_ONCE = 64
-
 
 @dataclass(frozen=True)
 class LeakRule:
@@ -107,21 +105,6 @@ def _with_votes(tally: Column, hit: Column) -> Column:
     return F.transform(tally, lambda votes, bit: votes + hit.weight * (2 * F.getbit(hit.shingle, bit) - 1))
 
 
-def _running_tallies(hits: Column) -> Column:
-    """The tally before each hit and after the last. Appending copies an array, so they are gathered in short runs."""
-
-    def with_hit(run: Column, hit: Column) -> Column:
-        return F.array_append(run, _with_votes(F.element_at(run, -1), hit))
-
-    def with_run(runs: Column, first: Column) -> Column:
-        carried = F.slice(F.element_at(runs, -1), -1, 1)
-        return F.array_append(runs, F.aggregate(F.slice(hits, first, _TALLIES_AT_ONCE), carried, with_hit))
-
-    firsts = F.sequence(F.lit(1), F.size(hits), F.lit(_TALLIES_AT_ONCE))
-    runs = F.aggregate(firsts, F.array(F.array(_no_votes())), with_run)
-    return F.array_prepend(F.flatten(F.transform(runs, lambda run: F.slice(run, 2, _TALLIES_AT_ONCE))), _no_votes())
-
-
 def _fingerprint(before: Column, after: Column) -> Column:
     """The SimHash of the shingles that were counted between two tallies."""
     bits = F.zip_with(before, after, lambda earlier, later: (later > earlier).cast("long"))
@@ -164,7 +147,7 @@ def _stretches(hits: DataFrame, sizes: list[int], rule: LeakRule) -> DataFrame:
 
 def _windows(patterns: DataFrame, sizes: list[int], rule: LeakRule) -> DataFrame:
     """Fingerprint the windows, each as the difference of the running tallies around its ``hits[low:high]``."""
-    tallies = _running_tallies(F.col("hits"))
+    tallies = accumulate(F.col("hits"), _no_votes(), _with_votes)
     hits_up_to = "flatten(transform(hits, (hit, i) -> array_repeat(i + 1, coalesce(get(hits, i + 1).at - hit.at, 1))))"
     return (
         patterns.select("pattern", once(tallies=tallies, hits_up_to=hits_up_to, places="slice(hits.at, 1, starts)"))

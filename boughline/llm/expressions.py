@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+Merge = Callable[[Column, Column], Column]
+
+RUN_LENGTH = 64
+
 
 def once(**columns: Column | str) -> Column:
     """Select named columns, given as such or in SQL, so that each is computed exactly once per row.
@@ -14,3 +20,29 @@ def once(**columns: Column | str) -> Column:
     """
     named = ((F.expr(value) if isinstance(value, str) else value).alias(name) for name, value in columns.items())
     return F.inline(F.array(F.struct(*named)))
+
+
+def accumulate(values: Column, start: Column, merge: Merge) -> Column:
+    """Like ``aggregate``, but return ``start`` and the state after each of the ``values``.
+
+    Spark copies a growing array of states in full at every step. So only the state before each short
+    run is carried along, and the runs are then filled in independently.
+    """
+
+    def run(number: Column) -> Column:
+        return F.slice(values, number * RUN_LENGTH + 1, RUN_LENGTH)
+
+    def filled_in(state: Column, number: Column) -> Column:
+        return F.slice(_states(run(number), state, merge), 1, RUN_LENGTH)
+
+    full_runs = (F.size(values) / RUN_LENGTH).cast("int")
+    numbers = F.slice(F.sequence(F.lit(0), full_runs), 1, full_runs)
+    carried = _states(numbers, start, lambda state, number: F.aggregate(run(number), state, merge))
+    return F.flatten(F.transform(carried, filled_in))
+
+
+def _states(values: Column, start: Column, merge: Merge) -> Column:
+    def advance(states: Column, value: Column) -> Column:
+        return F.array_append(states, merge(F.element_at(states, -1), value))
+
+    return F.aggregate(values, F.array(start), advance)
