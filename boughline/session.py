@@ -13,6 +13,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Every micro-batch runs the same few hundred generated classes; the default of 100 recompiles them each time.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A small batch fetches its keys in one job, instead of trying a single partition first.
+    "spark.sql.limit.initialNumPartitions": "32",
     # Recording a Python call site for every column expression dominates the time of short loops.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
