@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from boughline.llm.expressions import accumulate, once
 from boughline.llm.hamming import BITS, MultiIndex
-from boughline.llm.rows import broadcast_if_small, identified_texts, without_rows
+from boughline.llm.rows import identified_texts, join_narrow, without_rows
 from boughline.operators.relational import lookup
 from boughline.scratch import materialize
 
@@ -64,8 +64,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = DEFAULT_R
     # There are fewer distinct sizes than the longest item has words.
     sizes = sorted(items.agg(F.collect_set("size")).first()[0]) or [1]
 
-    vocabulary = broadcast_if_small(materialize(bags.select("shingle", "weight").distinct()))
-    hits = _shingles(identified_texts(docs), "identity", rule).join(vocabulary, "shingle")
+    vocabulary = materialize(bags.selectExpr("shingle AS known", "weight").distinct())
+    hits = join_narrow(_shingles(identified_texts(docs), "identity", rule), F.col("shingle"), vocabulary, "inner")
     stretches = materialize(_stretches(hits, sizes, rule))
     patterns = materialize(stretches.select("pattern", "starts", "hits").dropDuplicates(["pattern"]))
 

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from boughline.llm.bloom import MOST_KEYS, BloomFilter
 from boughline.operators.relational import lookup
 from boughline.scratch import materialize
 
@@ -33,16 +35,33 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
 
+def join_narrow(
+    rows: DataFrame, key: Column, table: DataFrame, how: Literal["inner", "left_semi", "left_anti"]
+) -> DataFrame:
+    """Join the bulk of the data by ``key`` to the first column of a written table of narrow, fixed-width rows.
+
+    A table of at most ``BROADCAST_ROWS`` is broadcast. Of a larger one a Bloom filter is, and only the
+    ``rows`` that pass it are shuffled; all of them are once the table would overfill the filter.
+    The result is the same on each way.
+    """
+    count, matches = table.count(), key == table[0]
+    if count <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), matches, how)
+    if count > MOST_KEYS:
+        return rows.join(table, matches, how)
+    likely, unmatched = BloomFilter(table, count).split(rows, key)
+    joined = likely.join(table, matches, how)
+    return joined.union(unmatched) if how == "left_anti" else joined
+
+
 def only_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """Keep the documents whose ``identity`` is among ``chosen``."""
-    keys = broadcast_if_small(materialize(chosen.select("identity").distinct()))
-    return docs.join(keys, identity() == keys["identity"], "left_semi")
+    return join_narrow(docs, identity(), materialize(chosen.select("identity").distinct()), "left_semi")
 
 
 def without_rows(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """Keep the documents whose ``identity`` is not among ``rejected``."""
-    keys = broadcast_if_small(materialize(rejected.select("identity").distinct()))
-    return docs.join(keys, identity() == keys["identity"], "left_anti")
+    return join_narrow(docs, identity(), materialize(rejected.select("identity").distinct()), "left_anti")
 
 
 def one_per_group(rows: DataFrame, members: DataFrame, winner: Column, columns: Sequence[str] = DOCUMENT) -> DataFrame:
@@ -58,12 +77,11 @@ def one_per_group(rows: DataFrame, members: DataFrame, winner: Column, columns:
         .count()
         .where("NOT stays OR count > 1")
     )
-    keys = broadcast_if_small(exceptions.select("identity"))
-    others = rows.join(keys, identity(columns) == keys["identity"], "left_anti")
+    others = join_narrow(rows, identity(columns), exceptions.select("identity"), "left_anti")
     repeated = exceptions.where("stays").select("identity")
     if repeated.isEmpty():
         return others
-    winners = rows.join(repeated, identity(columns) == repeated["identity"], "left_semi")
+    winners = join_narrow(rows, identity(columns), repeated, "left_semi")
     return others.union(winners.dropDuplicates(list(columns)))
 
 

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from boughline.errors import InvalidInputError
 from boughline.llm.files import claim_folder, file_name, open_file, publish
-from boughline.llm.rows import broadcast_if_small, identity, one_per_group
+from boughline.llm.rows import identity, join_narrow, one_per_group
 from boughline.llm.tasks import SLICE_BYTES, Batches, map_batches
 from boughline.llm.warc_records import RESPONSE, REVISIT, format_record, parse_records
 from boughline.operators.relational import lookup
@@ -177,9 +177,9 @@ def _resolved_revisits(spark: SparkSession, path: str) -> DataFrame:
 
 def _restored_pages(spark: SparkSession, path: str, revisits: DataFrame) -> DataFrame:
     responses = read_records(spark, path, payloads=True).where(F.col("record_type") == RESPONSE)
-    wanted = broadcast_if_small(materialize(revisits.select(F.xxhash64("original_id").alias("key")).distinct()))
+    wanted = materialize(revisits.select(F.xxhash64("original_id").alias("key")).distinct())
     payloads = (
-        responses.join(wanted, F.xxhash64("record_id") == F.col("key"), "left_semi")
+        join_narrow(responses, F.xxhash64("record_id"), wanted, "left_semi")
         .selectExpr("record_id AS original_id", "payload_digest", "payload")
         .dropDuplicates(["original_id", "payload_digest"])
     )
