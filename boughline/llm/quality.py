@@ -8,18 +8,17 @@ exact cosine products, block by block, without any shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from boughline.llm.rows import identified_texts, labelled_sample, without_rows
-from boughline.llm.tasks import WordMemo, Words, map_texts
+from boughline.llm.rows import identified_texts, labelled_sample
+from boughline.llm.tasks import WordMemo, Words, filter_texts, map_texts
 
 SAMPLE_SIZE = 8192
 DIMENSIONS = 48
@@ -108,18 +107,25 @@ def score_quality(docs: DataFrame, model: QualityModel, neighbours: int = NEIGHB
     gets the sample's share of label 1, or 0.5 if there were no labels. Repeated rows are repeated in
     the result, a null id is passed on, and no documents give no rows.
     """
-    shared, counter = docs.sparkSession.sparkContext.broadcast(model), TermCounter()
+    score = _scorer(docs.sparkSession, model, neighbours)
+    scores = map_texts(identified_texts(docs), lambda texts: [score(texts)], "score double")
+    return scores.select("identity", "identity.doc_id", "score")
 
-    def score(texts: pa.Array) -> list[np.ndarray]:
-        votes = [shared.value.vote(shared.value.embed(block), neighbours) for block in counter.blocks(texts)]
-        return [np.concatenate(votes)]
 
-    return map_texts(identified_texts(docs), score, "score double").select("identity", "identity.doc_id", "score")
+def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
+    """Keep the rows, with all their columns, that score at least ``threshold``, in one scan and without a shuffle."""
+    score = _scorer(docs.sparkSession, model, NEIGHBOURS)
+    return filter_texts(docs, lambda texts: score(texts) >= threshold)
 
 
-def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """Keep the rows, with all their columns, that score at least ``threshold``."""
-    return without_rows(docs, score_quality(docs, model).where(F.col("score") < threshold))
+def _scorer(spark: SparkSession, model: QualityModel, neighbours: int) -> Callable[[pa.Array], np.ndarray]:
+    shared, counter = spark.sparkContext.broadcast(model), TermCounter()
+
+    def score(texts: pa.Array) -> np.ndarray:
+        votes = [shared.value.vote(shared.value.embed(block), neighbours) for block in counter.blocks(texts)]
+        return np.concatenate(votes)
+
+    return score
 
 
 def _spelling_and_shape(words: pa.Array) -> pa.Array:

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 Batches = Iterable[pa.RecordBatch]
@@ -49,6 +50,18 @@ def map_texts(rows: DataFrame, function: Callable[[pa.Array], Sequence], schema:
     return map_batches(rows, apply, StructType([*rows.drop("text").schema, *added]))
 
 
+def filter_texts(rows: DataFrame, accepts: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """Keep the rows whose ``text``, empty if null, the function accepts. No other column goes to Python."""
+
+    @F.arrow_udf("boolean")
+    def is_accepted(texts: pa.Array) -> pa.Array:
+        slices = text_slices([pa.record_batch({"text": texts})])
+        return pa.array(np.concatenate([np.empty(0, bool), *(accepts(batch["text"]) for batch in slices)]))
+
+    prepare_workers(rows.sparkSession)
+    return rows.where(is_accepted(F.coalesce("text", F.lit(""))))
+
+
 def text_slices(batches: Batches) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of whole rows with about ``SLICE_BYTES`` of ``text``, which bounds a task's memory."""
     for batch in batches:

@@ -56,6 +56,17 @@ def test_junk_goes_and_prose_stays_judged_by_the_whole_text(spark, model):
     assert_kept(drop_low_quality(docs, model), docs, good)
 
 
+def test_the_filter_follows_the_scores_in_one_pass_whatever_the_other_columns_hold(awkward, nothing, model, capsys):
+    scores = rows_of(score_quality(awkward, model).select("doc_id", "score"))
+    docs = awkward.selectExpr("*", "parse_json('[1]') AS extra", "map(1, INTERVAL 1 MONTH) AS extra")
+    kept = drop_low_quality(docs, model)
+    assert kept.dtypes == docs.dtypes
+    assert_rows(kept.select("doc_id"), [(doc_id,) for doc_id, score in scores if score >= quality.THRESHOLD])
+    assert drop_low_quality(nothing, model).isEmpty()
+    kept.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 def test_awkward_rows_can_be_learnt_from_and_scored(spark, awkward, nothing):
     learnt = fit_quality(awkward, frame(spark, [(n, int(n > 3)) for n in range(12)], LABELS))
     scores = score_quality(awkward, learnt).selectExpr("doc_id", "score BETWEEN 0 AND 1", "score < 0.5")
