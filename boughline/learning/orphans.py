@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from boughline.catalog.forest import find_roots
 from boughline.catalog.records import listed_parents, with_name
-from boughline.learning.words import votes_on_candidates, word_evidence, words_of
+from boughline.learning.words import word_evidence, words_of
 from boughline.operators.relational import latest, lookup
 from boughline.scratch import materialize, materialize_measuring
 
@@ -57,6 +57,8 @@ def _votes(clues: DataFrame) -> DataFrame:
     """Sum per node how strongly its clues point to each ``tree``, and its products to each ``candidate`` parent.
 
     A resolved node's own use of a clue is taken out again, so that it is scored as an orphan would be.
+    A clue votes on everything that it points to, since the weights that could rule a candidate out are
+    learnt from these very votes.
     """
     uses = clues.selectExpr("*", "explode(array_distinct(array(false, is_product))) AS for_parent").selectExpr(
         "*",
@@ -65,8 +67,7 @@ def _votes(clues: DataFrame) -> DataFrame:
     )
     evidence = materialize(word_evidence(uses.selectExpr("word", "own_label AS label").dropna()))
     share = "(count - int(label <=> own_label)) / (total + int(own_label IS NULL)) AS share"
-    votes = votes_on_candidates(uses, evidence, "node_id", own_uses=F.expr("int(own_label IS NOT NULL)"))
-    votes = votes.selectExpr("*", "label.*", share).where("share > 0")
+    votes = lookup(uses, evidence, "word").selectExpr("*", "label.*", share).where("share > 0")
     return votes.groupBy("node_id", "tree", "candidate").agg(
         F.expr("sum(if(for_parent, share, 0)) AS as_sibling"),
         F.expr("sum(if(is_product AND NOT for_parent, share, 0)) AS tree_by_products"),

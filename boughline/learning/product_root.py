@@ -9,7 +9,7 @@ from boughline.catalog.forest import find_roots
 from boughline.catalog.placements import by_parent_id
 from boughline.catalog.records import product_links, with_name
 from boughline.functions.times import period_number
-from boughline.learning.words import votes_on_candidates, word_evidence, words_of
+from boughline.learning.words import best_labels, word_evidence, words_of
 from boughline.operators.relational import lookup
 from boughline.scratch import materialize
 from boughline.sources.tables import replace_table
@@ -46,9 +46,7 @@ def predict(names: DataFrame, model: DataFrame) -> DataFrame:
     """
     commonest = model.where("word IS NULL").first()
     words = names.select("name", F.explode(words_of()).alias("word"))
-    votes = votes_on_candidates(words, model, "name")
-    scores = votes.groupBy("name", "label").agg(F.expr("sum(ceil(1e9 * power(count / (total + 1), 2))) AS score"))
-    best = scores.groupBy("name").agg(F.expr("min((-score AS rank, label)).label AS label"))
+    best = best_labels(words, model.selectExpr("*", "ceil(1e9 * power(count / (total + 1), 2)) AS vote"), "name")
     predicted = F.coalesce("label", F.lit(commonest and commonest.label))
     return names.join(best, "name", "left").select("name", predicted.alias("predicted_root"))
 

@@ -1,8 +1,8 @@
 """A text classifier kept as a table, for more classes than a dense model could hold.
 
 The table has every count of a word with a label. So that a common word does not pair each subject with
-each label, a subject is scored for its *candidates*: all labels of its rarest word, and the labels that
-any of its words is typical of. All words of the subject then vote on each candidate.
+each label, a subject is first scored for its *candidates*: all labels of its rarest word, and the labels
+that any of its words is typical of. Its words' other labels are then read for as long as one could still win.
 """
 
 from __future__ import annotations
@@ -10,10 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from boughline.operators.ordered import count_before, look_back
 from boughline.operators.relational import having_key, lookup
 from boughline.scratch import materialize
 
+# These three affect cost alone.
 _TYPICAL_SHARE = 0.05
+_FIRST_STRETCH = 16
+_GROWTH = 4
 
 
 def words_of(name: str = "name") -> Column:
@@ -27,21 +31,64 @@ def word_evidence(uses: DataFrame) -> DataFrame:
     return lookup(counts, counts.groupBy("word").agg(F.expr("sum(count) AS total")), "word")
 
 
-def votes_on_candidates(uses: DataFrame, evidence: DataFrame, subject: str, own_uses: Column | int = 0) -> DataFrame:
-    """Join each row of ``subject`` and ``word`` to the word's evidence for each of the subject's candidates.
+def best_labels(uses: DataFrame, evidence: DataFrame, subject: str) -> DataFrame:
+    """Give each ``subject`` with a known ``word`` the ``label`` with the most votes of all, the least on a tie.
 
-    ``own_uses`` is how much of a word's total stems from the row itself. Each row goes through the
-    shorter of two lists, its word's labels or its subject's candidates, with the same result.
+    ``evidence`` also holds each pair's ``vote``, a positive integer. After the candidates, each word's
+    labels are read from the greatest vote on, in growing stretches. An unread label gets at most the sum
+    of the words' next votes, and that much only if it sorts before none of their next labels.
     """
-    words = evidence.groupBy("word").agg(F.expr("count(*) AS _labels"), F.expr("max(total) AS _uses"))
-    known = materialize(lookup(uses, words, "word").where(F.col("_uses") > own_uses))
+    best = materialize(_best(_scores(votes_on_candidates(uses, evidence, subject), subject), subject))
+    others = evidence.where(~_is_typical()).selectExpr("word", "label", "-vote AS lag")
+    others = materialize(look_back(others, ["word"], ["lag", "label"], rank=count_before()))
+    open_uses, depth = _known(uses, evidence), 0
+    while True:
+        unread = lookup(open_uses, others.where(F.col("rank") == depth), "word")
+        bounds = unread.groupBy(subject).agg(F.expr("(sum(lag) AS lag, max(label) AS label) AS bound"))
+        undecided = lookup(bounds, best, subject).where("bound < (lag, label)").select(subject)
+        open_uses = materialize(having_key(open_uses, undecided))
+        if open_uses.isEmpty():
+            return best.select(subject, "label")
+        reached = max(_GROWTH * depth, _FIRST_STRETCH)
+        offers = lookup(open_uses, others.where(F.col("rank").between(depth, reached - 1)), "word")
+        scores = _scores(_votes_on(offers, open_uses, evidence, subject), subject)
+        best, depth = materialize(_best(scores.unionByName(best), subject)), reached
+
+
+def votes_on_candidates(uses: DataFrame, evidence: DataFrame, subject: str) -> DataFrame:
+    """Join each row of ``subject`` and ``word`` to the word's evidence for each of the subject's candidates."""
+    known = materialize(_known(uses, evidence))
     rarest = known.groupBy(subject).agg(F.expr("min((_uses, word)).word AS word"))
-    typical = lookup(known, evidence.where(F.col("count") >= F.col("total") * _TYPICAL_SHARE), "word")
+    typical = lookup(known, evidence.where(_is_typical()), "word")
     nominated = lookup(rarest, evidence, "word").select(subject, "label").union(typical.select(subject, "label"))
-    candidates = materialize(nominated.distinct())
+    return _votes_on(nominated, known, evidence, subject)
+
+
+def _is_typical() -> Column:
+    return F.col("count") >= F.col("total") * _TYPICAL_SHARE
+
+
+def _known(uses: DataFrame, evidence: DataFrame) -> DataFrame:
+    words = evidence.groupBy("word").agg(F.expr("count(*) AS _labels"), F.expr("max(total) AS _uses"))
+    return lookup(uses, words, "word")
 
+
+def _votes_on(offers: DataFrame, known: DataFrame, evidence: DataFrame, subject: str) -> DataFrame:
+    """Let all known words of a subject vote on each label that is offered to it.
+
+    Each word goes through the shorter of two lists, its labels or its subject's, with the same result.
+    """
+    candidates = materialize(offers.select(subject, "label").distinct())
     sized = lookup(known, candidates.groupBy(subject).agg(F.expr("count(*) AS _candidates")), subject)
     by_word = having_key(lookup(sized.where("_labels <= _candidates"), evidence, "word"), candidates)
     paired = lookup(sized.where("_labels > _candidates"), candidates, subject)
     votes = by_word.unionByName(lookup(paired, evidence, ["word", "label"]))
     return votes.drop("_labels", "_uses", "_candidates")
+
+
+def _scores(votes: DataFrame, subject: str) -> DataFrame:
+    return votes.groupBy(subject, "label").agg(F.expr("-sum(vote) AS lag"))
+
+
+def _best(scores: DataFrame, subject: str) -> DataFrame:
+    return scores.groupBy(subject).agg(F.expr("min((lag, label)) AS best")).select(subject, "best.*")

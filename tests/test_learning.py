@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import pairwise, product
 from math import ceil
 from random import Random
@@ -13,11 +13,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
-from boughline.learning import time_spent
+from boughline.learning import product_root, time_spent
+from boughline.learning.orphans import propose_parents
 from boughline.learning.recommendations import recommend
 from boughline.learning.words import votes_on_candidates, word_evidence
 from boughline.plans.models import learn_product_root, learn_site_recommendations, learn_time_spent
-from boughline.scratch import materialize_measuring
+from boughline.scratch import materialize, materialize_measuring
 from tests.support import assert_rows, at, click, frame, rows_of, write_tables
 
 
@@ -34,6 +35,62 @@ def test_a_tree_is_found_by_words_that_are_each_spread_over_many_trees(spark, tm
     assert len(rows) == 625 and all(actual == predicted for _, actual, predicted in rows)
 
 
+def three_word_names(random):
+    def names(each):
+        trees = product(range(25), range(25), range(each))
+        return [(f"brand{i} kind{j} colour{random.randrange(100)}", f"{i}-{j}") for i, j, _ in trees]
+
+    return names(20), [name for name, _ in names(2)]
+
+
+def tied_names(random):
+    def name():
+        return " ".join(f"word{n}" for n in random.sample(range(12), 3))
+
+    return [(name(), str(tree)) for tree in range(400)], [name() for _ in range(100)]
+
+
+@pytest.mark.parametrize("make_names", [three_word_names, tied_names])
+def test_predicted_trees_equal_those_of_scoring_every_tree(spark, make_names):
+    training, asked = make_names(Random(5))
+    counts = defaultdict(Counter)
+    for name, tree in training:
+        for word in name.split():
+            counts[word][tree] += 1
+
+    def winner(name):
+        scores = Counter()
+        for word in name.split():
+            total = counts[word].total()
+            scores.update({tree: ceil(1e9 * (count / (total + 1)) ** 2) for tree, count in counts[word].items()})
+        return min(scores, key=lambda tree: (-scores[tree], tree))
+
+    model = materialize(product_root.fit(frame(spark, training, "name string, actual_root string")))
+    rows = rows_of(product_root.predict(frame(spark, [(name,) for name in set(asked)], "name string"), model))
+    assert sorted(name for name, _ in rows) == sorted(set(asked))
+    predicted = dict(rows)
+    assert sum(predicted[name] != winner(name) for name in asked) == 0
+
+
+def test_a_rare_word_does_not_hide_the_tree_that_an_orphans_other_words_point_to(spark):
+    def node(node_id, parent_id, name):
+        return node_id, parent_id, json.dumps({"name": name})
+
+    def name(i, j):
+        return f"brand{i} kind{j} size{(i + j) % 25}"
+
+    trees = list(product(range(25), range(25)))
+    nodes = [node(f"{i}-{j}", None, "") for i, j in trees]
+    nodes += [node(f"{i}-{j}-{n}", f"{i}-{j}", name(i, j)) for i, j in trees for n in range(3)]
+    nodes += [node(f"other{n}", None, "") for n in range(50)] + [node(f"red{n}", f"other{n}", "red") for n in range(50)]
+    nodes.append(node("orphan", "missing", f"{name(3, 4)} red"))
+    proposals = propose_parents(
+        frame(spark, nodes, "node_id string, parent_id string, doc string"),
+        frame(spark, [], "product_id string, parent_ids array<string>, doc string"),
+    )
+    assert_rows(proposals.select("node_id", "proposed_parent_id"), [("orphan", "3-4")])
+
+
 def test_a_word_of_all_labels_votes_only_on_each_subjects_candidates(spark):
     uses = spark.range(2000).selectExpr("id AS subject", "id AS label", "explode(array('common', string(id))) AS word")
     votes = votes_on_candidates(uses.drop("label"), word_evidence(uses), "subject")
