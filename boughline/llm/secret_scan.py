@@ -8,6 +8,9 @@ Short strings pass such tests for lack of evidence, so passing is not enough. Th
 text from randomness grows with the root of its length, and a candidate's p-value is the chance that
 ordinary text of that length looks as random as it does. The Benjamini-Hochberg procedure then controls
 the share of false discoveries among the candidates of each document. No secret enters a shuffle.
+
+A key may be joined to other text by a sign, so a run's long parts between signs are tested too, each in
+its own encoding. A part is a candidate beside its run, unless the run is convincing and no weaker than it.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from boughline.llm.expressions import once
+from boughline.llm.expressions import accumulate, once
 from boughline.llm.rows import identified_texts
 
 
@@ -54,6 +57,8 @@ CLASSES = (digits, ascii_uppercase, ascii_lowercase, "+/-_")
 
 # Numbers, and words with or without signs between them, are in no encoding.
 _PLAIN = "^(?:[0-9+/_-]+|[A-Z+/_-]+|[A-Z]?[a-z+/_-]+)$"
+# The ways to cut a run: at which signs, and which sign a part must hold so that no other way gives it too.
+_CUTS = (("[_-]", "/"), ("[+/]", "[_-]"), ("[/_-]", "[+]"), ("[+/_-]", ""))
 # The 99.99% quantile of chi-squared with three degrees of freedom, one for each test.
 _MOST_DEPARTURE = 21.11
 
@@ -81,22 +86,17 @@ def find_secrets(
     A span has ``kind``, ``start`` and ``end`` in code points with the end excluded, and for the kind
     ``random`` also ``encoding`` and ``p_value``. Each kind is matched leftmost without overlap and on
     its own, so one secret may be reported under several. A null or empty text has no spans, repeated
-    rows are repeated in the result, a null id is passed on, and no documents give no rows.
+    rows are repeated in the result, a null id is passed on, and no documents give no rows. Discoveries
+    that overlap within a run form one span, with the encoding and p-value of the longest.
     """
     patterns = (*patterns, Pattern(RANDOM, f"[A-Za-z0-9+/_-]{{{battery.least_length},}}"))
-    tested = _with_battery(_matches(identified_texts(docs), patterns), battery)
-    facts = ["identity", "place", "kind", "advance", "length", "is_long_enough", "encoding", "passes", "p_value"]
-    matches = tested.groupBy(*facts).agg(F.count("*").alias("copies")).repartition("identity")
+    tested = _with_battery(_with_parts(_matches(identified_texts(docs), patterns), battery), battery)
+    facts = ["identity", "place", "kind", "advance", "rest", "length", "is_part", "is_long_enough"]
+    matches = tested.groupBy(*facts, "encoding", "passes", "p_value").agg(F.count("*").alias("copies"))
 
-    of_kind = Window.partitionBy("identity", "kind").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
-    candidates = Window.partitionBy("identity", F.isnull("p_value"))
-    step = battery.false_discovery_rate * F.cume_dist().over(candidates.orderBy("p_value"))
-    judged = matches.withColumns({"end": F.sum("advance").over(of_kind), "step": step}).withColumn(
-        "cutoff", F.expr("max(if(p_value <= step, p_value, NULL))").over(candidates)
-    )
-    is_secret = F.expr(f"if(kind = '{RANDOM}', passes AND p_value <= cutoff, is_long_enough)")
-    span = F.expr("struct(end - length AS start, place, kind, end, encoding, p_value)")
-    spans = F.transform(F.sort_array(F.collect_list(F.when(is_secret, span))), lambda one: one.dropFields("place"))
+    judged = _merged(_judged(matches.repartition("identity"), battery))
+    span = F.expr("if(is_secret, struct(start, place, kind, end, encoding, p_value), NULL)")
+    spans = F.transform(F.sort_array(F.collect_list(span)), lambda one: one.dropFields("place"))
     scanned = judged.groupBy("identity").agg(spans.alias("spans"), F.max("copies").alias("copies"))
     return scanned.withColumn("copy", F.expr("explode(sequence(1, copies))")).select("identity.doc_id", "spans")
 
@@ -130,6 +130,73 @@ def _matches(texts: DataFrame, patterns: tuple[Pattern, ...]) -> DataFrame:
     )
 
 
+def _with_parts(matches: DataFrame, battery: Battery) -> DataFrame:
+    """Add a row for each long part of a ``token``. ``rest`` is the distance from its end to the end of the match."""
+
+    def row(token: Column, length: Column, rest: Column, is_part: bool) -> Column:
+        fields = {"token": token, "length": length, "rest": rest, "is_part": F.lit(is_part)}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    def parts(pieces: Column, sign: str) -> Column:
+        def is_tested(part: Column) -> Column:
+            is_long = part.length.between(battery.least_length, F.col("length") - 1)
+            return is_long & part.token.rlike(sign) & ~part.token.rlike(_PLAIN)
+
+        remaining = accumulate(pieces, F.col("length"), lambda left, piece: left - F.length(piece) - 1)
+        rows = F.zip_with(pieces, remaining, lambda one, left: row(one, F.length(one), left - F.length(one), True))
+        return F.filter(rows, is_tested)
+
+    pieces = {f"pieces_{number}": F.split("token", signs) for number, (signs, _) in enumerate(_CUTS)}
+    whole = F.array(row(F.col("token"), F.col("length"), F.lit(0), False))
+    cut = F.concat(whole, *(parts(F.col(name), sign) for name, (_, sign) in zip(pieces, _CUTS, strict=True)))
+    return matches.select("*", once(**pieces)).select(
+        *matches.drop("token", "length").columns, F.inline(F.when(F.col("token").rlike("[+/_-]"), cut).otherwise(whole))
+    )
+
+
+def _judged(matches: DataFrame, battery: Battery) -> DataFrame:
+    """Add each row's ``end`` and whether it ``is_secret``."""
+    of_match = Window.partitionBy("identity", "place")
+    convincing = F.expr(f"min(if(passes AND NOT is_part AND p_value <= {battery.false_discovery_rate}, p_value, NULL))")
+    matches = matches.withColumn("bar", convincing.over(of_match)).where("NOT is_part OR bar IS NULL OR p_value < bar")
+
+    of_kind = Window.partitionBy("identity", "kind").orderBy("place")
+    end = F.expr("sum(if(is_part, 0, advance))").over(of_kind) - F.col("rest")
+    candidates = Window.partitionBy("identity", F.isnull("p_value"))
+    step = battery.false_discovery_rate * F.cume_dist().over(candidates.orderBy("p_value"))
+    is_secret = F.expr(f"if(kind = '{RANDOM}', passes AND p_value <= cutoff, is_long_enough)")
+    return (
+        matches.withColumns({"end": end, "step": step})
+        .withColumn("cutoff", F.expr("max(if(p_value <= step, p_value, NULL))").over(candidates))
+        .withColumn("is_secret", is_secret)
+    )
+
+
+def _merged(judged: DataFrame) -> DataFrame:
+    """Unite the secrets that overlap within a match.
+
+    A secret with letters of one case is no fragment of a base64 key, so a weaker part around it gives way.
+    """
+    backwards = Window.partitionBy("identity", "place").orderBy(F.desc("start"), "end")
+    one_case = [name for name, alphabet in ENCODINGS.items() if alphabet.islower() or alphabet.isupper()]
+    key = F.when(F.col("is_secret") & F.col("encoding").isin(one_case), F.struct("end", "p_value"))
+    so_far = Window.partitionBy("identity", "place", "is_secret").orderBy("start", "end")
+    reach = F.max("end").over(so_far.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        judged.withColumn("start", F.expr("end - length"))
+        .withColumn("next_key", F.last(key, ignorenulls=True).over(backwards))
+        .where("(is_part AND next_key.end <= end AND next_key.p_value < p_value) IS NOT TRUE")
+        .withColumn("is_apart", F.col("start") >= reach)
+        .withColumn("number", F.count_if("is_apart").over(so_far))
+        .groupBy("identity", "place", "is_secret", "number", "kind", "copies")
+        .agg(
+            F.expr("min(start) AS start"),
+            F.expr("max(end) AS end"),
+            *(F.expr(f"max_by({name}, (length, -start)) AS {name}") for name in ("encoding", "p_value")),
+        )
+    )
+
+
 def _inferred_encoding() -> Column:
     """The first encoding that holds ``token``, with the chances that two and three random symbols share a class."""
 
