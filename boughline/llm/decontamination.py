@@ -11,7 +11,8 @@ weighs fully against the similarity, as does the part of a window that overhangs
 3. The weighted Jaccard similarity of the two bags of shingles decides. One sweep along a passage gives
    it for all windows that are paired with an item, so no window is ever expanded into a bag of its own.
 
-A passage that stands in many documents goes through these steps once.
+A passage that stands in many documents goes through these steps once. An item shorter than a shingle
+needs none of them: it is looked up among the documents' windows of just its number of words.
 """
 
 from __future__ import annotations
@@ -55,11 +56,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = DEFAULT_R
     The columns are ``identity``, ``doc_id``, ``item_id``, and the ``start_word``, ``distance`` and
     ``similarity`` of the most similar window, the first on a tie. Repeated rows on either side count
     once, and a null id is an id like any other. Null texts and texts without words match nothing, an
-    item shorter than a shingle matches only a document of just its words, a very long one is compared
+    item shorter than a shingle matches wherever its words stand in a row, a very long one is compared
     whole, and an empty table on either side gives no rows.
     """
     named = benchmark.where(F.col("text").rlike(WORD)).select("item_id", F.xxhash64("text").alias("item"), "text")
-    bags = materialize(_weighted_bags(named.select("item", "text").distinct(), rule))
+    item_texts = named.select("item", "text", F.size(_words()).alias("length"))
+    is_short = F.col("length") < rule.shingle_words
+    bags = materialize(_weighted_bags(item_texts.where(~is_short).distinct(), rule))
     items = materialize(_fingerprinted_items(bags))
     # There are fewer distinct sizes than the longest item has words.
     sizes = sorted(items.agg(F.collect_set("size")).first()[0]) or [1]
@@ -73,6 +76,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = DEFAULT_R
     verified = _with_similarity(candidates, patterns, bags).where(F.col("similarity") >= rule.least_similarity)
     placed = lookup(stretches.select("identity", "origin", "pattern"), _best_window(verified, "pattern"), "pattern")
     leaks = _best_window(placed.withColumn("start_word", F.expr("origin + start_word")), "identity")
+    if lengths := sorted(item_texts.where(is_short).agg(F.collect_set("length")).first()[0]):
+        leaks = leaks.unionByName(_short_leaks(identified_texts(docs), item_texts.where(is_short), lengths))
     return lookup(leaks, named.select("item", "item_id").distinct(), "item").select(
         "identity", "identity.doc_id", "item_id", "start_word", "distance", "similarity"
     )
@@ -83,9 +88,28 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = DEFAULT_R
     return without_rows(docs, find_leaks(docs, benchmark, rule))
 
 
+def _words() -> Column:
+    return F.regexp_extract_all(F.upper("text"), F.lit(WORD), 0)
+
+
+def _short_leaks(texts: DataFrame, item_texts: DataFrame, lengths: list[int]) -> DataFrame:
+    """Find where each item first stands word for word in each text. The items have these ``lengths`` in words."""
+    phrases = materialize(item_texts.select(F.xxhash64(_words()).alias("phrase"), "item").distinct())
+    windows = (
+        texts.select(once(identity="identity", words=_words()))
+        .select("*", F.explode(F.lit(lengths)).alias("length"))
+        .where("length <= size(words)")
+        .selectExpr("*", "explode(sequence(0, size(words) - length)) AS at")
+        .selectExpr("identity", "at", "xxhash64(slice(words, at + 1, length)) AS phrase")
+    )
+    hits = join_narrow(windows, F.col("phrase"), materialize(phrases.selectExpr("phrase AS known").distinct()), "inner")
+    first = hits.groupBy("identity", "phrase").agg(F.min("at").alias("start_word"))
+    return lookup(first, phrases, "phrase").drop("phrase").selectExpr("*", "0 AS distance", "1D AS similarity")
+
+
 def _shingles(texts: DataFrame, key: str, rule: LeakRule) -> DataFrame:
     """Return ``key``, the word position ``at`` and the hash of each ``shingle``."""
-    words = texts.select(once(**{key: key}, words=F.regexp_extract_all(F.upper("text"), F.lit(WORD), 0)))
+    words = texts.select(once(**{key: key}, words=_words()))
     places = words.selectExpr("*", f"explode(sequence(0, greatest(size(words) - {rule.shingle_words}, 0))) AS at")
     shingle = F.xxhash64(*(F.get("words", F.col("at") + shift) for shift in range(rule.shingle_words)))
     return places.select(key, "at", shingle.alias("shingle"))

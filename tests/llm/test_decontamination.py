@@ -7,6 +7,7 @@ from math import ceil, log
 from random import Random
 
 import numpy as np
+import pytest
 import regex
 from xxhash import xxh64_intdigest
 
@@ -102,6 +103,29 @@ def test_a_very_long_item_is_compared_whole(spark):
     assert_rows(leaks.selectExpr("doc_id", "start_word", "similarity"), [(1, 50, 1.0), (2, 0, 18_996 / 20_996)])
 
 
+@pytest.mark.parametrize("broadcast_rows", [rows.BROADCAST_ROWS, 0])
+def test_items_shorter_than_a_shingle_are_found_inside_documents(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(rows, "BROADCAST_ROWS", broadcast_rows)
+    # The items are made up for the test.
+    texts = ["Quark", "red fox", "Red, fox!", "one red fox", "how far is it", "天空为什么是蓝的，请解释。", "a b c d e"]
+    items = list(enumerate([*texts, prose(9, 30)]))
+    docs = [f"{prose(1, head)} {item} {prose(2, tail)}" for _, item in items for head in (0, 1, 20) for tail in (0, 9)]
+    docs = list(enumerate([*docs, "so quark and quark", "quarks of a fox red", "how far is", "", None]))
+
+    def places(item, text):
+        wanted, words = (regex.findall(WORD, (one or "").upper()) for one in (item, text))
+        return [at for at in range(len(words)) if words[at : at + len(wanted)] == wanted]
+
+    expected = [(doc_id, n, at, 0, 1.0) for doc_id, text in docs for n, item in items for at in places(item, text)[:1]]
+    assert_rows(find_leaks(documents(spark, docs), frame(spark, items, ITEMS)).drop("identity"), expected)
+
+
+def test_a_benchmark_of_short_items_alone_drops_the_documents_that_quote_them(spark):
+    clean = [(1, f"{prose(1, 20)} fox red"), (2, None)]
+    docs = documents(spark, [*clean, *[(None, f"{prose(2, 20)} red fox {prose(3, 20)}")] * 2])
+    assert_kept(drop_leaks(docs, frame(spark, [(None, "Red fox")], ITEMS)), docs, clean)
+
+
 def test_awkward_rows_on_both_sides(spark, awkward):
     ending = "!! ".join(LONG_TEXT.split()[-20:]).upper()
     items = [(1, ending), (1, ending), (None, ending), (2, prose(3, 40)), (3, prose(4, 40)), (4, prose(1, 40))]
