@@ -27,7 +27,7 @@ from boughline.llm.rows import identified_texts
 
 
 class Pattern(NamedTuple):
-    """A kind of secret: ``group`` of ``regex``, which ends with the match, if it has ``least_length`` characters."""
+    """A kind of secret: a whole match of ``regex``, if its ``group`` has at least ``least_length`` characters."""
 
     kind: str
     regex: str
@@ -114,7 +114,7 @@ def _matches(texts: DataFrame, patterns: tuple[Pattern, ...]) -> DataFrame:
             return F.struct(
                 F.lit(pattern.kind).alias("kind"),
                 (F.length(gap) + F.length(match)).alias("advance"),
-                length.alias("length"),
+                F.length(match).alias("length"),
                 (length >= pattern.least_length).alias("is_long_enough"),
                 F.when(F.lit(pattern.kind == RANDOM) & ~match.rlike(_PLAIN), match).alias("token"),
             )
