@@ -1,23 +1,23 @@
 """A text classifier kept as a table, for more classes than a dense model could hold.
 
 The table has every count of a word with a label. So that a common word does not pair each subject with
-each label, a subject is first scored for its *candidates*: all labels of its rarest word, and the labels
-that any of its words is typical of. Its words' other labels are then read for as long as one could still win.
+each label, a subject is first scored for its *candidates*: the labels that any of its words is typical of.
+If another label could still win, the subject's votes on all labels are tallied, without a row for each.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boughline.operators.ordered import count_before, look_back
+from boughline.learning.tallies import Runs, tally, votes_by_label
 from boughline.operators.relational import having_key, lookup
 from boughline.scratch import materialize
 
-# These three affect cost alone.
+# This affects cost alone.
 _TYPICAL_SHARE = 0.05
-_FIRST_STRETCH = 16
-_GROWTH = 4
 
 
 def words_of(name: str = "name") -> Column:
@@ -34,34 +34,31 @@ def word_evidence(uses: DataFrame) -> DataFrame:
 def best_labels(uses: DataFrame, evidence: DataFrame, subject: str) -> DataFrame:
     """Give each ``subject`` with a known ``word`` the ``label`` with the most votes of all, the least on a tie.
 
-    ``evidence`` also holds each pair's ``vote``, a positive integer. After the candidates, each word's
-    labels are read from the greatest vote on, in growing stretches. An unread label gets at most the sum
-    of the words' next votes, and that much only if it sorts before none of their next labels.
+    ``evidence`` also holds each pair's ``vote``, a positive integer. A label that is no candidate gets at most
+    the sum of the words' greatest other votes, and that much only if it sorts before none of their labels.
     """
+
+    def winners(subjects: pa.Table, labels: pa.Table, runs: Runs) -> pa.Table:
+        places, totals = np.zeros((2, len(subjects)), np.int64)
+        for run, sums in runs:
+            places[run], totals[run] = sums.argmax(axis=1), sums.max(axis=1)
+        found = {subject: subjects[subject], "label": labels["label"].take(places), "lag": -totals}
+        return pa.table(found).filter(totals > 0)
+
     best = materialize(_best(_scores(votes_on_candidates(uses, evidence, subject), subject), subject))
-    others = evidence.where(~_is_typical()).selectExpr("word", "label", "-vote AS lag")
-    others = materialize(look_back(others, ["word"], ["lag", "label"], rank=count_before()))
-    open_uses, depth = _known(uses, evidence), 0
-    while True:
-        unread = lookup(open_uses, others.where(F.col("rank") == depth), "word")
-        bounds = unread.groupBy(subject).agg(F.expr("(sum(lag) AS lag, max(label) AS label) AS bound"))
-        undecided = lookup(bounds, best, subject).where("bound < (lag, label)").select(subject)
-        open_uses = materialize(having_key(open_uses, undecided))
-        if open_uses.isEmpty():
-            return best.select(subject, "label")
-        reached = max(_GROWTH * depth, _FIRST_STRETCH)
-        offers = lookup(open_uses, others.where(F.col("rank").between(depth, reached - 1)), "word")
-        scores = _scores(_votes_on(offers, open_uses, evidence, subject), subject)
-        best, depth = materialize(_best(scores.unionByName(best), subject)), reached
+    unread = _best(evidence.where(~_is_typical()).selectExpr("word", "label", "-vote AS lag"), "word")
+    bound = F.expr("(sum(lag) AS lag, max(label) AS label) AS bound")
+    bounds = lookup(uses, unread, "word").groupBy(subject).agg(bound)
+    undecided = lookup(bounds, best, subject, "left").where("lag IS NULL OR bound < (lag, label)").select(subject)
+    voters = having_key(uses, undecided).groupBy(subject).agg(F.expr("collect_list(word) AS words"))
+    tallied = tally(voters, votes_by_label(evidence.where("vote > 0")), winners, best.schema.toDDL())
+    return _best(tallied.unionByName(best), subject).select(subject, "label")
 
 
 def votes_on_candidates(uses: DataFrame, evidence: DataFrame, subject: str) -> DataFrame:
     """Join each row of ``subject`` and ``word`` to the word's evidence for each of the subject's candidates."""
     known = materialize(_known(uses, evidence))
-    rarest = known.groupBy(subject).agg(F.expr("min((_uses, word)).word AS word"))
-    typical = lookup(known, evidence.where(_is_typical()), "word")
-    nominated = lookup(rarest, evidence, "word").select(subject, "label").union(typical.select(subject, "label"))
-    return _votes_on(nominated, known, evidence, subject)
+    return _votes_on(lookup(known, evidence.where(_is_typical()), "word"), known, evidence, subject)
 
 
 def _is_typical() -> Column:
