@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -9,6 +12,7 @@ from pyspark.sql import functions as F
 
 from boughline.catalog.forest import find_roots
 from boughline.catalog.records import listed_parents, with_name
+from boughline.learning.tallies import Reader, Runs, tally, votes_by_label
 from boughline.learning.words import word_evidence, words_of
 from boughline.operators.relational import latest, lookup
 from boughline.scratch import materialize, materialize_measuring
@@ -22,6 +26,10 @@ _FEATURES = (
     "sqrt(tree_by_words)",
     "log1p(clues)",
 )
+_TALLY_SCHEMA = "node_id string, tree string, tree_by_words double, children_links double, clues double, weight double"
+# How finely pooled examples are told apart: in all by their words' vote, and per unit of a logarithm.
+_VOTE_STEPS = 128
+_LOG_STEPS = 8
 
 
 def propose_parents(nodes: DataFrame, products: DataFrame) -> DataFrame:
@@ -31,6 +39,10 @@ def propose_parents(nodes: DataFrame, products: DataFrame) -> DataFrame:
     are the parents of the nodes with which it shares products, and the roots to which those products and
     the words in its own and their names point. A logistic regression learns from the resolved nodes,
     whose parents are known, how to weigh this evidence. Without any evidence the proposal is null.
+
+    Common words point every node to nearly every tree. All such candidates train and compete, but those
+    that no product supports get no row each: they train in pools of nearly equal ones, weighted by their
+    number, and an orphan's are compared in the tasks that sum their votes.
     """
     stored = nodes.selectExpr("node_id AS parent_id")
     orphans = lookup(nodes.where("parent_id IS NOT NULL"), stored, "parent_id", "left_anti")
@@ -39,7 +51,7 @@ def propose_parents(nodes: DataFrame, products: DataFrame) -> DataFrame:
     subjects = known.unionByName(orphans.select("node_id"), allowMissingColumns=True)
 
     clues = materialize(lookup(_clues(nodes, products), subjects, "node_id"))
-    scored = _scored(_candidates(clues)).select("node_id", "candidate", "tree", "confidence")
+    scored = _scored(clues).select("node_id", "candidate", "tree", "confidence")
     return orphans.join(latest(scored, ["node_id"], ["confidence", "candidate"]), "node_id", "left").selectExpr(
         "node_id", "missing_id", "candidate AS proposed_parent_id", "tree AS proposed_root_id", "confidence"
     )
@@ -53,52 +65,156 @@ def _clues(nodes: DataFrame, products: DataFrame) -> DataFrame:
     return words.union(listed_parents(products).selectExpr("parent_id", "true", "product_id"))
 
 
-def _votes(clues: DataFrame) -> DataFrame:
-    """Sum per node how strongly its clues point to each ``tree``, and its products to each ``candidate`` parent.
+def _scored(clues: DataFrame) -> DataFrame:
+    """Learn from the candidates of resolved nodes, and return the contenders of orphans with a ``confidence``.
 
     A resolved node's own use of a clue is taken out again, so that it is scored as an orphan would be.
-    A clue votes on everything that it points to, since the weights that could rule a candidate out are
-    learnt from these very votes.
     """
-    uses = clues.selectExpr("*", "explode(array_distinct(array(false, is_product))) AS for_parent").selectExpr(
+    by_products = materialize(_product_votes(clues.where("is_product")))
+    subjects = materialize(_subjects(clues, by_products))
+    # A parent of much-listed nodes gathers votes by chance, which the model can discount.
+    exposure = subjects.groupBy(F.expr("parent_id AS candidate")).agg(F.expr("sum(own_links) AS links"))
+    uses = clues.where("NOT is_product").selectExpr("node_id", "xxhash64(clue) AS word", "root_id AS label").dropna()
+    evidence = materialize(word_evidence(uses))
+
+    def word_votes(condition: str, vote: str, read_others: Reader) -> DataFrame:
+        trees = votes_by_label(evidence.withColumn("vote", F.expr(vote)))
+        trees = trees.join(exposure.toDF("label", "links"), "label", "left").fillna(0)
+        return materialize(tally(subjects.where(condition), trees, _named_and(read_others), _TALLY_SCHEMA))
+
+    resolved, orphaned = "root_id IS NOT NULL", "root_id IS NULL"
+    by_words = word_votes(resolved, "count / total", _pools())
+    own = lookup(uses, evidence.where("count > 1"), ["word", "label"])
+    own = own.selectExpr("node_id", "label AS tree", "(count - 1) / total AS tree_by_words")
+    named = by_words.where("weight IS NULL").select(*own.columns).union(own)
+    examples = _candidates(by_products.where(resolved), named, subjects, exposure)
+    weights, intercept = _fit(examples, by_words.where("weight IS NOT NULL"))
+
+    by_words = word_votes(orphaned, "count / (total + 1)", _likeliest(weights))
+    asked = _candidates(by_products.where(orphaned), by_words, subjects, exposure)
+    terms = (F.expr(feature) * weight for feature, weight in weights.items())
+    return asked.withColumn("confidence", 1 / (1 + F.exp(-sum(terms, F.lit(intercept)))))
+
+
+def _product_votes(links: DataFrame) -> DataFrame:
+    """Sum per node how strongly its products point to each ``tree`` and to each ``candidate`` parent."""
+    uses = links.selectExpr("*", "explode(array(false, true)) AS for_parent").selectExpr(
         "*",
-        "xxhash64(is_product, for_parent, clue) AS word",
+        "xxhash64(for_parent, clue) AS word",
         "if(root_id IS NULL, NULL, (root_id AS tree, if(for_parent, parent_id, root_id) AS candidate)) AS own_label",
     )
     evidence = materialize(word_evidence(uses.selectExpr("word", "own_label AS label").dropna()))
     share = "(count - int(label <=> own_label)) / (total + int(own_label IS NULL)) AS share"
     votes = lookup(uses, evidence, "word").selectExpr("*", "label.*", share).where("share > 0")
-    return votes.groupBy("node_id", "tree", "candidate").agg(
+    return votes.groupBy("node_id", "root_id", "tree", "candidate").agg(
         F.expr("sum(if(for_parent, share, 0)) AS as_sibling"),
-        F.expr("sum(if(is_product AND NOT for_parent, share, 0)) AS tree_by_products"),
-        F.expr("sum(if(is_product, 0, share)) AS tree_by_words"),
+        F.expr("sum(if(for_parent, 0, share)) AS tree_by_products"),
     )
 
 
-def _candidates(clues: DataFrame) -> DataFrame:
+def _subjects(clues: DataFrame, by_products: DataFrame) -> DataFrame:
+    """Count each node's clues, and list its ``words`` and the trees that are ``named``: its own and its products'."""
+    subjects = clues.groupBy("node_id", "parent_id", "root_id").agg(
+        F.expr("count(*) AS clues"),
+        F.expr("count_if(is_product) AS own_links"),
+        F.expr("sort_array(collect_list(if(is_product, NULL, xxhash64(clue)))) AS words"),
+    )
+    named = by_products.where("candidate = tree").groupBy("node_id").agg(F.expr("collect_list(tree) AS named"))
+    with_own = F.expr("array_union(coalesce(named, array()), array(root_id))")
+    return subjects.join(named, "node_id", "left").withColumn("named", with_own)
+
+
+def _named_and(read_others: Reader) -> Reader:
+    """Read a row for each named tree but the node's own, and leave the trees that are not named to ``read_others``."""
+
+    def read(nodes: pa.Table, trees: pa.Table, runs: Runs) -> pa.Table:
+        named = nodes["named"].combine_chunks()
+        columns = pc.index_in(named.flatten(), value_set=trees["label"].combine_chunks()).fill_null(-1).to_numpy()
+        rows, columns = named.value_parent_indices().to_numpy()[columns >= 0], columns[columns >= 0]
+        first, votes = np.searchsorted(rows, np.arange(len(nodes) + 1)), np.zeros(len(rows))
+
+        def without_named() -> Runs:
+            for run, sums in runs:
+                part = slice(first[run.start], first[run.stop])
+                cells = rows[part] - run.start, columns[part]
+                votes[part], sums[cells] = sums[cells], 0
+                yield run, sums
+
+        others = read_others(nodes, trees, without_named())
+        pairs = {"node_id": nodes["node_id"].take(rows), "tree": trees["label"].take(columns), "tree_by_words": votes}
+        is_foreign = pc.not_equal(pairs["tree"], nodes["root_id"].take(rows)).fill_null(True)
+        return pa.concat_tables([pa.table(pairs).filter(is_foreign), others], promote_options="default")
+
+    return read
+
+
+def _pools() -> Reader:
+    """Read one example for all candidates with nearly equal features, with their number as its ``weight``."""
+
+    def steps(counts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+        logs = np.log1p(counts.to_numpy())
+        step = np.unique(np.round(logs * _LOG_STEPS), return_inverse=True)[1]
+        return step, np.expm1(np.bincount(step, logs) / np.bincount(step))
+
+    def read(nodes: pa.Table, trees: pa.Table, runs: Runs) -> pa.Table:
+        (node_steps, clues), (tree_steps, links) = steps(nodes["clues"]), steps(trees["links"])
+        shape = len(clues), len(links), _VOTE_STEPS + 1
+        counts, totals = np.zeros((2, np.prod(shape)))
+        for run, sums in runs:
+            strengths = np.sqrt(sums)
+            vote_steps = np.ceil(_VOTE_STEPS * strengths / (1 + strengths)).astype(np.int64)
+            pools = ((node_steps[run, None] * shape[1] + tree_steps) * shape[2] + vote_steps).ravel()
+            np.add.at(counts, pools, 1.0)
+            np.add.at(totals, pools, strengths.ravel())
+        pools = np.flatnonzero(totals)
+        rows, columns, _ = np.unravel_index(pools, shape)
+        features = {"tree_by_words": (totals[pools] / counts[pools]) ** 2, "children_links": links[columns]}
+        return pa.table({**features, "clues": clues[rows], "weight": counts[pools]})
+
+    return read
+
+
+def _likeliest(weights: dict[str, float]) -> Reader:
+    """Read each node's likeliest tree, the greatest on a tie, by the two features in which such trees differ."""
+
+    def read(nodes: pa.Table, trees: pa.Table, runs: Runs) -> pa.Table:
+        by_links = weights["log1p(children_links)"] * np.log1p(trees["links"].to_numpy())
+        places, votes = np.zeros(len(nodes), np.int64), np.zeros(len(nodes))
+        for run, sums in runs:
+            odds = np.where(sums > 0, weights["sqrt(tree_by_words)"] * np.sqrt(sums) + by_links, -np.inf)
+            places[run] = len(trees) - 1 - odds[:, ::-1].argmax(axis=1)
+            votes[run] = sums[np.arange(len(sums)), places[run]]
+        found = {"node_id": nodes["node_id"], "tree": trees["label"].take(places), "tree_by_words": votes}
+        return pa.table(found).filter(votes > 0)
+
+    return read
+
+
+def _candidates(by_products: DataFrame, by_words: DataFrame, subjects: DataFrame, exposure: DataFrame) -> DataFrame:
     """Return one row of features per node and candidate, with the ``label`` 1 or 0 if the node's parent is known."""
-    votes = materialize(_votes(clues))
-    trees = votes.where("candidate = tree").drop("candidate", "as_sibling")
-    candidates = votes.where("candidate <> node_id").select("node_id", "tree", "candidate", "as_sibling")
-    subjects = clues.groupBy("node_id", "parent_id").agg(
-        F.expr("count(*) AS clues"), F.expr("count_if(is_product) AS own_links")
+    on_roots = by_products.where("candidate = tree").unionByName(by_words, allowMissingColumns=True)
+    sums = (F.sum(name).alias(name) for name in ("as_sibling", "tree_by_products", "tree_by_words"))
+    trees = materialize(on_roots.groupBy("node_id", "tree").agg(*sums))
+    inner = by_products.where("candidate NOT IN (tree, node_id)").select("node_id", "tree", "candidate", "as_sibling")
+    candidates = lookup(inner, trees.drop("as_sibling"), ["node_id", "tree"], "left").unionByName(
+        trees.withColumn("candidate", F.col("tree"))
     )
-    # A parent of much-listed nodes gathers votes by chance, which the model can discount.
-    exposure = subjects.groupBy(F.expr("parent_id AS candidate")).agg(F.expr("sum(own_links) AS links"))
-    described = lookup(lookup(candidates, trees, ["node_id", "tree"], "left"), exposure, "candidate", "left").fillna(0)
-    return lookup(described, subjects, "node_id").selectExpr(
+    described = lookup(candidates, exposure, "candidate", "left").fillna(0)
+    return lookup(described, subjects.drop("words", "named"), "node_id").selectExpr(
         "*", "double(candidate = parent_id) AS label", "links - if(label = 1, own_links, 0) AS children_links"
     )
 
 
-def _scored(candidates: DataFrame) -> DataFrame:
-    """Learn from the candidates of resolved nodes, and return those of orphans with a ``confidence``."""
-    candidates, seen = materialize_measuring(candidates, right=F.expr("count_if(label = 1)"))
-    asked = candidates.where("label IS NULL")
+def _fit(candidates: DataFrame, pools: DataFrame) -> tuple[dict[str, float], float]:
+    """Return each feature's weight and the intercept. With no right candidate to learn from, every confidence is 0."""
+    wrong = pools.withColumns(dict.fromkeys(("label", "as_sibling", "tree_by_products"), F.lit(0.0)))
+    examples = candidates.withColumn("weight", F.lit(1.0)).unionByName(wrong, allowMissingColumns=True)
+    features = {f"feature_{number}": F.expr(feature) for number, feature in enumerate(_FEATURES)}
+    examples, seen = materialize_measuring(
+        examples.withColumns(features).select("label", "weight", *features), right=F.expr("count_if(label = 1)")
+    )
     if not seen["right"]:
-        return asked.withColumn("confidence", F.lit(0.0))
-    features = [F.expr(feature) for feature in _FEATURES]
-    examples = candidates.where("label IS NOT NULL").withColumn("features", array_to_vector(F.array(*features)))
-    model = LogisticRegression(family="binomial", regParam=1e-4, maxIter=15).fit(examples)
-    terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients.toArray(), strict=True))
-    return asked.withColumn("confidence", 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))))
+        return dict.fromkeys(_FEATURES, 0.0), -np.inf
+    learner = LogisticRegression(family="binomial", regParam=1e-4, maxIter=15, weightCol="weight")
+    model = learner.fit(examples.withColumn("features", array_to_vector(F.array(*features))))
+    return dict(zip(_FEATURES, model.coefficients.toArray().tolist(), strict=True)), model.intercept
