@@ -28,7 +28,9 @@ _WIDEST_FORK = 6
 
 def resolve_times(records: DataFrame) -> DataFrame:
     """Return ``seq``, ``node_id``, ``parent_id`` and ``time`` of every record; ``time`` is null if it is pending."""
-    parents = _first_times(records).selectExpr("node_id AS awaited_id", "time AS parent_time")
+    # No other record waits for a leaf, so leaves stay out of the loop.
+    awaited = having_key(records.select("seq", "node_id", "parent_id"), records.selectExpr("parent_id AS node_id"))
+    parents = _first_times(awaited).selectExpr("node_id AS awaited_id", "time AS parent_time")
     time = f"if(parent_id IS NULL, seq, nvl2(parent_time, greatest(seq, parent_time + {_HOP}), NULL))"
     # A root looks up its own id, which keeps the roots from meeting under one null key.
     timed = records.join(parents, F.expr("coalesce(parent_id, node_id) <=> awaited_id"), "left")
@@ -137,13 +139,14 @@ def bind_parents(timed: DataFrame) -> DataFrame:
 
     This is an as-of join. Each record is listed under its own id as a version and under its parent id
     as a child, which looks back to the last version before it, so versions and children never multiply.
+    A root is its own child for that purpose, which keeps the roots from meeting under one null key.
     """
     listed = timed.where("time IS NOT NULL").selectExpr(
-        "*", "stack(2, node_id, true, parent_id, false) AS (listed_under, is_version)"
+        "*", "stack(2, node_id, true, coalesce(parent_id, node_id), false) AS (listed_under, is_version)"
     )
     version_seq = last_before(F.expr("if(is_version, seq, NULL)"))
     bound = look_back(listed, ["listed_under"], ["time", "is_version", "seq"], parent_seq=version_seq)
-    return bound.where("NOT is_version").select(*timed.columns, "parent_seq")
+    return bound.where("NOT is_version").selectExpr(*timed.columns, "nvl2(parent_id, parent_seq, NULL) AS parent_seq")
 
 
 def version_depths(records: DataFrame) -> DataFrame:
@@ -159,7 +162,12 @@ def resolve_versions(records: DataFrame) -> DataFrame:
     ``chain`` lists the seqs of the bound records from the root down, and ``path`` their ids, in which
     an id occurs twice if it was re-sent below its own descendant. ``records`` is read several times.
     """
-    starts = bind_parents(resolve_times(records)).selectExpr("*", "array(seq) AS chain", "array(node_id) AS path")
+    return follow_chains(bind_parents(resolve_times(records)))
+
+
+def follow_chains(bound: DataFrame) -> DataFrame:
+    """Complete rows of :func:`bind_parents`, which must include their ancestors, as :func:`resolve_versions` does."""
+    starts = bound.selectExpr("*", "array(seq) AS chain", "array(node_id) AS path")
     folds = {"chain": F.concat, "path": F.concat, "time": _lowest}
     return climb(starts, "seq", "parent_seq", folds).selectExpr(
         "*",

@@ -9,9 +9,16 @@ from pyspark.sql import functions as F
 
 from boughline.catalog.forest import lineage
 from boughline.catalog.records import PARENT, decode_messages, node_records, without_documents
-from boughline.catalog.versions import TIME_TYPE, nest_versions, resolve_versions, resolved_records
+from boughline.catalog.versions import (
+    TIME_TYPE,
+    bind_parents,
+    follow_chains,
+    nest_versions,
+    resolve_times,
+    resolved_records,
+)
 from boughline.functions import json_text
-from boughline.operators.relational import latest, lookup, union_all
+from boughline.operators.relational import having_key, latest, lookup, union_all
 from boughline.scratch import materialize
 from boughline.sources.batch_tables import BatchLog, CompactingLog, Keys, MergeTable
 from boughline.sources.topics import NODES
@@ -75,30 +82,42 @@ class NodeResolver:
         return latest(parents, ["node_id"], ["time", "seq"]).selectExpr("seq", "node_id", *brought)
 
     def _resolve(self, pool: DataFrame) -> DataFrame:
-        """Resolve the pool as a batch job would, then drop the anchors and put their paths in front."""
+        """Resolve the pool as a batch job would, then drop the anchors and put their paths in front.
+
+        Only the chains of records that are bound to are followed. One join then gives every record its own.
+        """
         anchors = pool.where("is_new IS NULL")
         if self._detail is Detail.TIMES:
             return resolved_records(pool).join(anchors, "seq", "left_anti")
+        bound = materialize(bind_parents(resolve_times(pool)))
+        chains = follow_chains(having_key(bound, bound.selectExpr("parent_seq AS seq")))
         tops = anchors.selectExpr("seq AS top", "anchor_path")
-        versions = (
-            lookup(resolve_versions(pool).selectExpr("*", "chain[0] AS top"), tops, "top", "left")
-            .where("anchor_path IS NULL OR depth > 0")
-            .withColumn("path", F.expr("coalesce(concat(anchor_path, slice(path, 2, depth)), path)"))
-        )
-        return nest_versions(versions, pool) if self._detail is Detail.DOCUMENTS else versions
+        parents = lookup(chains.selectExpr("*", "chain[0] AS top"), tops, "top", "left")
+        brought = "coalesce(concat(anchor_path, slice(path, 2, depth)), path) AS anchor_path"
+        if self._detail is Detail.DOCUMENTS:
+            parents, brought = nest_versions(parents, pool), f"{brought}, nested_doc AS doc"
+            records = bound.join(pool.where("is_new IS NOT NULL").select("seq", "doc"), "seq")
+        else:
+            records = bound.join(anchors, "seq", "left_anti")
+        parents = parents.selectExpr("seq AS parent_seq", f"struct({brought}) AS parent")
+        return self._below_parent(lookup(records, parents, "parent_seq", "left"))
 
     def _attach(self, pool: DataFrame) -> DataFrame:
         """Resolve records of which none is another's parent, as in most small batches, by one join and no loop."""
         records, anchors = pool.where("is_new"), pool.where("is_new IS NULL")
         parents = anchors.selectExpr("node_id AS parent_id", "struct(*) AS parent")
         attached = lookup(records, parents, "parent_id", "left").where("parent_id IS NULL OR parent IS NOT NULL")
-        seq = F.col("seq")
-        columns = {"time": seq.cast(TIME_TYPE), "resolved_seq": seq, "parent_seq": F.col("parent.seq")}
+        columns = {"time": F.col("seq").cast(TIME_TYPE), "parent_seq": F.col("parent.seq")}
+        return self._below_parent(attached.withColumns(columns))
+
+    def _below_parent(self, records: DataFrame) -> DataFrame:
+        """Complete timed records from the finished path and nested document of their ``parent``."""
+        columns = {"resolved_seq": F.expr("bigint(floor(time))")}
         if self._detail is not Detail.TIMES:
             columns["path"] = F.expr("array_append(coalesce(parent.anchor_path, array()), node_id)")
         if self._detail is Detail.DOCUMENTS:
             columns["nested_doc"] = F.nvl2("parent_id", json_text.set_key("doc", PARENT, "parent.doc"), "doc")
-        return attached.withColumns(columns)
+        return records.withColumns(columns)
 
 
 def ordered_node_records(batch: DataFrame, batch_id: int, order: SeqOrder, documents: bool = False) -> DataFrame:

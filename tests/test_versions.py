@@ -87,6 +87,14 @@ def test_a_ladder_of_ids_sent_under_all_ids_above_takes_few_passes(spark, tmp_pa
     assert passes.call_count <= most_passes
 
 
+def test_leaves_get_their_time_without_entering_the_loop(spark):
+    parent = "CASE id WHEN 999 THEN NULL WHEN 998 THEN '999' ELSE '998' END AS parent_id"
+    with patch.object(versions, "_relax", wraps=versions._relax) as passes:
+        timed = versions.resolve_times(spark.range(1000).selectExpr("id AS seq", "string(id) AS node_id", parent))
+    assert_rows(timed.selectExpr("seq", "bigint(floor(time))"), [(n, 999) for n in range(1000)])
+    assert passes.call_args_list[0].args[0].count() == 2
+
+
 def test_a_chain_deeper_than_the_json_parser_allows_is_nested_and_flattened_again(spark, tmp_path):
     nodes = [node(level, f"n{level}", f"n{level - 1}" if level else None, name=str(level)) for level in range(1300)]
     data_dir = write_tables(tmp_path, node_messages=nodes, product_messages=[product(0, "p", ["n1299"])])
