@@ -28,6 +28,8 @@ COMPACT_EVERY = 16
 BUCKETS = 1 << 16
 # More keys than this would leave few row groups to skip, so they are joined to a whole scan.
 LOOKUP_KEYS = 2048
+# A sieve has at most a 64th as many rows, whatever the number of keys.
+SIEVE_BITS = 1 << 25
 
 
 class Keys:
@@ -48,6 +50,13 @@ class Keys:
         buckets, digests = ", ".join(map(str, set(self.hashes.values()))), ", ".join(map(repr, self.hashes))
         return f"_bucket IN ({buckets}) AND {self._digest} IN ({digests})"
 
+    def sieve(self, rows: DataFrame) -> DataFrame:
+        """Keep, without shuffling them, the ``rows`` whose first key hashes to the same bit as one of these."""
+        bit = f"pmod(xxhash64(string({self.rows.columns[0]})), {SIEVE_BITS})"
+        word, mark = f"{bit} div 64", f"shiftleft(1L, int({bit} % 64))"
+        words = self.rows.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({mark}) AS _marks"))
+        return rows.join(F.broadcast(words), F.expr(f"_word = {word} AND (_marks & {mark}) <> 0"), "left_semi")
+
 
 Matching = DataFrame | Keys | None
 
@@ -147,6 +156,10 @@ class BatchLog:
         """Return the rows, optionally only those ``before`` a batch that agree with a row of ``matching``."""
         return self._folder.read(self._folder.parts(before), matching)
 
+    def read_sieved(self, before: int, keys: Keys) -> DataFrame:
+        """Return all rows of these ``keys`` and perhaps those of a few others, which spares the log a shuffle."""
+        return keys.sieve(self.read(before)) if keys.hashes is None else self.read(before, keys)
+
 
 class CompactingLog(BatchLog):
     """A log that a job reads in every batch, and whose number of folders therefore stays logarithmic.

@@ -80,17 +80,18 @@ class LinkJoin:
         return JoinStep(released, new_changes(links.union(earlier_links.selectExpr("*", "false")), parents))
 
     def _earlier_links(self, parent_ids: DataFrame, batch_id: int) -> DataFrame:
+        """Fetch the stored links of these parents. Others that come along have no new parent, so change nothing."""
         keys = Keys(parent_ids)
-        links = self._links.read(batch_id, matching=keys)
+        links = self._links.read_sieved(batch_id, keys)
         if not self._documents:
             return links
         links = materialize(links) if keys.hashes is None else links
-        return lookup(links, self._payloads.read(batch_id, matching=links.select("product_seq")), "product_seq")
+        return lookup(links, self._payloads.read_sieved(batch_id, Keys(links.select("product_seq"))), "product_seq")
 
     def _parents(self, parent_ids: DataFrame, batch_id: int) -> DataFrame:
-        versions = self._nodes.resolved.read(batch_id + 1, matching=parent_ids.toDF("node_id"))
+        versions = self._nodes.resolved.read_sieved(batch_id + 1, Keys(parent_ids.toDF("node_id")))
         carried = ["path", "nested_doc"] if self._documents else []
-        return materialize(as_parents(versions, f"batch_id = {batch_id} AS parent_is_new", *carried))
+        return as_parents(versions, f"batch_id = {batch_id} AS parent_is_new", *carried)
 
 
 class ChangelogJob(BatchwiseJob):

@@ -75,8 +75,9 @@ class NodeResolver:
         """Return the newest stored record of each parent id, dressed as a root.
 
         An anchor brings its finished path and nested document, so no chain is ever followed twice.
+        One that no record asked for has no effect.
         """
-        parents = self.resolved.read(batch_id, matching=parent_ids)
+        parents = self.resolved.read_sieved(batch_id, parent_ids)
         renamed = {"path": "anchor_path", "nested_doc": "doc"}
         brought = (f"{name} AS {alias}" for name, alias in renamed.items() if name in parents.columns)
         return latest(parents, ["node_id"], ["time", "seq"]).selectExpr("seq", "node_id", *brought)

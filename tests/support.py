@@ -124,6 +124,20 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+def shuffles_of(query: DataFrame) -> list[tuple[set[str], int, int]]:
+    """Run a query and return the column names, the number of rows and the number of partitions of each shuffle."""
+    with settings(query.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        query.collect()
+    steps = [query._jdf.queryExecution().executedPlan()]
+    for step in steps:
+        steps.extend(map(step.children().apply, range(step.children().size())))
+    return [
+        (set(step.schema().fieldNames()), step.metrics().apply("shuffleRecordsWritten").value(), step.numPartitions())
+        for step in steps
+        if step.nodeName() == "Exchange"
+    ]
+
+
 def rows_scanned(query: DataFrame) -> int:
     """Run a query and return the number of rows that its file scans deliver."""
     with settings(query.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
