@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from boughline.catalog.records import decode_messages
 from boughline.clicks.parse import classify_lines
 from boughline.errors import InvalidInputError
-from boughline.scratch import materialize
+from boughline.scratch import COMPACT, materialize
 
 
 def screen_messages(messages: DataFrame, strict: bool = False) -> DataFrame:
@@ -27,7 +27,7 @@ def screen_lines(lines: DataFrame, country: str, strict: bool = False) -> DataFr
 
 
 def _screen(parsed: DataFrame, strict: bool, described_by: list[str]) -> DataFrame:
-    parsed = materialize(parsed)
+    parsed = materialize(parsed, **COMPACT)
     example = parsed.where("reason IS NOT NULL").select(*described_by).first() if strict else None
     if example:
         raise InvalidInputError(f"Strict mode met invalid input, for instance {example.asDict()}.")

@@ -22,6 +22,9 @@ from pyspark.sql.types import TimestampType
 
 from boughline.sources.folders import Folder
 
+# For tables of JSON text, which this codec packs far more tightly than Spark's default.
+COMPACT = {"compression": "zstd"}
+
 _folders_of_scope: ContextVar[list[str] | None] = ContextVar("folders_of_scope", default=None)
 
 
@@ -65,11 +68,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             Folder(spark, path).remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a scratch table, and return that table."""
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
+    """Compute ``rows`` once, into a scratch table with these writer ``options``, and return that table."""
     spark = rows.sparkSession
     path = new_folder(spark)
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
 from boughline.operators.relational import having_key, latest, lookup
-from boughline.scratch import materialize_with_range
+from boughline.scratch import COMPACT, materialize_with_range
 from boughline.sources.folders import Folder
 from boughline.sources.tables import empty_table
 
@@ -105,6 +105,7 @@ class _PartFolder:
         """Write the part unless it is complete already, and return it as written."""
         if not self._folder.contains(f"{part.name}/_SUCCESS"):
             writer = self._laid_out(part, rows.select(*self._columns)).write.mode("overwrite").format(self._format)
+            writer = writer.options(**COMPACT) if self._format == "parquet" else writer
             writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(self._path_of(part))
             self._written_here.add(part)
         return self.read([part])

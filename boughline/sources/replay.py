@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from boughline.scratch import new_folder
+from boughline.scratch import COMPACT, new_folder
 from boughline.sources.folders import Folder
 
 
@@ -37,7 +37,7 @@ class Replay:
         slices = slice_conditions(rows, order, deliveries)
         number = " ".join(f"WHEN {in_slice} THEN {position}" for position, in_slice in enumerate(slices))
         numbered = rows.selectExpr("*", f"CASE {number} END AS delivery")
-        numbered.write.partitionBy("delivery", *partition_by).parquet(f"{root}/held")
+        numbered.write.options(**COMPACT).partitionBy("delivery", *partition_by).parquet(f"{root}/held")
 
         self.inbox = f"{root}/inbox"
         self._held, self._inbox = Folder(spark, f"{root}/held"), Folder(spark, self.inbox)
