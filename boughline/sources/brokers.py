@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boughline.operators.ordered import count_before, look_back, max_before
-from boughline.scratch import materialize
+from boughline.scratch import COMPACT, materialize
 from boughline.sources.tables import stream_folder
 
 RECORD_SCHEMA = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
@@ -66,7 +66,7 @@ class FolderBroker:
         return records.where(F.col("topic").isin(*topics) & (F.col("offset") >= F.coalesce(start, "offset")))
 
     def publish(self, values: DataFrame, topic: str) -> None:
-        values.select("value").write.mode("append").parquet(f"{self.outbox}/{topic}")
+        values.select("value").write.options(**COMPACT).mode("append").parquet(f"{self.outbox}/{topic}")
 
 
 def number_arrivals(records: DataFrame, first_seq: int) -> DataFrame:
@@ -74,10 +74,10 @@ def number_arrivals(records: DataFrame, first_seq: int) -> DataFrame:
 
     A broker orders records only within a partition. Partitions are interleaved by timestamp here,
     taking each record's as no earlier than its predecessors' so that offset order always holds.
+    Only the positions are sorted. ``records`` is read twice, and its payloads are shuffled once.
     """
     partition = ["topic", "partition"]
-    records = materialize(records)
-    positions = records.select(*partition, "offset", "timestamp")
+    positions = materialize(records.select(*partition, "offset", "timestamp"), **COMPACT)
     steady = look_back(positions, partition, ["offset"], latest=max_before("timestamp")).selectExpr(
         "greatest(timestamp, latest) AS time", *partition, "offset"
     )

@@ -48,7 +48,7 @@ class LiveEnrichJob(EnrichJob):
         return records.withColumn("topic", F.when(F.col("topic") == self._topics.nodes, NODES).otherwise(PRODUCTS))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        messages = number_arrivals(batch, first_seq=(self._last_seq.before(batch_id) or 0) + 1)
-        self._last_seq.advance(messages, "seq", batch_id)
-        published = self.publish(messages, batch_id)
+        last_seq = self._last_seq.before(batch_id) or 0
+        self._last_seq.advance_to(last_seq + batch.count(), batch_id)
+        published = self.publish(number_arrivals(batch, first_seq=last_seq + 1), batch_id)
         self._broker.publish(published.selectExpr("msg_value AS value"), self._topics.published)
