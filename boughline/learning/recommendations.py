@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boughline.operators.ordered import count_before, last_before, look_back
-from boughline.operators.relational import lacking_key, lookup, top_per_group
+from boughline.operators.relational import having_key, lacking_key, lookup, top_per_group, union_all
 from boughline.scratch import materialize
 
 # Added to a website's number of observations, so that thin evidence gives low affinities.
 _SHRINKAGE = 5
 _GROWTH = 4
+_COULD_WIN = "bar IS NULL OR (-score AS lag, neighbour AS site) < bar"
 
 
 def evaluate_recommendations(clicks: DataFrame, count: int = 5) -> DataFrame:
@@ -32,24 +33,30 @@ def recommend(visits: DataFrame, count: int = 5) -> DataFrame:
     user has visited. Places that this leaves open go to the most popular unvisited websites.
 
     The model keeps every pair, and the result is exact. Each website's neighbours are read from the
-    closest on, in growing stretches, for as long as the next one could still win a place.
+    closest on, in growing stretches, for as long as the next one could still win a place. Only offers
+    that beat a user's last place so far are shuffled, and a user whose places are certain is set aside.
     """
     visits = materialize(
         look_back(visits, ["user_id"], ["first_click"], previous=last_before("website"), position=count_before())
     )
     neighbours, visited = materialize(_ranked_neighbours(visits)), visits.select("user_id", "website")
     best, open_lists, depth = _popular(visits, count), visited, 0
+    settled: list[DataFrame] = []
     while True:
-        reached = _GROWTH * max(depth, count)
+        reached = max(_GROWTH * depth, count)
         offers = lookup(open_lists, neighbours.where(F.col("rank").between(depth, reached - 1)), "website")
+        offers = offers.where(_COULD_WIN) if depth else offers
         best = materialize(_best(offers.select("user_id", "neighbour", "score").union(best), visited, count))
         bars = best.where(F.col("place") == count).selectExpr("user_id", "(-score AS lag, website AS site) AS bar")
-        unread = lookup(open_lists, neighbours.where(F.col("rank") == reached), "website")
-        could_win = "bar IS NULL OR (-score AS lag, neighbour AS site) < bar"
-        open_lists = materialize(lookup(unread, bars, "user_id", "left").where(could_win).select(*visited.columns))
+        unread = lookup(open_lists.drop("bar"), neighbours.where(F.col("rank") == reached), "website")
+        still_open = lookup(unread, bars, "user_id", "left").where(_COULD_WIN)
+        open_lists = materialize(still_open.select(*visited.columns, "bar"))
         if open_lists.isEmpty():
-            return best.select("user_id", "place", "website")
-        best, depth = best.drop("place"), reached
+            return union_all([*settled, best]).select("user_id", "place", "website")
+        open_users = open_lists.select("user_id")
+        settled.append(lacking_key(best, open_users))
+        visited = materialize(having_key(visited, open_users))
+        best, depth = having_key(best, open_users).drop("place"), reached
 
 
 def _ranked_neighbours(visits: DataFrame) -> DataFrame:
@@ -65,8 +72,10 @@ def _ranked_neighbours(visits: DataFrame) -> DataFrame:
 
 
 def _best(offers: DataFrame, visited: DataFrame, count: int) -> DataFrame:
-    scores = offers.groupBy("user_id", F.expr("neighbour AS website")).agg(F.expr("max(score) AS score"))
-    return top_per_group(lacking_key(scores, visited), ["user_id"], [F.desc("score"), "website"], count)
+    """Rank each user's unvisited websites. A visit is an offer without a score, so one shuffle serves for both."""
+    pairs = offers.union(visited.selectExpr("*", "NULL")).groupBy("user_id", F.expr("neighbour AS website"))
+    scores = pairs.agg(F.expr("if(every(score IS NOT NULL), max(score), NULL) AS score")).where("score IS NOT NULL")
+    return top_per_group(scores, ["user_id"], [F.desc("score"), "website"], count)
 
 
 def _popular(visits: DataFrame, count: int) -> DataFrame:
