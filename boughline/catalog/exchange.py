@@ -39,8 +39,7 @@ def unnest_ancestors(published: DataFrame) -> DataFrame:
     ``hop`` is 0 for the node under ``parents``. The walk ends at the first node without a ``parentId``,
     since a root's own ``parent`` key is mere payload. Other columns of ``published`` are kept.
     """
-    pieces = json_text.split_nested("message", PARENTS, PARENT)
-    objects = F.transform(pieces, lambda piece: json_text.read_exact_fields(piece, ID, PARENT_ID, "name"))
+    objects = json_text.read_chain("message", PARENTS, PARENT, texts=[ID, PARENT_ID], strings=["name"])
     kept = [name for name in published.columns if name != "message"]
     chains = with_computed(published, "objects", objects).selectExpr(
         *kept, "objects[0] AS product", "slice(objects, 2, size(objects)) AS nodes"

@@ -13,7 +13,7 @@ through a double, so where their digits matter they travel as strings with the p
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,6 +38,11 @@ _UP_TO_FRACTION = rf'\G((?:"{_STRING_CONTENT}"|[^"0-9-]++|-?[0-9]++(?![.eE]))*+)
 _NUMBER_VALUE = r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,\]}])"
 _WHITE_SPACE = " \t\r\n"
 
+# Values read without tags that may have lost their own text, and those that may be no string.
+_MAYBE_REWRITTEN = r'\A(?:["\[{]|(?:-0|-?Infinity|-?[0-9]+[.eE][0-9eE+-]+)\z)'
+_MAYBE_NO_STRING = rf"{_MAYBE_REWRITTEN}|\A(?:true|false|-?[0-9]+)\z"
+_PLAIN_LEVELS = 12
+
 
 def read_fields(text: Column | str, *keys: str) -> Column:
     """Return a struct with the tagged value of each top-level key; of a repeated key the last counts.
@@ -117,6 +122,18 @@ def as_text_list(value: Column) -> Column:
     return F.when(value.startswith("["), F.transform(F.from_json(value, "array<string>", _STRICT), as_text))
 
 
+def read_chain(
+    document: Column | str, first_key: str, next_key: str, texts: Sequence[str], strings: Sequence[str]
+) -> Column:
+    """Read from each piece of :func:`split_nested` the keys for :func:`as_text` and those for :func:`as_string`.
+
+    Most documents need a single parse. Only those that it leaves in doubt are cut up and parsed piece by piece.
+    """
+    pieces = split_nested(document, first_key, next_key)
+    one_by_one = F.transform(pieces, lambda piece: read_exact_fields(piece, *texts, *strings))
+    return F.coalesce(_read_plain_chain(document, first_key, next_key, texts, strings), one_by_one)
+
+
 def split_nested(document: Column | str, first_key: str, next_key: str) -> Column:
     """Cut a valid object into a chain: itself, the object under ``first_key``, then each under ``next_key``.
 
@@ -190,6 +207,36 @@ def _read_fields(text: Column | str, keys: Sequence[str], exact_numbers: bool) -
     return parsed.cast(_struct_type([*keys, "_end"]))
 
 
+def _read_plain_chain(
+    document: Column | str, first_key: str, next_key: str, texts: Sequence[str], strings: Sequence[str]
+) -> Column:
+    """Parse a chain by a nested schema, or return null if it is too long, does not fit, or has a doubtful value."""
+    doubts = dict.fromkeys(texts, _MAYBE_REWRITTEN) | dict.fromkeys(strings, _MAYBE_NO_STRING)
+    steps = [first_key, *[next_key] * _PLAIN_LEVELS]
+    schema = own = ", ".join(f"`{key}` string" for key in doubts)
+    for step in reversed(steps):
+        schema = f"{own}, `{step}` struct<{schema}>"
+
+    def tagged(piece: Column) -> Column:
+        values = (F.concat(F.lit("s"), piece[key]).alias(key) for key in doubts)
+        return F.struct(*values, F.lit(None).cast("string").alias("_end"))
+
+    def is_doubtful(piece: Column) -> Column:
+        return F.array_contains(F.array(*(piece[key].rlike(doubt) for key, doubt in doubts.items())), True)
+
+    def unless_doubtful(pieces: Column) -> Column:
+        return F.when(F.exists(pieces, is_doubtful), None).otherwise(F.transform(pieces, tagged))
+
+    def chain(parsed: Column) -> Column:
+        *levels, beyond = accumulate(steps, lambda level, step: level[step], initial=parsed)
+        pieces = (F.when(level.isNotNull(), F.struct(*(level[key].alias(key) for key in doubts))) for level in levels)
+        is_whole = parsed.isNotNull() & parsed["_error"].isNull() & beyond.isNull()
+        return F.when(is_whole, let(F.array_compact(F.array(*pieces)), unless_doubtful))
+
+    options = {**_STRICT, "columnNameOfCorruptRecord": "_error"}
+    return let(F.from_json(document, f"{schema}, _error string", options), chain)
+
+
 def _parse_alone(text: Column | str, object_type: str, exact_numbers: bool = False) -> Column:
     """Parse one object and refuse anything after it, which ``from_json`` alone would ignore.
 

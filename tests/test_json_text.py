@@ -136,3 +136,28 @@ def test_a_chain_is_split_wherever_its_keys_stand_and_whatever_lies_beside_them(
 def test_a_key_that_would_need_escaping_is_refused(spark):
     with pytest.raises(ValueError, match="ASCII"):
         json_text.open_at_key("text", 'a"b')
+
+
+def test_a_plain_chain_takes_one_parse_and_any_chain_reads_as_it_does_piece_by_piece(spark):
+    def nested(levels, last):
+        return '{"id":"p","parents":' + '{"id":7,"name":"3D \\u00e9","parent":' * levels + last + "}" * (levels + 1)
+
+    def decoded(chain):
+        return F.transform(chain, lambda one: F.array(json_text.as_text(one["id"]), json_text.as_string(one["name"])))
+
+    values = ["7", "-0", "1.50", "1e2", "1e999", "true", "null", "[1.0]", "{}", "9" * 30]
+    values += [*map(json.dumps, values), '""']
+    plain = [nested(levels, '{"id":"root"}') for levels in (0, 3, 11)] + [nested(0, "null")]
+    others = [nested(1, f'{{"{key}":{value}}}') for key in ("id", "name", "parent") for value in values]
+    documents = frame(spark, [(text,) for text in (*plain, *others, nested(12, "{}"))], "text string")
+    arguments = "text", "parents", "parent", ["id"], ["name"]
+    pieces = json_text.split_nested(*arguments[:3])
+    rows = documents.select(
+        "text",
+        json_text._read_plain_chain(*arguments).isNotNull(),
+        decoded(json_text.read_chain(*arguments)),
+        decoded(F.transform(pieces, lambda piece: json_text.read_exact_fields(piece, "id", "name"))),
+    )
+    for text, took_one_parse, found, expected in rows_of(rows):
+        assert found == expected, text
+        assert took_one_parse or text not in plain
