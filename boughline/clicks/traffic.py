@@ -7,21 +7,33 @@ from pyspark.sql import functions as F
 
 from boughline.functions.times import HOUR, MINUTE, period_start
 from boughline.operators.relational import top_per_group
-from boughline.scratch import materialize
+from boughline.scratch import materialize, materialize_measuring
 
 MINUTE_KEY = ("minute_start", "user_country", "website")
+CELLS_PER_TASK = 100_000
 
 
 def traffic_totals(clicks: DataFrame) -> DataFrame:
     """Total clicks, distinct users and time for every subset of country, network and website.
 
-    Clicks are first reduced to one row per user and cell, so only those rows are copied eight times.
+    Clicks are first reduced to one row per user and cell. Those rows are dealt out by user and website, over
+    as many tasks as their number calls for, and are copied into the subtotals only there. A user thus counts
+    once in each group, though no task holds more than its share of them and no user's copies are shuffled.
     """
     dimensions = ("user_country", "network_name", "website")
-    cells = clicks.groupBy(*dimensions, "user_id").agg(F.expr("count(*) AS n"), F.expr("sum(time_spent) AS time"))
-    return cells.cube(*dimensions).agg(
-        F.expr("sum(n) AS clicks"), F.expr("count(DISTINCT user_id) AS users"), F.expr("sum(time) AS total_time")
-    )
+    totals = F.expr("sum(clicks) AS clicks"), F.expr("sum(total_time) AS total_time")
+    single = clicks.selectExpr(*dimensions, "user_id", "1 AS clicks", "time_spent AS total_time")
+    cells, seen = materialize_measuring(single.groupBy(*dimensions, "user_id").agg(*totals), count=F.count("*"))
+    any_site = cells.groupBy("user_country", "network_name", "user_id").agg(*totals).withColumn("any_website", F.lit(1))
+
+    tasks = max(clicks.sparkSession.sparkContext.defaultParallelism, seen["count"] // CELLS_PER_TASK + 1)
+    copies = cells.unionByName(any_site, allowMissingColumns=True).repartition(tasks, "user_id", "website")
+    for name in ("user_country", "network_name"):
+        copies = copies.selectExpr(*copies.drop(name).columns, f"posexplode(array({name}, NULL)) (any_{name}, {name})")
+    group = [*dimensions, *(f"any_{name}" for name in dimensions)]
+    users = copies.groupBy(*group, "user_id").agg(*totals)
+    summed = users.groupBy(*group).agg(*totals, F.expr("count(user_id) AS users"))
+    return summed.select(*dimensions, "clicks", "users", "total_time")
 
 
 def top_sites_by_country(clicks: DataFrame, count: int = 5) -> DataFrame:
