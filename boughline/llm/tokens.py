@@ -9,11 +9,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from boughline.llm.tasks import WordMemo, Words
 
 _TEXTS_AT_ONCE = 2048
+_WORDS_AT_ONCE = 64
+_SEPARATOR = "`"
 _ID_LISTS = pa.list_(pa.uint32())
 _SPACING_PROBE = " One two  three,\tfour .\n\n5 6\r\nit 's\x0bé\x0c- - "
 
@@ -58,7 +61,8 @@ class _LoadedTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._memo = WordMemo(self._encode_each) if self._drops_white_space() else None
+        self._separator_ids = self._encode_each(pa.array([_SEPARATOR])).flatten().to_pylist()
+        self._memo = WordMemo(self._encode_words) if self._drops_white_space() else None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self._memo is None:
@@ -68,6 +72,24 @@ class _LoadedTokenizer:
         lists = self._memo(words.distinct).take(words.indices)
         return lists.flatten().to_numpy(), lists.offsets.to_numpy()[words.offsets]
 
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Encode many words as one text with a separator after each, since every text has a fixed cost.
+
+        Where the separator's id also stands for something else, the words are encoded one by one.
+        """
+        if len(self._separator_ids) != 1 or not len(words):
+            return self._encode_each(words)
+        starts = np.append(np.arange(0, len(words), _WORDS_AT_ONCE), len(words))
+        closed = pc.binary_join_element_wise(words, _SEPARATOR, " ")
+        encoded = self._encode_each(pc.binary_join(pa.ListArray.from_arrays(starts, closed), " "))
+        ids, texts = encoded.flatten().to_numpy(), encoded.value_parent_indices().to_numpy()
+        is_clear = np.bincount(texts[ids == self._separator_ids[0]], minlength=len(encoded)) == np.diff(starts)
+        ids, was_cut = ids[is_clear[texts]], np.repeat(is_clear, np.diff(starts))
+        ends = np.flatnonzero(ids == self._separator_ids[0])
+        cut = pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
+        places = np.where(was_cut, was_cut.cumsum(), len(cut) + (~was_cut).cumsum()) - 1
+        return pa.concat_arrays([cut, self._encode_each(words.filter(~was_cut))]).take(places)
+
     def _encode_each(self, texts: pa.Array) -> pa.Array:
         parts = [pa.array([], _ID_LISTS)]
         for start in range(0, len(texts), _TEXTS_AT_ONCE):

@@ -11,6 +11,9 @@ BLOCK_BITS = 512
 _BLOCK_BYTES = BLOCK_BITS // 8
 _PREFIX_MASKS = np.packbits(np.tri(BLOCK_BITS, k=-1, dtype=bool), axis=1, bitorder="little").view("<u8")
 _QUERIES_AT_ONCE = 1 << 14
+# Ids are reordered in runs that stay in the processor's cache, and whose places are counted modulo 16 bits.
+_RUN = 1 << 16
+_PLACES = np.arange(_RUN, dtype=np.uint16)
 
 
 class BitPlane:
@@ -78,7 +81,8 @@ class WaveletMatrix:
         for shift in reversed(range(largest.bit_length())):
             bits = ids & (1 << shift) != 0
             planes.append(BitPlane.of(bits))
-            ids = np.concatenate([ids.compress(~bits), ids.compress(bits)])
+            if shift:
+                ids = np.concatenate([ids[run].compress(of[run]) for of in (~bits, bits) for run in _runs(len(ids))])
         return cls(planes)
 
     def access(self, positions: np.ndarray) -> np.ndarray:
@@ -109,9 +113,7 @@ class WaveletMatrix:
         """Return all ids, by undoing each plane's reordering from the bottom up."""
         ids = np.zeros(self.size, np.min_scalar_type((1 << len(self.planes)) - 1))
         for shift, plane in enumerate(reversed(self.planes)):
-            bits, below, ids = plane.bits(), ids, np.empty_like(ids)
-            ids[np.flatnonzero(~bits)] = below[: plane.zeros]
-            ids[np.flatnonzero(bits)] = below[plane.zeros :] | 1 << shift
+            ids = _interleave(plane.bits(), ids[: plane.zeros], ids[plane.zeros :] | 1 << shift)
         return ids.astype(np.uint32)
 
     def _bottom_range(self, token: int, start: int, stop: int) -> np.ndarray:
@@ -123,6 +125,23 @@ class WaveletMatrix:
         return ends
 
 
+def _runs(size: int) -> list[slice]:
+    return [slice(start, start + _RUN) for start in range(0, size + 1, _RUN)]
+
+
+def _interleave(bits: np.ndarray, zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """Take the next of ``zeros`` or of ``ones`` for each bit."""
+    ids = np.empty(len(bits), zeros.dtype)
+    for run in _runs(len(bits)):
+        is_one = bits[run].astype(np.uint16)
+        n_ones = int(np.count_nonzero(bits[run]))
+        n_zeros, ranks = len(is_one) - n_ones, is_one.cumsum(dtype=np.uint16)
+        if_zero, if_one = _PLACES[: len(is_one)] - ranks, ranks + (n_zeros - 1) % _RUN
+        ids[run] = np.concatenate([zeros[:n_zeros], ones[:n_ones]]).take(if_zero + is_one * (if_one - if_zero))
+        zeros, ones = zeros[n_zeros:], ones[n_ones:]
+    return ids
+
+
 def _descend(plane: BitPlane, bits: np.ndarray | int, places: np.ndarray) -> np.ndarray:
     ones = plane.rank(places)
     return np.where(bits, plane.zeros + ones, places - ones)

@@ -6,6 +6,7 @@ import os
 from collections import Counter
 from itertools import accumulate
 from random import Random
+from unittest.mock import patch
 from zlib import crc32
 
 import numpy as np
@@ -16,7 +17,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 from zstandard import ZstdError
 
-from boughline.llm import queries, tasks
+from boughline.llm import queries, tasks, tokens
 from boughline.llm.token_shards import Shard, TokenShards, write_token_shards
 from boughline.llm.tokens import Encoder
 from boughline.llm.wavelet import WaveletMatrix
@@ -52,6 +53,23 @@ def test_a_wavelet_matrix_answers_like_the_plain_array(size, vocabulary, seed):
         assert matrix.count(token, size // 3, size // 2) == (ids[size // 3 : size // 2] == token).sum()
 
 
+def test_new_words_are_encoded_many_to_a_text_even_if_some_hold_the_separator():
+    encoder = queries.corpus_encoder(7)
+    loaded = tokens._LoadedTokenizer(encoder.definition)
+    text = " ".join(["`", "a`b", *(f"word{n}" for n in range(5000))])
+    with patch.object(loaded, "_encode_each", wraps=loaded._encode_each) as spy:
+        ids, _ = loaded.encode(pa.array([text]))
+    assert ids.tolist() == Tokenizer.from_str(encoder.definition).encode(text, add_special_tokens=False).ids
+    assert sum(len(call.args[0]) for call in spy.call_args_list) < 200
+
+
+@pytest.mark.parametrize("size", [3 << 16, (3 << 16) + 5])
+def test_a_long_wavelet_matrix_with_runs_of_equal_bits_is_decoded(size):
+    ids = np.random.default_rng(1).integers(70_000, size=size)
+    ids[: 1 << 16], ids[1 << 16 : 2 << 16] = 0, 2**17 - 1
+    assert WaveletMatrix.of(ids).decode().tolist() == ids.tolist()
+
+
 def test_a_damaged_or_foreign_file_is_refused():
     content = Shard(pa.array([1]), np.array([0, 999]), WaveletMatrix.of(np.arange(999))).to_bytes()
     # The last byte is corrupted on purpose.
