@@ -15,6 +15,7 @@ from boughline.catalog.versions import (
     follow_chains,
     nest_versions,
     resolve_times,
+    resolve_versions,
     resolved_records,
 )
 from boughline.functions import json_text
@@ -64,7 +65,7 @@ class NodeResolver:
         unresolved = records.selectExpr(*retried.columns, "true AS is_new").union(retried.selectExpr("*", "false"))
         pool = materialize(unresolved.unionByName(self._anchors(parent_ids, batch_id), allowMissingColumns=True))
         are_unrelated = levels == [] and ids.hashes.keys().isdisjoint(parent_ids.hashes)
-        resolved = self._attach(pool) if are_unrelated else self._resolve(pool)
+        resolved = self._attach(pool) if are_unrelated else self._resolve(pool, is_small=levels is not None)
         released = self.resolved.append(resolved.selectExpr("*", f"{batch_id}L AS batch_id"), batch_id)
 
         ceased = None if levels == [] else pool.where("NOT is_new").join(released, "seq", "left_semi")
@@ -82,19 +83,24 @@ class NodeResolver:
         brought = (f"{name} AS {alias}" for name, alias in renamed.items() if name in parents.columns)
         return latest(parents, ["node_id"], ["time", "seq"]).selectExpr("seq", "node_id", *brought)
 
-    def _resolve(self, pool: DataFrame) -> DataFrame:
+    def _resolve(self, pool: DataFrame, is_small: bool) -> DataFrame:
         """Resolve the pool as a batch job would, then drop the anchors and put their paths in front.
 
-        Only the chains of records that are bound to are followed. One join then gives every record its own.
+        A large pool follows only the chains of records that are bound to. One join then gives every record its own.
         """
         anchors = pool.where("is_new IS NULL")
         if self._detail is Detail.TIMES:
             return resolved_records(pool).join(anchors, "seq", "left_anti")
+        tops = anchors.selectExpr("seq AS top", "anchor_path")
+        path = "coalesce(concat(anchor_path, slice(path, 2, depth)), path)"
+        if is_small:
+            versions = lookup(resolve_versions(pool).selectExpr("*", "chain[0] AS top"), tops, "top", "left")
+            versions = versions.where("anchor_path IS NULL OR depth > 0").withColumn("path", F.expr(path))
+            return nest_versions(versions, pool) if self._detail is Detail.DOCUMENTS else versions
         bound = materialize(bind_parents(resolve_times(pool)))
         chains = follow_chains(having_key(bound, bound.selectExpr("parent_seq AS seq")))
-        tops = anchors.selectExpr("seq AS top", "anchor_path")
         parents = lookup(chains.selectExpr("*", "chain[0] AS top"), tops, "top", "left")
-        brought = "coalesce(concat(anchor_path, slice(path, 2, depth)), path) AS anchor_path"
+        brought = f"{path} AS anchor_path"
         if self._detail is Detail.DOCUMENTS:
             parents, brought = nest_versions(parents, pool), f"{brought}, nested_doc AS doc"
             records = bound.join(pool.where("is_new IS NOT NULL").select("seq", "doc"), "seq")
